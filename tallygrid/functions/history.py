@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tallygrid.functions.arithmetic import floor_at
 from tallygrid.functions.columns import ColumnOrName, add_up, all_of, column
 
+# A total that is suddenly this many times higher, and not just tiny, is taken for a typing slip.
+SLIP_FACTOR = 4
+
 
 @dataclass(frozen=True)
 class History:
@@ -41,14 +44,14 @@ class History:
         return self.back(ago) - self.back(ago + steps)
 
     def steady_change(self, steps: int, ago: int = 0) -> Column:
-        """Like `change`, for models: never negative, and not thrown by one wrong or missing total.
+        """Like `change`, for models: never negative, and not thrown by one missing total or slipped digit.
 
-        Each end is the median of its own and the two preceding totals, so it lags by about one step.
+        Such a total gives way to the lower of the two before it.
         """
 
         def level(k: int) -> Column:
-            highest_first = F.sort_array(F.array(*[self.back(k + i) for i in range(3)]), asc=False)
-            return F.coalesce(highest_first[1], highest_first[0])
+            total, earlier = self.back(k), F.least(self.back(k + 1), self.back(k + 2))
+            return F.when(total <= SLIP_FACTOR * (earlier + SLIP_FACTOR), total).otherwise(F.coalesce(earlier, total))
 
         return floor_at(level(ago) - level(ago + steps))
 

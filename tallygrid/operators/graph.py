@@ -115,12 +115,13 @@ class Neighborhoods:
         def added(rows: DataFrame, key: str) -> DataFrame:
             return rows.groupBy(key, *by).agg(*[F.sum(name).alias(name) for name in summed])
 
-        join = partial(join_skewed, rows_per_shard=SERIES_PER_SHARD)
+        # Without `by` nothing multiplies the rows of a much-linked node, and adaptive execution sees its true size.
+        join = partial(join_skewed, rows_per_shard=SERIES_PER_SHARD) if by else DataFrame.join
         terms = [counted(join(self.pairs, values.withColumnRenamed("node", "neighbor"), ["neighbor"]), "node")]
         if self.crowds is not None:
             in_crowds = values.join(self.crowds, "node")
             own = added(counted(in_crowds, "crowd"), "crowd").withColumnRenamed("crowd", "other_crowd")
-            around = added(join(self.overlaps, own, ["other_crowd"]), "crowd")
-            terms.append(join(self.crowds, around, ["crowd"]).drop("crowd"))
+            around = added(join_skewed(self.overlaps, own, ["other_crowd"]), "crowd")
+            terms.append(join_skewed(self.crowds, around, ["crowd"], rows_per_shard=SERIES_PER_SHARD).drop("crowd"))
             terms.append(counted(in_crowds, "node").withColumns({name: -F.col(name) for name in summed}))
         return added(union_panels(terms), "node").filter(F.col("neighbors") > 0)

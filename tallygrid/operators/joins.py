@@ -1,6 +1,7 @@
 """Joins between panels, dimensions and crosswalks.
 
 Dimensions grow with the data, so none is forced into a broadcast: Spark decides from measured sizes.
+Panels are never broadcast, because Spark sizes one that is unfolded from compact rows by those rows.
 """
 
 from collections.abc import Iterable, Sequence
@@ -22,7 +23,7 @@ MAX_SPLIT_KEYS = 10_000
 
 def attach_measures(base: DataFrame, others: Iterable[DataFrame], on: Sequence[str]) -> DataFrame:
     """Add the columns of other panels to `base`. They add no rows, and are null where they have none."""
-    return reduce(lambda joined, other: joined.join(other, list(on), "left"), others, base)
+    return reduce(lambda joined, other: joined.join(other.hint("merge"), list(on), "left"), others, base)
 
 
 def require_dimension(df: DataFrame, dim: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -42,7 +43,7 @@ def align_any(a: DataFrame, b: DataFrame, on: Sequence[str]) -> DataFrame:
 
 def align_both(a: DataFrame, b: DataFrame, on: Sequence[str]) -> DataFrame:
     """Put two panels side by side, with a row for each key that both have."""
-    return a.join(b, list(on))
+    return a.join(b.hint("merge"), list(on))
 
 
 def lookup(df: DataFrame, dim: DataFrame, on: Sequence[str], value: str, default: object = None) -> DataFrame:

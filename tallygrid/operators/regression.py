@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.functions import ratio
-from tallygrid.functions.columns import add_up
+from tallygrid.functions.columns import add_up, quoted
 from tallygrid.operators.joins import attach_constants
 
 # Features count as linearly dependent if their correlation matrix has an eigenvalue below this.
@@ -32,11 +32,12 @@ def standardize(df: DataFrame, cols: Sequence[str], into: str) -> DataFrame:
 
 def moments(df: DataFrame, groups: Sequence[str], cols: Sequence[str], **figures: Column) -> DataFrame:
     """Per group: the number of `rows`, the `means` and population `covariances` of non-null columns."""
-    covariances = [[F.covar_pop(*sorted((a, b))) for b in cols] for a in cols]
+    # Spark computes equal expressions once, so each pair is written in one order on both sides of the diagonal.
+    matrix_rows = [", ".join(f"covar_pop({quoted(min(a, b))}, {quoted(max(a, b))})" for b in cols) for a in cols]
     return df.groupBy(*groups).agg(
         F.count("*").alias("rows"),
         F.array(*[F.avg(name) for name in cols]).alias("means"),
-        F.array(*[F.array(*row) for row in covariances]).alias("covariances"),
+        F.array(*[F.expr(f"array({row})") for row in matrix_rows]).alias("covariances"),
         *[figure.alias(name) for name, figure in figures.items()],
     )
 

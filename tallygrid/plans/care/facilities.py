@@ -53,7 +53,9 @@ def weekly_rises(weeks: DataFrame) -> DataFrame:
 
 def facility_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each nursing home's peak counters, and whether its latest case total has fallen below its peak."""
-    dated = F.when(F.col(CONFIRMED).isNotNull() & F.col("week_ending").isNotNull(), F.struct("week_ending", "report_no"))
+    dated = F.when(
+        F.col(CONFIRMED).isNotNull() & F.col("week_ending").isNotNull(), F.struct("week_ending", "report_no")
+    )
     peaks = entity_peaks(
         read_table(spark, data_dir, "facility_reports"),
         FACILITY,
@@ -104,7 +106,9 @@ def facility_death_share(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = (
         require_values(figures, ["state", "figure"])
         .groupBy("state", "week_ending")
-        .agg(F.count_if(F.col("previous").isNull()).alias("joined"), (total("figure") - total("previous")).alias("added"))
+        .agg(
+            F.count_if(F.col("previous").isNull()).alias("joined"), (total("figure") - total("previous")).alias("added")
+        )
     )
 
     state_days = build_case_panels(counts, population).state.select(
@@ -130,12 +134,20 @@ def facility_county_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     no county goes to code 0, so every column adds up to the facilities' own total.
     """
     reports, crosswalk = read_tables(spark, data_dir, "facility_reports", "zip_counties")
-    peaks = entity_peaks(reports, FACILITY, [CONFIRMED, RESIDENT_DEATHS], zip=F.max(as_reported("provider_zip"))["value"])
-    figures = {"facilities": F.count("*"), "resident_cases": total(CONFIRMED), "resident_deaths": total(RESIDENT_DEATHS)}
+    peaks = entity_peaks(
+        reports, FACILITY, [CONFIRMED, RESIDENT_DEATHS], zip=F.max(as_reported("provider_zip"))["value"]
+    )
+    figures = {
+        "facilities": F.count("*"),
+        "resident_cases": total(CONFIRMED),
+        "resident_deaths": total(RESIDENT_DEATHS),
+    }
     by_zip = peaks.groupBy("zip").agg(*[figure.alias(name) for name, figure in figures.items()])
 
     listings = crosswalk.distinct()
     sized = attach_dimension(by_zip, listings.groupBy("zip").agg(F.count("*").alias("counties")), ["zip"])
     placed = join_skewed(listings, sized, ["zip"])
     unplaced = sized.filter(F.col("counties").isNull()).withColumns({"fips": F.lit(UNASSIGNED), "counties": F.lit(1)})
-    return union_panels([placed, unplaced]).groupBy("fips").agg(*[F.sum(F.col(name) / F.col("counties")).alias(name) for name in figures])
+    return union_panels([placed, unplaced]).groupBy("fips").agg(
+        *[F.sum(F.col(name) / F.col("counties")).alias(name) for name in figures]
+    )

@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrid.functions import parse_date, whole_number
+from tallygrid.functions import parse_date, ratio, whole_number
+from tallygrid.operators.aggregate import regroup_mean
+from tallygrid.operators.resample import densify, interpolate
 from tallygrid.operators.reshape import drop_description_rows, split_total
+from tallygrid.operators.windows import rolling_mean
 from tallygrid.plans.levels import COUNTRY, Levels, deliver
 from tallygrid.sources.landed import csv_records, field
 from tallygrid.sources.sinks import set_aside
@@ -27,6 +30,23 @@ def hospital_panels(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     return deliver(build_hospital_panels(records).stacked(), out_dir, "hospital_panels")
 
 
+def hospital_occupancy_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An unbroken daily series of bed occupancy for each state and the country, ready to join to the panels.
+
+    Repeated estimates of a day are averaged, and days or figures that are missing are interpolated.
+    `weekly_occupancy` is the mean of the last seven days.
+    """
+    records = hospital_records(read_table(spark, data_dir, "landed_files"))
+    estimates = build_hospital_panels(checkpoint(records)).stacked().withColumnRenamed("state", "region")
+    series = ["level", "region"]
+    reported = regroup_mean(estimates, [*series, "date"], BED_COUNTS).withColumn("reported", F.lit(True))
+    days = interpolate(densify(reported, series, "date"), series, "date", BED_COUNTS).fillna(False, ["reported"])
+    shares = days.withColumns(
+        {"occupancy": ratio("beds_occupied", "beds_total"), "epidemic_share": ratio("beds_epidemic", "beds_occupied")}
+    )
+    return rolling_mean(shares, series, "date", "occupancy", into="weekly_occupancy")
+
+
 def hospital_records(files: DataFrame) -> DataFrame:
     """Every record of the hospital files in one schema, whatever its file's header. `date` is still text."""
     return csv_records(files.filter(F.col("path").startswith(HOSPITAL_FOLDER))).select(
@@ -42,5 +62,7 @@ def hospital_records(files: DataFrame) -> DataFrame:
 
 def build_hospital_panels(records: DataFrame) -> Levels:
     """The country's rows, which are the published ones and never sums, and all others. There are no counties."""
-    estimates = drop_description_rows(records, "date", DATE_FORMAT).select("state", "state_name", "date", *BED_COUNTS, "notes")
+    estimates = drop_description_rows(records, "date", DATE_FORMAT).select(
+        "state", "state_name", "date", *BED_COUNTS, "notes"
+    )
     return Levels(*split_total(estimates, "state", COUNTRY))

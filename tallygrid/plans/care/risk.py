@@ -88,4 +88,6 @@ def area_under_roc(scored: DataFrame) -> DataFrame:
     ranked = running_totals(by_risk, [], ["risk"], ["calms"])
     wins = F.sum(F.col("rises") * (F.col("calms_so_far") - F.col("calms") / 2))
     pairs = F.sum("rises").cast("double") * F.sum("calms")
-    return ranked.agg(F.sum(F.col("rises") + F.col("calms")).alias("reports"), ratio(wins, pairs).alias("area_under_roc"))
+    return ranked.agg(
+        F.sum(F.col("rises") + F.col("calms")).alias("reports"), ratio(wins, pairs).alias("area_under_roc")
+    )

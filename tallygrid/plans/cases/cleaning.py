@@ -29,7 +29,9 @@ def county_daily_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both feeds as one row per county and day, with the raw daily change and that change floored at 0."""
     totals = history()
     days = read_series(spark, data_dir).by_day()
-    changes = days.select("feed", "county_fips", "date", totals.now.alias("total"), totals.increment().alias("increment"))
+    changes = days.select(
+        "feed", "county_fips", "date", totals.now.alias("total"), totals.increment().alias("increment")
+    )
     return changes.withColumn("floored_increment", floor_at("increment"))
 
 
@@ -174,5 +176,7 @@ def unallocated_case_apportionment(spark: SparkSession, data_dir: str) -> DataFr
     )
     queue = running_totals(quotas, ["state", "date"], ["short_of_next", "county_fips"], ["counties", "whole"])
     gets_extra = F.col("counties_so_far") <= F.col("pool") - F.col("whole_total")
-    shares = queue.select("county_fips", "date", "state", "cases", (F.col("whole") + gets_extra.cast("int")).alias("allocated"))
+    shares = queue.select(
+        "county_fips", "date", "state", "cases", (F.col("whole") + gets_extra.cast("int")).alias("allocated")
+    )
     return shares.withColumn("adjusted_cases", F.col("cases") + F.col("allocated"))

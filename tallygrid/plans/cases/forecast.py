@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrid.functions import floor_at
+from tallygrid.functions import History, floor_at
 from tallygrid.operators.joins import attach_dimension
 from tallygrid.operators.regression import least_squares, prediction
 from tallygrid.operators.reshape import compute_once, require_values
@@ -18,8 +18,8 @@ from tallygrid.workspace import checkpoint, output_folder
 # The dates to forecast from, unless the caller names others.
 ORIGINS = (dt.date(2020, 6, 12), dt.date(2020, 6, 26), dt.date(2020, 7, 10), dt.date(2020, 7, 24))
 
-TRAINING_WEEKS = 6
-FEATURES = ("last_week", "two_weeks_ago", "three_weeks_ago")
+TRAINING_WEEKS = 2
+FEATURES = ("last_step", "earlier_step")
 RIDGE = 0.01
 
 
@@ -44,29 +44,39 @@ def case_forecast_backtest(
 def forecast_weeks(series: DayArrays, origins: Sequence[dt.date]) -> DataFrame:
     """One forecast per county and origin, from a model of all counties that sees nothing after that origin.
 
-    The model regresses a week's cases on the three weeks before, over the latest six weeks. Counts enter as
-    square roots, which evens out the noise between small and large counties. There is one small model per
-    origin, so broadcasting them is safe.
+    The model regresses the step from one week's cases to the next on the two steps before it. It learns from
+    the latest two weeks only, because waves turn. Counts enter as square roots, which evens out the noise
+    between small and large counties. There is one small model per origin, so broadcasting them is safe.
     """
     totals = history()
-    at_origins = series.by_day(origins).withColumnRenamed("date", "origin_date")
-
-    def recent_weeks(skipped: int) -> dict:
-        return {name: F.sqrt(totals.steady_change(WEEK, WEEK * (i + skipped))) for i, name in enumerate(FEATURES)}
-
-    past_days = F.sequence(F.col("day") - WEEK * (TRAINING_WEEKS - 1), "day", F.lit(WEEK))
-    examples = compute_once(
-        at_origins.withColumn("day", F.explode(past_days)),
-        {"outcome": F.sqrt(totals.steady_change(WEEK)), **recent_weeks(skipped=1)},
+    weeks = compute_once(
+        series.by_day(origins).withColumnRenamed("date", "origin_date"),
+        {
+            "actual_cases": floor_at(totals.change(WEEK, ago=-WEEK)),
+            "baseline_cases": floor_at(totals.change(WEEK)),
+            "roots": F.transform(
+                F.sequence("day", F.col("day") - WEEK * (TRAINING_WEEKS + len(FEATURES)), F.lit(-WEEK)),
+                lambda day: F.sqrt(History.in_array("totals", day).steady_change(WEEK)),
+            ),
+        },
     )
-    models = least_squares(require_values(examples, ["outcome", *FEATURES]), ["origin_date"], FEATURES, "outcome", RIDGE)
+    steps = F.zip_with("roots", F.slice("roots", 2, F.size("roots")), lambda later, earlier: later - earlier)
+    weeks = checkpoint(
+        weeks.select("county_fips", "origin_date", "actual_cases", "baseline_cases", "roots", steps.alias("steps"))
+    )
+
+    columns = ["next_step", *FEATURES]
+    samples = [
+        F.struct(*[F.col("steps")[ago + i].alias(name) for i, name in enumerate(columns)])
+        for ago in range(TRAINING_WEEKS)
+    ]
+    examples = require_values(weeks.select("origin_date", F.inline(F.array(*samples))), columns)
+    models = least_squares(examples, ["origin_date"], FEATURES, "next_step", RIDGE)
 
-    stand_ins = {name: F.coalesce(name, *FEATURES, F.lit(0.0)) for name in FEATURES}
-    inputs = compute_once(at_origins, recent_weeks(skipped=0)).withColumns(stand_ins)
-    return attach_dimension(inputs, F.broadcast(models), ["origin_date"]).select(
-        "county_fips",
-        "origin_date",
-        floor_at(totals.change(WEEK, ago=-WEEK)).alias("actual_cases"),
-        floor_at(totals.change(WEEK)).alias("baseline_cases"),
-        (floor_at(F.coalesce(prediction(FEATURES), "last_week")) ** 2).alias("predicted_cases"),
+    inputs = weeks.withColumns({name: F.coalesce(F.col("steps")[i], F.lit(0.0)) for i, name in enumerate(FEATURES)})
+    latest = F.coalesce(F.get(F.array_compact("roots"), 0), F.lit(0.0))
+    predicted = floor_at(latest + F.coalesce(prediction(FEATURES), F.lit(0.0))) ** 2
+    scored = attach_dimension(inputs, F.broadcast(models), ["origin_date"])
+    return scored.select(
+        "county_fips", "origin_date", "actual_cases", "baseline_cases", predicted.alias("predicted_cases")
     )

@@ -113,12 +113,16 @@ def neighbor_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     neighborhoods = Neighborhoods.of(read_table(spark, data_dir, "zip_counties"), node="fips", group="zip")
     around = neighborhoods.sums(
-        series.frame, ["weekly_cases", "population"], by=["date"], unfold=lambda rows: weekly_cases(replace(series, frame=rows))
+        series.frame, ["weekly_cases", "population"], by=["date"], unfold=lambda rows: weekly_cases(
+            replace(series, frame=rows)
+        )
     )
     rate = per_capita("weekly_cases", "population")
     own = weekly_cases(series).select("node", "date", rate.alias("own_per_100k"))
     pooled = around.select("node", "date", "neighbors", rate.alias("neighbor_per_100k"))
-    return attach_measures(own, [pooled], ["node", "date"]).fillna(0, ["neighbors"]).withColumnRenamed("node", "county_fips")
+    return attach_measures(
+        own, [pooled], ["node", "date"]
+    ).fillna(0, ["neighbors"]).withColumnRenamed("node", "county_fips")
 
 
 def approx_incidence_breaks(spark: SparkSession, data_dir: str) -> DataFrame:

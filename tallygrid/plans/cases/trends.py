@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrid.functions import floor_at, positive, ratio
+from tallygrid.functions import History, floor_at, positive, ratio
 from tallygrid.functions.columns import add_up
 from tallygrid.operators.reshape import compute_once, require_values
 from tallygrid.plans.cases.series import WEEK, county_series, history, paired_series, read_series, weekly_cases
@@ -28,7 +28,9 @@ def county_excess_over_trailing(spark: SparkSession, data_dir: str, *, start: dt
     """
     days = county_series(read_table(spark, data_dir, "county_counts"), start=start).by_day()
     totals = history()
-    means = days.select("feed", "county_fips", "date", totals.now.alias("total"), totals.trailing_mean().alias("trailing_mean"))
+    means = days.select(
+        "feed", "county_fips", "date", totals.now.alias("total"), totals.trailing_mean().alias("trailing_mean")
+    )
     return means.withColumn("excess", F.col("total") - F.col("trailing_mean"))
 
 
@@ -94,11 +96,12 @@ def county_reproduction_number(spark: SparkSession, data_dir: str) -> DataFrame:
     for day in range(WEEK):
         for delay, weight in enumerate(GENERATION_WEIGHTS, start=1):
             weights[day + delay] += weight
-    incidence = {f"cases_{ago}_ago": floor_at(history().change(ago=ago)) for ago in range(len(weights))}
-    days = require_values(compute_once(read_series(spark, data_dir, "cases").by_day(), incidence), list(incidence))
-    cases = [F.col(name) for name in incidence]
+    daily = F.transform("totals", lambda _, day: floor_at(History.in_array("totals", day).change()))
+    series = read_series(spark, data_dir, "cases").transform(lambda counties: counties.withColumn("incidence", daily))
+    cases = [history("incidence").back(ago) for ago in range(len(weights))]
     pressure = add_up(weight * count for weight, count in zip(weights, cases)) / sum(GENERATION_WEIGHTS)
-    weeks = days.select("county_fips", "date", add_up(cases[:WEEK]).alias("week_cases"), pressure.alias("week_pressure"))
+    sums = {"week_cases": add_up(cases[:WEEK]), "week_pressure": pressure}
+    weeks = require_values(compute_once(series.by_day(), sums), ["week_pressure"]).select("county_fips", "date", *sums)
     return weeks.withColumn("reproduction_number", ratio("week_cases", "week_pressure"))
 
 

@@ -62,7 +62,9 @@ def mobility_level_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
         total(weight).alias("covered_population"),
         ratio(F.sum(weight * value), F.sum(weight)).alias("county_mean"),
     )
-    return compared.filter("is_published").drop("is_published").withColumn("gap", F.col("published") - F.col("county_mean"))
+    return compared.filter("is_published").drop("is_published").withColumn(
+        "gap", F.col("published") - F.col("county_mean")
+    )
 
 
 def mobility_case_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

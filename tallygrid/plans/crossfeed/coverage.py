@@ -28,7 +28,9 @@ def county_observations_union(spark: SparkSession, data_dir: str) -> DataFrame:
         home_values.select("feed", "row_no", "date", "fips", "home_value"),
         rates.select(F.lit("unemp_rate"), "line_no", "month", F.col("fips").try_cast("bigint"), "unemp_rate"),
     )
-    return real_counties(union_panels(rows.toDF("measure", "source_no", "date", "county_fips", "value") for rows in sources))
+    return real_counties(
+        union_panels(rows.toDF("measure", "source_no", "date", "county_fips", "value") for rows in sources)
+    )
 
 
 def feed_coverage_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +44,9 @@ def feed_coverage_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     spans = entity_spans(dates, series, "date", dates=F.count("*"), repeated_dates=F.count_if(F.col("reports") > 1))
 
     # One sorted list of dates per measure, which the calendar bounds.
-    by_measure = observations.select("measure", "date").distinct().groupBy("measure").agg(F.sort_array(F.collect_list("date")))
+    by_measure = observations.select("measure", "date").distinct().groupBy("measure").agg(
+        F.sort_array(F.collect_list("date"))
+    )
     calendars = by_measure.agg(F.map_from_entries(F.collect_list(F.struct("*"))).alias("calendars"))
     calendar = F.col("calendars")[F.col("measure")]
     expected = F.array_position(calendar, F.col("last_date")) - F.array_position(calendar, F.col("first_date")) + 1

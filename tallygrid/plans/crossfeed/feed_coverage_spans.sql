@@ -2,7 +2,8 @@
 WITH days AS (
     SELECT
         county_fips, measure, date, count(*) AS reports,
-        dense_rank() OVER (PARTITION BY measure ORDER BY date) AS step, max(date) OVER (PARTITION BY measure) AS feed_end
+        dense_rank() OVER (PARTITION BY measure ORDER BY date) AS step,
+        max(date) OVER (PARTITION BY measure) AS feed_end
     FROM county_observations_union GROUP BY county_fips, measure, date
 )
 SELECT

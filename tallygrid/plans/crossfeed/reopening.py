@@ -51,7 +51,9 @@ def reopening_effect_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
         census.select(F.col("id").alias("county_fips"), "poverty", "income_per_cap"),
         ["county_fips"],
     )
-    return rebound_effects(read_populated_series(spark, data_dir).transform(require_dimension, described, ["county_fips"]))
+    return rebound_effects(
+        read_populated_series(spark, data_dir).transform(require_dimension, described, ["county_fips"])
+    )
 
 
 def rebound_weeks(days: DataFrame) -> DataFrame:
@@ -75,14 +77,20 @@ def rebound_effects(counties: DayArrays) -> DataFrame:
     """
     candidates = checkpoint(_candidates(counties))
     matches = nearest_neighbors(candidates, DONORS, ["week"], seeks=F.col("rebounds"), serves=~F.col("rebounds"))
-    donors = candidates.select("week", F.col("id").alias("neighbor"), F.struct("id", "point", "before", "after").alias("donor"))
-    chosen = matches.join(donors, ["week", "neighbor"]).groupBy("id").agg(F.sort_array(F.collect_list("donor")).alias("donors"))
+    donors = candidates.select(
+        "week", F.col("id").alias("neighbor"), F.struct("id", "point", "before", "after").alias("donor")
+    )
+    chosen = matches.join(donors, ["week", "neighbor"]).groupBy("id").agg(
+        F.sort_array(F.collect_list("donor")).alias("donors")
+    )
 
     @F.pandas_udf("before double, after double")
     def blend(points: pd.Series, donor_lists: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(_blend, points, donor_lists), columns=["before", "after"])
 
-    blended = attach_dimension(candidates.filter("rebounds"), chosen, ["id"]).withColumn("blend", blend("point", "donors"))
+    blended = attach_dimension(candidates.filter("rebounds"), chosen, ["id"]).withColumn(
+        "blend", blend("point", "donors")
+    )
     prior_gap = F.col("before") - F.col("blend.before")
     expected = floor_at(F.col("blend.after") + prior_gap) * WEEKS_AFTER * F.col("population") / 100_000
     return blended.select(
@@ -107,7 +115,10 @@ def _candidates(counties: DayArrays) -> DataFrame:
     horizon = F.date_add("date", WEEK * WEEKS_AFTER)
     involved = sundays.filter((rebounds | (F.col("home_through") >= horizon)) & (horizon <= F.lit(counties.dates[-1])))
     totals = history()
-    rates = {f"rate_{i}": F.log1p(per_capita(totals.steady_change(WEEK, WEEK * i), "population")) for i in range(WEEKS_BEFORE)}
+    rates = {
+        f"rate_{i}": F.log1p(per_capita(totals.steady_change(WEEK, WEEK * i), "population"))
+        for i in range(WEEKS_BEFORE)
+    }
     figures = {
         "before": per_capita(totals.steady_change(WEEK * WEEKS_BEFORE), "population") / WEEKS_BEFORE,
         "observed_cases": totals.steady_change(WEEK * WEEKS_AFTER, ago=-WEEK * WEEKS_AFTER),

@@ -18,6 +18,8 @@ from tallygrid.plans.levels import Levels
 from tallygrid.plans.mobility.panels import smoothed_places
 from tallygrid.plans.testing.panels import build_testing_panels, pooled_results
 
+DAILY_FAMILIES = ("cases", "mobility", "employment", "housing")
+
 
 def combined_legacy_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four figures that earlier publications computed differently, for readers who depend on them.
@@ -27,21 +29,29 @@ def combined_legacy_values(spark: SparkSession, data_dir: str) -> DataFrame:
     missing mobility index was not filled.
     """
     tables = Panels(spark, data_dir, compat=True).combined().stacked()
-    return tables.select("level", "region", "date", "new_deaths", "new_deaths_per_100k", "unemp_rate", "overall_pct_change")
+    return tables.select(
+        "level", "region", "date", "new_deaths", "new_deaths_per_100k", "unemp_rate", "overall_pct_change"
+    )
 
 
 def imputation_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day and filled measure, how many rows of the county table are own data, filled in, or missing."""
-    panels = Panels(spark, data_dir)
+    cases, mobility, employment, housing = Panels(spark, data_dir).build(*DAILY_FAMILIES)
     measures = ["overall_pct_change", *ECONOMY]
-    observed = county_observations(panels.cases, panels.mobility, panels.employment, panels.housing)
-    days = observed.groupBy("date").agg(F.count("*").alias("county_rows"), *[F.count(name).alias(f"own_{name}") for name in measures])
+    observed = county_observations(cases, mobility, employment, housing)
+    days = observed.groupBy("date").agg(
+        F.count("*").alias("county_rows"), *[F.count(name).alias(f"own_{name}") for name in measures]
+    )
 
     # Whether a gap gets filled depends on the date alone, so it is enough to fill one blank row per day.
-    blanks = fill_constant(days.withColumns(dict.fromkeys(measures, F.lit(None).cast("double"))), ["overall_pct_change"])
-    filled = fill_from_country(blanks, national_economy(panels.cases, panels.employment, panels.housing), ECONOMY)
+    blanks = fill_constant(
+        days.withColumns(dict.fromkeys(measures, F.lit(None).cast("double"))), ["overall_pct_change"]
+    )
+    filled = fill_from_country(blanks, national_economy(cases, employment, housing), ECONOMY)
     per_measure = [
-        F.struct(F.lit(name).alias("measure"), F.col(f"own_{name}").alias("own_rows"), F.col(name).isNotNull().alias("fills"))
+        F.struct(
+            F.lit(name).alias("measure"), F.col(f"own_{name}").alias("own_rows"), F.col(name).isNotNull().alias("fills")
+        )
         for name in measures
     ]
     gaps = F.col("county_rows") - F.col("own_rows")
@@ -59,18 +69,18 @@ def imputation_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def county_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each county's newest figures from every feed, with their dates, for a map. Nothing is filled in."""
-    panels = Panels(spark, data_dir)
+    cases, mobility, employment, housing = Panels(spark, data_dir).build(*DAILY_FAMILIES)
 
     def newest(panel: DataFrame, date_name: str, *figures: str) -> DataFrame:
         return keep_last(panel.select("region", F.col("date").alias(date_name), *figures), ["region"], date_name)
 
-    counted = panels.cases.county.withColumn("date", F.when(F.col("cases").isNotNull(), F.col("date")))
+    counted = cases.county.withColumn("date", F.when(F.col("cases").isNotNull(), F.col("date")))
     feeds = union_panels(
         [
             newest(counted, "cases_date", "cases", "new_cases_per_100k"),
-            newest(panels.mobility.county, "mobility_date", "overall_pct_change"),
-            newest(panels.employment.county, "employment_date", "unemp_rate"),
-            newest(panels.housing.county, "housing_date", *HOUSING),
+            newest(mobility.county, "mobility_date", "overall_pct_change"),
+            newest(employment.county, "employment_date", "unemp_rate"),
+            newest(housing.county, "housing_date", *HOUSING),
         ]
     )
     figures = [F.max(name).alias(name) for name in feeds.columns if name != "region"]

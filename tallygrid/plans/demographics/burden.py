@@ -23,11 +23,18 @@ def poverty_quintile_burden(spark: SparkSession, data_dir: str) -> DataFrame:
     counts, population = read_tables(spark, data_dir, "county_counts", "county_population")
     rated = require_values(_census(spark, data_dir), ["poverty"])
     ranked = positions(rated, [], ["poverty", "county_fips"], ENTITIES_PER_SLICE)
-    quintiles = ranked.select("county_fips", F.expr("CAST(1 + 5 * (position - 1) DIV group_size AS INT)").alias("quintile"))
+    quintiles = ranked.select(
+        "county_fips", F.expr("CAST(1 + 5 * (position - 1) DIV group_size AS INT)").alias("quintile")
+    )
     counties = reporting_counties(counts, population).transform(require_dimension, quintiles, ["county_fips"])
     days = require_values(county_days(counties), ["cases", "deaths"]).filter(F.col("population") > 0)
-    rates = [per_capita(F.sum(name), F.sum("population")).alias(f"{name}_per_100k") for name in ("cases", "deaths", "new_cases")]
-    return days.groupBy("quintile", "date").agg(F.count("*").alias("counties"), F.sum("population").alias("population"), *rates)
+    rates = [
+        per_capita(F.sum(name), F.sum("population")).alias(f"{name}_per_100k")
+        for name in ("cases", "deaths", "new_cases")
+    ]
+    return days.groupBy("quintile", "date").agg(
+        F.count("*").alias("counties"), F.sum("population").alias("population"), *rates
+    )
 
 
 def demographic_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,9 +81,15 @@ def incidence_demographic_regression(spark: SparkSession, data_dir: str) -> Data
     without any case or without a unique solution are left out.
     """
     features = ["poverty", "income", "service", "production"]
-    census = _census(spark, data_dir).withColumn("income", F.col("income_per_cap") / 1000).select("county_fips", *features)
-    counties = read_populated_series(spark, data_dir).transform(require_dimension, require_values(census, features), ["county_fips"])
-    days = daily_totals(counties).filter(F.col("total") >= 0).withColumn("outcome", F.log1p(per_capita("total", "population")))
+    census = _census(spark, data_dir).withColumn("income", F.col("income_per_cap") / 1000).select(
+        "county_fips", *features
+    )
+    counties = read_populated_series(spark, data_dir).transform(
+        require_dimension, require_values(census, features), ["county_fips"]
+    )
+    days = daily_totals(counties).filter(F.col("total") >= 0).withColumn(
+        "outcome", F.log1p(per_capita("total", "population"))
+    )
     fits = least_squares(days, ["date"], features, "outcome", highest=F.max("total"))
     sound = (F.col("rows") >= MIN_COUNTIES_PER_FIT) & (F.col("highest") > 0) & F.col("intercept").isNotNull()
     slopes = [F.col("slopes")[i].alias(f"b_{name}") for i, name in enumerate(features)]
@@ -84,4 +97,6 @@ def incidence_demographic_regression(spark: SparkSession, data_dir: str) -> Data
 
 
 def _census(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "county_demographics").select(F.col("id").alias("county_fips"), *CENSUS_ATTRIBUTES)
+    return read_table(spark, data_dir, "county_demographics").select(
+        F.col("id").alias("county_fips"), *CENSUS_ATTRIBUTES
+    )

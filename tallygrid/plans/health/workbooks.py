@@ -81,7 +81,9 @@ def workbook_cell_scan(spark: SparkSession, data_dir: str, *, out_dir: str | Non
     return cells.select("path", "sheet_row", "sheet_column", header, "text_value", "number_value")
 
 
-def workbook_version_audit(spark: SparkSession, data_dir: str, *, versions: Mapping[str, int] = VERSION_OVERRIDES) -> DataFrame:
+def workbook_version_audit(
+    spark: SparkSession, data_dir: str, *, versions: Mapping[str, int] = VERSION_OVERRIDES
+) -> DataFrame:
     """Which health workbook each state would use, and where it is missing or a newer one exists.
 
     Only the file listing is read, never the contents.
@@ -110,4 +112,6 @@ def workbook_version_audit(spark: SparkSession, data_dir: str, *, versions: Mapp
 def _versioned(files: DataFrame) -> DataFrame:
     """The rows whose path is a health workbook's, with its `state_name` and `version`."""
     state_name, version = (F.regexp_extract("path", WORKBOOK_PATH, group) for group in (1, 2))
-    return require_values(files.withColumns({"state_name": state_name, "version": version.try_cast("int")}), ["version"])
+    return require_values(
+        files.withColumns({"state_name": state_name, "version": version.try_cast("int")}), ["version"]
+    )

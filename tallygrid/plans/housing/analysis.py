@@ -41,7 +41,9 @@ def state_home_value_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's latest population-weighted home value, with its standard error under resampling of counties."""
     indexes, codes, population = read_tables(spark, data_dir, "housing_indexes", "county_codes", "county_population")
     values = require_dimension(county_home_values(latest_month(indexes)), codes, ["fips"])
-    counties = checkpoint(with_residents(values, population, "fips").select("state", "fips", "home_value", "population"))
+    counties = checkpoint(
+        with_residents(values, population, "fips").select("state", "fips", "home_value", "population")
+    )
     states = counties.groupBy("state").agg(
         F.count("*").alias("counties"),
         (F.sum(F.col("home_value") * F.col("population")) / F.sum("population")).alias("home_value"),
@@ -51,7 +53,9 @@ def state_home_value_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     return states.join(resampling_errors(counties), "state").withColumn("standard_error", error).drop("varies")
 
 
-def resampling_errors(counties: DataFrame, resamples: int = RESAMPLES, block_size: int = COUNTIES_PER_BLOCK) -> DataFrame:
+def resampling_errors(
+    counties: DataFrame, resamples: int = RESAMPLES, block_size: int = COUNTIES_PER_BLOCK
+) -> DataFrame:
     """Each state's bootstrap `standard_error` of the population-weighted `home_value`.
 
     A state's counties are dealt at random into blocks of bounded size, and each block is resampled where it

@@ -20,8 +20,8 @@ FOLDS = 10
 RIDGE = 2.0
 
 # The rent model's inputs: sizes, which enter as logarithms, and shares.
-LOGGED_INPUTS = ("home_value", "income_per_cap", "total_pop", "area_sqmi")
-PLAIN_INPUTS = ("poverty", "white", "service", "production", "dem_gop_diff_16", "fb_filter_bubble")
+LOGGED_INPUTS = ("home_value", "income_per_cap", "total_pop")
+PLAIN_INPUTS = ("poverty", "production")
 
 
 def rent_neighbor_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,9 @@ def rent_imputation_model(spark: SparkSession, data_dir: str, *, out_dir: str |
     """
     census, indexes, crosswalk = read_tables(spark, data_dir, "county_demographics", "housing_indexes", "zip_counties")
     indexes = latest_month(indexes)
-    rents = county_rents(indexes, crosswalk).select(F.col("fips").alias("id"), F.col("rent_index").alias("observed_rent"))
+    rents = county_rents(indexes, crosswalk).select(
+        F.col("fips").alias("id"), F.col("rent_index").alias("observed_rent")
+    )
     values = county_home_values(indexes).select(F.col("fips").alias("id"), "home_value")
     predicted = checkpoint(predict_rents(checkpoint(attach_measures(census, [rents, values], ["id"]))))
 
@@ -96,7 +98,9 @@ def predict_rents(counties: DataFrame) -> DataFrame:
 
     other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(FOLDS - 1)), F.col("fold"))
     training = examples.filter("is_observed").withColumn("fold", F.explode(other_folds))
-    models = least_squares(training, ["fold"], list(features), "log_rent", RIDGE, low=F.min("log_rent"), high=F.max("log_rent"))
+    models = least_squares(
+        training, ["fold"], list(features), "log_rent", RIDGE, low=F.min("log_rent"), high=F.max("log_rent")
+    )
     estimate = F.exp(F.least(F.greatest(prediction(list(features)), "low"), "high"))
     scored = attach_dimension(examples, F.broadcast(models), ["fold"])
     return scored.select("id", "observed_rent", F.round(estimate, 6).alias("predicted_rent"))

@@ -54,7 +54,12 @@ def county_rents(indexes: DataFrame, crosswalk: DataFrame) -> DataFrame:
     by_zip = (
         stack_months(rent_rows(indexes), ["zip"], "rent")
         .groupBy("zip", "date")
-        .agg(F.sum("rent").alias("sum"), F.count("*").alias("cells"), F.min("rent").alias("low"), F.max("rent").alias("high"))
+        .agg(
+            F.sum("rent").alias("sum"),
+            F.count("*").alias("cells"),
+            F.min("rent").alias("low"),
+            F.max("rent").alias("high"),
+        )
     )
     listings = crosswalk.groupBy("zip", "fips").agg(F.count("*").alias("listings"))
     times = F.col("listings")

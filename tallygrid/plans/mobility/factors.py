@@ -24,7 +24,9 @@ def mobility_two_way_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     days = require_values(read_place_days(spark, data_dir, value=F.col(WORKPLACES)), ["value"])
     reports = F.collect_list(F.struct(F.unix_date("date").alias("day"), "value"))
-    places = checkpoint(days.groupBy(*PLACE).agg(reports.alias("reports"), F.avg("value").alias("place_mean")).drop(*PLACE))
+    places = checkpoint(
+        days.groupBy(*PLACE).agg(reports.alias("reports"), F.avg("value").alias("place_mean")).drop(*PLACE)
+    )
 
     share = F.col("share")
     by_date = (

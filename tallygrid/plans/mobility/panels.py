@@ -41,7 +41,9 @@ def build_mobility_panels(
 
 def national_mobility(reports: DataFrame, start: dt.date | None = START_DATE) -> DataFrame:
     """The country's panel, which needs no lookup."""
-    return Levels.split(smoothed_places(reports, start)).country.select(F.lit(COUNTRY).alias("region"), "date", *MOBILITY)
+    return Levels.split(smoothed_places(reports, start)).country.select(
+        F.lit(COUNTRY).alias("region"), "date", *MOBILITY
+    )
 
 
 def smoothed_places(reports: DataFrame, start: dt.date | None = START_DATE) -> DataFrame:
@@ -53,7 +55,9 @@ def smoothed_places(reports: DataFrame, start: dt.date | None = START_DATE) -> D
     """
     level = F.coalesce(*[F.when(at_depth(PLACE, depth), name) for depth, name in enumerate(Levels._fields)])
     dated = since(require_values(domestic_reports(reports), ["date"]), "date", start)
-    keyed = dated.select(named_place(*PLACE).alias("place"), level.alias("level"), "date", "report_no", *MOBILITY_MEASURES)
+    keyed = dated.select(
+        named_place(*PLACE).alias("place"), level.alias("level"), "date", "report_no", *MOBILITY_MEASURES
+    )
     series = ["place", "level"]
     days = keep_last(keyed, [*series, "date"], "report_no").withColumn("index", overall_index())
     warmup = F.when(F.col("level") != "country", F.col("index"))

@@ -3,13 +3,13 @@
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallygrid.functions.columns import any_present
 from tallygrid.operators.joins import attach_constants, attach_dimension
 from tallygrid.operators.reshape import require_values
-from tallygrid.operators.windows import along
+from tallygrid.operators.windows import along, so_far
 from tallygrid.plans.geography.names import with_known_state
 from tallygrid.plans.levels import COUNTRY
 from tallygrid.plans.mobility.reports import PLACE, overall_index, place_reports, read_place_days, with_date
@@ -38,7 +38,9 @@ def mobility_feed_validation(spark: SparkSession, data_dir: str, *, out_dir: str
     out_dir = output_folder(spark, out_dir, "mobility_feed_validation")
     classified = classify_reports(*read_tables(spark, data_dir, "mobility_reports", "state_codes"))
     outcome = F.when(F.col("status") == "accepted", "accepted").otherwise("quarantined")
-    checked = write_table(classified.withColumn("outcome", outcome), f"{out_dir}/checked_reports", partition_by="outcome")
+    checked = write_table(
+        classified.withColumn("outcome", outcome), f"{out_dir}/checked_reports", partition_by="outcome"
+    )
     counts = checked.groupBy("status").agg(F.count("*").alias("reports"), F.sum("copies").alias("copies"))
     write_table(counts, f"{out_dir}/status_counts")
     return checked.select("report_no", "status", "copies")
@@ -61,7 +63,9 @@ def classify_reports(reports: DataFrame, states: DataFrame) -> DataFrame:
         .otherwise("accepted")
     )
     dated = with_date(flagged.select("report_no", "content.*", "copies", "is_latest"))
-    return with_known_state(dated, states, "sub_region_1").select(*reports.columns, "date", "copies", status.alias("status"))
+    return with_known_state(dated, states, "sub_region_1").select(
+        *reports.columns, "date", "copies", status.alias("status")
+    )
 
 
 def mobility_point_in_time(spark: SparkSession, data_dir: str, *, cutoffs: Sequence[dt.date] = CUTOFFS) -> DataFrame:
@@ -89,6 +93,20 @@ def mobility_point_in_time(spark: SparkSession, data_dir: str, *, cutoffs: Seque
     return views.select("cutoff", *PLACE, "known_days", "latest_date", "overall_index", "days_revised_later")
 
 
+def mobility_reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each date's county reports fill in over time: the share of its places first heard of within each delay.
+
+    This tells how many of the newest days a dashboard should mark as incomplete.
+    """
+    reports = place_reports(read_table(spark, data_dir, "mobility_reports"))
+    delay = F.datediff(F.min("received_at").cast("date"), "date").alias("delay_days")
+    arrivals = reports.groupBy(*PLACE, "date").agg(delay).groupBy("date", "delay_days").agg(
+        F.count("*").alias("places")
+    )
+    share = F.sum("places").over(so_far(["date"], "delay_days")) / F.sum("places").over(Window.partitionBy("date"))
+    return arrivals.withColumn("share_known", share)
+
+
 def mobility_gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days on which a place has no usable report; `ongoing` if it has been silent since."""
     usable = read_place_days(spark, data_dir, usable=any_present(MOBILITY_MEASURES)).filter("usable")
@@ -110,7 +128,9 @@ def approx_reporting_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The totals merge the sketches of the finest groups instead of reading the feed four times.
     """
-    dated = with_date(read_table(spark, data_dir, "mobility_reports")).withColumnRenamed("country_region_code", "country")
+    dated = with_date(read_table(spark, data_dir, "mobility_reports")).withColumnRenamed(
+        "country_region_code", "country"
+    )
     usable = require_values(dated, ["country", *PLACE, "date"]).filter(any_present(MOBILITY_MEASURES))
     sketches = usable.groupBy("country", F.trunc("date", "month").alias("month")).agg(
         F.count("*").alias("reports"), F.hll_sketch_agg(F.xxhash64("country", *PLACE), SKETCH_BITS).alias("sketch")

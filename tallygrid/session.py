@@ -1,7 +1,9 @@
 """A Spark session with the settings that suit these jobs. No result depends on them."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -13,6 +15,8 @@ SETTINGS = {
     # Many stages unfold a compact row into hundreds, so even small inputs are worth splitting.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.files.openCostInBytes": "512k",
+    # One refresh generates more classes than the default cache of 100 holds, and would compile many twice.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression doubles the time it takes to build a plan.
@@ -23,3 +27,12 @@ SETTINGS = {
 def get_session(name: str = "tallygrid", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master, memory and shuffle width come from spark-submit or `settings`."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def side_by_side[Item, Result](
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Do a few independent pieces of Spark work at once, so that small jobs do not leave the cluster idle."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [piece.result() for piece in running]

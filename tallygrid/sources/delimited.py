@@ -80,7 +80,9 @@ def _cell(header: str, kind: str) -> Column:
     if kind == "string":
         return text
     value = F.when(~F.trim(text).isin(*MISSING_MARKS), F.trim(text))
-    return parse_date(value, DATE_FORMATS) if kind == "date" else or_fail(value.try_cast(kind), value, f"{kind} in {header}")
+    return parse_date(value, DATE_FORMATS) if kind == "date" else or_fail(
+        value.try_cast(kind), value, f"{kind} in {header}"
+    )
 
 
 def _in_file_order(scan: DataFrame, columns: Sequence[Column | str], row_no: str | None) -> DataFrame:

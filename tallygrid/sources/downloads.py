@@ -27,7 +27,12 @@ class CsvLayout:
     optional_headers: Mapping[str, str] = field(default_factory=dict)
 
 
-_COUNT_HEADERS = {"countyFIPS": "county_fips", "County Name": "county_name", "State": "state", "stateFIPS": "state_fips"}
+_COUNT_HEADERS = {
+    "countyFIPS": "county_fips",
+    "County Name": "county_name",
+    "State": "state",
+    "stateFIPS": "state_fips",
+}
 _TEST_HEADERS = {
     "date": "report_date",
     "positive": "positive",

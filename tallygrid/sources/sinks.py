@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from tallygrid.session import side_by_side
 from tallygrid.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -38,9 +39,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def write_levels(tables: Mapping[str, DataFrame], destinations: Iterable[str]) -> None:
     """Replace each named CSV table in every destination. Checkpoint the tables if there are several."""
-    for destination in destinations:
-        for name, table in tables.items():
-            write_csv(table, f"{destination}/{name}")
+    targets = {f"{destination}/{name}": table for destination in destinations for name, table in tables.items()}
+    if targets:
+        spark = next(iter(tables.values())).sparkSession
+        side_by_side(spark, lambda path: write_csv(targets[path], path), targets)
 
 
 def set_aside(rows: DataFrame, out_dir: str | None, name: str) -> DataFrame:

@@ -4,15 +4,21 @@ import datetime as dt
 import io
 import os
 import zipfile
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from xml.sax.saxutils import escape
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallygrid.sources.schemas import TABLES
 
@@ -37,6 +43,37 @@ def day(month: int, number: int) -> dt.date:
     return dt.date(2020, month, number)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def run_ahead(request: pytest.FixtureRequest, run: Callable[[str], object]) -> Iterator[dict[str, Future]]:
+    """Start `run` for the `job` of each selected test in a module. On small inputs Spark mostly plans, on one core."""
+    tests = [item for item in request.session.items if item.module is request.module and "job" in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {job: pool.submit(run, job) for job in dict.fromkeys(test.callspec.params["job"] for test in tests)}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def frame(spark: SparkSession, schema: str, records: Iterable[tuple]) -> DataFrame:
+    """A small DataFrame. Going through Arrow spares every later action a Python worker."""
+    columns = StructType.fromDDL(schema)
+    named = [dict(zip(columns.names, record, strict=True)) for record in records]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(columns)), columns)
+
+
 def rows(df: DataFrame, *columns: str) -> list[tuple]:
     """A small result as sorted tuples, nulls first."""
     found = [tuple(row) for row in (df.select(*columns) if columns else df).collect()]
@@ -101,6 +138,11 @@ def workbook(sheet_rows: Sequence[Sequence], shared: bool = False) -> bytes:
     return content.getvalue()
 
 
+def csv_table(folder: Path, **options: object) -> pd.DataFrame:
+    """The files of a CSV table in their order, read without Spark."""
+    return pd.concat([pd.read_csv(path, **options) for path in sorted(folder.rglob("*.csv"))], ignore_index=True)
+
+
 def sql_result(sql: str, data_dir: str | Path) -> pa.Table:
     """Run a statement in DuckDB over the input tables of a folder."""
     with duckdb.connect() as connection:
@@ -113,7 +155,9 @@ def sql_result(sql: str, data_dir: str | Path) -> pa.Table:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order. Doubles may differ by what summing in another order causes."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert [(field.name, field.type) for field in actual.schema] == [
+        (field.name, field.type) for field in expected.schema
+    ]
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     exact_first = sorted(actual.schema, key=lambda field: field.type == pa.float64())
     order = [(field.name, "ascending") for field in exact_first]
