@@ -12,7 +12,7 @@ from tallygrid.catalog import Job, jobs, purpose
 from tallygrid.operators.checks import FeedError
 from tallygrid.session import get_session
 from tallygrid.sources.downloads import import_downloads
-from tallygrid.sources.sinks import write_table
+from tallygrid.workspace import stage
 
 _DATE = {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
@@ -47,7 +47,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             return 0
         result_dir = options.pop("result", None)
         result = jobs()[command](spark, data_dir, **options)
-        (write_table(result, result_dir) if result_dir else result).show()
+        (stage(result, result_dir) if result_dir else result).show()
     except FeedError as error:
         print(f"{command} stopped: {error}", file=sys.stderr)
         return 1
@@ -62,7 +62,7 @@ def build_parser() -> argparse.ArgumentParser:
     importer.add_argument("--downloads", required=True, metavar="DIR", help="the folder of downloaded files")
     for job in jobs().values():
         command = _add_command(commands, job)
-        command.add_argument("--result", metavar="DIR", help="replace this Parquet table by the job's result")
+        command.add_argument("--result", metavar="DIR", help="a new folder for the job's result, as Parquet")
         for name in list(inspect.signature(job).parameters)[2:]:
             if name == "out_dir":
                 command.add_argument("--out", dest=name, required=True, metavar="DIR", help="where the job writes")

@@ -24,3 +24,14 @@ def require_unique(df: DataFrame, keys: Sequence[str], table: str) -> None:
     if repeated:
         key = ", ".join(f"{name}={repeated[name]}" for name in keys)
         raise FeedError(f"{table} has {repeated['_rows']} rows with {key}")
+
+
+def require_unique_days(df: DataFrame, keys: Sequence[str], date: str, table: str) -> None:
+    """`require_unique` for a panel, shuffling one row per entity and month instead of one per day.
+
+    Each day sets a bit of its month, so fewer bits than rows mean a repeat.
+    """
+    days = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.dayofmonth(date)))
+    months = df.groupBy(*keys, F.trunc(date, "month")).agg((F.bit_count(days) < F.count("*")).alias("_repeats"))
+    if not months.filter("_repeats").isEmpty():
+        require_unique(df, [*keys, date], table)

@@ -64,13 +64,14 @@ def _collapse(batches: Iterable[pa.RecordBatch], seed: int) -> Iterator[pa.Recor
 class Neighborhoods:
     """Exact sums over each node's neighbors, each counted once, without pairing the members of large groups.
 
-    Nodes that belong to the same large groups form a crowd. A node's neighbors are then the crowds that
-    overlap its own, less the node itself, plus those it meets only in small groups.
+    Nodes that belong to the same large groups form a crowd. A node's neighbors are then three disjoint sets:
+    its largest group less itself, the further crowds in its other large groups, and the nodes that it meets
+    only in small groups. The first two are summed once and shared by all who have them.
     """
 
     pairs: DataFrame  # node, neighbor: they share a small group and no large one
-    crowds: DataFrame | None  # node, crowd; None if no group is large
-    overlaps: DataFrame | None  # crowd, other_crowd: they share a large group, as each crowd does with itself
+    crowds: DataFrame | None  # node, crowd: its large groups, largest first; None if no group is large
+    overlaps: DataFrame | None  # crowd, other_crowd: they share a group, but not the crowd's largest
 
     @classmethod
     def of(cls, memberships: DataFrame, node: str, group: str, max_paired: int = MAX_PAIRED_GROUP) -> Self:
@@ -85,9 +86,12 @@ class Neighborhoods:
         if large.isEmpty():
             return cls(stage(pairs), None, None)
 
-        crowds = stage(large.groupBy("node").agg(F.sort_array(F.collect_list("group")).alias("crowd")))
+        largest_first = F.sort_array(F.collect_list(F.struct("size", "group")), asc=False)["group"]
+        crowds = stage(large.groupBy("node").agg(largest_first.alias("crowd")))
         listed = crowds.select("crowd").distinct().withColumn("group", F.explode("crowd"))
-        overlaps = join_skewed(listed, listed.toDF("other_crowd", "group"), ["group"]).drop("group").distinct()
+        largest = F.col("crowd")[0]
+        touching = join_skewed(listed.filter(F.col("group") != largest), listed.toDF("other_crowd", "group"), ["group"])
+        overlaps = touching.filter(~F.array_contains("other_crowd", largest)).drop("group").distinct()
         apart = (
             pairs.join(crowds, "node", "left")
             .join(crowds.toDF("neighbor", "other_crowd"), "neighbor", "left")
@@ -116,12 +120,17 @@ class Neighborhoods:
             return rows.groupBy(key, *by).agg(*[F.sum(name).alias(name) for name in summed])
 
         # Without `by` nothing multiplies the rows of a much-linked node, and adaptive execution sees its true size.
-        join = partial(join_skewed, rows_per_shard=SERIES_PER_SHARD) if by else DataFrame.join
+        join_sharded = partial(join_skewed, rows_per_shard=SERIES_PER_SHARD)
+        join = join_sharded if by else DataFrame.join
         terms = [counted(join(self.pairs, values.withColumnRenamed("node", "neighbor"), ["neighbor"]), "node")]
         if self.crowds is not None:
             in_crowds = values.join(self.crowds, "node")
-            own = added(counted(in_crowds, "crowd"), "crowd").withColumnRenamed("crowd", "other_crowd")
-            around = added(join_skewed(self.overlaps, own, ["other_crowd"]), "crowd")
-            terms.append(join_skewed(self.crowds, around, ["crowd"], rows_per_shard=SERIES_PER_SHARD).drop("crowd"))
-            terms.append(counted(in_crowds, "node").withColumns({name: -F.col(name) for name in summed}))
+            per_crowd = added(counted(in_crowds, "crowd"), "crowd").withColumnRenamed("crowd", "other_crowd")
+            per_group = added(per_crowd.withColumn("group", F.explode("other_crowd")), "group")
+            further = added(join_sharded(self.overlaps, per_crowd, ["other_crowd"]), "crowd")
+            terms += [
+                join_sharded(self.crowds.withColumn("group", F.col("crowd")[0]), per_group, ["group"]),
+                counted(in_crowds, "node").withColumns({name: -F.col(name) for name in summed}),
+                join_sharded(self.crowds, further, ["crowd"]),
+            ]
         return added(union_panels(terms), "node").filter(F.col("neighbors") > 0)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrid.functions.columns import all_of, quoted
+from tallygrid.operators.reshape import union_panels
 
 # How many members of one key a task takes: where each gets one narrow row, and where each gets a series.
 ROWS_PER_SHARD = 1_000_000
@@ -46,6 +47,24 @@ def align_both(a: DataFrame, b: DataFrame, on: Sequence[str]) -> DataFrame:
     return a.join(b.hint("merge"), list(on))
 
 
+def align_series(
+    bases: Sequence[DataFrame], others: Sequence[DataFrame], keys: Sequence[str], date: str
+) -> DataFrame:
+    """`align_any` over `bases` and then `attach_measures` of `others`, for panels with one row per key and date.
+
+    A chain of joins would move the growing row again after the outer join, and once more for any step per
+    entity. Here each panel moves once, by entity alone, and the result stays partitioned that way.
+    """
+    on = [*keys, date]
+    panels = {f"_panel_{i}": panel for i, panel in enumerate([*bases, *others])}
+    stacked = union_panels(
+        panel.select(*on, F.struct(*panel.drop(*on).columns).alias(name)) for name, panel in panels.items()
+    )
+    rows = stacked.repartition(*keys).groupBy(*on).agg(*[F.any_value(name, True).alias(name) for name in panels])
+    in_no_base = all_of(F.col(name).isNull() for name in list(panels)[: len(bases)])
+    return rows.filter(~in_no_base).select(*on, *[f"{name}.*" for name in panels])
+
+
 def lookup(df: DataFrame, dim: DataFrame, on: Sequence[str], value: str, default: object = None) -> DataFrame:
     """Add `value` from a dimension. An unknown key gets `default`; a known key's null stays null."""
     found = attach_dimension(df, dim.select(*on, value, F.lit(True).alias("_known")), on)

@@ -11,7 +11,7 @@ from tallygrid.operators.ranking import assign_blocks
 from tallygrid.workspace import checkpoint
 
 VIEWS = 8
-POINTS_PER_BLOCK = 768
+POINTS_PER_BLOCK = 512
 
 
 def nearest_neighbors(

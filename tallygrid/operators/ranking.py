@@ -35,8 +35,9 @@ def running_totals(
     The `order` columns sort ascending and must identify a row within its group. Without `groups`, the
     whole table is one group. `df` is read up to three times but shuffled only once.
     """
-    cuts, cut_count = _cut_points(df.select(*groups, *order), rows_per_slice)
-    slice_number = _count_up_to(F.struct(*groups, *order), cuts, cut_count)
+    keys = df.select(*groups, *order)
+    cuts, cut_count = _cut_points(keys, rows_per_slice)
+    slice_number = _count_up_to(F.struct(*keys.columns).cast(keys.schema.simpleString()), cuts, cut_count)
     in_slice = Window.partitionBy(*groups, "_slice").orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -71,10 +72,16 @@ def _count_up_to(key: Column, cuts: Column, cut_count: int) -> Column:
     if not cut_count:
         return F.lit(0)
 
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= key, passed + stride).otherwise(passed)
+    strides = F.lit([2**power for power in reversed(range(cut_count.bit_length()))])
 
-    return F.aggregate(F.lit([2**power for power in reversed(range(cut_count.bit_length()))]), F.lit(0), advance)
+    def search(own: Column) -> Column:
+        def advance(passed: Column, stride: Column) -> Column:
+            return F.when(F.get(cuts, passed + stride - 1) <= own, passed + stride).otherwise(passed)
+
+        return F.aggregate(strides, F.lit(0), advance)
+
+    # Handing the key in through a one-element array builds it once instead of at every step.
+    return F.transform(F.array(key), search)[0]
 
 
 def _slice_offsets(sliced: DataFrame, groups: Sequence[str], weights: Sequence[str]) -> DataFrame:

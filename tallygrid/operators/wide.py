@@ -26,7 +26,7 @@ def day_columns(names: Iterable[str]) -> dict[dt.date, str]:
 
 def month_columns(names: Iterable[str]) -> dict[dt.date, str]:
     """The columns that are headed by a month, by the month's last day and in date order."""
-    return _dated_columns(names, MONTH_HEADERS, last_of_month)
+    return _dated_columns(names, MONTH_HEADERS, _last_of_month)
 
 
 def is_period_header(name: str) -> bool:
@@ -34,8 +34,7 @@ def is_period_header(name: str) -> bool:
     return _header_date(name, DAY_HEADERS + MONTH_HEADERS) is not None
 
 
-def last_of_month(day: dt.date) -> dt.date:
-    """The last day of the month that holds `day`."""
+def _last_of_month(day: dt.date) -> dt.date:
     return day.replace(day=calendar.monthrange(day.year, day.month)[1])
 
 
@@ -95,6 +94,16 @@ class DayArrays:
         cells = ", ".join(quoted(columns[day]) if day in columns else "NULL" for day in span)
         return cls(df.select(*id_cols, F.expr(f"array({cells})").alias(into)), dates)
 
+    @property
+    def sundays(self) -> list[dt.date]:
+        """The dates that end a week."""
+        return [date for date in self.dates if date.weekday() == calendar.SUNDAY]
+
+    @property
+    def month_ends(self) -> list[dt.date]:
+        """The dates that end a month."""
+        return [date for date in self.dates if date == _last_of_month(date)]
+
     def transform(self, step: Callable[..., DataFrame], *args: object) -> Self:
         """Apply a DataFrame step, such as a filter or a join, to the entity rows."""
         return replace(self, frame=step(self.frame, *args))

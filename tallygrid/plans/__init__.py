@@ -1,5 +1,5 @@
 """The jobs, by subject.
 
-A job is a function of `(spark, data_dir)` that returns its result. Functions named `build_*` hold the same
-work for callers who bring their own DataFrames. A `.sql` file beside a job states its result in plain SQL.
+A job is a function of `(spark, data_dir)` that returns its result. The functions beside it take
+DataFrames, for callers who bring their own. A `.sql` file named after a job states its result in plain SQL.
 """

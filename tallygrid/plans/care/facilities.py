@@ -53,15 +53,13 @@ def weekly_rises(weeks: DataFrame) -> DataFrame:
 
 def facility_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each nursing home's peak counters, and whether its latest case total has fallen below its peak."""
-    dated = F.when(
-        F.col(CONFIRMED).isNotNull() & F.col("week_ending").isNotNull(), F.struct("week_ending", "report_no")
-    )
+    usable = F.col(CONFIRMED).isNotNull() & F.col("week_ending").isNotNull()
     peaks = entity_peaks(
         read_table(spark, data_dir, "facility_reports"),
         FACILITY,
         FACILITY_COUNTERS,
         reports=F.count_distinct("report_no"),
-        latest_confirmed=F.max_by(CONFIRMED, dated),
+        latest_confirmed=F.max_by(CONFIRMED, F.when(usable, F.struct("week_ending", "report_no"))),
     )
     return peaks.select(
         FACILITY,
@@ -87,67 +85,78 @@ def facility_weekly_increments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def facility_death_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Week by week, the share of each state's deaths that were nursing home residents.
+    """Week by week, the share of each state's deaths that were nursing home residents."""
+    reports, counts, population = read_tables(spark, data_dir, "facility_reports", "county_counts", "county_population")
+    return resident_death_shares(reports, build_case_panels(counts, population).state)
+
+
+def resident_death_shares(reports: DataFrame, state_cases: DataFrame) -> DataFrame:
+    """A row per row of the states' case panel on which some facility's week ends.
 
     A facility counts in the state that it named last, with its highest figure so far, also through weeks
     that it skips. Only the changes of those figures are summed per state, and then accumulated.
     """
-    reports, counts, population = read_tables(spark, data_dir, "facility_reports", "county_counts", "county_population")
     dated = require_values(reports, FACILITY_WEEK)
-    weeks = dated.groupBy(*FACILITY_WEEK).agg(
-        F.max(RESIDENT_DEATHS).alias("deaths"), F.max(as_reported("provider_state")).alias("named")
-    )
-    figures = weeks.withColumns(
-        {
-            "figure": F.max("deaths").over(so_far([FACILITY], "week_ending")),
-            "state": F.max("named").over(Window.partitionBy(FACILITY))["value"],
-        }
-    ).withColumn("previous", F.lag("figure").over(along([FACILITY], "week_ending")))
-    changes = (
-        require_values(figures, ["state", "figure"])
-        .groupBy("state", "week_ending")
-        .agg(
-            F.count_if(F.col("previous").isNull()).alias("joined"), (total("figure") - total("previous")).alias("added")
-        )
-    )
-
-    state_days = build_case_panels(counts, population).state.select(
-        F.col("region").alias("state"), F.col("date").alias("week_ending"), F.col("deaths").alias("state_deaths")
-    )
+    state_days = state_cases.select("region", "date", "deaths").toDF("state", "week_ending", "state_deaths")
     state_weeks = state_days.join(dated.select("week_ending").distinct(), "week_ending", "left_semi")
     to_date = so_far(["state"], "week_ending")
-    shares = align_any(state_weeks, changes, ["state", "week_ending"]).select(
+    totals = align_any(state_weeks, _death_changes(dated), ["state", "week_ending"]).select(
         "state",
         "week_ending",
-        F.coalesce(F.sum("joined").over(to_date), F.lit(0)).alias("facilities"),
-        F.coalesce(F.sum("added").over(to_date), F.lit(0)).alias("resident_deaths"),
+        F.coalesce(F.sum("new_facilities").over(to_date), F.lit(0)).alias("facilities"),
+        F.coalesce(F.sum("new_deaths").over(to_date), F.lit(0)).alias("resident_deaths"),
         "state_deaths",
     )
     share = F.col("resident_deaths") / positive("state_deaths")
-    return require_values(shares, ["state_deaths"]).withColumn("resident_share", share)
+    return require_values(totals, ["state_deaths"]).withColumn("resident_share", share)
+
+
+def _death_changes(dated: DataFrame) -> DataFrame:
+    """Per state and week, how many facilities gave their first figure, and how much all figures rose."""
+    weeks = dated.groupBy(*FACILITY_WEEK).agg(
+        F.max(RESIDENT_DEATHS).alias("deaths"),
+        F.max(as_reported("provider_state")).alias("named_state"),
+    )
+    figures = weeks.select(
+        *FACILITY_WEEK,
+        F.max("named_state").over(Window.partitionBy(FACILITY))["value"].alias("state"),
+        F.max("deaths").over(so_far([FACILITY], "week_ending")).alias("figure"),
+    )
+    followed = figures.withColumn("previous", F.lag("figure").over(along([FACILITY], "week_ending")))
+    return (
+        require_values(followed, ["state", "figure"])
+        .groupBy("state", "week_ending")
+        .agg(
+            F.count_if(F.col("previous").isNull()).alias("new_facilities"),
+            (total("figure") - total("previous")).alias("new_deaths"),
+        )
+    )
 
 
 def facility_county_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nursing homes and their peak cases and deaths per county, with nothing counted twice.
+    """Nursing homes and their peak cases and deaths per county, with nothing counted twice."""
+    return allocate_to_counties(*read_tables(spark, data_dir, "facility_reports", "zip_counties"))
 
-    A facility is split evenly among the counties of the postal code that it named last. One that reaches
-    no county goes to code 0, so every column adds up to the facilities' own total.
+
+def allocate_to_counties(reports: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Split each facility evenly among the counties of the postal code that it named last.
+
+    One that reaches no county goes to code 0, so every column adds up to the facilities' own total.
+    Facilities are summed per postal code first, so a crowded code does not pair them with all its counties.
     """
-    reports, crosswalk = read_tables(spark, data_dir, "facility_reports", "zip_counties")
-    peaks = entity_peaks(
-        reports, FACILITY, [CONFIRMED, RESIDENT_DEATHS], zip=F.max(as_reported("provider_zip"))["value"]
+    last_zip = F.max(as_reported("provider_zip"))["value"]
+    by_zip = (
+        entity_peaks(reports, FACILITY, [CONFIRMED, RESIDENT_DEATHS], zip=last_zip)
+        .groupBy("zip")
+        .agg(
+            F.count("*").alias("facilities"),
+            total(CONFIRMED).alias("resident_cases"),
+            total(RESIDENT_DEATHS).alias("resident_deaths"),
+        )
     )
-    figures = {
-        "facilities": F.count("*"),
-        "resident_cases": total(CONFIRMED),
-        "resident_deaths": total(RESIDENT_DEATHS),
-    }
-    by_zip = peaks.groupBy("zip").agg(*[figure.alias(name) for name, figure in figures.items()])
-
     listings = crosswalk.distinct()
     sized = attach_dimension(by_zip, listings.groupBy("zip").agg(F.count("*").alias("counties")), ["zip"])
     placed = join_skewed(listings, sized, ["zip"])
     unplaced = sized.filter(F.col("counties").isNull()).withColumns({"fips": F.lit(UNASSIGNED), "counties": F.lit(1)})
-    return union_panels([placed, unplaced]).groupBy("fips").agg(
-        *[F.sum(F.col(name) / F.col("counties")).alias(name) for name in figures]
-    )
+    shares = [F.sum(F.col(name) / F.col("counties")).alias(name) for name in by_zip.drop("zip").columns]
+    return union_panels([placed, unplaced]).groupBy("fips").agg(*shares)

@@ -62,7 +62,6 @@ def hospital_records(files: DataFrame) -> DataFrame:
 
 def build_hospital_panels(records: DataFrame) -> Levels:
     """The country's rows, which are the published ones and never sums, and all others. There are no counties."""
-    estimates = drop_description_rows(records, "date", DATE_FORMAT).select(
-        "state", "state_name", "date", *BED_COUNTS, "notes"
-    )
+    dated = drop_description_rows(records, "date", DATE_FORMAT)
+    estimates = dated.select("state", "state_name", "date", *BED_COUNTS, "notes")
     return Levels(*split_total(estimates, "state", COUNTRY))

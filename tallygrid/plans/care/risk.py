@@ -1,8 +1,9 @@
 """Which nursing homes are likely to report new resident cases next week."""
 
 import datetime as dt
+import logging
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tallygrid.functions import floor_at, ratio
 from tallygrid.functions.columns import add_up
-from tallygrid.operators.checks import FeedError
 from tallygrid.operators.ranking import running_totals
 from tallygrid.operators.reshape import require_values
 from tallygrid.operators.windows import along
@@ -19,6 +19,8 @@ from tallygrid.sources.sinks import write_report
 from tallygrid.sources.tables import read_table
 from tallygrid.workspace import checkpoint, output_folder
 
+log = logging.getLogger(__name__)
+
 TRAIN_THROUGH = dt.date(2020, 6, 28)
 
 
@@ -33,22 +35,31 @@ def facility_outbreak_risk(
     out_dir = output_folder(spark, out_dir, "facility_outbreak_risk")
     examples = checkpoint(require_values(risk_features(read_table(spark, data_dir, "facility_reports")), ["rose"]))
     is_past = F.col("week_ending") <= F.lit(train_through)
-    training = examples.filter(is_past).withColumn("label", F.col("rose").cast("double"))
+    training, later = examples.filter(is_past), examples.filter(~is_past)
     if training.isEmpty():
-        raise FeedError(f"No facility has reports on two successive weeks that start by {train_through}")
+        log.warning("No facility has two successive weeks that start by %s, so all risks are even.", train_through)
+        risk = F.lit(0.5)
+    else:
+        model = train_risk_model(training)
+        model.write().overwrite().save(f"{out_dir}/risk_model")
+        risk = predicted_risk(model)
+    scored = later.select(*FACILITY_WEEK, "rose", risk.alias("risk"))
+    write_report(area_under_roc(scored), out_dir, "risk_model_quality")
+    return scored
 
+
+def train_risk_model(examples: DataFrame) -> PipelineModel:
+    """Fit `rose` on the other columns of `risk_features`."""
     inputs = VectorAssembler(inputCols=examples.drop(*FACILITY_WEEK, "rose").columns, outputCol="features")
     classifier = LogisticRegression(family="binomial", regParam=0.001, maxIter=50, tol=1e-4)
-    model = Pipeline(stages=[inputs, classifier]).fit(training)
-    model.write().overwrite().save(f"{out_dir}/risk_model")
-
-    fitted = model.stages[-1]
-    terms = [float(weight) * F.col(name) for weight, name in zip(fitted.coefficients, inputs.getInputCols())]
-    # Six decimals hide the order in which tasks happened to add up their gradients.
-    risk = F.round(1 / (1 + F.exp(-fitted.intercept - add_up(terms))), 6)
-    scored = checkpoint(model.transform(examples.filter(~is_past)).select(*FACILITY_WEEK, "rose", risk.alias("risk")))
-    write_report(area_under_roc(scored), out_dir, "risk_model_quality")
-    return scored
+    return Pipeline(stages=[inputs, classifier]).fit(examples.withColumn("label", F.col("rose").cast("double")))
+
+
+def predicted_risk(model: PipelineModel) -> Column:
+    """The model as a plain expression. Six decimals hide the order in which tasks added up their gradients."""
+    inputs, fitted = model.stages
+    terms = [float(weight) * F.col(name) for weight, name in zip(fitted.coefficients.toArray(), inputs.getInputCols())]
+    return F.round(1 / (1 + F.exp(-fitted.intercept - add_up(terms))), 6)
 
 
 def risk_features(reports: DataFrame) -> DataFrame:
@@ -88,6 +99,5 @@ def area_under_roc(scored: DataFrame) -> DataFrame:
     ranked = running_totals(by_risk, [], ["risk"], ["calms"])
     wins = F.sum(F.col("rises") * (F.col("calms_so_far") - F.col("calms") / 2))
     pairs = F.sum("rises").cast("double") * F.sum("calms")
-    return ranked.agg(
-        F.sum(F.col("rises") + F.col("calms")).alias("reports"), ratio(wins, pairs).alias("area_under_roc")
-    )
+    reports = F.sum("rises") + F.sum("calms")
+    return ranked.agg(reports.alias("reports"), ratio(wins, pairs).alias("area_under_roc"))

@@ -1,4 +1,4 @@
-"""Finding and mending what is wrong with running totals: falls, lumps, slips and cases without a county."""
+"""Finding and mending what is wrong with running totals: falls, lumps and slips."""
 
 import numpy as np
 import pandas as pd
@@ -7,16 +7,10 @@ from pyspark.sql import functions as F
 
 from tallygrid.functions import floor_at
 from tallygrid.functions.columns import add_up
-from tallygrid.operators.aggregate import keep_last
-from tallygrid.operators.joins import SERIES_PER_SHARD, attach_dimension, join_skewed
-from tallygrid.operators.ranking import running_totals
-from tallygrid.operators.reshape import compute_once, require_values
+from tallygrid.operators.reshape import compute_once
 from tallygrid.operators.wide import DayArrays
 from tallygrid.operators.windows import along, so_far
-from tallygrid.plans.cases.series import WEEK, county_series, daily_totals, history, read_series
-from tallygrid.plans.geography.counties import UNASSIGNED, with_residents
-from tallygrid.sources.tables import read_tables
-from tallygrid.workspace import checkpoint
+from tallygrid.plans.cases.series import WEEK, daily_totals, history, read_series
 
 SERIES = ["county_fips", "feed"]
 
@@ -27,27 +21,34 @@ MIN_NEIGHBORHOOD = 8
 
 def county_daily_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both feeds as one row per county and day, with the raw daily change and that change floored at 0."""
-    totals = history()
     days = read_series(spark, data_dir).by_day()
-    changes = days.select(
-        "feed", "county_fips", "date", totals.now.alias("total"), totals.increment().alias("increment")
+    increment = history().increment()
+    return days.select(
+        "feed",
+        "county_fips",
+        "date",
+        history().now.alias("total"),
+        increment.alias("increment"),
+        floor_at(increment).alias("floored_increment"),
     )
-    return changes.withColumn("floored_increment", floor_at("increment"))
 
 
 def counter_monotone_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry downward revisions back through history, so that totals never fall and the latest is unchanged.
+    """Carry downward revisions back through history, so that totals never fall and the latest is unchanged."""
+    return repair_falls(read_series(spark, data_dir))
 
-    A day's repaired total is the smallest total reported on that day or later.
-    """
+
+def repair_falls(series: DayArrays) -> DataFrame:
+    """A day's repaired total is the smallest total reported on that day or later."""
     newest_first = F.desc("date")
-    days = daily_totals(read_series(spark, data_dir)).withColumns(
+    days = daily_totals(series).withColumns(
         {
             "repaired_total": F.min("total").over(so_far(SERIES, newest_first)),
             "previous_total": F.lead("total").over(along(SERIES, newest_first)),
         }
     )
     repaired = F.col("repaired_total")
+    # The day before is repaired to its own total or to this day's, so no second sort is needed to find it.
     previous_repaired = F.when(F.col("previous_total").isNull(), 0).otherwise(F.least("previous_total", repaired))
     return days.select(
         "feed",
@@ -65,18 +66,22 @@ def counter_isotonic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Unlike `counter_monotone_repair` this trusts all days equally and keeps the sum of the series.
     """
+    return isotonic_fits(read_series(spark, data_dir))
+
+
+def isotonic_fits(series: DayArrays) -> DataFrame:
+    """Each known total with its `fitted_total`. A series is one array, so Python needs no grouping shuffle."""
 
     @F.pandas_udf("array<double>")
     def fit(totals: pd.Series) -> pd.Series:
-        return totals.map(pool_violators)
+        return totals.map(_pool_violators)
 
-    series = read_series(spark, data_dir).transform(lambda rows: rows.withColumn("fitted", fit("totals")))
-    fitted = history("fitted").now.alias("fitted_total")
-    return daily_totals(series).select("feed", "county_fips", "date", "total", fitted)
+    days = daily_totals(series.transform(lambda rows: rows.withColumn("fitted", fit("totals"))))
+    return days.select("feed", "county_fips", "date", "total", history("fitted").now.alias("fitted_total"))
 
 
-def pool_violators(totals: np.ndarray) -> np.ndarray:
-    """Isotonic regression of one series: neighbors that fall are pooled into their mean. Gaps stay gaps."""
+def _pool_violators(totals: np.ndarray) -> np.ndarray:
+    """Pool neighbors that fall into their mean until none do. Gaps stay gaps."""
     fitted = np.array(totals, dtype=float)
     known = ~np.isnan(fitted)
     sums, sizes = [], []
@@ -91,22 +96,24 @@ def pool_violators(totals: np.ndarray) -> np.ndarray:
 
 
 def backlog_dump_spreading(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spread the cases that a county reports in one lump evenly over the silent days before it.
+    """Spread the cases that a county reports in one lump evenly over the silent days before it."""
+    return spread_backlogs(read_series(spark, data_dir, "cases"))
 
-    An update is a day on which the total changes, from the first positive total on.
-    """
-    days = along(["county_fips"], "date")
-    changed = ~F.col("total").eqNullSafe(F.lag("total").over(days))
+
+def spread_backlogs(series: DayArrays) -> DataFrame:
+    """A row per day between a county's updates: the days on which its total changes, from its first case on."""
+    in_order = along(["county_fips"], "date")
+    changed = ~F.col("total").eqNullSafe(F.lag("total").over(in_order))
     started = F.max("total").over(so_far(["county_fips"], "date")) > 0
-    reported = daily_totals(read_series(spark, data_dir, "cases"))
-    updates = reported.withColumn("is_update", changed & started).filter("is_update")
+    updates = daily_totals(series).withColumn("is_update", changed & started).filter("is_update")
     spans = updates.select(
         "county_fips",
         F.col("date").alias("update_date"),
-        F.datediff("date", F.lag("date").over(days)).alias("span_days"),
-        (F.col("total") - F.lag("total").over(days)).alias("change"),
+        F.datediff("date", F.lag("date").over(in_order)).alias("span_days"),
+        (F.col("total") - F.lag("total").over(in_order)).alias("change"),
     )
-    return spans.withColumn("days_before", F.explode(F.sequence(F.lit(0), F.col("span_days") - 1))).select(
+    days = spans.withColumn("days_before", F.explode(F.sequence(F.lit(0), F.col("span_days") - 1)))
+    return days.select(
         "county_fips",
         F.date_sub("update_date", "days_before").alias("date"),
         "update_date",
@@ -116,67 +123,35 @@ def backlog_dump_spreading(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def case_spike_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """County days whose change in cases is far out of line with the week before and the week after.
+    """County days whose change in cases is far out of line with the week before and the week after."""
+    return find_spikes(read_series(spark, data_dir, "cases"))
+
+
+def find_spikes(series: DayArrays, deviations: float = SPIKE_DEVIATIONS) -> DataFrame:
+    """Judge each change by the median and median absolute deviation around it, which a spike cannot drag along."""
+    changes = [history().change(ago=days) for days in range(-WEEK, WEEK + 1)]
+    days = compute_once(series.by_day(), {"increment": history().change(), "nearby": _sorted(changes)})
+    nearby = [F.col("nearby")[i] for i in range(len(changes))]
+    counted = compute_once(days, {"known": add_up(change.isNotNull().cast("int") for change in nearby)})
+    centered = counted.withColumn("local_median", _median("nearby")).filter(F.col("known") >= MIN_NEIGHBORHOOD)
 
-    Median and median absolute deviation are used because the spike itself would drag a mean along.
-    """
-    nearby = [history().change(ago=days) for days in range(-WEEK, WEEK + 1)]
-    distance = F.abs(F.col("increment") - F.col("local_median"))
-    days = compute_once(
-        read_series(spark, data_dir, "cases").by_day(),
-        {"increment": history().change(), "nearby": F.sort_array(F.array(*nearby), asc=False)},
-    )
-    values = [F.col("nearby")[i] for i in range(len(nearby))]
-    counted = compute_once(days, {"known": add_up(value.isNotNull().cast("int") for value in values)})
     # The deviation counts as at least 1, so most days are cleared before it has to be computed.
-    suspects = counted.withColumn("local_median", _median(F.col("nearby"), F.col("known"))).filter(
-        (F.col("known") >= MIN_NEIGHBORHOOD) & (distance > SPIKE_DEVIATIONS)
-    )
-    deviations = F.sort_array(F.array(*[F.abs(value - F.col("local_median")) for value in values]), asc=False)
+    distance = F.abs(F.col("increment") - F.col("local_median"))
+    suspects = centered.filter(distance > deviations)
+    distances = _sorted([F.abs(change - F.col("local_median")) for change in nearby])
     return (
-        compute_once(suspects, {"deviations": deviations})
-        .withColumn("local_mad", _median(F.col("deviations"), F.col("known")))
-        .filter(distance > SPIKE_DEVIATIONS * F.col("local_mad"))
+        compute_once(suspects, {"distances": distances})
+        .withColumn("local_mad", _median("distances"))
+        .filter(distance > deviations * F.col("local_mad"))
         .select("county_fips", "date", "increment", "local_median", "local_mad")
     )
 
 
-def _median(ordered: Column, known: Column) -> Column:
-    """The median of the first `known` elements of a sorted array."""
-    return (F.get(ordered, F.shiftright(known - 1, 1)) + F.get(ordered, F.shiftright(known, 1))) / 2
+def _sorted(values: list[Column]) -> Column:
+    """The values as an ordered array with the nulls last."""
+    return F.sort_array(F.array(*values), asc=False)
 
 
-def unallocated_case_apportionment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share each state's cases without a county among its counties by population, in whole numbers.
-
-    A county gets the whole part of its quota. What is left goes to the largest remainders, ties to the
-    lower code, so the shares add up to the state's pool exactly.
-    """
-    counts, population = read_tables(spark, data_dir, "county_counts", "county_population")
-    series = county_series(counts, "cases").transform(with_residents, population).transform(require_values, ["state"])
-    unassigned = counts.filter((F.col("feed") == "cases") & (F.col("county_fips") == UNASSIGNED))
-    pools = keep_last(DayArrays.pack(unassigned, ["state", "row_no"], "pools").frame, ["state"], "row_no")
-
-    def with_pools(counties: DataFrame) -> DataFrame:
-        counties = counties.select("county_fips", "state", "population", "totals")
-        states = counties.groupBy("state").agg(F.sum("population").alias("state_population"))
-        states = attach_dimension(states, pools.drop("row_no"), ["state"])
-        return checkpoint(join_skewed(counties, states, ["state"], rows_per_shard=SERIES_PER_SHARD))
-
-    days = series.transform(with_pools).by_day().withColumn("pool", F.greatest(history("pools").now, F.lit(0)))
-    quotas = days.select(
-        "county_fips",
-        "date",
-        "state",
-        "pool",
-        history().now.alias("cases"),
-        F.expr("pool * population DIV state_population").alias("whole"),
-        F.expr("state_population - pool * population % state_population").alias("short_of_next"),
-        F.lit(1).alias("counties"),
-    )
-    queue = running_totals(quotas, ["state", "date"], ["short_of_next", "county_fips"], ["counties", "whole"])
-    gets_extra = F.col("counties_so_far") <= F.col("pool") - F.col("whole_total")
-    shares = queue.select(
-        "county_fips", "date", "state", "cases", (F.col("whole") + gets_extra.cast("int")).alias("allocated")
-    )
-    return shares.withColumn("adjusted_cases", F.col("cases") + F.col("allocated"))
+def _median(ordered: str) -> Column:
+    """The median of the first `known` elements of an ordered array."""
+    return (F.get(ordered, F.shiftright(F.col("known") - 1, 1)) + F.get(ordered, F.shiftright("known", 1))) / 2

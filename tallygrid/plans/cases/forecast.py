@@ -3,13 +3,13 @@
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.functions import History, floor_at
 from tallygrid.operators.joins import attach_dimension
 from tallygrid.operators.regression import least_squares, prediction
-from tallygrid.operators.reshape import compute_once, require_values
+from tallygrid.operators.reshape import require_values
 from tallygrid.operators.wide import DayArrays
 from tallygrid.plans.cases.series import WEEK, history, read_series
 from tallygrid.sources.sinks import write_report
@@ -48,35 +48,38 @@ def forecast_weeks(series: DayArrays, origins: Sequence[dt.date]) -> DataFrame:
     the latest two weeks only, because waves turn. Counts enter as square roots, which evens out the noise
     between small and large counties. There is one small model per origin, so broadcasting them is safe.
     """
-    totals = history()
-    weeks = compute_once(
-        series.by_day(origins).withColumnRenamed("date", "origin_date"),
-        {
-            "actual_cases": floor_at(totals.change(WEEK, ago=-WEEK)),
-            "baseline_cases": floor_at(totals.change(WEEK)),
-            "roots": F.transform(
-                F.sequence("day", F.col("day") - WEEK * (TRAINING_WEEKS + len(FEATURES)), F.lit(-WEEK)),
-                lambda day: F.sqrt(History.in_array("totals", day).steady_change(WEEK)),
-            ),
-        },
-    )
-    steps = F.zip_with("roots", F.slice("roots", 2, F.size("roots")), lambda later, earlier: later - earlier)
-    weeks = checkpoint(
-        weeks.select("county_fips", "origin_date", "actual_cases", "baseline_cases", "roots", steps.alias("steps"))
+    weeks = checkpoint(_weeks_up_to(series, origins))
+    models = least_squares(_training_examples(weeks), ["origin_date"], FEATURES, "next_step", RIDGE)
+
+    inputs = weeks.withColumns({name: F.coalesce(_step(ago), F.lit(0.0)) for ago, name in enumerate(FEATURES)})
+    latest_known = F.coalesce(F.get(F.array_compact("roots"), 0), F.lit(0.0))
+    predicted = floor_at(latest_known + F.coalesce(prediction(FEATURES), F.lit(0.0))) ** 2
+    scored = attach_dimension(inputs, F.broadcast(models), ["origin_date"]).withColumn("predicted_cases", predicted)
+    return scored.select("county_fips", "origin_date", "actual_cases", "baseline_cases", "predicted_cases")
+
+
+def _weeks_up_to(series: DayArrays, origins: Sequence[dt.date]) -> DataFrame:
+    """Per county and origin, the outcome, the baseline and the `roots` of its weekly cases, newest first."""
+    week_ends = F.sequence("day", F.col("day") - WEEK * (TRAINING_WEEKS + len(FEATURES)), F.lit(-WEEK))
+    roots = F.transform(week_ends, lambda day: F.sqrt(History.in_array("totals", day).steady_change(WEEK)))
+    return series.by_day(origins).select(
+        "county_fips",
+        F.col("date").alias("origin_date"),
+        floor_at(history().change(WEEK, ago=-WEEK)).alias("actual_cases"),
+        floor_at(history().change(WEEK)).alias("baseline_cases"),
+        roots.alias("roots"),
     )
 
+
+def _training_examples(weeks: DataFrame) -> DataFrame:
+    """Each of the latest steps as `next_step`, beside the steps before it."""
     columns = ["next_step", *FEATURES]
-    samples = [
-        F.struct(*[F.col("steps")[ago + i].alias(name) for i, name in enumerate(columns)])
+    examples = [
+        F.struct(*[_step(ago + offset).alias(name) for offset, name in enumerate(columns)])
         for ago in range(TRAINING_WEEKS)
     ]
-    examples = require_values(weeks.select("origin_date", F.inline(F.array(*samples))), columns)
-    models = least_squares(examples, ["origin_date"], FEATURES, "next_step", RIDGE)
-
-    inputs = weeks.withColumns({name: F.coalesce(F.col("steps")[i], F.lit(0.0)) for i, name in enumerate(FEATURES)})
-    latest = F.coalesce(F.get(F.array_compact("roots"), 0), F.lit(0.0))
-    predicted = floor_at(latest + F.coalesce(prediction(FEATURES), F.lit(0.0))) ** 2
-    scored = attach_dimension(inputs, F.broadcast(models), ["origin_date"])
-    return scored.select(
-        "county_fips", "origin_date", "actual_cases", "baseline_cases", predicted.alias("predicted_cases")
-    )
+    return require_values(weeks.select("origin_date", F.inline(F.array(*examples))), columns)
+
+
+def _step(weeks_ago: int) -> Column:
+    return F.col("roots")[weeks_ago] - F.col("roots")[weeks_ago + 1]

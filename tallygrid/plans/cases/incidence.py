@@ -1,4 +1,4 @@
-"""Counts per resident, compared between counties."""
+"""Counts per resident, compared between counties. The series taken here carry a positive `population`."""
 
 from dataclasses import replace
 from fractions import Fraction
@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from tallygrid.functions import per_capita
 from tallygrid.operators.graph import Neighborhoods
+from tallygrid.operators.impute import fill_constant
 from tallygrid.operators.joins import attach_measures, join_skewed
 from tallygrid.operators.ranking import positions, top_k, weighted_quantiles
-from tallygrid.operators.reshape import compute_once, require_values
-from tallygrid.operators.wide import day_columns
+from tallygrid.operators.reshape import compute_once, conform, require_values
+from tallygrid.operators.wide import DayArrays, day_columns
 from tallygrid.operators.windows import label_runs
 from tallygrid.plans.cases.series import county_series, daily_totals, read_populated_series, weekly_cases
-from tallygrid.plans.geography.counties import with_residents
+from tallygrid.plans.geography.counties import by_state_code, with_residents
 from tallygrid.plans.levels import COUNTRY
 from tallygrid.sources.tables import read_table, read_tables
 from tallygrid.workspace import checkpoint
@@ -27,26 +28,37 @@ HIGH_WEEKLY_PER_100K = 100
 
 ONSET_CASES = 100
 
+RESIDENT_SHARES = {"median_per_100k": Fraction(1, 2), "p90_per_100k": Fraction(9, 10)}
+
 # The map's color breaks, and the inverse of the rank error that they may have.
 BREAK_PERCENTS = (20, 40, 60, 80, 95)
 BREAK_ACCURACY = 1_000
 
 
 def hotspot_top_counties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five counties with the highest weekly case rate in each state on each day; ties go to the lower code."""
-    series = read_populated_series(spark, data_dir).transform(require_values, ["state"])
-    rising = weekly_cases(series).filter(F.col("weekly_cases") > 0)
+    """The five counties with the highest weekly case rate in each state on each day."""
+    return hotspots(read_populated_series(spark, data_dir))
+
+
+def hotspots(series: DayArrays, per_state: int = HOTSPOTS_PER_STATE) -> DataFrame:
+    """Rank the counties that have a state and new cases in the week. Ties go to the lower code."""
+    in_states = series.transform(require_values, ["state"]).transform(by_state_code)
+    rising = weekly_cases(in_states).filter(F.col("weekly_cases") > 0)
     rates = rising.withColumn("weekly_per_100k", per_capita("weekly_cases", "population"))
-    ranked = top_k(rates, ["state", "date"], [F.desc("weekly_per_100k"), "county_fips"], HOTSPOTS_PER_STATE)
+    ranked = top_k(rates, ["state", "date"], [F.desc("weekly_per_100k"), "county_fips"], per_state)
     return ranked.select("state", "date", "position", "county_fips", "weekly_cases", "weekly_per_100k")
 
 
 def outbreak_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each county's sustained spells of high incidence, with their length and their first day at the peak."""
-    series = read_populated_series(spark, data_dir)
-    high = weekly_cases(series).filter(100_000 * F.col("weekly_cases") >= HIGH_WEEKLY_PER_100K * F.col("population"))
+    return episodes(read_populated_series(spark, data_dir))
+
+
+def episodes(series: DayArrays, high: int = HIGH_WEEKLY_PER_100K, min_days: int = MIN_EPISODE_DAYS) -> DataFrame:
+    """Runs of days with `high` or more weekly cases per 100,000. A day without a figure ends a run."""
+    high_days = weekly_cases(series).filter(100_000 * F.col("weekly_cases") >= high * F.col("population"))
     return (
-        label_runs(high, ["county_fips"], "date", into="start_date")
+        label_runs(high_days, ["county_fips"], "date", into="start_date")
         .groupBy("county_fips", "start_date")
         .agg(
             F.max("date").alias("end_date"),
@@ -55,25 +67,31 @@ def outbreak_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max(per_capita("weekly_cases", "population")).alias("peak_per_100k"),
             (F.max("date") == F.lit(series.dates[-1])).alias("ongoing"),
         )
-        .filter(F.col("high_days") >= MIN_EPISODE_DAYS)
+        .filter(F.col("high_days") >= min_days)
     )
 
 
 def onset_aligned_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """County epidemics on a common clock that starts with the hundredth case: pooled and exact median rates."""
+    """County epidemics on a common clock that starts on the day of the hundredth case."""
+    return aligned_curves(read_populated_series(spark, data_dir))
+
+
+def aligned_curves(series: DayArrays, onset_cases: int = ONSET_CASES) -> DataFrame:
+    """Per day since a county's total first reached `onset_cases`: the pooled rate and the exact median rate."""
 
     def with_onset(counties: DataFrame) -> DataFrame:
-        reached = F.transform("totals", lambda total: total >= ONSET_CASES)
+        reached = F.transform("totals", lambda total: total >= onset_cases)
         dated = compute_once(counties, {"onset": F.array_position(reached, True).cast("int") - 1})
         return checkpoint(dated.filter(F.col("onset") >= 0).select("county_fips", "population", "totals", "onset"))
 
-    days = daily_totals(read_populated_series(spark, data_dir).transform(with_onset))
-    aligned = days.filter(F.col("day") >= F.col("onset")).withColumns(
-        {"days_since_onset": F.col("day") - F.col("onset"), "rate": per_capita("total", "population")}
+    days = (
+        daily_totals(series.transform(with_onset))
+        .withColumns({"days_since_onset": F.col("day") - F.col("onset"), "rate": per_capita("total", "population")})
+        .filter(F.col("days_since_onset") >= 0)
     )
     in_the_middle = F.abs(2 * F.col("position") - F.col("group_size") - 1) <= 1
     return (
-        positions(aligned, ["days_since_onset"], ["rate", "county_fips"])
+        positions(days, ["days_since_onset"], ["rate", "county_fips"])
         .groupBy("days_since_onset")
         .agg(
             F.count("*").alias("counties"),
@@ -84,79 +102,91 @@ def onset_aligned_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weighted_median_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly case rate that the median resident of each state, and of the country, lives with each day.
-
-    The ninetieth percentile is given too. Both are exact, and always some county's own rate.
-    """
-    series = read_populated_series(spark, data_dir).transform(
-        lambda counties: checkpoint(counties.select("county_fips", "state", "population", "totals"))
-    )
-    # Each county counts once in its state, if it has one, and once in the country, which is the null state.
-    areas = F.array_distinct(F.array("state", F.lit(None)))
-    rates = weekly_cases(series.transform(lambda counties: counties.withColumn("state", F.explode(areas)))).select(
-        "state", "date", "county_fips", "population", per_capita("weekly_cases", "population").alias("rate")
-    )
-    shares = {"median_per_100k": Fraction(1, 2), "p90_per_100k": Fraction(9, 10)}
-    return weighted_quantiles(rates, ["state", "date"], "rate", "population", "county_fips", shares).select(
-        F.when(F.col("state").isNull(), "country").otherwise("state").alias("level"),
-        F.coalesce("state", F.lit(COUNTRY)).alias("region"),
+    """The weekly case rate that the median resident of each state, and of the country, lives with each day."""
+    return resident_quantiles(read_populated_series(spark, data_dir))
+
+
+def resident_quantiles(series: DayArrays) -> DataFrame:
+    """The median and the ninetieth percentile by residents. Both are exact, and always some county's own rate."""
+    counties = series.transform(conform, ["county_fips", "state", "population", "totals"]).transform(checkpoint)
+    # Each county counts once in its state, if it has one, and once in the country, which is the null area.
+    areas = F.explode(F.array_distinct(F.array("state", F.lit(None))))
+    days = weekly_cases(counties.transform(lambda rows: rows.withColumn("area", areas)))
+    rates = days.withColumn("rate", per_capita("weekly_cases", "population"))
+    return weighted_quantiles(rates, ["date", "area"], "rate", "population", "county_fips", RESIDENT_SHARES).select(
+        F.when(F.col("area").isNull(), "country").otherwise("state").alias("level"),
+        F.coalesce("area", F.lit(COUNTRY)).alias("region"),
         "date",
         "population",
-        *shares,
+        *RESIDENT_SHARES,
     )
 
 
 def neighbor_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each county's weekly case rate beside the pooled rate of the counties that it shares a postal code with."""
-    series = read_populated_series(spark, data_dir).transform(
-        lambda counties: counties.select(F.col("county_fips").alias("node"), "population", "totals")
-    )
     neighborhoods = Neighborhoods.of(read_table(spark, data_dir, "zip_counties"), node="fips", group="zip")
-    around = neighborhoods.sums(
-        series.frame, ["weekly_cases", "population"], by=["date"], unfold=lambda rows: weekly_cases(
-            replace(series, frame=rows)
-        )
-    )
+    return neighbor_rates(read_populated_series(spark, data_dir), neighborhoods)
+
+
+def neighbor_rates(series: DayArrays, neighborhoods: Neighborhoods) -> DataFrame:
+    """Per county and date with weekly cases: its own rate, and that of its `neighbors` that have one too."""
+
+    def unfold(counties: DataFrame) -> DataFrame:
+        return weekly_cases(replace(series, frame=counties))
+
+    counties = series.frame.select(F.col("county_fips").alias("node"), "population", "totals")
+    around = neighborhoods.sums(counties, ["weekly_cases", "population"], by=["date"], unfold=unfold)
     rate = per_capita("weekly_cases", "population")
-    own = weekly_cases(series).select("node", "date", rate.alias("own_per_100k"))
+    own = unfold(counties).select("node", "date", rate.alias("own_per_100k"))
     pooled = around.select("node", "date", "neighbors", rate.alias("neighbor_per_100k"))
-    return attach_measures(
-        own, [pooled], ["node", "date"]
-    ).fillna(0, ["neighbors"]).withColumnRenamed("node", "county_fips")
+    both = attach_measures(own, [pooled], ["node", "date"])
+    return fill_constant(both, ["neighbors"]).withColumnRenamed("node", "county_fips")
 
 
 def approx_incidence_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of county cases per 100,000 for each day, as color breaks for a map."""
-    shares = [percent / 100 for percent in BREAK_PERCENTS]
+    return map_breaks(read_populated_series(spark, data_dir))
+
+
+def map_breaks(series: DayArrays, percents: tuple[int, ...] = BREAK_PERCENTS) -> DataFrame:
+    """A row per date and percent. All of a date's breaks come from one sketch, so they never decrease."""
+    shares = [percent / 100 for percent in percents]
     breaks = F.percentile_approx(per_capita("total", "population"), shares, BREAK_ACCURACY)
-    days = daily_totals(read_populated_series(spark, data_dir))
-    summary = days.groupBy("date").agg(F.count("*").alias("counties"), breaks.alias("breaks"))
-    by_percent = F.explode(F.map_from_arrays(F.lit(list(BREAK_PERCENTS)), "breaks")).alias("percent", "break_per_100k")
-    return summary.select("date", "counties", by_percent).select("date", "percent", "counties", "break_per_100k")
+    days = daily_totals(series).groupBy("date").agg(F.count("*").alias("counties"), breaks.alias("breaks"))
+    by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "breaks")).alias("percent", "break_per_100k")
+    return days.select("date", "counties", by_percent).select("date", "percent", "counties", "break_per_100k")
 
 
 def county_death_rate_shrinkage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each county's latest death rate, pulled toward its state's rate the more the smaller the county is.
-
-    This is the empirical Bayes estimate of Marshall (1991): the spread of a state's county rates, less what
-    chance alone would give, says how much of a county's difference is real.
-    """
+    """Each county's latest death rate, pulled toward its state's rate the more the smaller the county is."""
     counts, population = read_tables(spark, data_dir, "county_counts", "county_population")
     last_day = county_series(counts, "deaths", start=max(day_columns(counts.columns), default=None))
     reported = require_values(daily_totals(last_day.transform(with_residents, population)), ["state"])
-    counties = checkpoint(reported.select("county_fips", "state", "population", F.col("total").alias("deaths")))
+    return shrunk_rates(checkpoint(reported.select("county_fips", "state", "population", "total")))
+
 
-    rate, mean, spread = F.col("deaths") / F.col("population"), F.col("state_rate"), F.col("real_variance")
-    pooled = F.sum("deaths") / F.sum("population")
-    variance = F.sum(F.col("deaths") * rate) / F.sum("population") - pooled**2
+def shrunk_rates(counties: DataFrame) -> DataFrame:
+    """The empirical Bayes estimate (Marshall, 1991) of `total` per resident, from one row per county.
+
+    The spread of a state's county rates, less what chance alone would give, says how much of a county's
+    difference from its state is real. That share is its `weight`.
+    """
+    rate = F.col("total") / F.col("population")
+    pooled = F.sum("total") / F.sum("population")
+    observed_variance = F.sum(F.col("total") * rate) / F.sum("population") - pooled**2
     states = counties.groupBy("state").agg(
-        pooled.alias("state_rate"), (variance - pooled / F.avg("population")).alias("real_variance")
+        pooled.alias("state_rate"),
+        (observed_variance - pooled / F.avg("population")).alias("real_variance"),
     )
-    weight = F.when((spread > 0) & (mean > 0), spread / (spread + mean / F.col("population"))).otherwise(0.0)
+
+    state_rate, real_variance = F.col("state_rate"), F.col("real_variance")
+    chance_variance = state_rate / F.col("population")
+    differs = (real_variance > 0) & (state_rate > 0)
+    weight = F.when(differs, real_variance / (real_variance + chance_variance)).otherwise(0.0)
     return join_skewed(counties, states, ["state"]).select(
         "county_fips",
         "state",
         (100_000 * rate).alias("raw_per_100k"),
         weight.alias("weight"),
-        (100_000 * (mean + weight * (rate - mean))).alias("shrunk_per_100k"),
+        (100_000 * (state_rate + weight * (rate - state_rate))).alias("shrunk_per_100k"),
     )

@@ -11,11 +11,12 @@ from tallygrid.operators.joins import attach_constants, require_dimension
 from tallygrid.operators.wide import DayArrays
 from tallygrid.operators.windows import excess_over_trailing, smoothed_increments
 from tallygrid.plans.cases.series import history, paired_series
-from tallygrid.plans.geography.counties import population_dimension
+from tallygrid.plans.geography.counties import by_state_code, population_dimension
 from tallygrid.plans.levels import COUNTRY, START_DATE, Levels, deliver
 from tallygrid.sources.tables import read_tables
 
-COUNTERS = ["cases", "deaths"]
+COUNTER_ARRAYS = {"cases": "totals", "deaths": "death_totals"}
+COUNTERS = list(COUNTER_ARRAYS)
 COUNTS = ["cases", "deaths", "population", "new_cases", "new_deaths"]
 RATES = ["cases_per_100k", "deaths_per_100k", "new_cases_per_100k", "new_deaths_per_100k"]
 
@@ -40,9 +41,11 @@ def build_case_panels(
     `compat` reproduces two figures of earlier publications: national new deaths are the total less its
     trailing mean, and new deaths per 100,000 are null rather than 0 without a population.
     """
-    county = county_days(reporting_counties(counts, population, start))
+    counties = reporting_counties(counts, population, start)
+    county = county_days(counties)
+
     country_population, state_population = rollup_population(population_dimension(population), ["state"])
-    _, state_sums = rollup_sum(county, ["state"], "date", COUNTERS)
+    _, state_sums = rollup_sum(_county_totals(counties.transform(by_state_code)), ["state"], "date", COUNTERS)
     state = require_dimension(state_sums, state_population, ["state"]).withColumnRenamed("state", "region")
     [country_sums] = rollup_sum(state, [], "date", COUNTERS)
     country = attach_constants(country_sums, country_population.withColumn("region", F.lit(COUNTRY)))
@@ -74,15 +77,12 @@ def reporting_counties(counts: DataFrame, population: DataFrame, start: dt.date
 
 def county_days(counties: DayArrays) -> DataFrame:
     """Unfold `reporting_counties` to a row per day, with both totals and both smoothed new counts."""
-    cases, deaths = history("totals"), history("death_totals")
-    return counties.by_day().withColumns(
-        {
-            "cases": cases.now,
-            "deaths": deaths.now,
-            "new_cases": cases.smoothed_increment(),
-            "new_deaths": deaths.smoothed_increment(),
-        }
-    )
+    smoothed = {f"new_{name}": history(array).smoothed_increment() for name, array in COUNTER_ARRAYS.items()}
+    return _county_totals(counties).withColumns(smoothed)
+
+
+def _county_totals(counties: DayArrays) -> DataFrame:
+    return counties.by_day().withColumns({name: history(array).now for name, array in COUNTER_ARRAYS.items()})
 
 
 def _with_rates(panel: DataFrame, compat: bool) -> DataFrame:

@@ -44,10 +44,8 @@ def case_release_upsert(spark: SparkSession, data_dir: str, *, out_dir: str | No
     for release in sorted(releases.collect(), key=lambda row: row.complete_at):
         label = f"{release.release_date} ({release.files} files)"
         if label not in table.applied:
-            records = release_records(
-                files.filter(F.col("path").startswith(f"{RELEASE_FOLDER}{release.release_date}/"))
-            )
-            apply_release(table, release_cells(latest_records(records)), label)
+            own_files = files.filter(F.col("path").startswith(f"{RELEASE_FOLDER}{release.release_date}/"))
+            apply_release(table, release_cells(latest_records(release_records(own_files))), label)
     return table.read()
 
 

@@ -1,16 +1,18 @@
 """How fast each county's counts move. Every look back is an array access, so daily rows are not shuffled."""
 
-import calendar
 import datetime as dt
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.functions import History, floor_at, positive, ratio
 from tallygrid.functions.columns import add_up
 from tallygrid.operators.reshape import compute_once, require_values
+from tallygrid.operators.wide import DayArrays
 from tallygrid.plans.cases.series import WEEK, county_series, history, paired_series, read_series, weekly_cases
+from tallygrid.plans.geography.counties import by_state_code
 from tallygrid.plans.levels import START_DATE
 from tallygrid.sources.tables import read_table
 
@@ -26,92 +28,121 @@ def county_excess_over_trailing(spark: SparkSession, data_dir: str, *, start: dt
 
     The mean is 0 until seven earlier totals exist, and whenever one of them is missing.
     """
-    days = county_series(read_table(spark, data_dir, "county_counts"), start=start).by_day()
+    series = county_series(read_table(spark, data_dir, "county_counts"), start=start)
     totals = history()
-    means = days.select(
-        "feed", "county_fips", "date", totals.now.alias("total"), totals.trailing_mean().alias("trailing_mean")
+    return series.by_day().select(
+        "feed",
+        "county_fips",
+        "date",
+        totals.now.alias("total"),
+        totals.trailing_mean().alias("trailing_mean"),
+        (F.col("total") - F.col("trailing_mean")).alias("excess"),
     )
-    return means.withColumn("excess", F.col("total") - F.col("trailing_mean"))
 
 
 def county_weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each county's new cases per week ending on Sunday, their growth, and the doubling time of the total."""
-    series = read_series(spark, data_dir, "cases")
+    return weekly_growth(read_series(spark, data_dir, "cases"))
+
+
+def weekly_growth(series: DayArrays) -> DataFrame:
+    """A row per series and Sunday. Growth needs a positive week before, and a doubling time a rising total."""
     totals = history()
+    this_week, last_week = totals.change(WEEK), totals.change(WEEK, ago=WEEK)
     factor = totals.now / positive(totals.back(WEEK))
-    return series.by_day(date for date in series.dates if date.weekday() == calendar.SUNDAY).select(
+    return series.by_day(series.sundays).select(
         "county_fips",
         F.col("date").alias("week_ending"),
-        totals.change(WEEK).alias("weekly_cases"),
-        (totals.change(WEEK) / positive(totals.change(WEEK, ago=WEEK)) - 1).alias("growth"),
+        this_week.alias("weekly_cases"),
+        (this_week / positive(last_week) - 1).alias("growth"),
         F.when(factor > 1, WEEK * math.log(2) / F.ln(factor)).alias("doubling_days"),
     )
 
 
 def county_peak_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each county's weekly cases and weekly deaths first reached their peak, and the days in between."""
-    series = paired_series(read_table(spark, data_dir, "county_counts"))
+    return peak_timing(paired_series(read_table(spark, data_dir, "county_counts")))
+
+
+def peak_timing(pairs: DayArrays) -> DataFrame:
+    """The peaks of `paired_series`, found within the arrays. A series that never rises has none."""
 
     def weekly(totals: str) -> Column:
-        return F.zip_with(F.slice(totals, WEEK + 1, F.array_size(totals)), totals, lambda now, before: now - before)
+        return F.transform(totals, lambda _, day: History.in_array(totals, day).change(WEEK))
 
     def peak(counts: str) -> Column:
         return positive(F.array_max(counts))
 
     def peak_date(counts: str) -> Column:
-        return series.date_of(F.array_position(counts, peak(counts)).cast("int") + WEEK - 1)
+        return pairs.date_of(F.array_position(counts, peak(counts)).cast("int") - 1)
 
-    weeks = compute_once(series.frame, {"cases": weekly("totals"), "deaths": weekly("death_totals")})
-    return weeks.select(
+    weeks = compute_once(pairs.frame, {"cases": weekly("totals"), "deaths": weekly("death_totals")})
+    peaks = weeks.select(
         "county_fips",
         peak_date("cases").alias("peak_case_date"),
         peak("cases").alias("peak_cases"),
         peak_date("deaths").alias("peak_death_date"),
         peak("deaths").alias("peak_deaths"),
-    ).withColumn("lag_days", F.datediff("peak_death_date", "peak_case_date"))
+    )
+    return peaks.withColumn("lag_days", F.datediff("peak_death_date", "peak_case_date"))
 
 
 def lagged_fatality_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's deaths against its cases two weeks earlier, over the counties that report both."""
-    days = paired_series(read_table(spark, data_dir, "county_counts")).by_day()
-    pairs = days.withColumns(
-        {"deaths": history("death_totals").now, "earlier_cases": history().back(DAYS_FROM_CASE_TO_DEATH)}
-    )
+    return fatality_ratios(paired_series(read_table(spark, data_dir, "county_counts")))
+
+
+def fatality_ratios(pairs: DayArrays, lag_days: int = DAYS_FROM_CASE_TO_DEATH) -> DataFrame:
+    """Per state and date of `paired_series`, the deaths, the cases `lag_days` before, and their ratio."""
+    figures = {"deaths": history("death_totals").now, "earlier_cases": history().back(lag_days)}
+    days = pairs.transform(by_state_code).by_day().withColumns(figures)
     return (
-        require_values(pairs, ["state", "deaths", "earlier_cases"])
+        require_values(days, ["state", *figures])
         .groupBy("state", "date")
-        .agg(F.count("*").alias("counties"), *[F.sum(name).alias(name) for name in ("deaths", "earlier_cases")])
+        .agg(F.count("*").alias("counties"), *[F.sum(name).alias(name) for name in figures])
         .withColumn("fatality_ratio", F.col("deaths") / positive("earlier_cases"))
     )
 
 
 def county_reproduction_number(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each county's daily reproduction number: a week's new cases over the infection pressure behind them.
+    """Each county's daily reproduction number: a week's new cases over the infection pressure behind them."""
+    return reproduction_numbers(read_series(spark, data_dir, "cases"))
 
-    A day's pressure is the weighted mean of the new cases of the week before it. Falls in the total count
-    as no cases, and a day has no estimate unless the two weeks up to it are complete.
+
+def reproduction_numbers(series: DayArrays, generation: tuple[int, ...] = GENERATION_WEIGHTS) -> DataFrame:
+    """A day's pressure is the mean of the new cases of the days before it, weighted by `generation`.
+
+    A fall in the total counts as no cases, and a day has no estimate unless all the days it needs are known.
     """
-    # The week's pressure is linear in daily cases, so its seven overlapping sums fold into one weight per day.
-    weights = [0] * (WEEK + len(GENERATION_WEIGHTS))
-    for day in range(WEEK):
-        for delay, weight in enumerate(GENERATION_WEIGHTS, start=1):
-            weights[day + delay] += weight
     daily = F.transform("totals", lambda _, day: floor_at(History.in_array("totals", day).change()))
-    series = read_series(spark, data_dir, "cases").transform(lambda counties: counties.withColumn("incidence", daily))
+    days = series.transform(lambda counties: counties.withColumn("incidence", daily)).by_day()
+
+    # The week's pressure is linear in daily cases, so its seven overlapping sums fold into one weight per day.
+    weights = np.convolve([1] * WEEK, [0, *generation]).tolist()
     cases = [history("incidence").back(ago) for ago in range(len(weights))]
-    pressure = add_up(weight * count for weight, count in zip(weights, cases)) / sum(GENERATION_WEIGHTS)
-    sums = {"week_cases": add_up(cases[:WEEK]), "week_pressure": pressure}
-    weeks = require_values(compute_once(series.by_day(), sums), ["week_pressure"]).select("county_fips", "date", *sums)
-    return weeks.withColumn("reproduction_number", ratio("week_cases", "week_pressure"))
+    sums = {
+        "week_cases": add_up(cases[:WEEK]),
+        "week_pressure": add_up(weight * count for weight, count in zip(weights, cases)) / sum(generation),
+    }
+    weeks = require_values(compute_once(days, sums), ["week_pressure"])
+    return weeks.select("county_fips", "date", *sums, ratio("week_cases", "week_pressure").alias("reproduction_number"))
 
 
 def county_growth_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An exponential growth rate per county and month: the least-squares line of log weekly cases on the day."""
-    points = weekly_cases(read_series(spark, data_dir, "cases")).filter(F.col("weekly_cases") > 0)
-    logs = points.withColumns({"month": F.trunc("date", "month"), "x": F.dayofmonth("date"), "y": F.ln("weekly_cases")})
+    """An exponential growth rate for every county's weekly cases in every month."""
+    return monthly_growth_fits(read_series(spark, data_dir, "cases"))
+
+
+def monthly_growth_fits(series: DayArrays) -> DataFrame:
+    """The least-squares line of log weekly cases on the day of the month, where ten days have cases."""
+    points = (
+        weekly_cases(series)
+        .filter(F.col("weekly_cases") > 0)
+        .withColumns({"month": F.trunc("date", "month"), "x": F.dayofmonth("date"), "y": F.ln("weekly_cases")})
+    )
     varies = F.min("weekly_cases") < F.max("weekly_cases")
     slope = F.when(varies, ratio(F.covar_pop("x", "y"), F.var_pop("x"))).otherwise(0.0)
-    fits = logs.groupBy("county_fips", "month").agg(
+    fits = points.groupBy("county_fips", "month").agg(
         F.count("*").cast("int").alias("points"),
         slope.alias("daily_growth"),
         (F.avg("y") - slope * F.avg("x")).alias("intercept"),

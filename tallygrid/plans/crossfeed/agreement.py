@@ -10,7 +10,7 @@ from tallygrid.plans.cases.panels import build_case_panels, reporting_counties
 from tallygrid.plans.geography.counties import with_residents
 from tallygrid.plans.geography.names import resolve_names
 from tallygrid.plans.levels import Levels
-from tallygrid.plans.mobility.panels import build_mobility_panels, smoothed_places
+from tallygrid.plans.mobility.panels import latest_by_place, smoothed_places
 from tallygrid.plans.testing.panels import build_testing_panels
 from tallygrid.sources.schemas import WORKPLACES
 from tallygrid.sources.tables import read_tables
@@ -52,7 +52,7 @@ def mobility_level_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     reports, states, counties, population = read_tables(
         spark, data_dir, "mobility_reports", "state_codes", "county_codes", "county_population"
     )
-    rows = resolve_names(smoothed_places(reports), states, with_residents(counties, population, "fips"))
+    rows = resolve_names(latest_by_place(reports), states, with_residents(counties, population, "fips"))
     is_state, value = F.col("level") == "state", F.col(WORKPLACES)
     weight = F.when(value.isNotNull(), F.col("population"))
     compared = rows.groupBy("state", "date").agg(
@@ -62,9 +62,8 @@ def mobility_level_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
         total(weight).alias("covered_population"),
         ratio(F.sum(weight * value), F.sum(weight)).alias("county_mean"),
     )
-    return compared.filter("is_published").drop("is_published").withColumn(
-        "gap", F.col("published") - F.col("county_mean")
-    )
+    gap = F.col("published") - F.col("county_mean")
+    return compared.filter("is_published").drop("is_published").withColumn("gap", gap)
 
 
 def mobility_case_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +76,8 @@ def mobility_case_lag_correlation(spark: SparkSession, data_dir: str) -> DataFra
     )
     cases = reporting_counties(counts, population)
     smoothed = F.transform("totals", lambda _, day: History.in_array("totals", day).smoothed_increment())
-    curves = cases.frame.select("region", smoothed.alias("new_cases"))
-    days = require_dimension(build_mobility_panels(reports, states, counties).county, curves, ["region"])
+    curves = cases.frame.select(F.col("county_fips").alias("fips"), "region", smoothed.alias("new_cases"))
+    days = resolve_names(smoothed_places(reports), states, require_dimension(counties, curves, ["fips"]))
     lagged = days.withColumn("lag_days", F.explode(F.lit(list(LAG_DAYS))))
     pairs = lagged.withColumn("later_cases", F.get("new_cases", cases.day_of("date") + F.col("lag_days")))
     return (

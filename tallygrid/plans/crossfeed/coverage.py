@@ -13,6 +13,8 @@ from tallygrid.plans.geography.counties import real_counties
 from tallygrid.plans.housing.monthly import home_value_rows
 from tallygrid.sources.tables import read_tables
 
+OBSERVATION = ("measure", "source_no", "date", "county_fips", "value")
+
 
 def county_observations_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reported case total, death total, home value and unemployment rate of a real county, in one table.
@@ -28,30 +30,30 @@ def county_observations_union(spark: SparkSession, data_dir: str) -> DataFrame:
         home_values.select("feed", "row_no", "date", "fips", "home_value"),
         rates.select(F.lit("unemp_rate"), "line_no", "month", F.col("fips").try_cast("bigint"), "unemp_rate"),
     )
-    return real_counties(
-        union_panels(rows.toDF("measure", "source_no", "date", "county_fips", "value") for rows in sources)
-    )
+    return real_counties(union_panels(rows.toDF(*OBSERVATION) for rows in sources))
 
 
 def feed_coverage_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each county's first and last reported date per measure, its holes and repeats, and its lag behind the feed.
+    """Each county's first and last reported date per measure, its holes and repeats, and its lag behind the feed."""
+    return coverage_spans(county_observations_union(spark, data_dir))
 
-    A date is missing if it lies within the county's span and some other county has it.
-    """
-    observations = county_observations_union(spark, data_dir)
+
+def coverage_spans(observations: DataFrame) -> DataFrame:
+    """A date is missing if it lies within the county's span and some other county has it."""
     series = ["county_fips", "measure"]
     dates = observations.groupBy(*series, "date").agg(F.count("*").alias("reports"))
     spans = entity_spans(dates, series, "date", dates=F.count("*"), repeated_dates=F.count_if(F.col("reports") > 1))
-
-    # One sorted list of dates per measure, which the calendar bounds.
-    by_measure = observations.select("measure", "date").distinct().groupBy("measure").agg(
-        F.sort_array(F.collect_list("date"))
-    )
-    calendars = by_measure.agg(F.map_from_entries(F.collect_list(F.struct("*"))).alias("calendars"))
     calendar = F.col("calendars")[F.col("measure")]
     expected = F.array_position(calendar, F.col("last_date")) - F.array_position(calendar, F.col("first_date")) + 1
-    return attach_constants(spans, calendars).select(
+    return attach_constants(spans, _calendars(observations)).select(
         *spans.columns,
         (expected - F.col("dates")).alias("missing_dates"),
         F.datediff(F.element_at(calendar, -1), "last_date").alias("lag_days"),
     )
+
+
+def _calendars(observations: DataFrame) -> DataFrame:
+    """One row that maps each measure to the sorted dates on which any county has it."""
+    dates = observations.select("measure", "date").distinct()
+    by_measure = dates.groupBy("measure").agg(F.sort_array(F.collect_list("date")).alias("dates"))
+    return by_measure.agg(F.map_from_entries(F.collect_list(F.struct("measure", "dates"))).alias("calendars"))

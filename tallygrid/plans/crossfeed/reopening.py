@@ -1,7 +1,5 @@
 """How many extra cases followed a county's return to work, against a blend of counties that waited."""
 
-import calendar
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,7 +14,7 @@ from tallygrid.operators.wide import DayArrays
 from tallygrid.plans.cases.series import WEEK, history, read_populated_series
 from tallygrid.plans.geography.names import resolve_names
 from tallygrid.plans.levels import Levels
-from tallygrid.plans.mobility.panels import smoothed_places
+from tallygrid.plans.mobility.panels import latest_by_place
 from tallygrid.sources.schemas import WORKPLACES
 from tallygrid.sources.tables import read_tables
 from tallygrid.workspace import checkpoint
@@ -45,15 +43,11 @@ def reopening_effect_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     reports, states, counties, census = read_tables(
         spark, data_dir, "mobility_reports", "state_codes", "county_codes", "county_demographics"
     )
-    rebounds = resolve_names(rebound_weeks(Levels.split(smoothed_places(reports)).county), states, counties)
-    described = attach_dimension(
-        rebounds.select(F.col("fips").alias("county_fips"), "rebound_week", "home_through"),
-        census.select(F.col("id").alias("county_fips"), "poverty", "income_per_cap"),
-        ["county_fips"],
-    )
-    return rebound_effects(
-        read_populated_series(spark, data_dir).transform(require_dimension, described, ["county_fips"])
-    )
+    rebounds = resolve_names(rebound_weeks(Levels.split(latest_by_place(reports)).county), states, counties)
+    timing = rebounds.select(F.col("fips").alias("county_fips"), "rebound_week", "home_through")
+    traits = census.select(F.col("id").alias("county_fips"), "poverty", "income_per_cap")
+    counties = read_populated_series(spark, data_dir).transform(require_dimension, timing, ["county_fips"])
+    return rebound_effects(counties.transform(attach_dimension, traits, ["county_fips"]))
 
 
 def rebound_weeks(days: DataFrame) -> DataFrame:
@@ -75,22 +69,14 @@ def rebound_effects(counties: DayArrays) -> DataFrame:
 
     A county's expected rate is that of its blend, shifted by the gap that the two showed before the rebound.
     """
-    candidates = checkpoint(_candidates(counties))
-    matches = nearest_neighbors(candidates, DONORS, ["week"], seeks=F.col("rebounds"), serves=~F.col("rebounds"))
-    donors = candidates.select(
-        "week", F.col("id").alias("neighbor"), F.struct("id", "point", "before", "after").alias("donor")
-    )
-    chosen = matches.join(donors, ["week", "neighbor"]).groupBy("id").agg(
-        F.sort_array(F.collect_list("donor")).alias("donors")
-    )
 
     @F.pandas_udf("before double, after double")
     def blend(points: pd.Series, donor_lists: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(_blend, points, donor_lists), columns=["before", "after"])
 
-    blended = attach_dimension(candidates.filter("rebounds"), chosen, ["id"]).withColumn(
-        "blend", blend("point", "donors")
-    )
+    candidates = checkpoint(_candidates(counties))
+    matched = attach_dimension(candidates.filter("rebounds"), _donors(candidates), ["id"])
+    blended = matched.withColumn("blend", blend("point", "donors"))
     prior_gap = F.col("before") - F.col("blend.before")
     expected = floor_at(F.col("blend.after") + prior_gap) * WEEKS_AFTER * F.col("population") / 100_000
     return blended.select(
@@ -110,15 +96,14 @@ def _candidates(counties: DayArrays) -> DataFrame:
 
     Its `point` describes it by size, poverty, income and its case rates up to that Sunday.
     """
-    sundays = counties.by_day(date for date in counties.dates if date.weekday() == calendar.SUNDAY)
     rebounds = F.col("rebound_week").eqNullSafe(F.col("date"))
     horizon = F.date_add("date", WEEK * WEEKS_AFTER)
-    involved = sundays.filter((rebounds | (F.col("home_through") >= horizon)) & (horizon <= F.lit(counties.dates[-1])))
+    sundays = counties.by_day(counties.sundays).filter(horizon <= F.lit(counties.dates[-1]))
+    involved = sundays.filter(rebounds | (F.col("home_through") >= horizon))
+
     totals = history()
-    rates = {
-        f"rate_{i}": F.log1p(per_capita(totals.steady_change(WEEK, WEEK * i), "population"))
-        for i in range(WEEKS_BEFORE)
-    }
+    past_weeks = [totals.steady_change(WEEK, ago=WEEK * i) for i in range(WEEKS_BEFORE)]
+    rates = {f"rate_{i}": F.log1p(per_capita(cases, "population")) for i, cases in enumerate(past_weeks)}
     figures = {
         "before": per_capita(totals.steady_change(WEEK * WEEKS_BEFORE), "population") / WEEKS_BEFORE,
         "observed_cases": totals.steady_change(WEEK * WEEKS_AFTER, ago=-WEEK * WEEKS_AFTER),
@@ -138,7 +123,16 @@ def _candidates(counties: DayArrays) -> DataFrame:
     )
 
 
-def blend_weights(gaps: np.ndarray) -> np.ndarray:
+def _donors(candidates: DataFrame) -> DataFrame:
+    """For each county that rebounds, its nearest `donors` among those that stay home after the same Sunday."""
+    matches = nearest_neighbors(candidates, DONORS, ["week"], seeks=F.col("rebounds"), serves=~F.col("rebounds"))
+    donor = F.struct("id", "point", "before", "after")
+    described = candidates.select("week", F.col("id").alias("neighbor"), donor.alias("donor"))
+    chosen = matches.join(described, ["week", "neighbor"])
+    return chosen.groupBy("id").agg(F.sort_array(F.collect_list("donor")).alias("donors"))
+
+
+def _blend_weights(gaps: np.ndarray) -> np.ndarray:
     """Non-negative weights with sum 1 under which the donors' `gaps` to the county, a row each, nearly cancel."""
     weights = np.zeros(len(gaps))
     kept = np.arange(len(gaps))
@@ -153,5 +147,5 @@ def blend_weights(gaps: np.ndarray) -> np.ndarray:
 def _blend(point: np.ndarray, donors: np.ndarray | None) -> tuple:
     if donors is None:
         return None, None
-    weights = blend_weights(np.stack([donor["point"] for donor in donors]) - point)
+    weights = _blend_weights(np.stack([donor["point"] for donor in donors]) - point)
     return tuple(weights @ [(donor["before"], donor["after"]) for donor in donors])

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from tallygrid.functions import positive, week_end
 from tallygrid.operators.aggregate import keep_last
-from tallygrid.operators.impute import fill_constant
 from tallygrid.operators.joins import attach_measures
 from tallygrid.operators.reshape import require_values, union_panels
 from tallygrid.plans.care.hospitals import build_hospital_panels, hospital_records
-from tallygrid.plans.dashboard.combined import ECONOMY, Panels, county_observations, fill_from_country, national_economy
+from tallygrid.plans.dashboard.combined import ECONOMY, KEY, Panels, county_observations, national_economy
 from tallygrid.plans.geography.names import resolve_names
 from tallygrid.plans.housing.panels import HOUSING
 from tallygrid.plans.levels import Levels
@@ -19,6 +18,7 @@ from tallygrid.plans.mobility.panels import smoothed_places
 from tallygrid.plans.testing.panels import build_testing_panels, pooled_results
 
 DAILY_FAMILIES = ("cases", "mobility", "employment", "housing")
+LEGACY_FIGURES = ("new_deaths", "new_deaths_per_100k", "unemp_rate", "overall_pct_change")
 
 
 def combined_legacy_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,35 +28,28 @@ def combined_legacy_values(spark: SparkSession, data_dir: str) -> DataFrame:
     population. State and national unemployment were fractions, and did not fill counties. And a county's
     missing mobility index was not filled.
     """
-    tables = Panels(spark, data_dir, compat=True).combined().stacked()
-    return tables.select(
-        "level", "region", "date", "new_deaths", "new_deaths_per_100k", "unemp_rate", "overall_pct_change"
-    )
+    return Panels(spark, data_dir, compat=True).combined().stacked().select("level", *KEY, *LEGACY_FIGURES)
 
 
 def imputation_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day and filled measure, how many rows of the county table are own data, filled in, or missing."""
     cases, mobility, employment, housing = Panels(spark, data_dir).build(*DAILY_FAMILIES)
-    measures = ["overall_pct_change", *ECONOMY]
-    observed = county_observations(cases, mobility, employment, housing)
-    days = observed.groupBy("date").agg(
-        F.count("*").alias("county_rows"), *[F.count(name).alias(f"own_{name}") for name in measures]
-    )
-
-    # Whether a gap gets filled depends on the date alone, so it is enough to fill one blank row per day.
-    blanks = fill_constant(
-        days.withColumns(dict.fromkeys(measures, F.lit(None).cast("double"))), ["overall_pct_change"]
-    )
-    filled = fill_from_country(blanks, national_economy(cases, employment, housing), ECONOMY)
-    per_measure = [
-        F.struct(
-            F.lit(name).alias("measure"), F.col(f"own_{name}").alias("own_rows"), F.col(name).isNotNull().alias("fills")
-        )
-        for name in measures
+    index = mobility.county.select(*KEY, "overall_pct_change")
+    observed = county_observations(cases.county.select(*KEY, "cases"), index, employment.county, housing.county)
+
+    # A missing index is always filled. The other gaps are filled on the dates that have a national value.
+    gets_filled = {"overall_pct_change": F.lit(True)} | {name: F.col(name).isNotNull() for name in ECONOMY}
+    own_counts = [F.count(name).alias(f"own_{name}") for name in gets_filled]
+    days = observed.groupBy("date").agg(F.count("*").alias("county_rows"), *own_counts)
+    measures = [
+        F.struct(F.lit(name).alias("measure"), F.col(f"own_{name}").alias("own_rows"), fills.alias("gets_filled"))
+        for name, fills in gets_filled.items()
     ]
+    compared = attach_measures(days, [national_economy(cases, employment, housing)], ["date"])
+
     gaps = F.col("county_rows") - F.col("own_rows")
-    filled_rows = F.when(F.col("fills"), gaps).otherwise(0)
-    return filled.select("date", "county_rows", F.inline(F.array(*per_measure))).select(
+    filled_rows = F.when(F.col("gets_filled"), gaps).otherwise(0)
+    return compared.select("date", "county_rows", F.inline(F.array(*measures))).select(
         "date",
         "measure",
         "county_rows",
@@ -74,6 +67,7 @@ def county_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     def newest(panel: DataFrame, date_name: str, *figures: str) -> DataFrame:
         return keep_last(panel.select("region", F.col("date").alias(date_name), *figures), ["region"], date_name)
 
+    # A day without a total loses its date, so it is never the newest, and yet its county keeps a row.
     counted = cases.county.withColumn("date", F.when(F.col("cases").isNotNull(), F.col("date")))
     feeds = union_panels(
         [
@@ -83,6 +77,7 @@ def county_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
             newest(housing.county, "housing_date", *HOUSING),
         ]
     )
+    # Each column is filled by one feed only, so this lines them up in one shuffle instead of three outer joins.
     figures = [F.max(name).alias(name) for name in feeds.columns if name != "region"]
     return feeds.groupBy(F.col("region").alias("fips")).agg(*figures)
 

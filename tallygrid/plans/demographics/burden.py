@@ -8,66 +8,71 @@ from tallygrid.operators.joins import align_both, require_dimension
 from tallygrid.operators.ranking import ENTITIES_PER_SLICE, mean_ranks, positions
 from tallygrid.operators.regression import least_squares
 from tallygrid.operators.reshape import require_values
-from tallygrid.operators.wide import last_of_month
+from tallygrid.operators.wide import DayArrays
 from tallygrid.plans.cases.panels import county_days, reporting_counties
 from tallygrid.plans.cases.series import daily_totals, read_populated_series
 from tallygrid.sources.schemas import CENSUS_ATTRIBUTES
 from tallygrid.sources.tables import read_table, read_tables
 from tallygrid.workspace import checkpoint
 
+QUINTILES = 5
+
+REGRESSORS = ["poverty", "income", "service", "production"]
 MIN_COUNTIES_PER_FIT = 20
 
 
 def poverty_quintile_burden(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily pooled case and death rates in five equal groups of counties, from least (1) to most poor (5)."""
-    counts, population = read_tables(spark, data_dir, "county_counts", "county_population")
-    rated = require_values(_census(spark, data_dir), ["poverty"])
-    ranked = positions(rated, [], ["poverty", "county_fips"], ENTITIES_PER_SLICE)
-    quintiles = ranked.select(
-        "county_fips", F.expr("CAST(1 + 5 * (position - 1) DIV group_size AS INT)").alias("quintile")
-    )
-    counties = reporting_counties(counts, population).transform(require_dimension, quintiles, ["county_fips"])
-    days = require_values(county_days(counties), ["cases", "deaths"]).filter(F.col("population") > 0)
-    rates = [
-        per_capita(F.sum(name), F.sum("population")).alias(f"{name}_per_100k")
-        for name in ("cases", "deaths", "new_cases")
-    ]
-    return days.groupBy("quintile", "date").agg(
-        F.count("*").alias("counties"), F.sum("population").alias("population"), *rates
+    counties = reporting_counties(*read_tables(spark, data_dir, "county_counts", "county_population"))
+    grouped = counties.transform(require_dimension, poverty_quintiles(_read_census(spark, data_dir)), ["county_fips"])
+    residents = F.sum("population")
+    rates = [per_capita(F.sum(name), residents).alias(f"{name}_per_100k") for name in ("cases", "deaths", "new_cases")]
+    return (
+        require_values(county_days(grouped), ["cases", "deaths"])
+        .filter(F.col("population") > 0)
+        .groupBy("quintile", "date")
+        .agg(F.count("*").alias("counties"), residents.alias("population"), *rates)
     )
 
 
+def poverty_quintiles(census: DataFrame) -> DataFrame:
+    """The exact `quintile` of each county that has a poverty rate. Ties are cut by county code."""
+    ranked = positions(require_values(census, ["poverty"]), [], ["poverty", "county_fips"], ENTITIES_PER_SLICE)
+    quintile = F.expr(f"1 + {QUINTILES} * (position - 1) DIV group_size").cast("int")
+    return ranked.select("county_fips", quintile.alias("quintile"))
+
+
 def demographic_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Spearman correlation of each census attribute with county case and death rates at every month end.
+    """The Spearman correlation of each census attribute with county case and death rates at every month end."""
+    return rank_correlations(read_populated_series(spark, data_dir, feed=None), _read_census(spark, data_dir))
 
-    Ranks are taken among the counties that have both figures. One sort of a month's rates yields its ranks
-    for all nine attributes, and one sort of an attribute its ranks for all months.
+
+def rank_correlations(series: DayArrays, census: DataFrame) -> DataFrame:
+    """Ranks are taken among the counties that have both figures, with ties sharing their mean rank.
+
+    One sort of a month's rates yields its ranks for all nine attributes, and one sort of an attribute its
+    ranks for all months.
     """
-    series = read_populated_series(spark, data_dir, feed=None)
-    month_ends = [date for date in series.dates if date == last_of_month(date)]
-    rates = [F.get("totals", series.day_of(F.lit(date))) / F.col("population") for date in month_ends]
-    counties = checkpoint(
-        require_dimension(series.frame, _census(spark, data_dir), ["county_fips"]).select(
-            "feed", "county_fips", F.array(*rates).alias("rates"), F.array(*CENSUS_ATTRIBUTES).alias("attributes")
-        )
-    )
+    key = ["feed", "county_fips"]
+    rates = [F.get("totals", series.day_of(F.lit(date))) / F.col("population") for date in series.month_ends]
+    figures = {"rates": F.array(*rates), "attributes": F.array(*CENSUS_ATTRIBUTES)}
+    described = require_dimension(series.frame, census, ["county_fips"]).withColumns(figures)
+    counties = checkpoint(described.select(*key, *figures))
 
     def ranks_of(values: str, index: str, partners: str, partner_count: int) -> DataFrame:
-        figures = counties.select("feed", "county_fips", partners, F.posexplode(values).alias(index, "value"))
+        """A row per county and element of `values`, with its rank among those that have each partner."""
+        cells = counties.select(*key, partners, F.posexplode(values).alias(index, "value"))
         has_partner = [F.col(partners)[i].isNotNull() for i in range(partner_count)]
-        ranked = mean_ranks(require_values(figures, ["value"]), ["feed", index], "value", has_partner)
-        return ranked.select("feed", "county_fips", index, F.col("ranks").alias(f"{values}_ranks"))
+        ranked = mean_ranks(require_values(cells, ["value"]), ["feed", index], "value", has_partner)
+        return ranked.select(*key, index, F.col("ranks").alias(f"{values}_ranks"))
 
-    pairs = align_both(
-        ranks_of("rates", "month", "attributes", len(CENSUS_ATTRIBUTES)),
-        ranks_of("attributes", "column", "rates", len(month_ends)),
-        ["feed", "county_fips"],
-    )
+    rate_ranks = ranks_of("rates", "month", "attributes", len(CENSUS_ATTRIBUTES))
+    attribute_ranks = ranks_of("attributes", "column", "rates", len(rates))
+    pairs = align_both(rate_ranks, attribute_ranks, key).groupBy("feed", "month", "column")
     spearman = correlation(F.get("rates_ranks", "column"), F.get("attributes_ranks", "month"))
-    summary = pairs.groupBy("feed", "month", "column").agg(F.count("*").alias("counties"), spearman.alias("spearman"))
-    return summary.select(
+    return pairs.agg(F.count("*").alias("counties"), spearman.alias("spearman")).select(
         "feed",
-        F.get(F.lit(month_ends), "month").alias("month_end"),
+        F.get(F.lit(series.month_ends), "month").alias("month_end"),
         F.get(F.lit(list(CENSUS_ATTRIBUTES)), "column").alias("attribute"),
         "counties",
         "spearman",
@@ -75,28 +80,27 @@ def demographic_rank_correlation(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def incidence_demographic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every day, the least-squares fit of log county case rates on poverty, income and kinds of jobs.
+    """For every day, the least-squares fit of log county case rates on poverty, income and kinds of jobs."""
+    return daily_regressions(read_populated_series(spark, data_dir), _read_census(spark, data_dir))
 
-    The outcome is ln(1 + cases per 100,000), and income is in thousands. Days with fewer than 20 counties,
-    without any case or without a unique solution are left out.
+
+def daily_regressions(series: DayArrays, census: DataFrame) -> DataFrame:
+    """The outcome is ln(1 + cases per 100,000), and income is in thousands.
+
+    Days with fewer than 20 complete counties, without any case or without a unique solution are left out.
     """
-    features = ["poverty", "income", "service", "production"]
-    census = _census(spark, data_dir).withColumn("income", F.col("income_per_cap") / 1000).select(
-        "county_fips", *features
-    )
-    counties = read_populated_series(spark, data_dir).transform(
-        require_dimension, require_values(census, features), ["county_fips"]
-    )
-    days = daily_totals(counties).filter(F.col("total") >= 0).withColumn(
-        "outcome", F.log1p(per_capita("total", "population"))
-    )
-    fits = least_squares(days, ["date"], features, "outcome", highest=F.max("total"))
+    regressors = census.withColumn("income", F.col("income_per_cap") / 1000).select("county_fips", *REGRESSORS)
+    counties = series.transform(require_dimension, require_values(regressors, REGRESSORS), ["county_fips"])
+    outcome = F.log1p(per_capita("total", "population"))
+    days = daily_totals(counties).filter(F.col("total") >= 0).withColumn("outcome", outcome)
+    fits = least_squares(days, ["date"], REGRESSORS, "outcome", highest=F.max("total"))
+
     sound = (F.col("rows") >= MIN_COUNTIES_PER_FIT) & (F.col("highest") > 0) & F.col("intercept").isNotNull()
-    slopes = [F.col("slopes")[i].alias(f"b_{name}") for i, name in enumerate(features)]
+    slopes = [F.col("slopes")[i].alias(f"b_{name}") for i, name in enumerate(REGRESSORS)]
     return fits.filter(sound).select("date", F.col("rows").alias("counties"), "intercept", *slopes, "r_squared")
 
 
-def _census(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "county_demographics").select(
-        F.col("id").alias("county_fips"), *CENSUS_ATTRIBUTES
-    )
+def _read_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The census attributes as published, by `county_fips`."""
+    census = read_table(spark, data_dir, "county_demographics")
+    return census.select(F.col("id").alias("county_fips"), *CENSUS_ATTRIBUTES)

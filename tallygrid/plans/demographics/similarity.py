@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.operators.nearest import nearest_neighbors
 from tallygrid.operators.regression import standardize
-from tallygrid.operators.reshape import require_values, spread
+from tallygrid.operators.reshape import require_values
 from tallygrid.sources.sinks import write_report
 from tallygrid.sources.tables import read_table
 from tallygrid.workspace import checkpoint, output_folder
@@ -17,6 +17,7 @@ TRAITS = ("white", "income_per_cap", "poverty", "child_poverty", "service", "pro
 
 PEERS = 5
 CLUSTERS = 5
+COUNTIES_PER_TASK = 100_000
 
 
 def county_peer_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,34 +35,39 @@ def county_profile_clusters(spark: SparkSession, data_dir: str, *, out_dir: str
     Types are numbered in order of their lowest county code. Their sizes and mean traits, in original units,
     are written to `cluster_profiles`.
     """
-    # Seeding samples by partition, so a fixed layout makes reruns agree however the input is stored.
-    profiles = checkpoint(spread(_profiles(spark, data_dir), "id").sortWithinPartitions("id"))
-    grouped = checkpoint(_group(profiles))
-    center = F.array(*[F.avg(F.col("point")[i]) for i in range(len(TRAITS))])
-    summary = grouped.groupBy("group").agg(
-        F.struct(
-            F.min("id").alias("lowest_id"),
-            "group",
-            F.count("*").alias("counties"),
-            *[F.avg(name).alias(name) for name in TRAITS],
-            center.alias("center"),
-        ).alias("type")
-    )
-    in_order = summary.agg(F.sort_array(F.collect_list("type")).alias("types")).select(F.posexplode("types"))
-    clusters = checkpoint(in_order.select((F.col("pos") + 1).alias("cluster"), "col.*"))
     out_dir = output_folder(spark, out_dir, "county_profile_clusters")
+    grouped = checkpoint(_group(checkpoint(_profiles(spark, data_dir))))
+    clusters = checkpoint(_describe(grouped))
     write_report(clusters.select("cluster", "counties", *TRAITS), out_dir, "cluster_profiles")
-
-    distance = _distance_to(F.col("center")).alias("distance")
-    return grouped.join(F.broadcast(clusters), "group").select("id", "cluster", distance)
+    members = grouped.select("id", "group", "point").join(F.broadcast(clusters), "group")
+    return members.select("id", "cluster", _distance_to(F.col("center")).alias("distance"))
+
+
+def _describe(grouped: DataFrame) -> DataFrame:
+    """One row for each of the five groups: its `cluster` number, size, mean traits and standardized `center`."""
+    description = F.struct(
+        F.min("id").alias("lowest_id"),
+        "group",
+        F.count("*").alias("counties"),
+        *[F.avg(name).alias(name) for name in TRAITS],
+        F.array(*[F.avg(F.col("point")[i]) for i in range(len(TRAITS))]).alias("center"),
+    )
+    groups = grouped.groupBy("group").agg(description.alias("description"))
+    in_order = groups.agg(F.sort_array(F.collect_list("description")).alias("descriptions"))
+    numbered = in_order.select(F.posexplode("descriptions").alias("index", "description"))
+    return numbered.select((F.col("index") + 1).alias("cluster"), "description.*")
 
 
 def _group(profiles: DataFrame) -> DataFrame:
     """Add each profile's k-means `group`. Extra seeding steps find rare profiles among many identical ones."""
-    if profiles.isEmpty():
+    counties = profiles.count()
+    if not counties:
         return profiles.withColumn("group", F.lit(0))
-    vectors = profiles.select(array_to_vector("point").alias("features"))
-    model = KMeans(k=CLUSTERS, seed=0, initSteps=CLUSTERS, maxIter=100, tol=0.01).fit(vectors)
+    # Seeding samples by partition. A layout that depends on nothing but the rows makes reruns agree.
+    laid_out = profiles.repartition(max(4, counties // COUNTIES_PER_TASK), "id").sortWithinPartitions("id")
+    vectors = laid_out.select(array_to_vector("point").alias("features"))
+    # The default solver fails where there are fewer distinct profiles than clusters.
+    model = KMeans(k=CLUSTERS, seed=0, initSteps=CLUSTERS, maxIter=100, tol=0.01, solver="row").fit(vectors)
     distances = F.array(*[_distance_to(F.lit(center.tolist())) for center in model.clusterCenters()])
     return profiles.withColumn("group", F.array_position(distances, F.array_min(distances)))
 

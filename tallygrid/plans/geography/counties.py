@@ -20,6 +20,15 @@ def real_counties(df: DataFrame, code: str = "county_fips") -> DataFrame:
     return filter_entities(df, code, exclude=[SHIP], above=UNASSIGNED)
 
 
+def by_state_code(df: DataFrame, code: str = "county_fips") -> DataFrame:
+    """Partition compact county rows by their code's thousands, the `state_code`, before they are unfolded to days.
+
+    A state's counties then lie in the same task, so its daily sums are mostly done before the next shuffle.
+    A state code has at most a thousand counties, and a large state several codes, so none is hot.
+    """
+    return df.withColumn("state_code", F.expr(f"{code} DIV 1000")).repartition("state_code")
+
+
 def population_dimension(population: DataFrame) -> DataFrame:
     """One row per code, placeholders included: its first listing's `state` and `population`."""
     return keep_first(population, ["county_fips"], "row_no").select("county_fips", "state", "population")

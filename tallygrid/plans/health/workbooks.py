@@ -112,6 +112,5 @@ def workbook_version_audit(
 def _versioned(files: DataFrame) -> DataFrame:
     """The rows whose path is a health workbook's, with its `state_name` and `version`."""
     state_name, version = (F.regexp_extract("path", WORKBOOK_PATH, group) for group in (1, 2))
-    return require_values(
-        files.withColumns({"state_name": state_name, "version": version.try_cast("int")}), ["version"]
-    )
+    named = files.withColumns({"state_name": state_name, "version": version.try_cast("int")})
+    return require_values(named, ["version"])

@@ -40,10 +40,9 @@ def housing_affordability_trend(spark: SparkSession, data_dir: str, *, year: int
 def state_home_value_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's latest population-weighted home value, with its standard error under resampling of counties."""
     indexes, codes, population = read_tables(spark, data_dir, "housing_indexes", "county_codes", "county_population")
-    values = require_dimension(county_home_values(latest_month(indexes)), codes, ["fips"])
-    counties = checkpoint(
-        with_residents(values, population, "fips").select("state", "fips", "home_value", "population")
-    )
+    values = county_home_values(latest_month(indexes)).select("fips", "home_value")
+    placed = require_dimension(values, codes.select("fips", "state"), ["fips"])
+    counties = checkpoint(with_residents(placed, population, "fips"))
     states = counties.groupBy("state").agg(
         F.count("*").alias("counties"),
         (F.sum(F.col("home_value") * F.col("population")) / F.sum("population")).alias("home_value"),

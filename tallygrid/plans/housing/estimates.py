@@ -2,16 +2,16 @@
 
 import itertools
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.functions import positive
 from tallygrid.operators.graph import Neighborhoods
-from tallygrid.operators.joins import attach_constants, attach_dimension, attach_measures
+from tallygrid.operators.joins import attach_constants, attach_dimension
 from tallygrid.operators.ranking import positions
 from tallygrid.operators.regression import least_squares, prediction, standardize
-from tallygrid.operators.reshape import require_values
-from tallygrid.plans.housing.monthly import county_home_values, county_rents, latest_month
+from tallygrid.operators.reshape import conform, require_values
+from tallygrid.plans.housing.monthly import county_months, county_rents, latest_month
 from tallygrid.sources.sinks import write_report
 from tallygrid.sources.tables import read_tables
 from tallygrid.workspace import checkpoint, new_folder, output_folder, stage
@@ -22,6 +22,7 @@ RIDGE = 2.0
 # The rent model's inputs: sizes, which enter as logarithms, and shares.
 LOGGED_INPUTS = ("home_value", "income_per_cap", "total_pop")
 PLAIN_INPUTS = ("poverty", "production")
+INPUTS = LOGGED_INPUTS + PLAIN_INPUTS
 
 
 def rent_neighbor_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,46 +62,52 @@ def rent_imputation_model(spark: SparkSession, data_dir: str, *, out_dir: str |
     `rent_model_errors`, beside that of always guessing the median rent.
     """
     census, indexes, crosswalk = read_tables(spark, data_dir, "county_demographics", "housing_indexes", "zip_counties")
-    indexes = latest_month(indexes)
-    rents = county_rents(indexes, crosswalk).select(
-        F.col("fips").alias("id"), F.col("rent_index").alias("observed_rent")
-    )
-    values = county_home_values(indexes).select(F.col("fips").alias("id"), "home_value")
-    predicted = checkpoint(predict_rents(checkpoint(attach_measures(census, [rents, values], ["id"]))))
-
-    observed = require_values(predicted, ["observed_rent"])
-    median = observed.agg(F.percentile_approx("observed_rent", 0.5).alias("median_rent"))
-    errors = attach_constants(observed, median).agg(
-        F.count("*").alias("counties"),
-        F.avg(F.abs(F.col("predicted_rent") - F.col("observed_rent"))).alias("model_error"),
-        F.avg(F.abs(F.col("median_rent") - F.col("observed_rent"))).alias("median_error"),
-    )
-    write_report(errors, output_folder(spark, out_dir, "rent_imputation_model"), "rent_model_errors")
+    housing = county_months(latest_month(indexes), crosswalk)
+    known = conform(housing, drop=["date"], rename={"fips": "id", "rent_index": "observed_rent"})
+    predicted = checkpoint(predict_rents(checkpoint(attach_dimension(census, known, ["id"]))))
+    write_report(rent_errors(predicted), output_folder(spark, out_dir, "rent_imputation_model"), "rent_model_errors")
     return predicted
 
 
 def predict_rents(counties: DataFrame) -> DataFrame:
     """Cross-fitted ridge regression of log rent: each fold is predicted by a model of all the other folds.
 
-    A missing input counts as average. Where the home value is missing, the other inputs get slopes of their
-    own, since they then have to stand in for it. Predictions stay within the range that their model saw.
+    Predictions stay within the range of rents that their model saw. Only the ten models are broadcast.
     """
-    inputs = [*LOGGED_INPUTS, *PLAIN_INPUTS]
-    logged = counties.withColumns({name: F.ln(positive(name)) for name in LOGGED_INPUTS}).withColumns(
-        {"log_rent": F.ln(positive("observed_rent")), "is_observed": positive("observed_rent").isNotNull()}
-    )
-    no_value = F.col("home_value").isNull().cast("double")
-    features = {f"z_{name}": F.col("scores")[i] for i, name in enumerate(inputs)}
-    features |= {f"{name}_alone": score * no_value for name, score in features.items() if name != "z_home_value"}
-    features["no_value"] = no_value
+    features = _rent_features()
+    logs = {name: F.ln(positive(name)) for name in LOGGED_INPUTS} | {"log_rent": F.ln(positive("observed_rent"))}
+    logged = counties.withColumns(logs).withColumn("is_observed", F.col("log_rent").isNotNull())
+    # Dealing by rank rather than by hash leaves every model something to learn from, even with few rents.
     dealt = positions(logged, ["is_observed"], ["id"]).withColumn("fold", (F.col("position") % FOLDS).cast("int"))
-    examples = checkpoint(standardize(dealt, inputs, "scores").withColumns(features))
+    examples = checkpoint(standardize(dealt, INPUTS, "scores").withColumns(features))
 
     other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(FOLDS - 1)), F.col("fold"))
     training = examples.filter("is_observed").withColumn("fold", F.explode(other_folds))
-    models = least_squares(
-        training, ["fold"], list(features), "log_rent", RIDGE, low=F.min("log_rent"), high=F.max("log_rent")
-    )
+    seen = {"low": F.min("log_rent"), "high": F.max("log_rent")}
+    models = least_squares(training, ["fold"], list(features), "log_rent", RIDGE, **seen)
+
     estimate = F.exp(F.least(F.greatest(prediction(list(features)), "low"), "high"))
     scored = attach_dimension(examples, F.broadcast(models), ["fold"])
-    return scored.select("id", "observed_rent", F.round(estimate, 6).alias("predicted_rent"))
+    return scored.select("id", "observed_rent", F.round(estimate, 4).alias("predicted_rent"))
+
+
+def _rent_features() -> dict[str, Column]:
+    """The standardized inputs, of which a missing one counts as average.
+
+    Where the home value is missing, the others get slopes of their own, since they have to stand in for it.
+    """
+    scores = {name: F.col("scores")[i] for i, name in enumerate(INPUTS)}
+    no_value = F.col("home_value").isNull().cast("double")
+    stand_ins = {f"{name}_alone": score * no_value for name, score in scores.items() if name != "home_value"}
+    return {f"{name}_score": score for name, score in scores.items()} | stand_ins | {"no_value": no_value}
+
+
+def rent_errors(predicted: DataFrame) -> DataFrame:
+    """One row with the mean absolute error of the predictions, and that of always guessing the median."""
+    observed = require_values(predicted, ["observed_rent"])
+    median = observed.agg(F.percentile_approx("observed_rent", 0.5).alias("median_rent"))
+    return attach_constants(observed, median).agg(
+        F.count("*").alias("counties"),
+        F.avg(F.abs(F.col("predicted_rent") - F.col("observed_rent"))).alias("model_error"),
+        F.avg(F.abs(F.col("median_rent") - F.col("observed_rent"))).alias("median_error"),
+    )

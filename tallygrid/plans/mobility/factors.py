@@ -16,18 +16,25 @@ from tallygrid.workspace import checkpoint
 
 
 def mobility_two_way_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A national trend of workplace mobility that does not depend on which places happen to report.
+    """A national trend of workplace mobility that does not depend on which places happen to report."""
+    return two_way_trend(read_place_days(spark, data_dir, value=F.col(WORKPLACES)))
 
-    Each value is fitted as a place effect plus a date effect by least squares. The place effects are
-    eliminated exactly, which leaves one equation per date. So the feed is read once, nothing iterates, and
-    the system that remains to be solved has the size of the calendar, whatever the number of places.
+
+def two_way_trend(days: DataFrame) -> DataFrame:
+    """Fit each `value` as a place effect plus a date effect by least squares, and give each date's adjusted mean.
+
+    The place effects are eliminated exactly, which leaves one equation per date. So nothing iterates, and
+    the system that one task finally solves has the size of the calendar, whatever the number of places.
     """
-    days = require_values(read_place_days(spark, data_dir, value=F.col(WORKPLACES)), ["value"])
-    reports = F.collect_list(F.struct(F.unix_date("date").alias("day"), "value"))
-    places = checkpoint(
-        days.groupBy(*PLACE).agg(reports.alias("reports"), F.avg("value").alias("place_mean")).drop(*PLACE)
+    series = (
+        require_values(days, ["value"])
+        .groupBy(*PLACE)
+        .agg(
+            F.collect_list(F.struct(F.unix_date("date").alias("day"), "value")).alias("reports"),
+            F.avg("value").alias("place_mean"),
+        )
     )
-
+    places = checkpoint(series.drop(*PLACE))
     share = F.col("share")
     by_date = (
         places.select("place_mean", (1 / F.size("reports")).alias("share"), F.inline("reports"))

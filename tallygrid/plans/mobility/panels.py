@@ -17,6 +17,7 @@ from tallygrid.sources.sinks import set_aside
 from tallygrid.sources.tables import read_tables
 
 MOBILITY = [*MOBILITY_MEASURES, "overall_pct_change"]
+SERIES = ["place", "level"]
 
 
 def mobility_panels(
@@ -35,33 +36,33 @@ def build_mobility_panels(
     reports: DataFrame, states: DataFrame, counties: DataFrame, start: dt.date | None = START_DATE
 ) -> Levels:
     """The three mobility panels. Places whose names match no lookup exactly are left out."""
-    _, state, county = Levels.split(_resolved(smoothed_places(reports, start), states, counties))
-    return Levels(national_mobility(reports, start), state, county)
+    places = smoothed_places(reports, start)
+    _, state, county = Levels.split(_resolved(places, states, counties))
+    return Levels(national_mobility(places), state, county)
 
 
-def national_mobility(reports: DataFrame, start: dt.date | None = START_DATE) -> DataFrame:
-    """The country's panel, which needs no lookup."""
-    return Levels.split(smoothed_places(reports, start)).country.select(
-        F.lit(COUNTRY).alias("region"), "date", *MOBILITY
-    )
+def national_mobility(places: DataFrame) -> DataFrame:
+    """The country's panel from `smoothed_places`. It needs no lookup."""
+    return Levels.split(places).country.select(F.lit(COUNTRY).alias("region"), "date", *MOBILITY)
+
+
+def latest_by_place(reports: DataFrame, start: dt.date | None = START_DATE) -> DataFrame:
+    """One row per domestic `place`, at any `level`, and date: the measures of its latest report."""
+    level = F.coalesce(*[F.when(at_depth(PLACE, depth), name) for depth, name in enumerate(Levels._fields)])
+    dated = since(require_values(domestic_reports(reports), ["date"]), "date", start)
+    keyed = dated.withColumns({"place": named_place(*PLACE), "level": level})
+    return keep_last(keyed.select(*SERIES, "date", "report_no", *MOBILITY_MEASURES), [*SERIES, "date"], "report_no")
 
 
 def smoothed_places(reports: DataFrame, start: dt.date | None = START_DATE) -> DataFrame:
-    """One row per domestic `place`, at any `level`, and date: its latest report and `overall_pct_change`.
+    """`latest_by_place` with `overall_pct_change`, the mean overall index of the last seven reported days.
 
-    That is the mean overall index of the last seven reported days. Until there are seven, states and
-    counties show the day's own index and the country shows 0. Every code has one name, so smoothing by
-    name equals smoothing by code, and the lookup can follow without another shuffle.
+    Until there are seven, states and counties show the day's own index and the country shows 0. Every code
+    has one name, so smoothing by name equals smoothing by code, and the lookup shares the window's shuffle.
     """
-    level = F.coalesce(*[F.when(at_depth(PLACE, depth), name) for depth, name in enumerate(Levels._fields)])
-    dated = since(require_values(domestic_reports(reports), ["date"]), "date", start)
-    keyed = dated.select(
-        named_place(*PLACE).alias("place"), level.alias("level"), "date", "report_no", *MOBILITY_MEASURES
-    )
-    series = ["place", "level"]
-    days = keep_last(keyed, [*series, "date"], "report_no").withColumn("index", overall_index())
+    days = latest_by_place(reports, start).repartition("place").withColumn("index", overall_index())
     warmup = F.when(F.col("level") != "country", F.col("index"))
-    return smooth(days, series, "date", "index", warmup=warmup, into="overall_pct_change")
+    return smooth(days, SERIES, "date", "index", warmup=warmup, into="overall_pct_change")
 
 
 def _resolved(places: DataFrame, states: DataFrame, counties: DataFrame) -> DataFrame:

@@ -38,9 +38,8 @@ def mobility_feed_validation(spark: SparkSession, data_dir: str, *, out_dir: str
     out_dir = output_folder(spark, out_dir, "mobility_feed_validation")
     classified = classify_reports(*read_tables(spark, data_dir, "mobility_reports", "state_codes"))
     outcome = F.when(F.col("status") == "accepted", "accepted").otherwise("quarantined")
-    checked = write_table(
-        classified.withColumn("outcome", outcome), f"{out_dir}/checked_reports", partition_by="outcome"
-    )
+    routed = classified.withColumn("outcome", outcome)
+    checked = write_table(routed, f"{out_dir}/checked_reports", partition_by="outcome")
     counts = checked.groupBy("status").agg(F.count("*").alias("reports"), F.sum("copies").alias("copies"))
     write_table(counts, f"{out_dir}/status_counts")
     return checked.select("report_no", "status", "copies")
@@ -63,9 +62,8 @@ def classify_reports(reports: DataFrame, states: DataFrame) -> DataFrame:
         .otherwise("accepted")
     )
     dated = with_date(flagged.select("report_no", "content.*", "copies", "is_latest"))
-    return with_known_state(dated, states, "sub_region_1").select(
-        *reports.columns, "date", "copies", status.alias("status")
-    )
+    placed = with_known_state(dated, states, "sub_region_1")
+    return placed.select(*reports.columns, "date", "copies", status.alias("status"))
 
 
 def mobility_point_in_time(spark: SparkSession, data_dir: str, *, cutoffs: Sequence[dt.date] = CUTOFFS) -> DataFrame:
@@ -100,9 +98,8 @@ def mobility_reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     reports = place_reports(read_table(spark, data_dir, "mobility_reports"))
     delay = F.datediff(F.min("received_at").cast("date"), "date").alias("delay_days")
-    arrivals = reports.groupBy(*PLACE, "date").agg(delay).groupBy("date", "delay_days").agg(
-        F.count("*").alias("places")
-    )
+    first_heard = reports.groupBy(*PLACE, "date").agg(delay)
+    arrivals = first_heard.groupBy("date", "delay_days").agg(F.count("*").alias("places"))
     share = F.sum("places").over(so_far(["date"], "delay_days")) / F.sum("places").over(Window.partitionBy("date"))
     return arrivals.withColumn("share_known", share)
 
@@ -128,10 +125,8 @@ def approx_reporting_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The totals merge the sketches of the finest groups instead of reading the feed four times.
     """
-    dated = with_date(read_table(spark, data_dir, "mobility_reports")).withColumnRenamed(
-        "country_region_code", "country"
-    )
-    usable = require_values(dated, ["country", *PLACE, "date"]).filter(any_present(MOBILITY_MEASURES))
+    reports = read_table(spark, data_dir, "mobility_reports").withColumnRenamed("country_region_code", "country")
+    usable = require_values(with_date(reports), ["country", *PLACE, "date"]).filter(any_present(MOBILITY_MEASURES))
     sketches = usable.groupBy("country", F.trunc("date", "month").alias("month")).agg(
         F.count("*").alias("reports"), F.hll_sketch_agg(F.xxhash64("country", *PLACE), SKETCH_BITS).alias("sketch")
     )

@@ -48,7 +48,6 @@ def read_place_days(spark: SparkSession, data_dir: str, **figures: Column) -> Da
     Figures are computed before corrections are resolved, so that only they are shuffled.
     """
     values = [figure.alias(name) for name, figure in figures.items()] or MOBILITY_MEASURES
-    reports = place_reports(read_table(spark, data_dir, "mobility_reports")).select(
-        *PLACE, "date", "report_no", *values
-    )
-    return keep_last(reports, [*PLACE, "date"], "report_no").drop("report_no")
+    reports = place_reports(read_table(spark, data_dir, "mobility_reports"))
+    key = [*PLACE, "date"]
+    return keep_last(reports.select(*key, "report_no", *values), key, "report_no").drop("report_no")

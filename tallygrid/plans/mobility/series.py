@@ -26,9 +26,13 @@ def mobility_calendar_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Unlike the panels' mean over seven rows, this neither reaches across gaps nor turns to 0 over a null.
     """
-    days = read_place_days(spark, data_dir, overall_index=overall_index()).withColumn("day", F.unix_date("date"))
+    return calendar_means(read_place_days(spark, data_dir, overall_index=overall_index()))
+
+
+def calendar_means(days: DataFrame) -> DataFrame:
+    """The `weekly_mean` of each place day's `overall_index`. The change needs a row exactly seven days before."""
     this_week, week_ago = along(PLACE, "day").rangeBetween(-6, 0), along(PLACE, "day").rangeBetween(-7, -7)
-    means = days.withColumns(
+    means = days.withColumn("day", F.unix_date("date")).withColumns(
         {
             "days_used": F.count("overall_index").over(this_week).cast("int"),
             "weekly_mean": F.avg("overall_index").over(this_week),
@@ -39,14 +43,17 @@ def mobility_calendar_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mobility_change_point(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The day on which each place's workplace mobility shifted most clearly: a lockdown date from the data.
+    """The day on which each place's workplace mobility shifted most clearly: a lockdown date from the data."""
+    return change_points(read_place_days(spark, data_dir, value=F.col(WORKPLACES)))
+
+
+def change_points(days: DataFrame) -> DataFrame:
+    """Cut each place's series of `value` where two flat segments fit it best in least squares.
 
-    The series is cut where two flat segments fit it best in least squares, ties going to the earliest cut.
-    Running sums score all cuts in one pass.
+    Ties go to the earliest cut. Running sums score all cuts in one pass.
     """
-    days = require_values(read_place_days(spark, data_dir, value=F.col(WORKPLACES)), ["value"])
     whole = along(PLACE, "date").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    cuts = days.select(
+    cuts = require_values(days, ["value"]).select(
         *PLACE,
         F.lead("date").over(along(PLACE, "date")).alias("change_date"),
         F.count("*").over(whole).cast("int").alias("reports"),

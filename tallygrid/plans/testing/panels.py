@@ -22,9 +22,8 @@ def testing_panels(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     feed, population = read_tables(spark, data_dir, "testing_daily", "county_population")
     set_aside(dated_results(feed).filter(F.col("date").isNull()).drop("date"), out_dir, "undated_test_results")
     stacked = build_testing_panels(feed, population).stacked()
-    return deliver(
-        stacked.select("level", "region", "date", *TEST_COUNTS, *FRACTIONS, "pop_frac"), out_dir, "testing_panels"
-    )
+    panels = stacked.select("level", "region", "date", *TEST_COUNTS, *FRACTIONS, "pop_frac")
+    return deliver(panels, out_dir, "testing_panels")
 
 
 def build_testing_panels(feed: DataFrame, population: DataFrame) -> Levels:

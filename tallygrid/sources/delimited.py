@@ -1,5 +1,6 @@
 """Headered CSV feeds and delimited text reports, read straight from files."""
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,7 +62,7 @@ def read_report(spark: SparkSession, path: str, sep: str, names: Sequence[str],
 def split_fields(df: DataFrame, line: str, sep: str, names: Sequence[str]) -> DataFrame:
     """Add a line's trimmed fields under `names`, null where it has too few, and its `field_count`."""
     fields = {name: F.trim(F.get("_fields", index)) for index, name in enumerate(names)}
-    split = df.withColumn("_fields", F.split(line, rf"\Q{sep}\E"))
+    split = df.withColumn("_fields", F.split(line, re.escape(sep)))
     return split.withColumns({**fields, "field_count": F.size("_fields")}).drop("_fields")
 
 

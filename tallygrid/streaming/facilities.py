@@ -111,10 +111,8 @@ def stream_facility_testing_join(
     out_dir = output_folder(spark, out_dir, "stream_facility_testing_join")
     reports = require_values(read_stream(spark, data_dir, "facility_reports", files_per_batch), FACILITY_WEEK)
     reports = reports.select(*FACILITY_WEEK, "report_no", "provider_state", CONFIRMED)
-    results = dated_results(
-        read_stream(spark, data_dir, "testing_daily", files_per_batch).filter(F.col("feed") == "states")
-    )
-    results = require_values(results, ["state", "date"]).select("state", "date", "row_no", *INCREASES)
+    results = read_stream(spark, data_dir, "testing_daily", files_per_batch).filter(F.col("feed") == "states")
+    results = require_values(dated_results(results), ["state", "date"]).select("state", "date", "row_no", *INCREASES)
 
     weeks = StoredTable(spark, f"{out_dir}/facility_weeks", reports.schema, week_start("week_ending"))
     days = StoredTable(spark, f"{out_dir}/testing_days", results.schema, week_start("date"))

@@ -32,9 +32,8 @@ def ledger_entries(files: DataFrame) -> DataFrame:
 
     @F.arrow_udf("bigint")
     def record_counts(paths: pa.Array, contents: pa.Array) -> pa.Array:
-        return pa.array(
-            [count_records(path.as_py(), content.as_py()) for path, content in zip(paths, contents)], pa.int64()
-        )
+        counts = [count_records(path.as_py(), content.as_py()) for path, content in zip(paths, contents)]
+        return pa.array(counts, pa.int64())
 
     return files.withColumn("records", record_counts("path", "content")).select(
         "path",

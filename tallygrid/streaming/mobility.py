@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallygrid.functions import week_start
 from tallygrid.operators.aggregate import keep_last
-from tallygrid.operators.ranking import top_k
 from tallygrid.operators.reshape import require_values, since, union_panels
 from tallygrid.operators.windows import smooth
 from tallygrid.plans.levels import START_DATE
@@ -15,7 +14,7 @@ from tallygrid.plans.mobility.reports import PLACE, domestic_reports, overall_in
 from tallygrid.sources.schemas import MOBILITY_MEASURES
 from tallygrid.sources.stored import StoredTable
 from tallygrid.streaming.batches import drain, latest_wins, read_stream
-from tallygrid.workspace import output_folder
+from tallygrid.workspace import output_folder, stage
 
 PLACE_DAY = [*PLACE, "date"]
 
@@ -96,8 +95,7 @@ def stream_mobility_smoothing(
     """Keep, and return, each county place's smoothed index, equal to that of one run over all reports.
 
     A late or corrected report also changes the six reported days after it, however far off those are. So a
-    batch rewrites the weeks from its earliest date on. Of earlier weeks, only each place's last six rows are
-    shuffled, to start its mean.
+    batch rewrites the weeks from its earliest date on, and uses earlier ones only to start each place's mean.
     """
     out_dir = output_folder(spark, out_dir, "stream_mobility_smoothing")
     reports = place_reports(read_stream(spark, data_dir, "mobility_reports", files_per_batch), start)
@@ -111,9 +109,8 @@ def stream_mobility_smoothing(
             return
         settled = [week for week in series.parts if week < first_week.isoformat()]
         reopened = [week for week in series.parts if week not in settled]
-        lead_in = top_k(series.read(settled), PLACE, [F.desc("date")], SMOOTHED_ROWS - 1)
-        rows = union_panels(frame.select(*batch.columns) for frame in (lead_in, series.read(reopened), batch))
-        days = keep_last(rows, PLACE_DAY, "report_no")
+        open_rows = union_panels([series.read(reopened), batch])
+        days = keep_last(union_panels([open_rows, _lead_in(series, settled, open_rows)]), PLACE_DAY, "report_no")
         smoothed = smooth(days, PLACE, "date", "overall_index", SMOOTHED_ROWS, into="overall_pct_change")
         series.replace(since(smoothed, "date", first_week), reopened)
 
@@ -121,6 +118,19 @@ def stream_mobility_smoothing(
     return series.read().drop("report_no")
 
 
+def _lead_in(series: StoredTable, settled: list[str], open_rows: DataFrame) -> DataFrame:
+    """Rows of the settled weeks that include the last six of every place in `open_rows`.
+
+    For most places the last two weeks are enough. Only those that are new or were silent reach further back.
+    """
+    recent = series.read(settled[-2:])
+    if len(settled) <= 2:
+        return recent
+    served = recent.groupBy(*PLACE).count().filter(F.col("count") >= SMOOTHED_ROWS - 1)
+    short = stage(open_rows.select(*PLACE).distinct().join(served, PLACE, "left_anti"))
+    return recent.unionByName(series.read(settled[:-2]).join(short, PLACE, "left_semi"))
+
+
 def _once_each(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Redeliveries are exact copies, so distinct rows are distinct reports."""
     return stored.unionByName(new).distinct()

@@ -4,8 +4,11 @@ Each takes a job's result and the folder that it read. Inputs come from the shar
 """
 
 import hashlib
+import html
+import io
 import re
 import unicodedata
+import zipfile
 from collections import defaultdict
 from pathlib import Path
 
@@ -303,6 +306,67 @@ def check_reopening_effect_estimate(result, data_dir):
     assert_allclose(result.extra_cases, result.observed_cases - result.expected_cases)
 
 
+def first_sheet(content: bytes) -> dict[tuple[int, int], str | float] | None:
+    """The cells of a narrow workbook by row and column, read with patterns instead of an XML parser."""
+    if not zipfile.is_zipfile(io.BytesIO(content)):
+        return None
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    parts = {Path(name).name: archive.read(name).decode() for name in archive.namelist()}
+
+    def text(markup):
+        return html.unescape(re.sub("<[^>]*>", "", markup))
+
+    link = re.search('<sheet [^>]*r:id="(.*?)"', parts["workbook.xml"])[1]
+    sheet = parts[re.search(rf'Id="{link}"[^>]*/(\w+\.xml)"', parts["workbook.xml.rels"])[1]]
+    shared = [text(item) for item in re.findall("<si>(.*?)</si>", parts["sharedStrings.xml"])]
+    readers = {"": float, ' t="s"': lambda index: shared[int(index)], ' t="inlineStr"': str}
+    cells = re.findall(r'<c r="([A-Z])(\d+)"([^>/]*)>(.*?)</c>', sheet)
+    return {(int(row), ord(letter) - 64): readers[kind](text(body)) for letter, row, kind, body in cells}
+
+
+def landed_sheets(data_dir) -> dict[str, dict]:
+    files = query(data_dir, "SELECT path, content FROM landed_files WHERE path LIKE '%.xlsx'").itertuples(index=False)
+    return {path: cells for path, content in files if (cells := first_sheet(content)) is not None}
+
+
+def check_workbook_cell_scan(result, data_dir):
+    assert tuples(result) == {
+        (path, row, column, cells.get((1, column)), *((value, None) if isinstance(value, str) else (None, value)))
+        for path, cells in landed_sheets(data_dir).items()
+        for (row, column), value in cells.items()
+        if row > 1
+    }
+
+
+def health_rows(data_dir) -> list[tuple]:
+    sheets, found = landed_sheets(data_dir), []
+    for state in query(data_dir, "FROM {workbook_version_audit} JOIN state_codes USING (state_name)").itertuples():
+        cells, records = sheets.get(state.chosen_path, {}), defaultdict(dict)
+        for (row, column), value in cells.items():
+            if row > 1:
+                records[row][cells.get((1, column))] = value
+        for row, record in records.items():
+            fips = f"{int(record['FIPS']):05d}" if "FIPS" in record else None
+            figures = [record.get(title) for title in ("Premature Deaths", "Smokers Pct", "Obese Pct", "Uninsured Pct")]
+            labels = (state.abbreviation, state.state_name, state.wanted_version, row, fips, record.get("County"))
+            found.append((*labels, *[None if isinstance(figure, str) else figure for figure in figures]))
+    return found
+
+
+def check_health_table(result, data_dir):
+    assert tuples(result) == set(health_rows(data_dir))
+
+
+def check_state_health_profiles(result, data_dir):
+    residents = query(data_dir, "FROM {first_population} WHERE population > 0").set_index("county_fips").population
+    listed = [(row[0], int(row[4]), *row[6:]) for row in health_rows(data_dir) if row[4] and int(row[4]) in residents]
+    counties = pd.DataFrame(listed, columns=["state", "fips", *result.columns[1:]]).groupby(["state", "fips"]).mean()
+    weights = residents[counties.index.get_level_values("fips")].to_numpy()
+    counties["premature_deaths_per_100k"] *= 100_000 / weights
+    sums, covered = (table.mul(weights, axis=0).groupby("state").sum() for table in (counties, counties.notna()))
+    pd.testing.assert_frame_equal(result.set_index("state").sort_index(), sums / covered)
+
+
 def check_stream_landed_file_ledger(result, data_dir):
     files = query(data_dir, "SELECT path, content FROM landed_files").itertuples(index=False)
     described = {
@@ -310,5 +374,6 @@ def check_stream_landed_file_ledger(result, data_dir):
     }
     assert tuples(result[["path", "feed", "size_bytes", "sha256"]]) == described
     counted = query(data_dir, "SELECT path, max(record_no) FROM {landed_csv_fields} GROUP BY path")
-    assert tuples(counted) <= tuples(result[["path", "records"]])
+    sheets = {(path, len({row for row, _ in cells if row > 1})) for path, cells in landed_sheets(data_dir).items()}
+    assert tuples(counted) | sheets <= tuples(result[["path", "records"]])
     assert list(result.readable) == list(result.records.notna())

@@ -27,6 +27,14 @@ def test_each_join_keeps_the_rows_that_its_name_promises(left, right):
     assert rows(joins.align_any(left, right, ["key"]), "key") == [(None,), (1,), (2,), (3,)]
 
 
+def test_aligning_series_equals_an_outer_join_followed_by_left_joins(spark):
+    a = frame(spark, "key int, day int, a string", [(1, 1, "x"), (1, 2, None)])
+    b = frame(spark, "key int, day int, b int", [(1, 2, None), (2, 1, 5)])
+    c = frame(spark, "key int, day int, c int", [(1, 1, 7), (2, 1, None), (3, 1, 9)])
+    joined = joins.attach_measures(joins.align_any(a, b, ["key", "day"]), [c], ["key", "day"])
+    assert rows(joins.align_series([a, b], [c], ["key"], "day")) == rows(joined)
+
+
 def test_lookup_tells_an_unknown_key_from_a_null_value(left, right):
     assert rows(joins.lookup(left, right, ["key"], "b", default=""), "key", "b") == [(None, ""), (1, ""), (2, None)]
 

@@ -109,7 +109,10 @@ def test_workbooks_on_disk_must_have_the_wanted_columns(spark, tmp_path):
 
 
 def test_hospital_files_are_read_by_their_own_headers(spark, tmp_path):
-    first = '\ufeffstate,collection_date,beds_total,notes\r\nArea,Day,"Beds, all",Text\r\nUS,01APR2020, 70 ,"a ""b"",\nc"'
+    first = (
+        "\N{BYTE ORDER MARK}state,collection_date,beds_total,notes\r\n"
+        'Area,Day,"Beds, all",Text\r\nUS,01APR2020, 70 ,"a ""b"",\nc"'
+    )
     second = (
         "beds_total,collection_date,state,icu_occupied\n\n"
         "NA,02Apr2020,,3\nNA,02Apr2020,,3\n5,31APR2020,AAA,1\n5,03APR2020\n"

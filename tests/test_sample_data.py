@@ -68,6 +68,5 @@ def test_job_is_right_and_its_plan_scales(job, runs, data_dir):
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
     if job in sql_names():
         assert_same_table(result, sql_result(load_sql(job), data_dir))
-    elif job not in ("health_table", "state_health_profiles", "workbook_cell_scan"):
-        # Those are checked against workbooks of known content in test_landed_files.py.
+    else:
         getattr(brute_force, f"check_{job}")(result.to_pandas(), data_dir)

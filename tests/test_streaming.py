@@ -41,6 +41,9 @@ def deliveries(name: str) -> list:
     chance = np.random.default_rng(4).random(len(table))
     eligible = dates.between(first, last) | ~dates.str.fullmatch("2020[0-9]{4}")
     on_time = ~(eligible & (chance < 0.5))
+    if name == "mobility_reports":
+        # One state falls silent for weeks before the later dates, so its mean has to reach far back.
+        on_time &= ~(dates.between("20200501", "20200619") & (pd.Series(table["sub_region_1"]) == "Velmorath"))
     batches = (on_time & (dates < "20200620"), on_time & (dates >= "20200620"), eligible & (chance < 0.8))
     return [table.filter(wanted.to_numpy()) for wanted in batches]
 
