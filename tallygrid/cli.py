@@ -20,7 +20,7 @@ _DATE = {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"}
 OPTIONS = {
     "start": {**_DATE, "help": "the first date to include"},
     "year": {"type": int, "help": "the year to report on"},
-    "compat": {"action": "store_true", "help": "compute four figures as earlier publications did"},
+    "compat": {"action": "store_true", "help": "use the figures and titles of earlier publications"},
     "strict": {"action": "store_true", "help": "stop at a postal code that is not in the crosswalk"},
     "dashboard_dir": {"metavar": "DIR", "help": "a second folder to publish the tables in"},
     "workbook": {"metavar": "XLSX", "help": "read the census from this workbook"},

@@ -23,7 +23,7 @@ def standardize(df: DataFrame, cols: Sequence[str], into: str) -> DataFrame:
     """Add an array of the columns in population standard deviations from their means. Constants give 0."""
     scales = df.agg(
         F.array(*[F.avg(name) for name in cols]).alias("_means"),
-        F.array(*[F.stddev_pop(name) for name in cols]).alias("_deviations"),
+        F.array(*[F.sqrt(F.expr(_covariance(name, name))) for name in cols]).alias("_deviations"),
     )
     scores = [ratio(F.col(name) - F.col("_means")[i], F.col("_deviations")[i]) for i, name in enumerate(cols)]
     scored = attach_constants(df, scales).withColumn(into, F.array(*[F.coalesce(z, F.lit(0.0)) for z in scores]))
@@ -32,8 +32,7 @@ def standardize(df: DataFrame, cols: Sequence[str], into: str) -> DataFrame:
 
 def moments(df: DataFrame, groups: Sequence[str], cols: Sequence[str], **figures: Column) -> DataFrame:
     """Per group: the number of `rows`, the `means` and population `covariances` of non-null columns."""
-    # Spark computes equal expressions once, so each pair is written in one order on both sides of the diagonal.
-    matrix_rows = [", ".join(f"covar_pop({quoted(min(a, b))}, {quoted(max(a, b))})" for b in cols) for a in cols]
+    matrix_rows = [", ".join(_covariance(a, b) for b in cols) for a in cols]
     return df.groupBy(*groups).agg(
         F.count("*").alias("rows"),
         F.array(*[F.avg(name) for name in cols]).alias("means"),
@@ -65,6 +64,15 @@ def prediction(features: Sequence[str]) -> Column:
     return F.col("intercept") + add_up(F.col("slopes")[i] * F.col(name) for i, name in enumerate(features))
 
 
+def _covariance(a: str, b: str) -> str:
+    """SQL for a covariance that is exactly 0 for a constant, where merging partial sums would leave a trace.
+
+    The pair is always written in one order, so Spark computes it once for both sides of a matrix.
+    """
+    a, b = sorted(map(quoted, (a, b)))
+    return f"if(min({a}) = max({a}) OR min({b}) = max({b}), 0, covar_pop({a}, {b}))"
+
+
 def _solve(means: np.ndarray, covariances: np.ndarray, penalty: float) -> tuple:
     """Solve the normal equations on the correlation scale, where they are best conditioned."""
     if not np.isfinite(covariances).all():

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.functions import place_key, strip_token
-from tallygrid.operators.joins import join_skewed
 
 
 def named_place(state_name: str, county_name: str) -> Column:
@@ -29,13 +28,7 @@ def resolve_names(
 ) -> DataFrame:
     """Add `state` and `fips` to rows with a `place` key.
 
-    Names must match exactly, and a name that a state uses twice gives a row for each county. The join is
-    on the whole place, never on the state alone, so a large state does not skew it.
+    Names must match exactly, and a name that a state uses twice gives a row for each county. The rows are
+    joined on the whole place, never on the state alone, so a large state does not skew them.
     """
     return df.join(place_directory(states, counties), "place", how)
-
-
-def with_known_state(df: DataFrame, states: DataFrame, state_name: str) -> DataFrame:
-    """Add `known_state`: whether the column holds exactly the name of a state."""
-    names = states.select(F.col("state_name").alias(state_name)).distinct().withColumn("known_state", F.lit(True))
-    return join_skewed(df, names, [state_name], "left").fillna(False, ["known_state"])

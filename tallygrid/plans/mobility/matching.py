@@ -4,9 +4,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrid.operators.joins import attach_constants, attach_dimension, lookup
+from tallygrid.operators.joins import attach_constants, attach_dimension, join_skewed, lookup
 from tallygrid.operators.reshape import filter_entities, require_values
-from tallygrid.plans.geography.names import named_place, place_directory, with_known_state
+from tallygrid.plans.geography.names import named_place, place_directory
 from tallygrid.plans.levels import COUNTRY
 from tallygrid.plans.mobility.reports import PLACE
 from tallygrid.sources.tables import read_tables
@@ -24,12 +24,15 @@ def unmatched_mobility_places(spark: SparkSession, data_dir: str) -> DataFrame:
     places = _county_reports(reports).groupBy(*PLACE).agg(F.count_distinct("report_no").alias("reports"))
     matches = place_directory(states, counties).groupBy("place").agg(F.count("*").alias("matches"))
     counted = lookup(places.withColumn("place", named_place(*PLACE)), matches, ["place"], "matches", default=0)
+    unmatched = checkpoint(counted.filter(F.col("matches") != 1))
+
+    names = states.select(F.col("state_name").alias("sub_region_1")).distinct().withColumn("known_state", F.lit(True))
+    flagged = join_skewed(unmatched, names, ["sub_region_1"], "left")
     reason = (
-        F.when(~F.col("known_state"), "unknown_state")
+        F.when(F.col("known_state").isNull(), "unknown_state")
         .when(F.col("matches") == 0, "unknown_county")
         .otherwise("ambiguous")
     )
-    flagged = with_known_state(counted.filter(F.col("matches") != 1), states, "sub_region_1")
     return flagged.select(*PLACE, reason.alias("reason"), "matches", "reports")
 
 

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallygrid.functions.columns import any_present
-from tallygrid.operators.joins import attach_constants, attach_dimension
+from tallygrid.operators.joins import attach_constants, attach_measures
 from tallygrid.operators.reshape import require_values
 from tallygrid.operators.windows import along, so_far
-from tallygrid.plans.geography.names import with_known_state
 from tallygrid.plans.levels import COUNTRY
 from tallygrid.plans.mobility.reports import PLACE, overall_index, place_reports, read_place_days, with_date
 from tallygrid.sources.schemas import MOBILITY_MEASURES
@@ -48,22 +47,28 @@ def mobility_feed_validation(spark: SparkSession, data_dir: str, *, out_dir: str
 def classify_reports(reports: DataFrame, states: DataFrame) -> DataFrame:
     """Each distinct report with its `copies`, its `date` and the first `status` that applies to it."""
     domestic = F.col("country_region_code").eqNullSafe(COUNTRY)
-    content = F.any_value(F.struct(*[name for name in reports.columns if name != "report_no"]))
+    content = F.any_value(F.struct(*reports.drop("report_no").columns))
     once = reports.groupBy("report_no").agg(content.alias("content"), F.count("*").alias("copies"))
-    # Joining on the report number, which is unique, keeps a much-corrected day from skewing the join.
+
+    # Both tests run on a few columns and come back by report number, which is unique and so never hot.
     latest = reports.filter(domestic).groupBy(*PLACE, "report_date").agg(F.max("report_no").alias("report_no"))
-    flagged = attach_dimension(once, latest.select("report_no", F.lit(True).alias("is_latest")), ["report_no"])
+    local = reports.filter(domestic & any_present(PLACE))
+    stateless = local.join(states, F.col("sub_region_1") == F.col("state_name"), "left_anti")
+    flags = [
+        latest.select("report_no", F.lit(True).alias("is_latest")),
+        stateless.select("report_no").distinct().withColumn("is_stateless", F.lit(True)),
+    ]
+    flagged = with_date(attach_measures(once.select("report_no", "content.*", "copies"), flags, ["report_no"]))
+
     status = (
         F.when(~domestic, "foreign")
         .when(F.col("date").isNull(), "bad_date")
-        .when(any_present(PLACE) & ~F.col("known_state"), "unknown_state")
+        .when(F.col("is_stateless"), "unknown_state")
         .when(F.col("is_latest").isNull(), "replaced")
         .when(~any_present(MOBILITY_MEASURES), "empty")
         .otherwise("accepted")
     )
-    dated = with_date(flagged.select("report_no", "content.*", "copies", "is_latest"))
-    placed = with_known_state(dated, states, "sub_region_1")
-    return placed.select(*reports.columns, "date", "copies", status.alias("status"))
+    return flagged.select(*reports.columns, "date", "copies", status.alias("status"))
 
 
 def mobility_point_in_time(spark: SparkSession, data_dir: str, *, cutoffs: Sequence[dt.date] = CUTOFFS) -> DataFrame:

@@ -15,6 +15,8 @@ SETTINGS = {
     # Many stages unfold a compact row into hundreds, so even small inputs are worth splitting.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.files.openCostInBytes": "512k",
+    # Sketches are kept per day. Beyond the default of 128 groups a task would sort all its rows instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # One refresh generates more classes than the default cache of 100 holds, and would compile many twice.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.checkpoint.compress": "true",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.catalog import jobs
 from tallygrid.operators.nearest import nearest_neighbors
-from tallygrid.operators.regression import least_squares
+from tallygrid.operators.regression import least_squares, moments, standardize
 from tallygrid.plans.care.risk import risk_features
 from tallygrid.plans.cases.forecast import forecast_weeks
 from tallygrid.plans.cases.series import county_series
@@ -285,3 +285,10 @@ def test_a_fit_without_a_unique_solution_is_null(spark):
     flat, line, tied = rows(least_squares(table, ["kind"], ["a", "b"], "y"))
     assert (line[2], *line[3], line[4]) == pytest.approx((1, 2, 0, 1), abs=1e-9)
     assert flat[2:] == (3, [0, 0], None) and tied[2:] == (None, None, None)
+
+
+def test_a_constant_has_no_spread_however_its_rows_are_partitioned(spark):
+    table = spark.range(0, 347, numPartitions=7).selectExpr("CAST(id AS DOUBLE) AS x", "1D AS one", "0.7D AS level")
+    [summary] = moments(table, [], ["x", "one", "level"]).collect()
+    assert summary.covariances[1:] == [[0, 0, 0], [0, 0, 0]]
+    assert rows(standardize(table, ["one", "level"], "scores").select("scores").distinct()) == [([0, 0],)]

@@ -11,7 +11,7 @@ from tallygrid.operators.checks import FeedError
 from tallygrid.plans.cases.export import county_monthly_wide_export
 from tallygrid.plans.cases.incremental import case_incremental_refresh, stored_cases
 from tallygrid.plans.cases.panels import case_panels
-from tallygrid.plans.dashboard.publish import checked, dashboard_refresh
+from tallygrid.plans.dashboard.publish import EARLIER_TITLES, checked, dashboard_refresh, publish
 from tallygrid.plans.demographics.profiles import demographic_profiles
 from tallygrid.plans.employment.panels import employment_panels
 from tallygrid.plans.employment.report import employment_report_ingest
@@ -179,6 +179,12 @@ def test_a_table_with_a_repeated_key_is_not_published(spark):
         checked("county", frame(spark, "region string, date date", [("01001", day(3, 1))] * 2))
 
 
+def test_tables_can_be_published_under_their_earlier_titles(spark, tmp_path):
+    states = frame(spark, "state string, date date, unemp_rate double", [("AAA", day(3, 1), 0.04)])
+    publish({"state": states}, [tmp_path], EARLIER_TITLES)
+    assert list(csv_table(tmp_path / "StateData").columns) == ["State", "date", "UnempRate"]
+
+
 def test_a_refresh_replaces_what_a_stopped_run_left_behind(spark, sample, tmp_path):
     for leftover in ("main/CountyData/part-0.csv", "copy/StateData/_temporary/0/part-1.csv", "copy/index.html"):
         Path(tmp_path, leftover).parent.mkdir(parents=True, exist_ok=True)
