@@ -32,7 +32,12 @@ class History:
     @classmethod
     def in_array(cls, values: ColumnOrName, position: ColumnOrName) -> Self:
         """The history at one position of an array. Looking back needs no shuffle and no sort."""
-        return cls(column(position), lambda k: F.get(values, column(position) - k))
+        return cls(column(position), lambda k: F.get(values, column(position) - k if k else position))
+
+    @classmethod
+    def at_each(cls, values: ColumnOrName, formula: Callable[[Self], Column]) -> Column:
+        """An array of the formula's value at every position of `values`."""
+        return F.transform(values, lambda _, position: formula(cls.in_array(values, position)))
 
     @property
     def now(self) -> Column:
@@ -62,8 +67,8 @@ class History:
     def smoothed_increment(self, n: int = 7, floor: float | None = 0) -> Column:
         """The mean of the last `n` increments, 0 unless all of them exist, and at least `floor`."""
         unbroken = all_of(self.back(k).isNotNull() for k in range(1, n))
-        growth = (self.now - self._back_from_zero(n)) / n
-        return F.coalesce(F.when(unbroken, growth if floor is None else floor_at(growth, floor)), F.lit(0.0))
+        mean = F.coalesce(F.when(unbroken, self.now - self._back_from_zero(n)), F.lit(0)) / n
+        return mean if floor is None else F.greatest(mean, F.lit(float(floor)))
 
     def trailing_mean(self, n: int = 7) -> Column:
         """The mean of the `n` totals before this one, 0 unless all of them exist."""

@@ -33,7 +33,7 @@ def running_totals(
     """Add `<weight>_so_far`, this row included, and the group's `<weight>_total` for each non-null weight.
 
     The `order` columns sort ascending and must identify a row within its group. Without `groups`, the
-    whole table is one group. `df` is read up to three times but shuffled only once.
+    whole table is one group. `df` is shuffled once but read up to three times, so it must be repeatable.
     """
     keys = df.select(*groups, *order)
     cuts, cut_count = _cut_points(keys, rows_per_slice)

@@ -10,6 +10,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallygrid.functions import History
 from tallygrid.functions.columns import ColumnOrName, quoted
 from tallygrid.operators.checks import FeedError
 from tallygrid.operators.reshape import conform, stack
@@ -121,3 +122,12 @@ class DayArrays:
         days = ", ".join(str((date - self.dates[0]).days) for date in (self.dates if dates is None else dates))
         unfolded = self.frame.withColumn("day", F.explode(F.expr(f"CAST(array({days}) AS ARRAY<INT>)")))
         return unfolded.withColumn("date", self.date_of("day"))
+
+    def history(self, array: str) -> History:
+        """The look back along one of the arrays from a row of `by_day`."""
+
+        def back(days: int) -> Column:
+            # Unlike `day - days`, a date difference needs no overflow check, which is most of a look back's cost.
+            return F.expr(f"get({quoted(array)}, datediff(date, DATE '{self.dates[0] + dt.timedelta(days)}'))")
+
+        return History(F.col("day"), back)

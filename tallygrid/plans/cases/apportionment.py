@@ -7,7 +7,7 @@ from tallygrid.operators.aggregate import keep_last
 from tallygrid.operators.joins import SERIES_PER_SHARD, attach_dimension, join_skewed
 from tallygrid.operators.ranking import running_totals
 from tallygrid.operators.wide import DayArrays
-from tallygrid.plans.cases.series import county_series, history
+from tallygrid.plans.cases.series import county_series
 from tallygrid.plans.geography.counties import UNASSIGNED, with_residents
 from tallygrid.sources.tables import read_tables
 from tallygrid.workspace import checkpoint
@@ -21,7 +21,7 @@ def unallocated_case_apportionment(spark: SparkSession, data_dir: str) -> DataFr
     counts, population = read_tables(spark, data_dir, "county_counts", "county_population")
     counties = county_series(counts, "cases").transform(with_residents, population)
     days = counties.transform(_with_pools, state_pools(counts)).by_day()
-    figures = {"cases": history().now, "pool": F.greatest(history("pools").now, F.lit(0))}
+    figures = {"cases": counties.history("totals").now, "pool": F.greatest(counties.history("pools").now, F.lit(0))}
     shares = largest_remainders(days.withColumns(figures).drop("totals", "pools"))
     adjusted = F.col("cases") + F.col("allocated")
     return shares.select("county_fips", "date", "state", "cases", "allocated", adjusted.alias("adjusted_cases"))

@@ -10,7 +10,7 @@ from tallygrid.functions.columns import add_up
 from tallygrid.operators.reshape import compute_once
 from tallygrid.operators.wide import DayArrays
 from tallygrid.operators.windows import along, so_far
-from tallygrid.plans.cases.series import WEEK, daily_totals, history, read_series
+from tallygrid.plans.cases.series import WEEK, daily_totals, read_series
 
 SERIES = ["county_fips", "feed"]
 
@@ -21,15 +21,15 @@ MIN_NEIGHBORHOOD = 8
 
 def county_daily_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both feeds as one row per county and day, with the raw daily change and that change floored at 0."""
-    days = read_series(spark, data_dir).by_day()
-    increment = history().increment()
-    return days.select(
+    series = read_series(spark, data_dir)
+    totals = series.history("totals")
+    return series.by_day().select(
         "feed",
         "county_fips",
         "date",
-        history().now.alias("total"),
-        increment.alias("increment"),
-        floor_at(increment).alias("floored_increment"),
+        totals.now.alias("total"),
+        totals.increment().alias("increment"),
+        floor_at(totals.increment()).alias("floored_increment"),
     )
 
 
@@ -77,7 +77,7 @@ def isotonic_fits(series: DayArrays) -> DataFrame:
         return totals.map(_pool_violators)
 
     days = daily_totals(series.transform(lambda rows: rows.withColumn("fitted", fit("totals"))))
-    return days.select("feed", "county_fips", "date", "total", history("fitted").now.alias("fitted_total"))
+    return days.select("feed", "county_fips", "date", "total", series.history("fitted").now.alias("fitted_total"))
 
 
 def _pool_violators(totals: np.ndarray) -> np.ndarray:
@@ -129,8 +129,9 @@ def case_spike_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_spikes(series: DayArrays, deviations: float = SPIKE_DEVIATIONS) -> DataFrame:
     """Judge each change by the median and median absolute deviation around it, which a spike cannot drag along."""
-    changes = [history().change(ago=days) for days in range(-WEEK, WEEK + 1)]
-    days = compute_once(series.by_day(), {"increment": history().change(), "nearby": _sorted(changes)})
+    totals = series.history("totals")
+    changes = [totals.change(ago=days) for days in range(-WEEK, WEEK + 1)]
+    days = compute_once(series.by_day(), {"increment": totals.change(), "nearby": _sorted(changes)})
     nearby = [F.col("nearby")[i] for i in range(len(changes))]
     counted = compute_once(days, {"known": add_up(change.isNotNull().cast("int") for change in nearby)})
     centered = counted.withColumn("local_median", _median("nearby")).filter(F.col("known") >= MIN_NEIGHBORHOOD)

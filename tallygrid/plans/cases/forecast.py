@@ -11,7 +11,7 @@ from tallygrid.operators.joins import attach_dimension
 from tallygrid.operators.regression import least_squares, prediction
 from tallygrid.operators.reshape import require_values
 from tallygrid.operators.wide import DayArrays
-from tallygrid.plans.cases.series import WEEK, history, read_series
+from tallygrid.plans.cases.series import WEEK, read_series
 from tallygrid.sources.sinks import write_report
 from tallygrid.workspace import checkpoint, output_folder
 
@@ -65,8 +65,8 @@ def _weeks_up_to(series: DayArrays, origins: Sequence[dt.date]) -> DataFrame:
     return series.by_day(origins).select(
         "county_fips",
         F.col("date").alias("origin_date"),
-        floor_at(history().change(WEEK, ago=-WEEK)).alias("actual_cases"),
-        floor_at(history().change(WEEK)).alias("baseline_cases"),
+        floor_at(series.history("totals").change(WEEK, ago=-WEEK)).alias("actual_cases"),
+        floor_at(series.history("totals").change(WEEK)).alias("baseline_cases"),
         roots.alias("roots"),
     )
 

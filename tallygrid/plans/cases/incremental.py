@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.operators.wide import day_columns
-from tallygrid.plans.cases.series import WEEK, county_series, history
+from tallygrid.plans.cases.series import WEEK, county_series
 from tallygrid.plans.levels import START_DATE
 from tallygrid.sources.stored import StoredTable
 from tallygrid.sources.tables import read_table
@@ -54,11 +54,12 @@ def load_new_days(table: StoredTable, counts: DataFrame, through: dt.date, start
     if not dates:
         return
     series = county_series(counts, "cases", max(start, dates[0] - dt.timedelta(WEEK)), dates[-1])
+    totals = series.history("totals")
     rows = series.by_day(dates).select(
         "county_fips",
         "date",
-        history().now.alias("cases"),
-        history().smoothed_increment().alias("new_cases"),
+        totals.now.alias("cases"),
+        totals.smoothed_increment().alias("new_cases"),
         F.lit(dates[-1]).alias("loaded_through"),
     )
     table.replace(rows, parts=[], label=dates[-1].isoformat())

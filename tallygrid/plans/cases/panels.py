@@ -10,7 +10,7 @@ from tallygrid.operators.aggregate import rollup_population, rollup_sum
 from tallygrid.operators.joins import attach_constants, require_dimension
 from tallygrid.operators.wide import DayArrays
 from tallygrid.operators.windows import excess_over_trailing, smoothed_increments
-from tallygrid.plans.cases.series import history, paired_series
+from tallygrid.plans.cases.series import paired_series
 from tallygrid.plans.geography.counties import by_state_code, population_dimension
 from tallygrid.plans.levels import COUNTRY, START_DATE, Levels, deliver
 from tallygrid.sources.tables import read_tables
@@ -77,12 +77,12 @@ def reporting_counties(counts: DataFrame, population: DataFrame, start: dt.date
 
 def county_days(counties: DayArrays) -> DataFrame:
     """Unfold `reporting_counties` to a row per day, with both totals and both smoothed new counts."""
-    smoothed = {f"new_{name}": history(array).smoothed_increment() for name, array in COUNTER_ARRAYS.items()}
+    smoothed = {f"new_{name}": counties.history(array).smoothed_increment() for name, array in COUNTER_ARRAYS.items()}
     return _county_totals(counties).withColumns(smoothed)
 
 
 def _county_totals(counties: DayArrays) -> DataFrame:
-    return counties.by_day().withColumns({name: history(array).now for name, array in COUNTER_ARRAYS.items()})
+    return counties.by_day().withColumns({name: counties.history(array).now for name, array in COUNTER_ARRAYS.items()})
 
 
 def _with_rates(panel: DataFrame, compat: bool) -> DataFrame:

@@ -5,7 +5,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrid.functions import History
 from tallygrid.operators.aggregate import keep_last
 from tallygrid.operators.reshape import require_values
 from tallygrid.operators.wide import DayArrays
@@ -52,17 +51,12 @@ def read_populated_series(spark: SparkSession, data_dir: str, feed: str | None =
     return read_series(spark, data_dir, feed).transform(with_residents, population)
 
 
-def history(array: str = "totals") -> History:
-    """The look back from a row of `DayArrays.by_day`."""
-    return History.in_array(array, "day")
-
-
 def daily_totals(series: DayArrays) -> DataFrame:
     """A row per series and date that has a `total`."""
-    return require_values(series.by_day().withColumn("total", history().now), ["total"]).drop("totals")
+    return require_values(series.by_day().withColumn("total", series.history("totals").now), ["total"]).drop("totals")
 
 
 def weekly_cases(series: DayArrays) -> DataFrame:
     """A row per series and date that has `weekly_cases`: the total less that of seven days before."""
-    days = series.by_day().withColumn("weekly_cases", history().change(WEEK))
+    days = series.by_day().withColumn("weekly_cases", series.history("totals").change(WEEK))
     return require_values(days, ["weekly_cases"]).drop("totals")

@@ -11,7 +11,7 @@ from tallygrid.functions import History, floor_at, positive, ratio
 from tallygrid.functions.columns import add_up
 from tallygrid.operators.reshape import compute_once, require_values
 from tallygrid.operators.wide import DayArrays
-from tallygrid.plans.cases.series import WEEK, county_series, history, paired_series, read_series, weekly_cases
+from tallygrid.plans.cases.series import WEEK, county_series, paired_series, read_series, weekly_cases
 from tallygrid.plans.geography.counties import by_state_code
 from tallygrid.plans.levels import START_DATE
 from tallygrid.sources.tables import read_table
@@ -29,7 +29,7 @@ def county_excess_over_trailing(spark: SparkSession, data_dir: str, *, start: dt
     The mean is 0 until seven earlier totals exist, and whenever one of them is missing.
     """
     series = county_series(read_table(spark, data_dir, "county_counts"), start=start)
-    totals = history()
+    totals = series.history("totals")
     return series.by_day().select(
         "feed",
         "county_fips",
@@ -47,7 +47,7 @@ def county_weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_growth(series: DayArrays) -> DataFrame:
     """A row per series and Sunday. Growth needs a positive week before, and a doubling time a rising total."""
-    totals = history()
+    totals = series.history("totals")
     this_week, last_week = totals.change(WEEK), totals.change(WEEK, ago=WEEK)
     factor = totals.now / positive(totals.back(WEEK))
     return series.by_day(series.sundays).select(
@@ -68,7 +68,7 @@ def peak_timing(pairs: DayArrays) -> DataFrame:
     """The peaks of `paired_series`, found within the arrays. A series that never rises has none."""
 
     def weekly(totals: str) -> Column:
-        return F.transform(totals, lambda _, day: History.in_array(totals, day).change(WEEK))
+        return History.at_each(totals, lambda past: past.change(WEEK))
 
     def peak(counts: str) -> Column:
         return positive(F.array_max(counts))
@@ -94,7 +94,7 @@ def lagged_fatality_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fatality_ratios(pairs: DayArrays, lag_days: int = DAYS_FROM_CASE_TO_DEATH) -> DataFrame:
     """Per state and date of `paired_series`, the deaths, the cases `lag_days` before, and their ratio."""
-    figures = {"deaths": history("death_totals").now, "earlier_cases": history().back(lag_days)}
+    figures = {"deaths": pairs.history("death_totals").now, "earlier_cases": pairs.history("totals").back(lag_days)}
     days = pairs.transform(by_state_code).by_day().withColumns(figures)
     return (
         require_values(days, ["state", *figures])
@@ -114,12 +114,12 @@ def reproduction_numbers(series: DayArrays, generation: tuple[int, ...] = GENERA
 
     A fall in the total counts as no cases, and a day has no estimate unless all the days it needs are known.
     """
-    daily = F.transform("totals", lambda _, day: floor_at(History.in_array("totals", day).change()))
+    daily = History.at_each("totals", lambda past: floor_at(past.change()))
     days = series.transform(lambda counties: counties.withColumn("incidence", daily)).by_day()
 
     # The week's pressure is linear in daily cases, so its seven overlapping sums fold into one weight per day.
     weights = np.convolve([1] * WEEK, [0, *generation]).tolist()
-    cases = [history("incidence").back(ago) for ago in range(len(weights))]
+    cases = [series.history("incidence").back(ago) for ago in range(len(weights))]
     sums = {
         "week_cases": add_up(cases[:WEEK]),
         "week_pressure": add_up(weight * count for weight, count in zip(weights, cases)) / sum(generation),

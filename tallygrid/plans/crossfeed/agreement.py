@@ -75,7 +75,7 @@ def mobility_case_lag_correlation(spark: SparkSession, data_dir: str) -> DataFra
         spark, data_dir, "county_counts", "county_population", "mobility_reports", "state_codes", "county_codes"
     )
     cases = reporting_counties(counts, population)
-    smoothed = F.transform("totals", lambda _, day: History.in_array("totals", day).smoothed_increment())
+    smoothed = History.at_each("totals", History.smoothed_increment)
     curves = cases.frame.select(F.col("county_fips").alias("fips"), "region", smoothed.alias("new_cases"))
     days = resolve_names(smoothed_places(reports), states, require_dimension(counties, curves, ["fips"]))
     lagged = days.withColumn("lag_days", F.explode(F.lit(list(LAG_DAYS))))

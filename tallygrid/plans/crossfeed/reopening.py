@@ -11,7 +11,7 @@ from tallygrid.operators.nearest import nearest_neighbors
 from tallygrid.operators.regression import standardize
 from tallygrid.operators.reshape import compute_once, require_values
 from tallygrid.operators.wide import DayArrays
-from tallygrid.plans.cases.series import WEEK, history, read_populated_series
+from tallygrid.plans.cases.series import WEEK, read_populated_series
 from tallygrid.plans.geography.names import resolve_names
 from tallygrid.plans.levels import Levels
 from tallygrid.plans.mobility.panels import latest_by_place
@@ -101,7 +101,7 @@ def _candidates(counties: DayArrays) -> DataFrame:
     sundays = counties.by_day(counties.sundays).filter(horizon <= F.lit(counties.dates[-1]))
     involved = sundays.filter(rebounds | (F.col("home_through") >= horizon))
 
-    totals = history()
+    totals = counties.history("totals")
     past_weeks = [totals.steady_change(WEEK, ago=WEEK * i) for i in range(WEEKS_BEFORE)]
     rates = {f"rate_{i}": F.log1p(per_capita(cases, "population")) for i, cases in enumerate(past_weeks)}
     figures = {

@@ -9,7 +9,7 @@ from tallygrid.functions import month_end, positive
 from tallygrid.operators.aggregate import keep_last
 from tallygrid.operators.joins import join_as_of
 from tallygrid.operators.reshape import require_values, since
-from tallygrid.plans.cases.series import history, read_series
+from tallygrid.plans.cases.series import read_series
 from tallygrid.plans.employment.report import read_records
 
 # The last month before the epidemic reached the labor market.
@@ -26,7 +26,8 @@ def case_unemployment_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     # Codes written with and without leading zeros are the same county.
     months = keep_last(records.repartition("county_fips"), ["county_fips", "month"], "line_no")
     rates = months.select("county_fips", "month", "unemp_rate", F.add_months("month", 1).alias("known_from"))
-    days = read_series(spark, data_dir, "cases").by_day().select("county_fips", "date", history().now.alias("cases"))
+    series = read_series(spark, data_dir, "cases")
+    days = series.by_day().select("county_fips", "date", series.history("totals").now.alias("cases"))
     matched = join_as_of(days, rates, ["county_fips"], "date", "known_from")
     return matched.drop("known_from").withColumn("age_days", F.datediff("date", month_end("month")))
 

@@ -4,7 +4,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrid.operators.joins import attach_constants, attach_dimension, join_skewed, lookup
+from tallygrid.operators.aggregate import keep_first
+from tallygrid.operators.fuzzy import join_within_edits
+from tallygrid.operators.impute import fill_constant
+from tallygrid.operators.joins import attach_dimension, join_skewed, lookup
 from tallygrid.operators.reshape import filter_entities, require_values
 from tallygrid.plans.geography.names import named_place, place_directory
 from tallygrid.plans.levels import COUNTRY
@@ -44,24 +47,31 @@ def fuzzy_place_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     reports, states, counties = read_tables(spark, data_dir, "mobility_reports", "state_codes", "county_codes")
     places = _county_reports(reports).select(*PLACE).distinct().withColumn("place", named_place(*PLACE))
-    unmatched = places.join(place_directory(states, counties), "place", "left_anti").join(
-        states.select(F.col("state_name").alias("sub_region_1"), F.col("abbreviation").alias("state")), "sub_region_1"
-    )
-    wanted = checkpoint(unmatched.select(*PLACE, "state", normalized_name("sub_region_2").alias("name")))
-    known = checkpoint(
+    unmatched = places.join(place_directory(states, counties), "place", "left_anti")
+    codes = states.select(F.col("state_name").alias("sub_region_1"), F.col("abbreviation").alias("state"))
+    proposals = propose_counties(unmatched.join(codes, "sub_region_1"), "sub_region_2", counties)
+    return proposals.select(*PLACE, "fips", "distance", "tied")
+
+
+def propose_counties(places: DataFrame, name: str, counties: DataFrame) -> DataFrame:
+    """Add to rows with a `state` the `fips` and `distance` of its county nearest in name, and how many are `tied`.
+
+    Equal names are counted together on both sides first, so that a common name does not multiply the pairs.
+    """
+    wanted = checkpoint(places.withColumn("plain_name", normalized_name(name)))
+    known = (
         counties.withColumn("known_name", normalized_name("county_name"))
         .groupBy("state", "known_name")
         .agg(F.min("fips").alias("fips"), F.count("*").alias("counties"))
     )
+    key = ["state", "plain_name"]
     nearest = (
-        close_names(wanted.select("state", "name").distinct(), known)
-        .groupBy("state", "name", "distance")
+        join_within_edits(wanted.select(*key).distinct(), known, ["state"], ("plain_name", "known_name"), MAX_EDITS)
+        .groupBy(*key, "distance")
         .agg(F.min("fips").alias("fips"), F.sum("counties").alias("tied"))
-        .groupBy("state", "name")
-        .agg(F.min(F.struct("distance", "fips", "tied")).alias("best"))
+        .transform(keep_first, key, "distance")
     )
-    proposals = attach_dimension(wanted, nearest, ["state", "name"])
-    return proposals.select(*PLACE, "best.fips", "best.distance", F.coalesce("best.tied", F.lit(0)).alias("tied"))
+    return fill_constant(attach_dimension(wanted, nearest, key), ["tied"]).drop("plain_name")
 
 
 def normalized_name(name: str) -> Column:
@@ -74,34 +84,6 @@ def normalized_name(name: str) -> Column:
     return F.regexp_replace(F.regexp_replace(decomposed_lower(name), "|".join(COUNTY_WORDS), ""), "[^a-z0-9]", "")
 
 
-def close_names(wanted: DataFrame, known: DataFrame) -> DataFrame:
-    """Every pair of a `name` and a `known_name` of the same `state` within `MAX_EDITS`, with its `distance`.
-
-    Two such names can be made equal by deleting at most that many characters from each. Joining on those
-    remnants finds all pairs without comparing a state's names with one another.
-    """
-    longest = known.agg(F.max(F.length("known_name")).alias("longest"))
-    reachable = attach_constants(wanted, longest).filter(F.length("name") <= F.col("longest") + MAX_EDITS)
-    left = reachable.drop("longest").withColumn("remnant", F.explode(_remnants("name")))
-    right = known.withColumn("remnant", F.explode(_remnants("known_name")))
-    pairs = left.join(right, ["state", "remnant"]).drop("remnant")
-    measured = pairs.withColumn("distance", F.levenshtein("name", "known_name", MAX_EDITS))
-    return measured.filter(F.col("distance") >= 0).distinct()
-
-
-def _remnants(name: str) -> Column:
-    """The name and all that is left of it after up to `MAX_EDITS` deletions."""
-
-    def at_most_one_deleted(text: Column) -> Column:
-        gaps = F.sequence(F.lit(1), F.length(text) + 1)
-        return F.transform(gaps, lambda position: F.overlay(text, F.lit(""), position, 1))
-
-    remnants = F.array(name)
-    for _ in range(MAX_EDITS):
-        remnants = F.array_distinct(F.flatten(F.transform(remnants, at_most_one_deleted)))
-    return remnants
-
-
 def _county_reports(reports: DataFrame) -> DataFrame:
     """The domestic reports on counties, whatever their date."""
     return require_values(filter_entities(reports, "country_region_code", include=[COUNTRY]), PLACE)

@@ -1,11 +1,14 @@
 """Joins, including those on hot keys."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tallygrid.functions import place_key
 from tallygrid.operators import joins
+from tallygrid.operators.fuzzy import LONG_TEXT, join_within_edits
 from tallygrid.plans.geography.names import resolve_names
+from tests.brute_force import edit_distance
 from tests.support import day, frame, rows, settings
 
 
@@ -83,3 +86,26 @@ def test_a_row_takes_the_latest_record_known_by_its_date(spark):
     )
     matched = rows(joins.join_as_of(days, records, ["id"], "date", "known"))
     assert [row[-1] for row in matched] == [None, 5, 5, 9, None]
+
+
+def test_the_edit_distance_join_finds_exactly_the_close_pairs_at_any_length(spark):
+    random = np.random.default_rng(8)
+
+    def mistyped(text: str) -> str:
+        for _ in range(random.integers(4)):
+            place = random.integers(len(text) + 1)
+            text = text[:place] + random.choice(["", "a", "z"]) + text[place + random.integers(2) :]
+        return text
+
+    lengths = [0, 1, 2, 3, 6, 6, 9, *range(LONG_TEXT - 3, LONG_TEXT + 3), 70]
+    known = {"".join(random.choice(list("abcdefgh"), length)) for length in lengths}
+    wanted = {mistyped(text) for text in sorted(known) for _ in range(25)}
+    pairs = join_within_edits(
+        frame(spark, "state string, a string", [(state, text) for text in wanted for state in "AB"]),
+        frame(spark, "state string, b string", [("A", text) for text in known]),
+        ["state"],
+        ("a", "b"),
+    )
+    assert rows(pairs) == sorted(
+        ("A", a, b, edits) for a in wanted for b in known if (edits := edit_distance(a, b)) <= 2
+    )
