@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallygrid.operators.reshape import spread
+
 # From this length on, a text is cut into pieces, because it would have too many remnants.
 LONG_TEXT = 32
 
@@ -28,7 +30,8 @@ def join_within_edits(
     keys = F.when(F.length(known_text) < LONG_TEXT, _remnants(known_text, max_edits)).otherwise(own_pieces)
 
     probing = wanted.withColumn("_key", F.explode(F.flatten(F.array_compact(probes))))
-    candidates = probing.join(known.withColumn("_key", F.explode(keys)).hint("merge"), [*on, "_key"]).drop("_key")
+    index = spread(known, *on, texts[1]).withColumn("_key", F.explode(keys))
+    candidates = probing.join(index.hint("merge"), [*on, "_key"]).drop("_key")
     measured = candidates.withColumn("distance", F.levenshtein(wanted_text, known_text, max_edits))
     return measured.filter(F.col("distance") >= 0).distinct()
 

@@ -7,12 +7,13 @@ The cut points decide only how work is shared, never the result.
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tallygrid.functions.columns import ColumnOrName
+from tallygrid.functions.columns import ColumnOrName, quoted
 from tallygrid.operators.joins import join_null_safe, join_skewed
 
 # How many rows make a slice on average: of a table with a row per entity and day, and with one per entity.
@@ -35,22 +36,18 @@ def running_totals(
     The `order` columns sort ascending and must identify a row within its group. Without `groups`, the
     whole table is one group. `df` is shuffled once but read up to three times, so it must be repeatable.
     """
-    keys = df.select(*groups, *order)
-    cuts, cut_count = _cut_points(keys, rows_per_slice)
-    slice_number = _count_up_to(F.struct(*keys.columns).cast(keys.schema.simpleString()), cuts, cut_count)
+    slicing = _choose_slices(df.select(*groups, *order), groups, rows_per_slice)
     in_slice = Window.partitionBy(*groups, "_slice").orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    summed = df.withColumn("_slice", slice_number).withColumns(
+    summed = df.withColumn("_slice", slicing.number if slicing else F.lit(0)).withColumns(
         {f"{name}_so_far": F.sum(name).over(so_far) for name in weights}
         | {f"{name}_total": F.sum(name).over(whole) for name in weights}
     )
-    if not cut_count:
+    if not slicing:
         return summed.drop("_slice")
 
-    cut_groups = df.sparkSession.range(1).select(F.inline(cuts)).select(*groups)
-    divided = join_null_safe(df, F.broadcast(cut_groups), groups, "left_semi") if groups else df
-    offsets = _slice_offsets(divided.withColumn("_slice", slice_number), groups, weights)
+    offsets = _slice_offsets(df.filter(slicing.applies).withColumn("_slice", slicing.number), groups, weights)
     joined = join_null_safe(summed, F.broadcast(offsets), [*groups, "_slice"], "left")
     corrected = {}
     for name in weights:
@@ -59,19 +56,29 @@ def running_totals(
     return joined.withColumns(corrected).drop("_slice", "_before", "_all")
 
 
-def _cut_points(keys: DataFrame, rows_per_slice: int) -> tuple[Column, int]:
-    """The keys that their hash singles out, as a constant sorted array, and their number."""
+class _Slicing(NamedTuple):
+    applies: Column  # whether the row's group is cut
+    number: Column  # the row's slice; 0 in a group that is not cut
+
+
+def _choose_slices(keys: DataFrame, groups: Sequence[str], rows_per_slice: int) -> _Slicing | None:
+    """Cut at the keys that their hash singles out. A table too small to have such a key is not cut."""
     draw = F.xxhash64(*keys.columns)
     drawn = keys.filter(F.pmod(draw, rows_per_slice) == 0).orderBy(draw).limit(MAX_CUTS)
-    text, count = drawn.agg(F.to_json(F.sort_array(F.collect_list(F.struct("*")))), F.count("*")).first()
-    return F.from_json(F.lit(text), ArrayType(keys.schema)), count
+    group_hash = f"hash({', '.join(['0', *map(quoted, groups)])})"
+    count, text, cut_groups = drawn.agg(
+        F.count("*"), F.to_json(F.sort_array(F.collect_list(F.struct("*")))), F.collect_set(F.expr(group_hash))
+    ).first()
+    if not count:
+        return None
+    applies = F.expr(f"{group_hash} IN ({', '.join(map(str, cut_groups))})")
+    key = F.struct(*keys.columns).cast(keys.schema.simpleString())
+    cuts = F.from_json(F.lit(text), ArrayType(keys.schema))
+    return _Slicing(applies, F.when(applies, _count_up_to(key, cuts, count)).otherwise(0))
 
 
 def _count_up_to(key: Column, cuts: Column, cut_count: int) -> Column:
-    """How many cut points sort at or before `key`, by binary search."""
-    if not cut_count:
-        return F.lit(0)
-
+    """How many of the constant, sorted `cuts` are at or before `key`, by binary search."""
     strides = F.lit([2**power for power in reversed(range(cut_count.bit_length()))])
 
     def search(own: Column) -> Column:

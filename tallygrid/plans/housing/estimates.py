@@ -1,7 +1,5 @@
 """Rents for the many counties that the rent feed misses, from their neighbors or from a model."""
 
-import itertools
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,10 +44,10 @@ def fill_outward(neighborhoods: Neighborhoods, known: DataFrame, value: str) ->
     """
     spark = known.sparkSession
     folder = new_folder(spark, "rings")
-    inner = ring = stage(known, f"{folder}/hops=0")
-    for hops in itertools.count(1):
-        if ring.isEmpty():
-            break
+    hops = 0
+    inner = ring = stage(known, f"{folder}/hops={hops}")
+    while not ring.isEmpty():
+        hops += 1
         means = neighborhoods.sums(ring, [value]).select("node", (F.col(value) / F.col("neighbors")).alias(value))
         inner, ring = ring, stage(means.join(inner.union(ring), "node", "left_anti"), f"{folder}/hops={hops}")
     return spark.read.schema(f"node bigint, {value} double, hops int").parquet(folder).select("node", "hops", value)

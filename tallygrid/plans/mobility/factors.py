@@ -35,8 +35,24 @@ def two_way_trend(days: DataFrame) -> DataFrame:
         )
     )
     places = checkpoint(series.drop(*PLACE))
+    overlaps = (
+        places.select(F.col("reports.day").alias("days"))
+        .mapInArrow(_date_overlaps, "day int, other_day int, overlap double")
+        .groupBy("day", "other_day")
+        .agg(F.sum("overlap").alias("overlap"))
+    )
+    schema = "day int, places bigint, raw_mean double, adjusted_mean double"
+    trend = _date_sums(places).join(overlaps, "day").groupBy().applyInPandas(_solve_date_effects, schema)
+    return trend.select(F.date_from_unix_date("day").alias("date"), "places", "raw_mean", "adjusted_mean")
+
+
+def _date_sums(places: DataFrame) -> DataFrame:
+    """Per date, its equation's right side (`centered`) and two sums from which the mean place effect follows.
+
+    For those, each report counts as its `share` of its place.
+    """
     share = F.col("share")
-    by_date = (
+    return (
         places.select("place_mean", (1 / F.size("reports")).alias("share"), F.inline("reports"))
         .groupBy("day")
         .agg(
@@ -47,15 +63,6 @@ def two_way_trend(days: DataFrame) -> DataFrame:
             F.sum(share * F.col("value")).alias("shared_value"),
         )
     )
-    overlaps = (
-        places.select(F.col("reports.day").alias("days"))
-        .mapInArrow(_date_overlaps, "day int, other_day int, overlap double")
-        .groupBy("day", "other_day")
-        .agg(F.sum("overlap").alias("overlap"))
-    )
-    schema = "day int, places bigint, raw_mean double, adjusted_mean double"
-    trend = by_date.join(overlaps, "day").groupBy().applyInPandas(_solve_date_effects, schema)
-    return trend.select(F.date_from_unix_date("day").alias("date"), "places", "raw_mean", "adjusted_mean")
 
 
 def _date_overlaps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -27,7 +27,7 @@ SETTINGS = {
 
 
 def get_session(name: str = "tallygrid", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. The master, memory and shuffle width come from spark-submit or `settings`."""
+    """Start or reuse a session with `SETTINGS`, and with `settings` on top. All else is left to spark-submit."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from tallygrid.functions import parse_date
 from tallygrid.functions.columns import or_fail, quoted
 from tallygrid.operators.checks import require_columns
-from tallygrid.operators.ranking import positions
+from tallygrid.operators.ranking import running_totals
 from tallygrid.operators.reshape import filter_prefix
 from tallygrid.operators.wide import is_period_header
-from tallygrid.workspace import checkpoint
+from tallygrid.workspace import checkpoint, stage
 
 # What publishers write in a numeric or date column that has no value.
 MISSING_MARKS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "#N/A")
@@ -22,16 +22,21 @@ DATE_FORMATS = ("yyyy-MM-dd", "M/d/yyyy", "M/d/yy")
 
 
 def read_feed(
-    spark: SparkSession, path: str, schema: Mapping[str, str] | None = None, row_no: str | None = None
+    spark: SparkSession,
+    path: str,
+    schema: Mapping[str, str] | None = None,
+    row_no: str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """A headered CSV file, or a folder of files with the same header.
 
     The columns of `schema` are taken by name and typed; a cell that does not fit fails the job. Without
     a schema, types are inferred. `row_no` names an added column that gives the order in the files.
+    `multi_line` allows line breaks inside quotes, at the price that a file cannot be split among tasks.
     """
     if schema is None:
-        return _in_file_order(_csv(spark, path, inferSchema=True), ["*"], row_no)
-    return _typed(_csv(spark, path), schema, str(path), row_no)
+        return _in_file_order(_csv(spark, path, multiLine=multi_line, inferSchema=True), ["*"], row_no)
+    return _typed(_csv(spark, path, multiLine=multi_line), schema, str(path), row_no)
 
 
 def read_wide_feed(
@@ -87,10 +92,18 @@ def _cell(header: str, kind: str) -> Column:
 
 
 def _in_file_order(scan: DataFrame, columns: Sequence[Column | str], row_no: str | None) -> DataFrame:
-    """Select from a file scan, numbering rows by file name and place in the file. Tasks do not run in that order."""
+    """Select from a file scan, and number its rows by file name and place in the file without shuffling them.
+
+    Tasks do not take the pieces of files in order, but within a piece their row ids are consecutive. So it
+    is enough to rank the pieces and shift the ids.
+    """
     if row_no is None:
         return scan.select(*columns)
-    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    placed = checkpoint(scan.select(*columns, place.alias("_place")))
-    numbered = positions(placed, [], ["_place"]).drop("_place", "group_size")
-    return numbered.withColumnRenamed("position", row_no)
+    piece = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    rows = checkpoint(scan.select(*columns, piece.alias("_piece"), F.monotonically_increasing_id().alias("_id")))
+    pieces = stage(rows.groupBy("_piece").agg(F.count("*").alias("rows"), F.max("_id").alias("last_id")))
+    shift = F.col("rows_so_far") - F.col("last_id")
+    shifts = running_totals(pieces, [], ["_piece"], ["rows"]).select("_piece", shift.alias("_shift"))
+    return rows.join(shifts, "_piece").withColumn(row_no, F.col("_id") + F.col("_shift")).drop(
+        "_piece", "_id", "_shift"
+    )

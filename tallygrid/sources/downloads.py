@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.operators.reshape import conform, union_panels
 from tallygrid.operators.wide import day_columns, month_columns
+from tallygrid.session import side_by_side
 from tallygrid.sources.delimited import read_feed, read_header, read_lines, read_wide_feed
 from tallygrid.sources.files import Folder
 from tallygrid.sources.landed import read_files
@@ -25,6 +26,7 @@ class CsvLayout:
     headers: Mapping[str, str]
     feed: str | None = None
     optional_headers: Mapping[str, str] = field(default_factory=dict)
+    has_free_text: bool = False
 
 
 _COUNT_HEADERS = {
@@ -77,6 +79,7 @@ CSV_LAYOUTS = {
             "Total Number of Occupied Beds": "occupied_beds",
             "Shortage of Nursing Staff": "staff_shortage",
         },
+        has_free_text=True,
     ),
 }
 CENSUS_WORKBOOK = "census.xlsx"
@@ -89,8 +92,7 @@ LANDED_FOLDERS = ("cases", "health", "hospital")
 def import_downloads(spark: SparkSession, download_dir: str, data_dir: str) -> list[str]:
     """Replace the tables in `data_dir` for which `download_dir` has files, and return their names."""
     tables = read_downloads(spark, download_dir)
-    for name, table in tables.items():
-        write_table(table, table_path(data_dir, name))
+    side_by_side(spark, lambda name: write_table(tables[name], table_path(data_dir, name)), tables)
     return list(tables)
 
 
@@ -98,18 +100,9 @@ def read_downloads(spark: SparkSession, download_dir: str) -> dict[str, DataFram
     """The input tables that the files in `download_dir` make up. Columns that no file supplies are null."""
     folder = Folder(spark, download_dir)
     pieces: dict[str, list[DataFrame]] = {}
-    for name in folder.names():
-        path = f"{folder.path}/{name}"
-        if name in CSV_LAYOUTS:
-            pieces.setdefault(CSV_LAYOUTS[name].table, []).append(_read_csv(spark, path, CSV_LAYOUTS[name]))
-        elif name in LANDED_FOLDERS:
-            relative = F.substr("path", F.lit(len(folder.full_path) + 2))
-            pieces.setdefault("landed_files", []).append(read_files(spark, path).withColumn("path", relative))
-        elif name == CENSUS_WORKBOOK:
-            pieces["county_demographics"] = [read_census_workbook(spark, path)]
-        elif name == LABOR_REPORT:
-            pieces["employment_lines"] = [read_lines(spark, path)]
-    return {name: _assemble(name, frames) for name, frames in pieces.items()}
+    for table, rows in filter(None, side_by_side(spark, lambda name: _read_download(folder, name), folder.names())):
+        pieces.setdefault(table, []).append(rows)
+    return {table: _assemble(table, frames) for table, frames in pieces.items()}
 
 
 def read_census_workbook(spark: SparkSession, path: str) -> DataFrame:
@@ -118,6 +111,21 @@ def read_census_workbook(spark: SparkSession, path: str) -> DataFrame:
     return read_workbooks(spark, path, columns).select(*columns)
 
 
+def _read_download(folder: Folder, name: str) -> tuple[str, DataFrame] | None:
+    """The table that a file or folder belongs to, and its rows; None if the name is not known."""
+    spark, path = folder.spark, f"{folder.path}/{name}"
+    if name in CSV_LAYOUTS:
+        return CSV_LAYOUTS[name].table, _read_csv(spark, path, CSV_LAYOUTS[name])
+    if name in LANDED_FOLDERS:
+        within_downloads = F.substr("path", F.lit(len(f"{folder.full_path}/") + 1))
+        return "landed_files", read_files(spark, path).withColumn("path", within_downloads)
+    if name == CENSUS_WORKBOOK:
+        return "county_demographics", read_census_workbook(spark, path)
+    if name == LABOR_REPORT:
+        return "employment_lines", read_lines(spark, path)
+    return None
+
+
 def _read_csv(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
     declared = TABLES[layout.table]
     names = dict(layout.headers)
@@ -127,7 +135,7 @@ def _read_csv(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
     schema = {header: declared[name] for header, name in names.items()}
     order = next((name for name in ("row_no", "report_no") if name in declared), None)
     if layout.table not in PERIOD_COLUMNS:
-        rows = read_feed(spark, path, schema, order)
+        rows = read_feed(spark, path, schema, order, multi_line=layout.has_free_text)
     elif layout.table == "county_counts":
         rows = read_wide_feed(spark, path, schema, "bigint", order)
         names |= {header: f"d{day.month}_{day.day}_{day:%y}" for day, header in day_columns(rows.columns).items()}

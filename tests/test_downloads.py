@@ -24,13 +24,14 @@ def imported(spark, tmp_path_factory):
     """The sample tables, written out as their publishers would and then imported."""
     downloads, data_dir = tmp_path_factory.mktemp("downloads"), tmp_path_factory.mktemp("imported")
     for name, layout in CSV_LAYOUTS.items():
-        table = sample_table(layout.table).drop(columns="remarks", errors="ignore")
+        table = sample_table(layout.table)
         headers = {column: header for header, column in {**layout.headers, **layout.optional_headers}.items()}
         headers |= {column: f"{date.month}/{date.day}/20" for date, column in day_columns(table.columns).items()}
         month_format = "%Y-%m" if layout.feed == "rent" else "%Y-%m-%d"
         headers |= {column: date.strftime(month_format) for date, column in month_columns(table.columns).items()}
         own_rows = table[table.feed == layout.feed] if layout.feed else table
-        own_rows[list(headers)].rename(columns=headers).assign(Note="x").to_csv(downloads / name, index=False)
+        note = "two\nlines" if layout.has_free_text else "unused"
+        own_rows[list(headers)].rename(columns=headers).assign(Note=note).to_csv(downloads / name, index=False)
 
     (downloads / "employment.txt").write_text("\n".join(sample_table("employment_lines").line), encoding="utf-8")
     census = pq.read_table(f"{sample_dir('sf0.001')}/county_demographics.parquet")

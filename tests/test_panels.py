@@ -151,6 +151,11 @@ def test_strict_housing_reports_unlisted_postal_codes_and_stops(spark, tmp_path)
     assert list(pd.read_parquet(tmp_path / "out/unlisted_rents").zip) == [77]
 
 
+def test_housing_panels_cover_the_year_asked_for(spark, sample):
+    expected = sql_result(load_sql("housing_panels").replace("= 2020", "= 2019"), sample)
+    assert_same_table(housing_panels(spark, sample, year=2019).toArrow(), expected)
+
+
 def test_a_national_testing_feed_needs_no_state_column(spark, tmp_path):
     counts = {
         "positive": [5, 1],

@@ -4,6 +4,8 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -29,21 +31,34 @@ RESULT_TABLES = {
 LATE_DAYS = {
     "mobility_reports": ("report_date", "20200408", "20200414"),
     "facility_reports": ("week_ending", "20200607", "20200607"),
-    "testing_daily": ("report_date", "20200704", "20200707"),
+    "testing_daily": ("report_date", "20200703", "20200705"),
 }
 
 
+def awkward_table(name: str) -> pa.Table:
+    """A sample table with what makes an update reach beyond the weeks of its own rows."""
+    table = pq.read_table(f"{sample_dir('sf0.001')}/{name}.parquet")
+    if name == "mobility_reports":
+        # One state is silent for weeks before the held-back days, so its means have to reach far back.
+        date = pc.field("report_date")
+        silent = (pc.field("sub_region_1") == "Velmorath") & (date >= "2020-03-01") & (date <= "2020-04-03")
+        return table.filter(~silent | silent.is_null())
+    if name == "facility_reports":
+        # The large homes end their weeks on Thursday, so these straddle two calendar weeks.
+        earlier = pc.if_else(pc.greater(table["all_beds"].fill_null(0), 100), 3, 0).cast("int32")
+        week_ending = pc.subtract(table["week_ending"].cast("int32"), earlier).cast("date32")
+        return table.set_column(table.column_names.index("week_ending"), "week_ending", week_ending)
+    return table
+
+
 def deliveries(name: str) -> list:
     """A table as early dates, later dates, and then a few days' stragglers mixed with second deliveries."""
-    table = pq.read_table(f"{sample_dir('sf0.001')}/{name}.parquet")
+    table = awkward_table(name)
     column, first, last = LATE_DAYS[name]
     dates = pd.Series(table[column].cast("string").fill_null("")).str.replace("-", "")
     chance = np.random.default_rng(4).random(len(table))
     eligible = dates.between(first, last) | ~dates.str.fullmatch("2020[0-9]{4}")
     on_time = ~(eligible & (chance < 0.5))
-    if name == "mobility_reports":
-        # One state falls silent for weeks before the later dates, so its mean has to reach far back.
-        on_time &= ~(dates.between("20200501", "20200619") & (pd.Series(table["sub_region_1"]) == "Velmorath"))
     batches = (on_time & (dates < "20200620"), on_time & (dates >= "20200620"), eligible & (chance < 0.8))
     return [table.filter(wanted.to_numpy()) for wanted in batches]
 
