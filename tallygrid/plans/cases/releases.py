@@ -45,7 +45,8 @@ def case_release_upsert(spark: SparkSession, data_dir: str, *, out_dir: str | No
         label = f"{release.release_date} ({release.files} files)"
         if label not in table.applied:
             own_files = files.filter(F.col("path").startswith(f"{RELEASE_FOLDER}{release.release_date}/"))
-            apply_release(table, release_cells(latest_records(release_records(own_files))), label)
+            records = checkpoint(latest_records(release_records(own_files)))
+            apply_release(table, release_cells(records), label)
     return table.read()
 
 

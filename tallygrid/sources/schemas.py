@@ -1,7 +1,5 @@
 """The declared columns of the input tables."""
 
-from collections.abc import Mapping
-
 # The six mobility measures, each a percentage change against a pre-epidemic baseline.
 MOBILITY_MEASURES = (
     "retail_and_recreation_percent_change_from_baseline",
@@ -92,8 +90,3 @@ TABLES = {
 
 # Declared columns that a table may lack; they are then null. A national testing feed has no state.
 OPTIONAL_COLUMNS = {"testing_daily": ("state",)}
-
-
-def ddl(columns: Mapping[str, str]) -> str:
-    """Declared columns in the form that Spark's readers take."""
-    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
