@@ -72,4 +72,5 @@ def resampling_errors(
         .groupBy("state", "resample")
         .agg((F.sum(drawn["home_value"] * drawn["population"]) / F.sum(drawn["population"])).alias("mean"))
     )
-    return means.groupBy("state").agg(F.stddev_samp("mean").alias("standard_error"))
+    # Single precision is ample, and hides the order in which tasks happened to add up the resamples.
+    return means.groupBy("state").agg(F.stddev_samp("mean").cast("float").cast("double").alias("standard_error"))
