@@ -52,12 +52,17 @@ def _collapse(batches: Iterable[pa.RecordBatch], seed: int) -> Iterator[pa.Recor
         ends = np.concatenate([batch["a"].to_numpy(), batch["b"].to_numpy()])
         _, first, index = np.unique(pd.util.hash_array(ends + seed), return_index=True, return_inverse=True)
         nodes, (a, b) = ends[first], np.split(index, 2)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "root": nodes[root]})
+        yield pa.record_batch({"node": nodes, "root": nodes[lowest_linked(a, b, len(nodes))]})
+
+
+def lowest_linked(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """For each of the nodes 0 to `size` - 1, the lowest node that the edges (`a`, `b`) lead to."""
+    root = np.arange(size)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,7 @@ import logging
 import shutil
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,12 +44,18 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stage(df: DataFrame, path: str | None = None) -> DataFrame:
+def stage(df: DataFrame, path: str | None = None, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write `df` as Parquet to a new folder and read it back.
 
     Unlike a checkpoint this gives the optimizer a true size and lets readers skip columns, which
     suits the steps of a loop.
     """
     path = path or new_folder(df.sparkSession, "staged")
-    df.write.parquet(path)
+    df.write.options(**(options or {})).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stage_bulky(df: DataFrame, path: str | None = None) -> DataFrame:
+    """`stage` for rows that hold whole documents: compressed harder, in row groups that need little memory."""
+    options = {"compression": "zstd", "parquet.block.size": str(16 << 20), "parquet.enable.dictionary": "false"}
+    return stage(df, path, options)
