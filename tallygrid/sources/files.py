@@ -30,6 +30,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(location))
 
+    def remove(self) -> None:
+        """Delete the folder with all that it holds."""
+        self._system.delete(self._location(self.path), True)
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._location(self.path, name))

@@ -5,12 +5,18 @@ import logging
 import shutil
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallygrid.sources.files import Folder
+
 log = logging.getLogger(__name__)
 
+# For each open `tidy` block, innermost last, the functions that name what it may remove when it ends.
+_leftovers: list[list[Callable[[], Iterable[str]]]] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
@@ -31,6 +37,35 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A `new_folder` for an intermediate result, which an enclosing `tidy` block removes."""
+    folder = new_folder(spark, purpose)
+    leave_for_tidying(lambda: [folder])
+    return folder
+
+
+def leave_for_tidying(folders: Callable[[], Iterable[str]]) -> None:
+    """Have an enclosing `tidy` block ask, when it ends, which of the folders just made are of no further use."""
+    if _leftovers:
+        _leftovers[-1].append(folders)
+
+
+@contextmanager
+def tidy(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the tables that were staged in it and the stored parts that it wrote and replaced.
+
+    Nothing that existed before the block is removed, nor any output. Write results out before it ends, because
+    they may read staged tables. It covers the jobs of all threads.
+    """
+    _leftovers.append([])
+    try:
+        yield
+    finally:
+        for folders in _leftovers.pop():
+            for folder in folders():
+                Folder(spark, folder).remove()
+
+
 def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     """Where a job writes: `out_dir`, or a new place in the shared folder if the caller names none."""
     folder = str(out_dir).rstrip("/") if out_dir else new_folder(spark, job)
@@ -50,7 +85,7 @@ def stage(df: DataFrame, path: str | None = None, options: Mapping[str, str] | N
     Unlike a checkpoint this gives the optimizer a true size and lets readers skip columns, which
     suits the steps of a loop.
     """
-    path = path or new_folder(df.sparkSession, "staged")
+    path = path or scratch_folder(df.sparkSession, "staged")
     df.write.options(**(options or {})).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
