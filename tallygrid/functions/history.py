@@ -60,6 +60,17 @@ class History:
 
         return floor_at(level(ago) - level(ago + steps))
 
+    def settled_change(self, steps: int, ago: int = 0) -> Column:
+        """`steady_change` with hindsight: a sudden rise is a slip only if one of the next two totals falls back."""
+
+        def level(k: int) -> Column:
+            total = self.back(k)
+            earlier, later = (F.least(self.back(k + step), self.back(k + 2 * step)) for step in (1, -1))
+            slipped = (total > SLIP_FACTOR * (earlier + SLIP_FACTOR)) & (2 * later < total)
+            return F.when(slipped | total.isNull(), earlier).otherwise(total)
+
+        return floor_at(level(ago) - level(ago + steps))
+
     def increment(self) -> Column:
         """The change since the previous step. The first step's increment is its whole total."""
         return self.now - self._back_from_zero(1)

@@ -4,14 +4,17 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.operators.ranking import assign_blocks
+from tallygrid.operators.joins import join_skewed
+from tallygrid.operators.ranking import running_totals
 from tallygrid.workspace import checkpoint
 
 VIEWS = 8
 POINTS_PER_BLOCK = 512
+PARTIES_PER_TASK = 200
 
 
 def nearest_neighbors(
@@ -28,25 +31,31 @@ def nearest_neighbors(
     `points` has a bigint `id` and a `point`, an array of standardized values. `seeks` and `serves` say
     which points want neighbors and which may be one; by default all do both.
 
-    Each view rotates the space, orders the points along a Z-curve and cuts that order into equal blocks,
-    which are searched exhaustively. Close points that one view separates meet in another. Blocks are cut
-    by rank, so dense regions and identical points do not make them larger. The result is repeatable.
+    Each view rotates the space, orders the points along a Z-curve and cuts the servers into equal blocks.
+    A seeker searches the block at its own place on the curve exhaustively, so it always finds `k` neighbors
+    if its group has that many, and the true ones if the servers fit in one block. Close points that one view
+    separates meet in another. Seekers come to a block in parties of bounded size, however many crowd there.
+    The result is repeatable.
     """
+    if block_size < 2 * (k + 1):
+        raise ValueError(f"Blocks of {block_size} points are too small to offer {k} neighbors")
 
     @F.pandas_udf("array<binary>")
     def curve_keys(coordinates: pd.Series) -> pd.Series:
         matrix = np.stack(coordinates)
         return pd.Series(map(list, zip(*[_z_order(matrix, view) for view in range(views)])))
 
-    def search(block: pd.DataFrame) -> pd.DataFrame:
-        return _search_block(block, k).assign(**{name: block[name].iloc[0] for name in groups})
+    @F.arrow_udf("array<struct<id: bigint, neighbor: bigint, distance: double>>")
+    def search(parties: pa.Array, blocks: pa.Array) -> pa.Array:
+        found = [_search_block(party.values, block.values, k) for party, block in zip(parties, blocks)]
+        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)]), pa.concat_arrays(found))
 
     roles = {"seeks": F.lit(True) if seeks is None else seeks, "serves": F.lit(True) if serves is None else serves}
-    keyed = points.withColumns(roles).select(*groups, "id", "point", *roles, curve_keys("point").alias("keys"))
+    counted = [role.cast("int").alias(name) for name, role in roles.items()]
+    keyed = points.select(*groups, "id", "point", *counted, curve_keys("point").alias("keys"))
     viewed = checkpoint(keyed.select("*", F.posexplode_outer("keys").alias("view", "key")).drop("keys"))
-    blocks = assign_blocks(viewed, [*groups, "view"], ["key", "id"], block_size).drop("key")
-    schema = points.select(*groups, "id", F.col("id").alias("neighbor"), F.lit(0.0).alias("distance")).schema
-    found = blocks.groupBy(*groups, "view", "block").applyInPandas(search, schema)
+    met = _parties_with_blocks(viewed, [*groups, "view"], block_size)
+    found = met.select(*groups, F.inline_outer(search("party", "servers"))).filter(F.col("id").isNotNull())
 
     closest = F.slice(F.sort_array(F.collect_set(F.struct("distance", "neighbor"))), 1, k)
     ranked = found.groupBy(*groups, "id").agg(closest.alias("closest"))
@@ -54,6 +63,20 @@ def nearest_neighbors(
     return listed.select(*groups, "id", (F.col("index") + 1).alias("position"), "match.neighbor", "match.distance")
 
 
+def _parties_with_blocks(viewed: DataFrame, curve: Sequence[str], size: int) -> DataFrame:
+    """A row per `party` of at most `size` seekers, with the `servers` of their block, also at most `size`."""
+    blocks = f"((serves_total + {size - 1}) DIV {size})"
+    block = F.expr(f"CAST(greatest(serves_so_far - 1, 0) AS DECIMAL(19, 0)) * {blocks} DIV serves_total")
+    ranked = running_totals(viewed, curve, ["key", "id"], ["seeks", "serves"]).filter(F.col("serves_total") > 0)
+    numbers = [block.alias("block"), F.expr(f"seeks_so_far DIV {size}").alias("party_no")]
+    placed = checkpoint(ranked.select(*curve, *numbers, "seeks", "serves", "id", "point"))
+
+    members = F.sort_array(F.collect_list(F.struct("id", "point")))
+    servers = placed.filter(F.col("serves") == 1).groupBy(*curve, "block").agg(members.alias("servers"))
+    parties = placed.filter(F.col("seeks") == 1).groupBy(*curve, "block", "party_no").agg(members.alias("party"))
+    return join_skewed(parties, servers, [*curve, "block"], rows_per_shard=PARTIES_PER_TASK)
+
+
 def _z_order(points: np.ndarray, view: int) -> list[bytes]:
     """Sort keys that interleave the bits of the rotated and shifted coordinates."""
     random = np.random.default_rng(view)
@@ -66,18 +89,14 @@ def _z_order(points: np.ndarray, view: int) -> list[bytes]:
     return [key.tobytes() for key in np.packbits(bits.transpose(0, 2, 1).reshape(len(points), -1), axis=1)]
 
 
-def _search_block(block: pd.DataFrame, k: int) -> pd.DataFrame:
-    block = block.sort_values("id")
-    ids, points = block["id"].to_numpy(), np.stack(block["point"])
-    seekers, servers = np.flatnonzero(block["seeks"]), np.flatnonzero(block["serves"])
-    squares = sum(np.subtract.outer(axis[seekers], axis[servers]) ** 2 for axis in points.T)
-    squares[np.equal.outer(seekers, servers)] = np.inf
-    best = np.argpartition(squares, k, axis=1)[:, :k] if len(servers) > k else np.argsort(squares, axis=1)
-    found = pd.DataFrame(
-        {
-            "id": np.repeat(ids[seekers], best.shape[1]),
-            "neighbor": ids[servers][best].ravel(),
-            "distance": np.sqrt(np.take_along_axis(squares, best, axis=1)).ravel(),
-        }
+def _search_block(seekers: pa.StructArray, servers: pa.StructArray, k: int) -> pa.StructArray:
+    (ids, axes), (server_ids, server_axes) = (
+        (side.field("id").to_numpy(), side.field("point").flatten().to_numpy().reshape(len(side), -1).T)
+        for side in (seekers, servers)
     )
-    return found[np.isfinite(found["distance"])]
+    squares = sum(np.subtract.outer(own, other) ** 2 for own, other in zip(axes, server_axes))
+    squares[np.equal.outer(ids, server_ids)] = np.inf
+    best = np.argpartition(squares, k, axis=1)[:, :k] if len(servers) > k else np.argsort(squares, axis=1)
+    distances = np.sqrt(np.take_along_axis(squares, best, axis=1)).ravel()
+    columns = [np.repeat(ids, best.shape[1]), server_ids[best].ravel(), distances]
+    return pa.StructArray.from_arrays(columns, ["id", "neighbor", "distance"]).filter(np.isfinite(distances))

@@ -39,15 +39,18 @@ def reopening_effect_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     of similar counties that stayed home throughout those weeks. `prior_gap_per_100k` is the weekly difference
     between the two before the rebound; the larger it is, the less the estimate deserves trust. Counties
     choose when to reopen, so this measures an association and does not prove a cause.
+
+    Every county that rebounded has a row. Its `status` is `estimated`, or says why the estimate is null:
+    `too_recent` for four weeks to have followed, `no_figures` on its residents or cases, or `no_donors`.
     """
     reports, states, counties, census = read_tables(
         spark, data_dir, "mobility_reports", "state_codes", "county_codes", "county_demographics"
     )
     rebounds = resolve_names(rebound_weeks(Levels.split(latest_by_place(reports)).county), states, counties)
-    timing = rebounds.select(F.col("fips").alias("county_fips"), "rebound_week", "home_through")
+    timing = checkpoint(rebounds.select(F.col("fips").alias("county_fips"), "rebound_week", "home_through"))
     traits = census.select(F.col("id").alias("county_fips"), "poverty", "income_per_cap")
-    counties = read_populated_series(spark, data_dir).transform(require_dimension, timing, ["county_fips"])
-    return rebound_effects(counties.transform(attach_dimension, traits, ["county_fips"]))
+    series = read_populated_series(spark, data_dir).transform(attach_dimension, traits, ["county_fips"])
+    return rebound_effects(timing, series)
 
 
 def rebound_weeks(days: DataFrame) -> DataFrame:
@@ -64,8 +67,8 @@ def rebound_weeks(days: DataFrame) -> DataFrame:
     )
 
 
-def rebound_effects(counties: DayArrays) -> DataFrame:
-    """One row per county that rebounded with four weeks of cases to follow. Without donors its estimate is null.
+def rebound_effects(timing: DataFrame, counties: DayArrays) -> DataFrame:
+    """One row per county of `timing` that has a `rebound_week`.
 
     A county's expected rate is that of its blend, shifted by the gap that the two showed before the rebound.
     """
@@ -74,14 +77,22 @@ def rebound_effects(counties: DayArrays) -> DataFrame:
     def blend(points: pd.Series, donor_lists: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(_blend, points, donor_lists), columns=["before", "after"])
 
-    candidates = checkpoint(_candidates(counties))
-    matched = attach_dimension(candidates.filter("rebounds"), _donors(candidates), ["id"])
-    blended = matched.withColumn("blend", blend("point", "donors"))
+    candidates = checkpoint(_candidates(counties.transform(require_dimension, timing, ["county_fips"])))
+    rebounded = require_values(timing, ["rebound_week"]).select(F.col("county_fips").alias("id"), "rebound_week")
+    measured = attach_dimension(rebounded, candidates.filter("rebounds"), ["id"])
+    blended = attach_dimension(measured, _donors(candidates), ["id"]).withColumn("blend", blend("point", "donors"))
+    status = (
+        F.when(F.date_add("rebound_week", WEEK * WEEKS_AFTER) > F.lit(counties.dates[-1]), "too_recent")
+        .when(F.col("point").isNull(), "no_figures")
+        .when(F.col("donors").isNull(), "no_donors")
+        .otherwise("estimated")
+    )
     prior_gap = F.col("before") - F.col("blend.before")
     expected = floor_at(F.col("blend.after") + prior_gap) * WEEKS_AFTER * F.col("population") / 100_000
     return blended.select(
         pad_code("id").alias("fips"),
-        F.col("week").alias("rebound_week"),
+        "rebound_week",
+        status.alias("status"),
         F.coalesce(F.array_size("donors"), F.lit(0)).alias("donors"),
         "observed_cases",
         expected.alias("expected_cases"),
@@ -102,11 +113,11 @@ def _candidates(counties: DayArrays) -> DataFrame:
     involved = sundays.filter(rebounds | (F.col("home_through") >= horizon))
 
     totals = counties.history("totals")
-    past_weeks = [totals.steady_change(WEEK, ago=WEEK * i) for i in range(WEEKS_BEFORE)]
+    past_weeks = [totals.settled_change(WEEK, ago=WEEK * i) for i in range(WEEKS_BEFORE)]
     rates = {f"rate_{i}": F.log1p(per_capita(cases, "population")) for i, cases in enumerate(past_weeks)}
     figures = {
-        "before": per_capita(totals.steady_change(WEEK * WEEKS_BEFORE), "population") / WEEKS_BEFORE,
-        "observed_cases": totals.steady_change(WEEK * WEEKS_AFTER, ago=-WEEK * WEEKS_AFTER),
+        "before": per_capita(totals.settled_change(WEEK * WEEKS_BEFORE), "population") / WEEKS_BEFORE,
+        "observed_cases": totals.settled_change(WEEK * WEEKS_AFTER, ago=-WEEK * WEEKS_AFTER),
         "size": F.ln("population"),
         **rates,
     }
