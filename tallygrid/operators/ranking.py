@@ -109,10 +109,10 @@ def positions(
 
 
 def assign_blocks(df: DataFrame, groups: Sequence[str], order: Sequence[str], size: int) -> DataFrame:
-    """Add `block`, which cuts each group's order into equal stretches of at most `size` rows."""
+    """Add `block`, which cuts each group's order into equal stretches of at most `size` rows, and `group_size`."""
     blocks = f"((group_size + {size - 1}) DIV {size})"
     block = F.expr(f"CAST(position - 1 AS DECIMAL(19, 0)) * {blocks} DIV group_size")
-    return positions(df, groups, order).withColumn("block", block).drop("position", "group_size")
+    return positions(df, groups, order).withColumn("block", block).drop("position")
 
 
 def weighted_quantiles(

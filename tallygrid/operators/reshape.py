@@ -22,8 +22,8 @@ def conform(
     return df.select(*map(quoted, names)).toDF(*[(rename or {}).get(name, name) for name in names])
 
 
-def select_periods(df: DataFrame, id_cols: Sequence[str], prefix: str) -> DataFrame:
-    """Keep the ids and the period columns whose name starts with `prefix`, so the others are never read."""
+def select_periods(df: DataFrame, id_cols: Sequence[str], prefix: str | tuple[str, ...]) -> DataFrame:
+    """Keep the ids and the period columns whose name starts with a `prefix`, so the others are never read."""
     periods = [name for name in df.columns if name.startswith(prefix) and name not in id_cols]
     return conform(df, keep=[*id_cols, *periods])
 
@@ -41,9 +41,14 @@ def filter_entities(
     return df.filter(all_of(conditions))
 
 
+def has_prefix(col: str, prefix: str) -> Column:
+    """Whether a trimmed text starts with `prefix`."""
+    return F.trim(col).startswith(prefix)
+
+
 def filter_prefix(df: DataFrame, col: str, prefix: str) -> DataFrame:
     """Keep rows whose trimmed text starts with `prefix`."""
-    return df.filter(F.trim(col).startswith(prefix))
+    return df.filter(has_prefix(col, prefix))
 
 
 def since(df: DataFrame, date: str, start: dt.date | None = None) -> DataFrame:

@@ -1,5 +1,9 @@
 """Affordability, and how firm the state home value index is."""
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +13,7 @@ from tallygrid.operators.ranking import assign_blocks
 from tallygrid.operators.reshape import spread
 from tallygrid.operators.windows import along
 from tallygrid.plans.geography.counties import with_residents
-from tallygrid.plans.housing.monthly import county_home_values, county_months, keep_months, latest_month
+from tallygrid.plans.housing.monthly import county_home_values, county_months, in_years, latest_month
 from tallygrid.plans.housing.panels import YEAR
 from tallygrid.sources.tables import read_tables
 from tallygrid.workspace import checkpoint
@@ -22,7 +26,7 @@ COUNTIES_PER_BLOCK = 1_000
 def housing_affordability_trend(spark: SparkSession, data_dir: str, *, year: int = YEAR) -> DataFrame:
     """Each county's monthly price-to-rent and rent-to-income ratios, and the changes since a year before."""
     indexes, crosswalk, census = read_tables(spark, data_dir, "housing_indexes", "zip_counties", "county_demographics")
-    months = county_months(keep_months(indexes, lambda end: end.year in (year - 1, year)), crosswalk)
+    months = county_months(in_years(indexes, year - 1, year), crosswalk)
     incomes = census.select(F.col("id").alias("fips"), "income_per_cap")
     year_before = along(["fips"], F.year("date") * 12 + F.month("date")).rangeBetween(-12, -12)
     yearly_rent = 12 * F.col("rent_index")
@@ -57,20 +61,43 @@ def resampling_errors(
 ) -> DataFrame:
     """Each state's bootstrap `standard_error` of the population-weighted `home_value`.
 
-    A state's counties are dealt at random into blocks of bounded size, and each block is resampled where it
-    lies, so only sums are shuffled. For a state of one block that is the plain bootstrap. For a larger one
-    the variance falls short by about 1 / `block_size`. Draws are hashes, so reruns and retries agree.
+    A resample draws n of the state's n counties with replacement and equal chances, at any n. The counties lie
+    in blocks of bounded size. Each block works out its multinomial share of the n draws and makes them where it
+    lies, so only sums are shuffled. All draws are seeded, so reruns and retries agree.
     """
-    dealt = assign_blocks(counties.withColumn("lot", F.xxhash64("fips")), ["state"], ["lot", "fips"], block_size)
+
+    @F.pandas_udf("array<int>")
+    def share_of_draws(seeds: pd.Series, sizes: pd.Series, blocks: pd.Series) -> pd.Series:
+        return pd.Series([draws_of_block(*state, block_size, resamples) for state in zip(seeds, sizes, blocks)])
+
+    dealt = assign_blocks(counties, ["state"], ["fips"], block_size)
     members = F.sort_array(F.collect_list(F.struct("fips", "home_value", "population")))
-    blocks = dealt.groupBy("state", "block").agg(members.alias("members"), F.min("lot").alias("seed"))
+    blocks = dealt.groupBy("state", "group_size", "block").agg(members.alias("members"), F.min("fips").alias("seed"))
     drawn = F.get("members", F.pmod(F.xxhash64("seed", "resample", "draw"), F.size("members")).cast("int"))
     means = (
         spread(blocks, "seed")
-        .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .withColumn("draw", F.explode(F.sequence(F.lit(1), F.size("members"))))
+        .withColumn("shares", share_of_draws(F.crc32("state"), "group_size", "block"))
+        .select("state", "seed", "members", F.posexplode_outer("shares").alias("resample", "draws"))
+        .filter(F.col("draws") > 0)
+        .withColumn("draw", F.explode(F.sequence(F.lit(1), "draws")))
         .groupBy("state", "resample")
         .agg((F.sum(drawn["home_value"] * drawn["population"]) / F.sum(drawn["population"])).alias("mean"))
     )
     # Single precision is ample, and hides the order in which tasks happened to add up the resamples.
     return means.groupBy("state").agg(F.stddev_samp("mean").cast("float").cast("double").alias("standard_error"))
+
+
+def draws_of_block(seed: int, counties: int, block: int, block_size: int, resamples: int) -> np.ndarray:
+    """How many of each resample's draws fall into one block of a state.
+
+    The draws are split binomially between the two halves of the blocks, then within the half that holds this
+    block, and so on. A split is seeded by its range, so all blocks agree on it without exchanging anything.
+    """
+    blocks = math.ceil(counties / block_size)
+    first, end, draws = 0, blocks, np.full(resamples, counties)
+    while end - first > 1:
+        middle = (first + end) // 2
+        low, cut, high = (math.ceil(edge * counties / blocks) for edge in (first, middle, end))
+        lower = np.random.default_rng([seed, first, end]).binomial(draws, (cut - low) / (high - low))
+        first, end, draws = (first, middle, lower) if block < middle else (middle, end, draws - lower)
+    return draws

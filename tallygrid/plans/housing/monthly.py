@@ -1,14 +1,12 @@
 """Both housing feeds as one row per county and month, dated at the month's end."""
 
-from collections.abc import Callable
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.operators.aggregate import keep_last
 from tallygrid.operators.joins import align_any, expand_crosswalk
-from tallygrid.operators.wide import month_columns, stack_months
+from tallygrid.operators.reshape import select_periods
+from tallygrid.operators.wide import is_period_header, month_columns, stack_months
 from tallygrid.sources.tables import read_tables
 
 
@@ -18,15 +16,18 @@ def county_rent_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return rents.withColumnRenamed("date", "month_end")
 
 
-def keep_months(indexes: DataFrame, wanted: Callable[[date], bool]) -> DataFrame:
-    """Drop the month columns whose last day is not `wanted`, so that they are never read."""
-    return indexes.drop(*[name for end, name in month_columns(indexes.columns).items() if not wanted(end)])
+def in_years(indexes: DataFrame, *years: int) -> DataFrame:
+    """Keep only the month columns of these years, so that the others are never read."""
+    return select_periods(indexes, _labels(indexes), tuple(f"{mark}{year}" for year in years for mark in ("m", "")))
 
 
 def latest_month(indexes: DataFrame) -> DataFrame:
     """Keep only the last month column."""
-    last = max(month_columns(indexes.columns), default=None)
-    return keep_months(indexes, lambda end: end == last)
+    return select_periods(indexes, _labels(indexes), tuple(month_columns(indexes.columns).values())[-1:])
+
+
+def _labels(indexes: DataFrame) -> list[str]:
+    return [name for name in indexes.columns if not is_period_header(name)]
 
 
 def rent_rows(indexes: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ from tallygrid.operators.regression import least_squares, moments, standardize
 from tallygrid.plans.care.risk import risk_features
 from tallygrid.plans.cases.forecast import forecast_weeks
 from tallygrid.plans.cases.series import county_series
-from tallygrid.plans.housing.analysis import resampling_errors
+from tallygrid.plans.crossfeed.reopening import rebound_effects
+from tallygrid.plans.housing.analysis import draws_of_block, resampling_errors
 from tallygrid.plans.housing.estimates import predict_rents
 from tallygrid.sources.schemas import MOBILITY_MEASURES, WORKPLACES
 from tallygrid.sources.tables import read_table
@@ -267,6 +268,57 @@ def test_a_state_of_many_blocks_gets_the_standard_error_of_a_mean(spark):
     assert error == pytest.approx(values.std() / len(values) ** 0.5, rel=0.1)
 
 
+def test_the_blocks_of_a_state_share_its_draws_multinomially():
+    draws = np.array([draws_of_block(9, 23, block, 5, 20_000) for block in range(5)])
+    chances = np.array([5, 5, 4, 5, 4]) / 23
+    assert (draws.sum(axis=0) == 23).all()
+    assert_allclose(draws.mean(axis=1), 23 * chances, rtol=0.02)
+    assert_allclose(np.cov(draws), 23 * (np.diag(chances) - np.outer(chances, chances)), atol=0.15)
+
+
+@pytest.mark.parametrize("block_size", [1, 2, 1_000])
+def test_the_bootstrap_is_the_same_estimator_for_any_number_of_blocks(spark, block_size):
+    random = np.random.default_rng(8)
+    values, weights = random.normal(200_000, 30_000, 90), random.lognormal(8, 1.5, 90).astype(int)
+    drawn = random.integers(90, size=(20_000, 90))
+    endless = ((values * weights)[drawn].sum(axis=1) / weights[drawn].sum(axis=1)).std()
+    schema = "state string, fips bigint, home_value double, population bigint"
+    counties = frame(spark, schema, zip(["BIG"] * 90, range(90), values, weights))
+    assert rows(resampling_errors(counties, block_size=block_size)) == [("BIG", pytest.approx(endless, rel=0.1))]
+
+
+@pytest.mark.parametrize(("seekers", "donors", "share"), [(20_000, 30, 1), (20_000, 200, 1), (3_000, 3_000, 0.9)])
+def test_every_seeker_gets_its_donors_however_many_seek(spark, seekers, donors, share):
+    points = np.random.default_rng(9).normal(size=(donors + seekers, 6))
+    points[:donors] += 1
+    table = frame(spark, "id bigint, point array<double>", enumerate(points.tolist()))
+    found = nearest_neighbors(table, 10, seeks=F.col("id") >= donors, serves=F.col("id") < donors).toArrow().to_pandas()
+    tenth = np.array([np.sort(np.linalg.norm(points[:donors] - point, axis=1))[9] for point in points])
+    assert len(found) == 10 * seekers and (found.neighbor < donors).all()
+    assert (found.distance <= tenth[found.id] + 1e-9).mean() >= share
+
+
+def test_every_rebound_has_a_row_and_a_lasting_jump_counts(spark, tmp_path):
+    # Day 28 is Sunday, 5 April, and day 56 is four weeks later.
+    totals = {1: [10] * 56 + [300] * 15, 2: [10] * 56 + [300] + [10] * 14, 3: [10] * 71, 4: [10] * 71, 5: [10] * 71}
+    counts = [{"row_no": n, "feed": "cases", "county_fips": n} | day_cells(day(3, 8), totals[n]) for n in totals]
+    write_rows(tmp_path, "county_counts", counts)
+    traits = {"population": F.lit(1_000), "poverty": F.lit(1.0), "income_per_cap": F.lit(1.0)}
+    series = county_series(read_table(spark, tmp_path, "county_counts"), "cases").transform(
+        lambda counties: counties.withColumns(traits)
+    )
+    rebounds = [(1, day(4, 5)), (2, day(4, 5)), (3, day(4, 19)), (4, day(4, 26)), (6, day(4, 5))]
+    timing = [(5, None, day(5, 3)), *[(n, week, week - dt.timedelta(7)) for n, week in rebounds]]
+    effects = rebound_effects(frame(spark, "county_fips bigint, rebound_week date, home_through date", timing), series)
+    assert rows(effects, "fips", "status", "donors", "observed_cases", "extra_cases") == [
+        ("00001", "estimated", 1, 290, 290),
+        ("00002", "estimated", 1, 0, 0),
+        ("00003", "no_donors", 0, 0, None),
+        ("00004", "too_recent", 0, None, None),
+        ("00006", "no_figures", 0, None, None),
+    ]
+
+
 def test_neighbors_are_found_across_the_borders_of_many_blocks(spark):
     points = np.random.default_rng(7).normal(size=(4_000, 6))
     points[:1_300] = points[0]
