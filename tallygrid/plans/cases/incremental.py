@@ -13,7 +13,7 @@ from tallygrid.sources.stored import StoredTable
 from tallygrid.sources.tables import read_table
 from tallygrid.workspace import output_folder
 
-# The last day of each load, unless the caller names others.
+# The last days of the first loads, unless the caller names others.
 LOADS = (dt.date(2020, 6, 30), dt.date(2020, 7, 10), dt.date(2020, 7, 20), dt.date(2020, 7, 31))
 
 SCHEMA = "county_fips bigint, date date, cases bigint, new_cases double, loaded_through date"
@@ -23,18 +23,19 @@ def case_incremental_refresh(
     spark: SparkSession,
     data_dir: str,
     *,
-    loads: Sequence[dt.date] = LOADS,
+    loads: Sequence[dt.date] | None = None,
     start: dt.date = START_DATE,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Extend the stored county case table load by load, and return it.
 
     The rows equal those of one full run. Run again with the same `out_dir` to add later loads or to resume
-    after a stop; a load that is complete changes nothing.
+    after a stop; a load that is complete changes nothing. Unless `loads` are named, a last one takes every
+    remaining day of the feed.
     """
     counts = read_table(spark, data_dir, "county_counts")
     table = stored_cases(spark, output_folder(spark, out_dir, "case_incremental_refresh"))
-    for through in loads:
+    for through in (*LOADS, dt.date.max) if loads is None else loads:
         load_new_days(table, counts, through, start)
     return table.read()
 

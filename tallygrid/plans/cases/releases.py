@@ -1,6 +1,6 @@
 """Archived releases of the wide cases feed, in which later releases revise earlier days."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.functions import parse_date, whole_number
@@ -13,11 +13,12 @@ from tallygrid.sources.landed import csv_records, field
 from tallygrid.sources.sinks import set_aside, write_table
 from tallygrid.sources.stored import StoredTable
 from tallygrid.sources.tables import read_table
-from tallygrid.workspace import checkpoint, output_folder
+from tallygrid.workspace import checkpoint, output_folder, stage
 
 RELEASE_FOLDER = "cases/"
 
 CELL = ["county_fips", "date"]
+ARCHIVE_SCHEMA = "release_date date, county_fips bigint, date date, state string, cases bigint"
 CURRENT_SCHEMA = "county_fips bigint, date date, state string, cases bigint, first_release date, last_release date"
 
 
@@ -36,20 +37,36 @@ def case_release_upsert(spark: SparkSession, data_dir: str, *, out_dir: str | No
     """Merge the releases, in the order they landed, into a stored table of each cell's newest value.
 
     An older release never overwrites a newer one, so the order does not matter. Run again with the same
-    `out_dir` to resume: applied releases are skipped, unless more of their files have landed since.
+    `out_dir` to resume. An applied release is skipped unless one of its files has landed since, for the first
+    time or again. Its counties are then rebuilt from the stored releases, as a fresh run would give them.
     """
+    out_dir = output_folder(spark, out_dir, "case_release_upsert")
     files = release_files(read_table(spark, data_dir, "landed_files"))
-    table = current_cases(spark, output_folder(spark, out_dir, "case_release_upsert"))
-    releases = files.groupBy("release_date").agg(F.max("landed_at").alias("complete_at"), F.count("*").alias("files"))
-    for release in sorted(releases.collect(), key=lambda row: row.complete_at):
-        label = f"{release.release_date} ({release.files} files)"
-        if label not in table.applied:
-            own_files = files.filter(F.col("path").startswith(f"{RELEASE_FOLDER}{release.release_date}/"))
-            records = checkpoint(latest_records(release_records(own_files)))
-            apply_release(table, release_cells(records), label)
+    table = current_cases(spark, out_dir)
+    archive = StoredTable(spark, f"{out_dir}/release_cells", ARCHIVE_SCHEMA, part=F.col("release_date"))
+    applied = dict(label.split(" ", 1) for label in table.applied)
+    for release in _landed_releases(files):
+        day = release.release_date.isoformat()
+        if applied.get(day) == release.digest:
+            continue
+        own_files = files.filter(F.col("path").startswith(f"{RELEASE_FOLDER}{day}/"))
+        newest_files = keep_last(own_files, ["path"], "landed_at") if release.landed_twice else own_files
+        archive.replace(require_values(release_cells(latest_records(release_records(newest_files))), ["cases"]), [day])
+        update = rebuild_counties if day in applied else apply_release
+        update(table, archive, day, label=f"{day} {release.digest}")
     return table.read()
 
 
+def _landed_releases(files: DataFrame) -> list[Row]:
+    """A row per release date, in order of completion, with a `digest` of its paths and landing times."""
+    releases = files.groupBy("release_date").agg(
+        F.max("landed_at").alias("complete_at"),
+        F.sum(F.xxhash64("path", "landed_at").cast("decimal(28, 0)")).cast("string").alias("digest"),
+        (F.count_distinct("path") < F.count("*")).alias("landed_twice"),
+    )
+    return sorted(releases.collect(), key=lambda release: (release.complete_at, release.release_date))
+
+
 def case_revision_history(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Write every version of each county's daily total, with the releases between which it was valid.
 
@@ -127,13 +144,29 @@ def current_cases(spark: SparkSession, out_dir: str) -> StoredTable:
     return StoredTable(spark, f"{out_dir}/current_cases", CURRENT_SCHEMA, part=F.trunc("date", "month"))
 
 
-def apply_release(table: StoredTable, cells: DataFrame, label: str) -> None:
-    """Insert a release's new cells and update the revised ones. Empty cells change nothing."""
+def apply_release(table: StoredTable, archive: StoredTable, day: str, label: str) -> None:
+    """Insert the new cells of an archived release and update the revised ones."""
     released = F.col("release_date")
-    rows = require_values(cells, ["cases"]).select(
-        *CELL, "state", "cases", released.alias("first_release"), released.alias("last_release")
+    bounds = [released.alias("first_release"), released.alias("last_release")]
+    table.merge(archive.read([day]).select(*CELL, "state", "cases", *bounds), _newest_values, label)
+
+
+def rebuild_counties(table: StoredTable, archive: StoredTable, day: str, label: str) -> None:
+    """After a release has changed, recompute the counties that it lists now or that still show its old cells."""
+    stored = table.read()
+    marked = stored.filter(F.lit(day).cast("date").isin(F.col("first_release"), F.col("last_release")))
+    counties = stage(marked.select("county_fips").union(archive.read([day]).select("county_fips")).distinct())
+    rebuilt = (
+        archive.read()
+        .join(counties, "county_fips", "semi")
+        .groupBy(*CELL)
+        .agg(
+            *[F.max_by(name, "release_date").alias(name) for name in ("state", "cases")],
+            F.min("release_date").alias("first_release"),
+            F.max("release_date").alias("last_release"),
+        )
     )
-    table.merge(rows, _newest_values, label)
+    table.replace(stored.join(counties, "county_fips", "anti").unionByName(rebuilt), label=label)
 
 
 def _newest_values(stored: DataFrame, new: DataFrame) -> DataFrame:

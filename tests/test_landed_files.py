@@ -180,6 +180,25 @@ def test_a_release_that_lands_late_overwrites_nothing_newer(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("second_path", ["cases/2020-03-05/batch_2.csv", "cases/2020-03-05/batch_1.csv"])
+def test_a_release_that_changes_after_it_was_applied_equals_a_fresh_run(spark, tmp_path, second_path):
+    header = b"countyFIPS,State,3/1/20,3/2/20\n"
+    older, first = header + b"1003,OLD,1,2\n", header + b"1001,A,5,9\n1003,A,3,4\n1005,A,7,\n"
+    land(tmp_path, {"cases/2020-03-04/a.csv": older, "cases/2020-03-05/batch_1.csv": first})
+    case_release_upsert(spark, tmp_path, out_dir=tmp_path / "out")
+    second = {"path": second_path, "content": header + b"1001,B,6,\n1003,B,,8\n", "landed_at": dt.datetime(2020, 6, 1)}
+    write_rows(tmp_path, "landed_files", [second], "later")
+
+    resumed = rows(case_release_upsert(spark, tmp_path, out_dir=tmp_path / "out"))
+    assert resumed == rows(case_release_upsert(spark, tmp_path))
+    assert resumed == [
+        (1001, day(3, 1), "B", 6, day(3, 5), day(3, 5)),
+        (1003, day(3, 1), "OLD", 1, day(3, 4), day(3, 4)),
+        (1003, day(3, 2), "B", 8, day(3, 4), day(3, 5)),
+        *([(1005, day(3, 1), "A", 7, day(3, 5), day(3, 5))] if "batch_2" in second_path else []),
+    ]
+
+
 def test_the_ledger_registers_each_file_once_and_quarantines_unreadable_ones(spark, tmp_path):
     readable = {
         "a/x.csv": b'h\n\n"one\nrecord"\ntwo',

@@ -88,6 +88,14 @@ def test_loads_survive_a_stop_and_leave_earlier_dates_untouched(spark, tmp_path,
     assert_same_table(table.drop("loaded_through").toArrow(), full_run)
 
 
+def test_by_default_every_day_of_the_feed_is_loaded(spark, tmp_path):
+    for days in (3, 5):
+        row = {"row_no": 1, "feed": "cases", "county_fips": 1001} | day_cells(day(7, 31), range(days))
+        write_rows(tmp_path, "county_counts", [row])
+        table = case_incremental_refresh(spark, tmp_path, out_dir=tmp_path / "out")
+    assert rows(table, "cases", "loaded_through") == list(enumerate([day(7, 31), *[day(8, 2)] * 2, *[day(8, 4)] * 2]))
+
+
 def test_the_export_keeps_odd_states_and_removes_those_that_are_gone(spark, tmp_path):
     for states in (["GONE"], [" aa ", "007", "A/B=C", "", None]):
         counts = [case_row(i, 1001 + i, [1, 2, 7, None, None], state) for i, state in enumerate(states)]
