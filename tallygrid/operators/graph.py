@@ -69,14 +69,15 @@ def lowest_linked(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
 class Neighborhoods:
     """Exact sums over each node's neighbors, each counted once, without pairing the members of large groups.
 
-    Nodes that belong to the same large groups form a crowd. A node's neighbors are then three disjoint sets:
-    its largest group less itself, the further crowds in its other large groups, and the nodes that it meets
-    only in small groups. The first two are summed once and shared by all who have them.
+    A node takes its large groups from the largest down, and each adds the members that no earlier one had. What a
+    group adds thus depends only on the still larger groups of the node. So a group's members form crowds by those
+    larger groups, each crowd is summed once, and crowds are paired instead of nodes. The largest groups have the
+    fewest crowds, whatever smaller groups their members belong to.
     """
 
     pairs: DataFrame  # node, neighbor: they share a small group and no large one
-    crowds: DataFrame | None  # node, crowd: its large groups, largest first; None if no group is large
-    overlaps: DataFrame | None  # crowd, other_crowd: they share a group, but not the crowd's largest
+    crowds: DataFrame | None  # node, crowd: one of its large groups, after all its larger ones; None if none is large
+    additions: DataFrame | None  # crowd, other_crowd: they end in the same group and share no other
 
     @classmethod
     def of(cls, memberships: DataFrame, node: str, group: str, max_paired: int = MAX_PAIRED_GROUP) -> Self:
@@ -92,17 +93,18 @@ class Neighborhoods:
             return cls(stage(pairs), None, None)
 
         largest_first = F.sort_array(F.collect_list(F.struct("size", "group")), asc=False)["group"]
-        crowds = stage(large.groupBy("node").agg(largest_first.alias("crowd")))
-        listed = crowds.select("crowd").distinct().withColumn("group", F.explode("crowd"))
-        largest = F.col("crowd")[0]
-        touching = join_skewed(listed.filter(F.col("group") != largest), listed.toDF("other_crowd", "group"), ["group"])
-        overlaps = touching.filter(~F.array_contains("other_crowd", largest)).drop("group").distinct()
+        listed = stage(large.groupBy("node").agg(largest_first.alias("groups")))
         apart = (
-            pairs.join(crowds, "node", "left")
-            .join(crowds.toDF("neighbor", "other_crowd"), "neighbor", "left")
-            .filter(~F.coalesce(F.arrays_overlap("crowd", "other_crowd"), F.lit(False)))
+            pairs.join(listed, "node", "left")
+            .join(listed.toDF("neighbor", "other_groups"), "neighbor", "left")
+            .filter(~F.coalesce(F.arrays_overlap("groups", "other_groups"), F.lit(False)))
         )
-        return cls(stage(apart.select("node", "neighbor")), crowds, stage(overlaps))
+        steps = listed.select("node", "groups", F.posexplode("groups").alias("larger", "group"))
+        crowds = steps.select("node", F.slice("groups", 1, F.col("larger") + 1).alias("crowd"))
+        ending = checkpoint(crowds.select("crowd", F.element_at("crowd", -1).alias("group")).distinct())
+        together = join_skewed(ending, ending.toDF("other_crowd", "group"), ["group"], rows_per_shard=SERIES_PER_SHARD)
+        additions = together.filter(F.size(F.array_intersect("crowd", "other_crowd")) == 1).drop("group")
+        return cls(stage(apart.select("node", "neighbor")), crowds, stage(additions))
 
     def sums(
         self,
@@ -131,11 +133,11 @@ class Neighborhoods:
         if self.crowds is not None:
             in_crowds = values.join(self.crowds, "node")
             per_crowd = added(counted(in_crowds, "crowd"), "crowd").withColumnRenamed("crowd", "other_crowd")
-            per_group = added(per_crowd.withColumn("group", F.explode("other_crowd")), "group")
-            further = added(join_sharded(self.overlaps, per_crowd, ["other_crowd"]), "crowd")
+            gained = added(join_sharded(self.additions, per_crowd, ["other_crowd"]), "crowd")
+            # A node's largest group adds the node itself too.
+            own = counted(in_crowds.filter(F.size("crowd") == 1), "node")
             terms += [
-                join_sharded(self.crowds.withColumn("group", F.col("crowd")[0]), per_group, ["group"]),
-                counted(in_crowds, "node").withColumns({name: -F.col(name) for name in summed}),
-                join_sharded(self.crowds, further, ["crowd"]),
+                join_sharded(self.crowds, gained, ["crowd"]),
+                own.withColumns({name: -F.col(name) for name in summed}),
             ]
         return added(union_panels(terms), "node").filter(F.col("neighbors") > 0)

@@ -4,15 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.functions import positive
-from tallygrid.operators.graph import Neighborhoods
 from tallygrid.operators.joins import attach_constants, attach_dimension
+from tallygrid.operators.outward import fill_outward
 from tallygrid.operators.ranking import positions
 from tallygrid.operators.regression import least_squares, prediction, standardize
 from tallygrid.operators.reshape import conform, require_values
 from tallygrid.plans.housing.monthly import county_months, county_rents, latest_month
 from tallygrid.sources.sinks import write_report
 from tallygrid.sources.tables import read_tables
-from tallygrid.workspace import checkpoint, new_folder, output_folder, stage
+from tallygrid.workspace import checkpoint, output_folder
 
 FOLDS = 10
 RIDGE = 2.0
@@ -32,27 +32,10 @@ def rent_neighbor_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     indexes, crosswalk = read_tables(spark, data_dir, "housing_indexes", "zip_counties")
     observed = county_rents(latest_month(indexes), crosswalk).select(F.col("fips").alias("node"), "rent_index")
-    filled = fill_outward(Neighborhoods.of(crosswalk, node="fips", group="zip"), observed, "rent_index")
+    filled = fill_outward(crosswalk.select("fips", "zip").toDF("node", "group"), observed, "rent_index")
     return attach_dimension(crosswalk.select("fips").distinct(), filled.withColumnRenamed("node", "fips"), ["fips"])
 
 
-def fill_outward(neighborhoods: Neighborhoods, known: DataFrame, value: str) -> DataFrame:
-    """A breadth-first search from the nodes with a `known` value: `node`, `hops` and the value.
-
-    Each ring is written once. The neighbors of a ring lie in it or next to it, so only the last two rings
-    are needed to tell which nodes are new.
-    """
-    spark = known.sparkSession
-    folder = new_folder(spark, "rings")
-    hops = 0
-    inner = ring = stage(known, f"{folder}/hops={hops}")
-    while not ring.isEmpty():
-        hops += 1
-        means = neighborhoods.sums(ring, [value]).select("node", (F.col(value) / F.col("neighbors")).alias(value))
-        inner, ring = ring, stage(means.join(inner.union(ring), "node", "left_anti"), f"{folder}/hops={hops}")
-    return spark.read.schema(f"node bigint, {value} double, hops int").parquet(folder).select("node", "hops", value)
-
-
 def rent_imputation_model(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Each census county's latest observed rent, if any, and a prediction from its census row and home value.
 

@@ -3,6 +3,7 @@
 import pytest
 
 from tallygrid.session import get_session
+from tests.plan_log import event_log_settings
 
 pytest.register_assert_rewrite("tests.support", "tests.brute_force")
 
@@ -21,6 +22,7 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.getbasetemp() / "shared"),
             "spark.sql.warehouse.dir": str(tmp_path_factory.getbasetemp() / "warehouse"),
+            **event_log_settings(tmp_path_factory.mktemp("events")),
         },
     )
     session.sparkContext.setLogLevel("ERROR")

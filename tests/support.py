@@ -35,6 +35,8 @@ ARROW_TYPES = {
 
 def sample_dir(name: str) -> str:
     """One of the sample data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample data sets.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 

@@ -6,9 +6,11 @@ import numpy as np
 import pytest
 
 from tallygrid.operators.graph import Neighborhoods, connected_components
+from tallygrid.operators.outward import fill_outward
 from tallygrid.plans.geography.postal import zip_county_components
 from tallygrid.plans.housing.estimates import rent_neighbor_fill
 from tests import brute_force
+from tests.plan_log import recorded_plans
 from tests.support import frame, rows, settings, write_rows
 
 
@@ -54,6 +56,37 @@ def test_a_postal_code_with_very_many_counties_is_never_paired(spark):
     assert rows(sums.groupBy("neighbors", "x").count()) == [(49_999, 99_998, 50_000)]
 
 
+def test_two_overlapping_giant_codes_among_middling_ones_cost_linear_space(spark):
+    def stored_rows(counties):
+        further = [f"10 + (id * {step} % {counties}) DIV 20 * 2 + {n}" for n, step in enumerate((1, 7919))]
+        codes = f"array(IF(id % 3 > 0, 1, NULL), IF(id % 3 < 2, 2, NULL), {', '.join(further)})"
+        listed = spark.range(counties).selectExpr("id AS fips", f"explode(array_compact({codes})) AS zip")
+        neighborhoods = Neighborhoods.of(listed, "fips", "zip")
+        return sum(table.count() for table in vars(neighborhoods).values())
+
+    small, large = stored_rows(2_000), stored_rows(4_000)
+    assert large < 2.2 * small and large < 20 * 4_000
+
+
+def test_a_long_chain_is_filled_in_a_few_passes(spark):
+    chain = spark.range(2_000).selectExpr("id AS node", "explode(array(id, id + 1)) AS group")
+    with recorded_plans(spark) as plans:
+        filled = rows(fill_outward(chain, frame(spark, "node bigint, rent double", [(0, 100), (1_998, 300)]), "rent"))
+    assert filled[998:1_001] == [(998, 998, 100), (999, 999, 200), (1_000, 998, 300)] and len(filled) == 2_000
+    assert sum(step["nodeName"] == "WriteFiles" for step in plans) < 10
+
+
+def test_large_areas_are_filled_like_small_ones(spark):
+    random = np.random.default_rng(4)
+    groups = [range(25), range(20, 45), *[range(n, n + 3) for n in range(44, 60, 2)], *random.choice(45, (9, 3))]
+    groups += [[70, 71], [80, 81], [90]]
+    listed = frame(spark, "node bigint, group bigint", [(int(n), i) for i, nodes in enumerate(groups) for n in nodes])
+    known = frame(spark, "node bigint, rent double", [(0, 64), (1, 128), (22, 512), (70, 1), (90, 2)])
+    in_one_task, in_passes = (np.array(rows(fill_outward(listed, known, "rent", size))) for size in (1_000, 22))
+    assert len(in_one_task) == 64 and in_one_task[:, 1].max() == 9
+    np.testing.assert_allclose(in_passes, in_one_task, rtol=1e-12)
+
+
 def test_counties_without_any_link_are_areas_of_their_own(spark, tmp_path):
     write_rows(
         tmp_path,
