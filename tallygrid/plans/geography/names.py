@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.functions import place_key, strip_token
+from tallygrid.operators.joins import join_skewed
 
 
 def named_place(state_name: str, county_name: str) -> Column:
@@ -19,7 +20,7 @@ def place_directory(states: DataFrame, counties: DataFrame | None = None) -> Dat
     directory = states.select(place_key(F.lit(None).cast("string"), "state_name").alias("place"), "state")
     if counties is None:
         return directory
-    named = counties.join(states, "state").withColumn("place", place_key("county_name", "state_name"))
+    named = join_skewed(counties, states, ["state"]).withColumn("place", place_key("county_name", "state_name"))
     return directory.unionByName(named.drop("state_name", "county_name"), allowMissingColumns=True)
 
 

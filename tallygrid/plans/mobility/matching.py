@@ -47,9 +47,9 @@ def fuzzy_place_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     reports, states, counties = read_tables(spark, data_dir, "mobility_reports", "state_codes", "county_codes")
     places = _county_reports(reports).select(*PLACE).distinct().withColumn("place", named_place(*PLACE))
-    unmatched = places.join(place_directory(states, counties), "place", "left_anti")
+    unmatched = checkpoint(places.join(place_directory(states, counties), "place", "left_anti"))
     codes = states.select(F.col("state_name").alias("sub_region_1"), F.col("abbreviation").alias("state"))
-    proposals = propose_counties(unmatched.join(codes, "sub_region_1"), "sub_region_2", counties)
+    proposals = propose_counties(join_skewed(unmatched, codes, ["sub_region_1"]), "sub_region_2", counties)
     return proposals.select(*PLACE, "fips", "distance", "tied")
 
 

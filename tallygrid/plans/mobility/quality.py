@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallygrid.functions.columns import any_present
-from tallygrid.operators.joins import attach_constants, attach_measures
+from tallygrid.operators.joins import attach_constants, attach_measures, join_skewed
 from tallygrid.operators.reshape import require_values
 from tallygrid.operators.windows import along, so_far
 from tallygrid.plans.levels import COUNTRY
@@ -15,7 +15,7 @@ from tallygrid.plans.mobility.reports import PLACE, overall_index, place_reports
 from tallygrid.sources.schemas import MOBILITY_MEASURES
 from tallygrid.sources.sinks import write_table
 from tallygrid.sources.tables import read_table, read_tables
-from tallygrid.workspace import output_folder
+from tallygrid.workspace import checkpoint, output_folder
 
 # The past refresh dates to reconstruct, unless the caller names others.
 CUTOFFS = tuple(dt.date(2020, month, 1) for month in range(4, 9))
@@ -51,12 +51,11 @@ def classify_reports(reports: DataFrame, states: DataFrame) -> DataFrame:
     once = reports.groupBy("report_no").agg(content.alias("content"), F.count("*").alias("copies"))
 
     # Both tests run on a few columns and come back by report number, which is unique and so never hot.
-    latest = reports.filter(domestic).groupBy(*PLACE, "report_date").agg(F.max("report_no").alias("report_no"))
-    local = reports.filter(domestic & any_present(PLACE))
-    stateless = local.join(states, F.col("sub_region_1") == F.col("state_name"), "left_anti")
+    keys = checkpoint(reports.filter(domestic).select("report_no", *PLACE, "report_date").distinct())
+    latest = keys.groupBy(*PLACE, "report_date").agg(F.max("report_no").alias("report_no"))
     flags = [
         latest.select("report_no", F.lit(True).alias("is_latest")),
-        stateless.select("report_no").distinct().withColumn("is_stateless", F.lit(True)),
+        _without_known_state(keys, states).withColumn("is_stateless", F.lit(True)),
     ]
     flagged = with_date(attach_measures(once.select("report_no", "content.*", "copies"), flags, ["report_no"]))
 
@@ -71,6 +70,14 @@ def classify_reports(reports: DataFrame, states: DataFrame) -> DataFrame:
     return flagged.select(*reports.columns, "date", "copies", status.alias("status"))
 
 
+def _without_known_state(keys: DataFrame, states: DataFrame) -> DataFrame:
+    """The `report_no` of the state and county reports whose state is missing or not in the lookup."""
+    local = keys.filter(any_present(PLACE)).select("report_no", "sub_region_1")
+    unknown = local.select("sub_region_1").distinct().join(states, F.col("sub_region_1") == F.col("state_name"), "anti")
+    unnamed = local.filter(F.col("sub_region_1").isNull())
+    return join_skewed(local, unknown, ["sub_region_1"]).unionByName(unnamed).select("report_no")
+
+
 def mobility_point_in_time(spark: SparkSession, data_dir: str, *, cutoffs: Sequence[dt.date] = CUTOFFS) -> DataFrame:
     """What was known about each place before each cutoff day, and how many of those days were revised later.
 
