@@ -7,8 +7,8 @@ from tallygrid.functions import compose_code, is_blank, parse_count, parse_perio
 from tallygrid.functions.columns import all_of
 from tallygrid.operators.aggregate import keep_last
 from tallygrid.operators.joins import attach_dimension
-from tallygrid.operators.reshape import compute_once
-from tallygrid.sources.delimited import split_fields
+from tallygrid.operators.reshape import compute_once, filter_prefix, has_prefix
+from tallygrid.sources.delimited import read_report, split_fields
 from tallygrid.sources.sinks import set_aside, write_table
 from tallygrid.sources.tables import read_table
 from tallygrid.workspace import checkpoint, output_folder
@@ -16,6 +16,7 @@ from tallygrid.workspace import checkpoint, output_folder
 # A record's fields in order, and the start of the key that marks a county's record.
 FIELDS = ("key", "state_code", "county_code", "name", "period", "labor_force", "employed", "unemployed", "unemp_rate")
 COUNTY_PREFIX = "CN"
+SEPARATOR = "|"
 
 LABOR_COUNTS = ["labor_force", "employed", "unemployed"]
 FIGURES = [*LABOR_COUNTS, "unemp_rate"]
@@ -42,12 +43,22 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Lines that are not about a county are `skipped`, and those that cannot be read `malformed`; neither has
     a record. A record whose rate is blank has `no_rate`. A blank count is 0.
     """
-    fields = split_fields(lines, "line", "|", FIELDS)
+    return _parse_fields(split_fields(lines, "line", SEPARATOR, FIELDS))
+
+
+def read_county_lines(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
+    """`parse_lines` for the county lines only, of the stored report or of the text files at `report`."""
+    if report:
+        return _parse_fields(read_report(spark, report, SEPARATOR, FIELDS, COUNTY_PREFIX))
+    return parse_lines(filter_prefix(read_table(spark, data_dir, "employment_lines"), "line", COUNTY_PREFIX))
+
+
+def _parse_fields(fields: DataFrame) -> DataFrame:
     digits = all_of(F.col(code).rlike(r"\A[0-9]+\z") for code in ("state_code", "county_code"))
     values = compute_once(
         fields,
         {
-            "on_county": F.col("key").startswith(COUNTY_PREFIX),
+            "on_county": has_prefix("line", COUNTY_PREFIX),
             "well_keyed": (F.col("field_count") == len(FIELDS)) & digits,
             "blank_rate": is_blank("unemp_rate"),
             "fips": compose_code(["state_code", "county_code"], widths=None),
@@ -79,4 +90,4 @@ def accepted_records(parsed: DataFrame) -> DataFrame:
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `accepted_records` of the stored report."""
-    return accepted_records(parse_lines(read_table(spark, data_dir, "employment_lines")))
+    return accepted_records(read_county_lines(spark, data_dir))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tallygrid.functions import parse_date
 from tallygrid.functions.columns import or_fail, quoted
 from tallygrid.operators.checks import require_columns
-from tallygrid.operators.ranking import running_totals
-from tallygrid.operators.reshape import filter_prefix
+from tallygrid.operators.ranking import positions, running_totals
+from tallygrid.operators.reshape import compute_once, filter_prefix
 from tallygrid.operators.wide import is_period_header
 from tallygrid.workspace import checkpoint, stage
 
@@ -20,6 +20,9 @@ MISSING_MARKS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "#N/A")
 # The ways in which publishers write a date, in a cell or as the head of a day column.
 DATE_FORMATS = ("yyyy-MM-dd", "M/d/yyyy", "M/d/yy")
 
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\n]*+)'
+_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
+
 
 def read_feed(
     spark: SparkSession,
@@ -32,11 +35,16 @@ def read_feed(
 
     The columns of `schema` are taken by name and typed; a cell that does not fit fails the job. Without
     a schema, types are inferred. `row_no` names an added column that gives the order in the files.
-    `multi_line` allows line breaks inside quotes, at the price that a file cannot be split among tasks.
+    `multi_line` allows line breaks inside quotes. Only with a schema is such a file split among tasks.
     """
     if schema is None:
         return _in_file_order(_csv(spark, path, multiLine=multi_line, inferSchema=True), ["*"], row_no)
-    return _typed(_csv(spark, path, multiLine=multi_line), schema, str(path), row_no)
+    if not multi_line:
+        return _typed(_csv(spark, path), schema, str(path), row_no)
+    records = _quoted_records(spark, path)
+    require_columns(records, schema, str(path))
+    order = [F.col("_line_no").alias(row_no)] if row_no else []
+    return records.select(*[_cell(header, kind).alias(header) for header, kind in schema.items()], *order)
 
 
 def read_wide_feed(
@@ -53,15 +61,14 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return _csv(spark, path).columns
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """The lines of text files in their order: `line_no` and `line`."""
-    return _in_file_order(spark.read.text(str(path)), [F.col("value").alias("line")], "line_no")
+    return _in_file_order(spark.read.text(str(path), lineSep=line_end), [F.col("value").alias("line")], "line_no")
 
 
 def read_report(spark: SparkSession, path: str, sep: str, names: Sequence[str], record_prefix: str) -> DataFrame:
-    """The records of a delimited text report as trimmed strings. Headings and footers lack the prefix."""
-    records = filter_prefix(spark.read.text(str(path)).toDF("line"), "line", record_prefix)
-    return split_fields(records, "line", sep, names).select(*names)
+    """The `split_fields` of the numbered lines of a delimited text report. Headings and footers lack the prefix."""
+    return split_fields(filter_prefix(read_lines(spark, path), "line", record_prefix), "line", sep, names)
 
 
 def split_fields(df: DataFrame, line: str, sep: str, names: Sequence[str]) -> DataFrame:
@@ -76,6 +83,29 @@ def _csv(spark: SparkSession, path: str, **options: object) -> DataFrame:
     return spark.read.options(header=True, escape='"', enforceSchema=False, **options).csv(str(path))
 
 
+def _quoted_records(spark: SparkSession, path: str) -> DataFrame:
+    """The text fields and first `_line_no` of CSV records that may span lines, read by any number of tasks.
+
+    Spark's own reader gives such a file to one task. But in standard CSV a line with an odd number of quotes
+    either opens a longer record or closes one, so pairing those lines in order tells which ones to join.
+    """
+    lines = read_lines(spark, path, "\n")
+    unbalanced = stage(lines.filter(F.regexp_count("line", F.lit('"')) % 2 == 1).select("line_no"))
+    spans = positions(unbalanced, [], ["line_no"]).groupBy(F.expr("(position - 1) DIV 2"))
+    spanned = spans.agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"))
+    continued = stage(spanned.select("first", F.explode(F.sequence("first", "last")).alias("line_no")))
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
+    checked = or_fail(F.when(joined.rlike(_RECORD), joined), F.left(joined, F.lit(200)), "standard CSV quoting")
+    long_records = lines.join(continued, "line_no").groupBy("first").agg(checked)
+    records = lines.join(continued, "line_no", "anti").select("line_no", "line").union(long_records)
+
+    header = _csv(spark, path, multiLine=True).schema
+    text = F.regexp_replace("line", r"\r\z", "")
+    fields = compute_once(records.filter(text != ""), {"fields": F.from_csv(text, header.toDDL(), {"escape": '"'})})
+    is_header = F.col("fields")[header.names[0]].eqNullSafe(header.names[0])
+    return fields.filter(~is_header).select("fields.*", F.col("line_no").alias("_line_no"))
+
+
 def _typed(text: DataFrame, schema: Mapping[str, str], name: str, row_no: str | None) -> DataFrame:
     require_columns(text, schema, name)
     return _in_file_order(text, [_cell(header, kind).alias(header) for header, kind in schema.items()], row_no)
