@@ -1,6 +1,7 @@
 """Small helpers for building column expressions."""
 
 import operator
+import re
 from collections.abc import Iterable
 from functools import reduce
 
@@ -20,6 +21,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def plain_name(header: str) -> str:
+    """A publisher's header as a column name: `Smokers Pct` becomes `smokers_pct`."""
+    return re.sub(r"\W+", "_", header.lower()).strip("_")
+
+
 def add_up(terms: Iterable[Column]) -> Column:
     """The sum of the terms; null if any is null."""
     return reduce(operator.add, terms)

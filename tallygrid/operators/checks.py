@@ -1,10 +1,13 @@
 """Checks that stop a job with a clear message before it publishes something wrong."""
 
+import logging
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 
 class FeedError(ValueError):
     """A table does not have the shape that a job needs."""
@@ -18,6 +21,14 @@ def require_columns(df: DataFrame, names: Iterable[str], table: str) -> None:
         raise FeedError(f"{table} lacks the required columns: {', '.join(missing)}")
 
 
+def warn_of_lacking_columns(records: DataFrame, source: str, wanted: Iterable[str]) -> None:
+    """Log a warning for each wanted column that some source's `header` lacks, naming one such source."""
+    lacking = F.explode(F.array_except(F.lit(list(wanted)).cast("array<string>"), "header")).alias("name")
+    gaps = records.select(source, "header").distinct().select(source, lacking)
+    for name, sources, example in sorted(gaps.groupBy("name").agg(F.count("*"), F.min(source)).collect()):
+        log.warning("%d source(s), such as %s, lack the column %s", sources, example, name)
+
+
 def require_unique(df: DataFrame, keys: Sequence[str], table: str) -> None:
     """Stop if two rows share a key, naming one such key."""
     repeated = df.groupBy(*keys).agg(F.count("*").alias("_rows")).filter(F.col("_rows") > 1).first()

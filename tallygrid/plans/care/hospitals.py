@@ -1,10 +1,14 @@
 """Hospital occupancy estimates for states and the country."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.functions import parse_date, ratio, whole_number
+from tallygrid.functions.columns import plain_name
 from tallygrid.operators.aggregate import regroup_mean
+from tallygrid.operators.checks import warn_of_lacking_columns
 from tallygrid.operators.resample import densify, interpolate
 from tallygrid.operators.reshape import drop_description_rows, split_total
 from tallygrid.operators.windows import rolling_mean
@@ -18,13 +22,22 @@ HOSPITAL_FOLDER = "hospital/"
 DATE_FORMAT = "ddMMMyyyy"
 BED_COUNTS = ("beds_total", "beds_occupied", "beds_epidemic", "icu_occupied")
 
+# The headers that say what a record is about, and the measures that are read unless the caller names others.
+HOSPITAL_LABELS = ("state", "state_name", "collection_date")
+HOSPITAL_MEASURES = dict.fromkeys(BED_COUNTS, "bigint") | {"notes": "string"}
+
 
-def hospital_panels(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def hospital_panels(
+    spark: SparkSession, data_dir: str, *, schema: Mapping[str, str] = HOSPITAL_MEASURES, out_dir: str | None = None
+) -> DataFrame:
     """The landed hospital estimates as typed state and country rows. Repeated records all stay.
 
+    `schema` names the measures by header, with their types. One that a file lacks is null, with a warning.
     Records without a readable date, among them each file's description of its columns, are set aside.
     """
-    records = checkpoint(hospital_records(read_table(spark, data_dir, "landed_files")))
+    fields = checkpoint(hospital_fields(read_table(spark, data_dir, "landed_files")))
+    warn_of_lacking_columns(fields.filter(F.col("record_no") == 1), "path", schema)
+    records = hospital_records(fields, schema)
     undated = records.filter(parse_date("date", DATE_FORMAT, strict=False).isNull())
     set_aside(undated, out_dir, "undated_hospital_records")
     return deliver(build_hospital_panels(records).stacked(), out_dir, "hospital_panels")
@@ -36,7 +49,7 @@ def hospital_occupancy_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     Repeated estimates of a day are averaged, and days or figures that are missing are interpolated.
     `weekly_occupancy` is the mean of the last seven days.
     """
-    records = hospital_records(read_table(spark, data_dir, "landed_files"))
+    records = hospital_records(hospital_fields(read_table(spark, data_dir, "landed_files")))
     estimates = build_hospital_panels(checkpoint(records)).stacked().withColumnRenamed("state", "region")
     series = ["level", "region"]
     reported = regroup_mean(estimates, [*series, "date"], BED_COUNTS).withColumn("reported", F.lit(True))
@@ -47,21 +60,28 @@ def hospital_occupancy_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling_mean(shares, series, "date", "occupancy", into="weekly_occupancy")
 
 
-def hospital_records(files: DataFrame) -> DataFrame:
-    """Every record of the hospital files in one schema, whatever its file's header. `date` is still text."""
-    return csv_records(files.filter(F.col("path").startswith(HOSPITAL_FOLDER))).select(
+def hospital_fields(files: DataFrame) -> DataFrame:
+    """The `csv_records` of the hospital files."""
+    return csv_records(files.filter(F.col("path").startswith(HOSPITAL_FOLDER)))
+
+
+def hospital_records(fields: DataFrame, schema: Mapping[str, str] = HOSPITAL_MEASURES) -> DataFrame:
+    """The `hospital_fields` in one schema, whatever each file's header. `date` is still text."""
+
+    def typed(header: str, kind: str) -> Column:
+        return whole_number(field(header)) if kind == "bigint" else field(header).try_cast(kind)
+
+    return fields.select(
         "path",
         "record_no",
         field("state").alias("state"),
         field("state_name").alias("state_name"),
         field("collection_date").alias("date"),
-        *[whole_number(field(name)).alias(name) for name in BED_COUNTS],
-        field("notes").alias("notes"),
+        *[typed(header, kind).alias(plain_name(header)) for header, kind in schema.items()],
     )
 
 
 def build_hospital_panels(records: DataFrame) -> Levels:
     """The country's rows, which are the published ones and never sums, and all others. There are no counties."""
     dated = drop_description_rows(records, "date", DATE_FORMAT)
-    estimates = dated.select("state", "state_name", "date", *BED_COUNTS, "notes")
-    return Levels(*split_total(estimates, "state", COUNTRY))
+    return Levels(*split_total(dated.drop("path", "record_no"), "state", COUNTRY))

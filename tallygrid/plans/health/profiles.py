@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallygrid.functions import per_capita
 from tallygrid.operators.aggregate import regroup_mean, weighted_mean
 from tallygrid.plans.geography.counties import with_residents
-from tallygrid.plans.health.workbooks import MEASURES, VERSION_OVERRIDES, build_health_table
+from tallygrid.plans.health.workbooks import HEALTH_COLUMNS, build_health_table, chosen_sheet_rows
 from tallygrid.sources.tables import read_tables
 
 RATES = ("premature_deaths_per_100k", "smokers_pct", "obese_pct", "uninsured_pct")
@@ -19,8 +19,8 @@ def state_health_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     not count as 0. A county that its workbook lists twice counts once.
     """
     files, states, population = read_tables(spark, data_dir, "landed_files", "state_codes", "county_population")
-    table, _ = build_health_table(files, states, VERSION_OVERRIDES)
-    coded = table.withColumn("county_fips", F.col("fips").try_cast("bigint"))
-    counties = with_residents(regroup_mean(coded, ["county_fips", "state"], list(MEASURES)), population)
+    rows, _ = chosen_sheet_rows(files, states)
+    coded = build_health_table(rows).withColumn("county_fips", F.col("fips").try_cast("bigint"))
+    counties = with_residents(regroup_mean(coded, ["county_fips", "state"], HEALTH_COLUMNS), population)
     rates = counties.withColumn("premature_deaths_per_100k", per_capita("premature_deaths", "population"))
     return weighted_mean(rates, ["state"], RATES, "population")

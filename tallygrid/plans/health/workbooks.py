@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.functions import pad_code
+from tallygrid.functions.columns import plain_name
+from tallygrid.operators.checks import warn_of_lacking_columns
 from tallygrid.operators.joins import attach_dimension, require_dimension
 from tallygrid.operators.reshape import filter_entities, require_values, union_panels
 from tallygrid.sources.sinks import set_aside
@@ -19,13 +21,15 @@ WORKBOOK_PATH = r"(?s)\Ahealth/2020 Wellness Survey (.*) Data - v1_(0|[1-9][0-9]
 # The states for which a version other than 0 is to be used.
 VERSION_OVERRIDES = {"Ashkerrin": 1, "North Tessimor": 1}
 
-# The measures' headers and types.
-MEASURES = {
-    "premature_deaths": ("Premature Deaths", "bigint"),
-    "smokers_pct": ("Smokers Pct", "double"),
-    "obese_pct": ("Obese Pct", "double"),
-    "uninsured_pct": ("Uninsured Pct", "double"),
+# The headers that say which county a row is about, and the measures that are read unless the caller names others.
+HEALTH_LABELS = ("FIPS", "County")
+HEALTH_MEASURES = {
+    "Premature Deaths": "bigint",
+    "Smokers Pct": "double",
+    "Obese Pct": "double",
+    "Uninsured Pct": "double",
 }
+HEALTH_COLUMNS = list(map(plain_name, HEALTH_MEASURES))
 
 
 def health_table(
@@ -33,39 +37,51 @@ def health_table(
     data_dir: str,
     *,
     versions: Mapping[str, int] = VERSION_OVERRIDES,
+    schema: Mapping[str, str] = HEALTH_MEASURES,
     states: Sequence[str] | None = None,
+    path_pattern: str = WORKBOOK_PATH,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Every state's health workbook, or those of the named `states`, as one county table.
 
     Only a state's wanted version is read, even if later ones exist. Missing and unreadable workbooks give
-    no rows; they are listed in `unusable_workbooks`.
+    no rows; they are listed in `unusable_workbooks`. `schema` names the measures by header, with their types.
+    One that a workbook lacks is null, with a warning.
     """
     files, codes = read_tables(spark, data_dir, "landed_files", "state_codes")
-    table, unusable = build_health_table(files, codes, versions, states)
+    rows, unusable = chosen_sheet_rows(files, codes, versions, states, path_pattern)
     set_aside(unusable, out_dir, "unusable_workbooks")
-    return table
+    warn_of_lacking_columns(rows, "path", schema)
+    return build_health_table(rows, schema)
 
 
-def build_health_table(
-    files: DataFrame, codes: DataFrame, versions: Mapping[str, int], states: Sequence[str] | None = None
+def chosen_sheet_rows(
+    files: DataFrame,
+    codes: DataFrame,
+    versions: Mapping[str, int] = VERSION_OVERRIDES,
+    states: Sequence[str] | None = None,
+    path_pattern: str = WORKBOOK_PATH,
 ) -> tuple[DataFrame, DataFrame]:
-    """The county rows of the chosen workbooks, and the states whose workbook is missing or unreadable."""
+    """The `sheet_rows` of each state's wanted workbook, and the states whose workbook is missing or unreadable."""
     wanted = filter_entities(codes, "state_name", include=states)
-    chosen = select_versions(_versioned(files), "state_name", versions, keys=states)
-    rows = checkpoint(require_dimension(_versioned(sheet_rows(chosen)), wanted, ["state_name"]))
-    table = rows.filter(F.col("error").isNull()).select(
+    chosen = select_versions(_versioned(files, path_pattern), "state_name", versions, keys=states)
+    rows = checkpoint(require_dimension(_versioned(sheet_rows(chosen), path_pattern), wanted, ["state_name"]))
+    unreadable = require_values(rows, ["error"]).select("state_name", "path", "error")
+    missing = wanted.join(chosen, "state_name", "left_anti").select("state_name", F.lit("missing").alias("error"))
+    return rows.filter(F.col("error").isNull()), union_panels([unreadable, missing])
+
+
+def build_health_table(rows: DataFrame, schema: Mapping[str, str] = HEALTH_MEASURES) -> DataFrame:
+    """The `chosen_sheet_rows` with a typed column per measure."""
+    return rows.select(
         F.col("abbreviation").alias("state"),
         "state_name",
         "version",
         "sheet_row",
         pad_code(cell("FIPS", "string")).alias("fips"),
         cell("County", "string").alias("county_name"),
-        *[cell(header, kind).alias(name) for name, (header, kind) in MEASURES.items()],
+        *[cell(header, kind).alias(plain_name(header)) for header, kind in schema.items()],
     )
-    unreadable = require_values(rows, ["error"]).select("state_name", "path", "error")
-    missing = wanted.join(chosen, "state_name", "left_anti").select("state_name", F.lit("missing").alias("error"))
-    return table, union_panels([unreadable, missing])
 
 
 def workbook_cell_scan(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -109,8 +125,8 @@ def workbook_version_audit(
     )
 
 
-def _versioned(files: DataFrame) -> DataFrame:
+def _versioned(files: DataFrame, pattern: str = WORKBOOK_PATH) -> DataFrame:
     """The rows whose path is a health workbook's, with its `state_name` and `version`."""
-    state_name, version = (F.regexp_extract("path", WORKBOOK_PATH, group) for group in (1, 2))
+    state_name, version = (F.regexp_extract("path", pattern, group) for group in (1, 2))
     named = files.withColumns({"state_name": state_name, "version": version.try_cast("int")})
     return require_values(named, ["version"])

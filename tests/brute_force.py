@@ -3,6 +3,7 @@
 Each takes a job's result and the folder that it read. Inputs come from the shared SQL steps.
 """
 
+import csv
 import hashlib
 import html
 import io
@@ -301,8 +302,14 @@ def check_reopening_effect_estimate(result, data_dir):
         SELECT region, min(w.sunday) FROM weeks AS w JOIN troughs AS t USING (region)
         WHERE t.moved <= -10 AND w.sunday > t.sunday AND w.moved >= (1 - 1 / 3) * t.moved GROUP BY region""",
     )
-    assert tuples(result[["fips", "rebound_week"]]) <= tuples(rebounds)
-    assert result.donors.between(0, 10).all() and list(result.donors > 0) == list(result.expected_cases >= 0)
+    assert tuples(result[["fips", "rebound_week"]]) == tuples(rebounds)
+    assert list(result.donors > 0) == list(result.expected_cases >= 0) == list(result.status == "estimated")
+    assert list(result.observed_cases.isna()) == list(result.status.isin(["too_recent", "no_figures"]))
+    # All of a week's counties have the same donors to choose from: at least those that rebounded much later.
+    measured = result[result.observed_cases.notna()]
+    for week, donors in measured.groupby("rebound_week").donors:
+        later = (measured.rebound_week > week + pd.Timedelta(weeks=4)).sum()
+        assert min(later, 10) <= donors.min() == donors.max() <= 10
     assert_allclose(result.extra_cases, result.observed_cases - result.expected_cases)
 
 
@@ -357,6 +364,62 @@ def check_health_table(result, data_dir):
     assert tuples(result) == set(health_rows(data_dir))
 
 
+def check_care_feed_measures(result, data_dir):
+    def value(cell):
+        return (None, cell) if isinstance(cell, str) else (cell, None)
+
+    expected, sheets = set(), landed_sheets(data_dir)
+    for _, name, version, row, fips, *_ in health_rows(data_dir):
+        path = f"health/2020 Wellness Survey {name} Data - v1_{version}.xlsx"
+        cells = {sheets[path].get((1, column)): cell for (at, column), cell in sheets[path].items() if at == row}
+        measures = cells.keys() - {"FIPS", "County", None}
+        expected |= {("health", path, row, title, fips, None, *value(cells[title])) for title in measures}
+    files = query(data_dir, "SELECT path, content FROM landed_files WHERE path LIKE 'hospital/%'")
+    for path, content in files.itertuples(index=False):
+        for number, record in enumerate(csv.DictReader(io.StringIO(content.decode("utf-8-sig"), newline="")), start=1):
+            date = pd.to_datetime(record.pop("collection_date"), format="%d%b%Y", errors="coerce")
+            state, _ = record.pop("state"), record.pop("state_name")
+            for title, text in record.items() if pd.notna(date) else ():
+                cell = float(text) if re.fullmatch(r" *-?\d+(\.\d+)? *", text) else text
+                expected.add(("hospital", path, number, title, state or None, date.date(), *value(cell)))
+    for report in sql_result("SELECT * EXCLUDE (received_at) FROM facility_reports", data_dir).to_pylist():
+        number, about = report.pop("report_no"), (report["provider_number"], report.pop("week_ending"))
+        measures = [title for title in report if not title.startswith("provider_")]
+        expected |= {("facility", "facility_reports", number, name, *about, *value(report[name])) for name in measures}
+    assert tuples(result) == {row for row in expected if row[-2] is not None or row[-1]}
+
+
+def check_county_care_daily(result, data_dir):
+    expected = query(
+        data_dir,
+        """WITH homes AS (
+            SELECT provider_number, arg_max(provider_zip, report_no) AS zip FROM facility_reports GROUP BY ALL
+        ), weights AS (
+            SELECT zip, printf('%05d', fips) AS region, 1 / count(*) OVER (PARTITION BY zip) AS weight
+            FROM (SELECT DISTINCT * FROM zip_counties)
+        ), days AS (FROM {case_panels} WHERE level = 'county'), figures AS (
+            SELECT provider_number, date, max(residents_total_confirmed) AS cases, max(residents_total_deaths) AS deaths
+            FROM facility_reports JOIN (SELECT DISTINCT date FROM days) ON week_ending <= date GROUP BY ALL
+        ), residents AS (
+            SELECT region, date, sum(weight * cases) AS resident_cases, sum(weight * deaths) AS resident_deaths
+            FROM figures JOIN homes USING (provider_number) JOIN weights USING (zip) GROUP BY ALL
+        ), beds AS (
+            SELECT state, date, sum(beds_occupied) / sum(beds_total) AS bed_occupancy FROM {hospital_panels}
+            WHERE level = 'state' AND beds_occupied + beds_total IS NOT NULL GROUP BY ALL HAVING sum(beds_total) > 0
+        )
+        SELECT region AS fips, date, state, new_cases_per_100k, daily_frac_positive, bed_occupancy,
+            resident_cases, resident_deaths
+        FROM days LEFT JOIN {testing_panels} USING (level, region, date)
+        LEFT JOIN beds USING (state, date) LEFT JOIN residents USING (region, date)""",
+    )
+    in_order = sorted(health_rows(data_dir), key=lambda row: (row[0], row[3]))
+    health = pd.DataFrame([(row[4], *row[6:]) for row in in_order], columns=["fips", *result.columns[6:10]])
+    expected = expected.merge(health.drop_duplicates("fips"), how="left")[result.columns]
+    pd.testing.assert_frame_equal(
+        *(table.sort_values(["fips", "date"], ignore_index=True) for table in (result, expected)), rtol=1e-9
+    )
+
+
 def check_state_health_profiles(result, data_dir):
     residents = query(data_dir, "FROM {first_population} WHERE population > 0").set_index("county_fips").population
     listed = [(row[0], int(row[4]), *row[6:]) for row in health_rows(data_dir) if row[4] and int(row[4]) in residents]
