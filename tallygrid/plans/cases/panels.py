@@ -14,6 +14,7 @@ from tallygrid.plans.cases.series import paired_series
 from tallygrid.plans.geography.counties import by_state_code, population_dimension
 from tallygrid.plans.levels import COUNTRY, START_DATE, Levels, deliver
 from tallygrid.sources.tables import read_tables
+from tallygrid.workspace import stage
 
 COUNTER_ARRAYS = {"cases": "totals", "deaths": "death_totals"}
 COUNTERS = list(COUNTER_ARRAYS)
@@ -40,11 +41,14 @@ def build_case_panels(
 
     `compat` reproduces two figures of earlier publications: national new deaths are the total less its
     trailing mean, and new deaths per 100,000 are null rather than 0 without a population.
+
+    All three levels unfold the same compact county rows, which are therefore staged: each feed is read once.
     """
-    counties = reporting_counties(counts, population, start)
+    residents = stage(population_dimension(population))
+    counties = _listed_series(counts, residents, start).transform(stage)
     county = county_days(counties)
 
-    country_population, state_population = rollup_population(population_dimension(population), ["state"])
+    country_population, state_population = rollup_population(residents, ["state"])
     _, state_sums = rollup_sum(_county_totals(counties.transform(by_state_code)), ["state"], "date", COUNTERS)
     state = require_dimension(state_sums, state_population, ["state"]).withColumnRenamed("state", "region")
     [country_sums] = rollup_sum(state, [], "date", COUNTERS)
@@ -66,9 +70,12 @@ def reporting_counties(counts: DataFrame, population: DataFrame, start: dt.date
 
     Deaths count only where both feeds give the county the same state code.
     """
+    return _listed_series(counts, population_dimension(population), start)
+
 
+def _listed_series(counts: DataFrame, residents: DataFrame, start: dt.date | None) -> DayArrays:
     def describe(pairs: DataFrame) -> DataFrame:
-        listed = require_dimension(pairs, population_dimension(population).drop("state"), ["county_fips"])
+        listed = require_dimension(pairs, residents.drop("state"), ["county_fips"])
         deaths = F.when(F.col("state_fips") == F.col("death_state_fips"), F.col("death_totals"))
         return listed.withColumns({"region": pad_code("county_fips"), "death_totals": deaths})
 

@@ -9,12 +9,10 @@ from tallygrid.functions import positive, week_end
 from tallygrid.operators.aggregate import keep_last
 from tallygrid.operators.joins import attach_measures
 from tallygrid.operators.reshape import require_values, union_panels
-from tallygrid.plans.care.hospitals import build_hospital_panels, hospital_records
+from tallygrid.plans.care.hospitals import build_hospital_panels, hospital_fields, hospital_records
 from tallygrid.plans.dashboard.combined import ECONOMY, KEY, Panels, county_observations, national_economy
-from tallygrid.plans.geography.names import resolve_names
 from tallygrid.plans.housing.panels import HOUSING
-from tallygrid.plans.levels import Levels
-from tallygrid.plans.mobility.panels import smoothed_places
+from tallygrid.plans.mobility.panels import state_mobility
 from tallygrid.plans.testing.panels import build_testing_panels, pooled_results
 
 DAILY_FAMILIES = ("cases", "mobility", "employment", "housing")
@@ -100,11 +98,11 @@ def state_weekly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         return by_week(panel).filter(F.weekday("date") == calendar.SUNDAY.value).select(*key, figure)
 
     tests = pooled_results(by_week(build_testing_panels(results, population).state), key).drop("testing_days")
-    estimates = by_week(build_hospital_panels(hospital_records(files)).state.distinct())
+    estimates = by_week(build_hospital_panels(hospital_records(hospital_fields(files))).state.distinct())
     beds = (
         require_values(estimates, ["beds_occupied", "beds_total"])
         .groupBy(*key)
         .agg((F.sum("beds_occupied") / positive(F.sum("beds_total"))).alias("bed_occupancy"))
     )
-    mobility = on_sundays(resolve_names(Levels.split(smoothed_places(reports)).state, states), "overall_pct_change")
+    mobility = on_sundays(state_mobility(reports, states), "overall_pct_change")
     return attach_measures(on_sundays(panels.cases.state, "new_cases_per_100k"), [tests, beds, mobility], key)

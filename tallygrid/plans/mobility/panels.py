@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from tallygrid.functions import pad_code
 from tallygrid.operators.aggregate import keep_last
-from tallygrid.operators.reshape import at_depth, require_values, since
+from tallygrid.operators.reshape import at_depth, require_values, since, split_by_depth
 from tallygrid.operators.windows import smooth
 from tallygrid.plans.geography.names import named_place, resolve_names
 from tallygrid.plans.levels import COUNTRY, START_DATE, Levels, deliver
 from tallygrid.plans.mobility.reports import PLACE, domestic_reports, overall_index, undated_reports
 from tallygrid.sources.schemas import MOBILITY_MEASURES
-from tallygrid.sources.sinks import set_aside
+from tallygrid.sources.sinks import set_aside, write_table
 from tallygrid.sources.tables import read_tables
+from tallygrid.workspace import scratch_folder
 
 MOBILITY = [*MOBILITY_MEASURES, "overall_pct_change"]
 SERIES = ["place", "level"]
@@ -35,15 +36,22 @@ def mobility_panels(
 def build_mobility_panels(
     reports: DataFrame, states: DataFrame, counties: DataFrame, start: dt.date | None = START_DATE
 ) -> Levels:
-    """The three mobility panels. Places whose names match no lookup exactly are left out."""
-    places = smoothed_places(reports, start)
-    _, state, county = Levels.split(_resolved(places, states, counties))
-    return Levels(national_mobility(places), state, county)
+    """The three mobility panels, from one pass over the feed. Places whose names match no lookup are left out."""
+    resolved = _resolved(smoothed_places(reports, start), states, counties)
+    return Levels.split(write_table(resolved, scratch_folder(reports.sparkSession, "mobility"), partition_by="level"))
 
 
-def national_mobility(places: DataFrame) -> DataFrame:
-    """The country's panel from `smoothed_places`. It needs no lookup."""
-    return Levels.split(places).country.select(F.lit(COUNTRY).alias("region"), "date", *MOBILITY)
+def national_mobility(reports: DataFrame, start: dt.date | None = START_DATE) -> DataFrame:
+    """The country's panel alone. It needs no lookup, and the scan skips the reports on states and counties."""
+    on_country, _, _ = split_by_depth(reports, PLACE)
+    return smoothed_places(on_country, start).select(F.lit(COUNTRY).alias("region"), "date", *MOBILITY)
+
+
+def state_mobility(reports: DataFrame, states: DataFrame, start: dt.date | None = START_DATE) -> DataFrame:
+    """The states' panel alone. The scan skips the reports on counties."""
+    _, on_states, _ = split_by_depth(reports, PLACE)
+    named = resolve_names(smoothed_places(on_states, start), states)
+    return named.select(F.col("state").alias("region"), "date", *MOBILITY)
 
 
 def latest_by_place(reports: DataFrame, start: dt.date | None = START_DATE) -> DataFrame:

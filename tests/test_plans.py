@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tallygrid.catalog import jobs
+from tests.plan_log import Plans, recorded_plans
 from tests.support import sample_dir, settings
 
 AS_IF_LARGE = {
@@ -21,6 +22,17 @@ def plan_of(spark, name: str) -> str:
         return jobs()[name](spark, sample_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
 
 
+def all_plans_of(spark, name: str) -> Plans:
+    """The steps of every plan that a job runs."""
+    with settings(spark, AS_IF_LARGE), recorded_plans(spark) as plans:
+        jobs()[name](spark, sample_dir("sf0.001")).write.format("noop").mode("overwrite").save()
+    return plans
+
+
+def all_steps_as_text(spark, name: str) -> str:
+    return "\n".join(step["simpleString"] for step in all_plans_of(spark, name))
+
+
 def shuffle_keys(plan: str) -> list[list[str]]:
     return [re.findall(r"(\w+)#", keys) for keys in re.findall(r" Exchange hashpartitioning\((.*)\)", plan)]
 
@@ -61,10 +73,42 @@ def test_mobility_is_shuffled_once_to_drop_repeats_and_once_for_window_and_looku
     ],
 )
 def test_only_the_needed_columns_are_read(spark, name, read, skipped):
-    plan = plan_of(spark, name)
+    plan = all_steps_as_text(spark, name)
     assert read in plan and skipped not in plan
 
 
 @pytest.mark.parametrize("name", ["case_panels", "demographic_profiles", "employment_panels", "housing_panels"])
 def test_panels_force_no_broadcast_and_call_no_python(spark, name):
     assert not re.search("Broadcast|Python|InPandas|InArrow", plan_of(spark, name))
+
+
+def test_a_refresh_reads_each_large_feed_once(spark):
+    plans = all_plans_of(spark, "dashboard_refresh")
+    assert [len(plans.scans_of(table)) for table in ("mobility_reports", "county_counts", "employment_lines")] == [1] * 3
+
+
+@pytest.mark.parametrize(
+    ("name", "column"),
+    [
+        ("combined_country_daily", "sub_region_1"),
+        ("combined_state_daily", "sub_region_2"),
+        ("state_weekly_scorecard", "sub_region_2"),
+    ],
+)
+def test_upper_levels_skip_the_reports_below_them_in_the_scan(spark, name, column):
+    [scan] = all_plans_of(spark, name).scans_of("mobility_reports")
+    assert f"IsNull({column})" in scan["PushedFilters"]
+
+
+@pytest.mark.parametrize("name", ["mobility_feed_validation", "fuzzy_place_matching", "mobility_panels"])
+def test_only_rows_that_were_combined_first_are_shuffled_by_state_alone(spark, name):
+    def source(step: dict) -> dict:
+        [child] = step["children"]
+        return source(child) if child["nodeName"].startswith("WholeStageCodegen") else child
+
+    by_state = [
+        step
+        for step in all_plans_of(spark, name)
+        if shuffle_keys(f" {step['simpleString']}") in ([["state"]], [["sub_region_1"]])
+    ]
+    assert by_state and all("Aggregate" in source(step)["nodeName"] for step in by_state)

@@ -13,6 +13,7 @@ from tallygrid.catalog import jobs
 from tallygrid.sources.schemas import TABLES
 from tallygrid.sqlspec import load_sql, sql_names
 from tests import brute_force
+from tests.plan_log import recorded_plans
 from tests.support import assert_same_table, run_ahead, sample_dir, sql_result, write_part
 
 NEVER_NULL = {"row_no", "report_no", "feed", "id", "received_at"}
@@ -53,19 +54,20 @@ def data_dir(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def runs(request, spark, data_dir):
-    def run(job: str) -> tuple[pa.Table, str]:
-        result = jobs()[job](spark, data_dir)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+    def run(job: str) -> tuple[pa.Table, set[str]]:
+        with recorded_plans(spark) as plans:
+            result = jobs()[job](spark, data_dir).toArrow()
+        return result, {step["nodeName"] for step in plans}
 
     with run_ahead(request, run) as started:
         yield started
 
 
 @pytest.mark.parametrize("job", jobs())
-def test_job_is_right_and_its_plan_scales(job, runs, data_dir):
-    result, plan = runs[job].result()
+def test_job_is_right_and_all_its_plans_scale(job, runs, data_dir):
+    result, steps = runs[job].result()
     assert result.num_rows > 0
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    assert steps and steps.isdisjoint(UNSCALABLE_STEPS)
     if job in sql_names():
         assert_same_table(result, sql_result(load_sql(job), data_dir))
     else:
