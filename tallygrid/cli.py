@@ -7,12 +7,15 @@ import json
 import logging
 import sys
 from collections.abc import Sequence
+from contextlib import nullcontext
+
+from pyspark.sql import SparkSession
 
 from tallygrid.catalog import Job, jobs, purpose
 from tallygrid.operators.checks import FeedError
 from tallygrid.session import get_session
 from tallygrid.sources.downloads import import_downloads
-from tallygrid.workspace import stage
+from tallygrid.workspace import stage, tidy
 
 _DATE = {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
@@ -30,6 +33,12 @@ OPTIONS = {
     "cutoffs": {**_DATE, "nargs": "+", "help": "the past refresh dates to reconstruct"},
     "origins": {**_DATE, "nargs": "+", "help": "the dates to forecast from"},
     "train_through": {**_DATE, "help": "the last week to train on"},
+    "report": {"metavar": "TXT", "help": "read the labor report from these text files"},
+    "schema": {"type": json.loads, "metavar": "JSON", "help": "the type of each wanted measure, by header"},
+    "schemas": {"type": json.loads, "metavar": "JSON", "help": "per feed, the type of each wanted measure"},
+    "path_pattern": {"metavar": "REGEX", "help": "a workbook's path, with groups for state name and version"},
+    "received_at": {"type": dt.datetime.fromisoformat, "metavar": "TIME", "help": "when the files were downloaded"},
+    "facility_measures": {"type": json.loads, "metavar": "JSON", "help": "further nursing home columns and types"},
     "files_per_batch": {"type": int, "metavar": "N", "help": "the most input files to take in one batch"},
 }
 
@@ -42,18 +51,24 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tallygrid").setLevel(logging.INFO)
     spark = get_session(f"tallygrid {command}")
     try:
-        if command == "import_downloads":
-            print("Imported:", ", ".join(import_downloads(spark, options["downloads"], data_dir)) or "nothing")
-            return 0
-        result_dir = options.pop("result", None)
-        result = jobs()[command](spark, data_dir, **options)
-        (stage(result, result_dir) if result_dir else result).show()
+        with tidy(spark) if options.pop("tidy", False) else nullcontext():
+            _run(spark, command, data_dir, options)
     except FeedError as error:
         print(f"{command} stopped: {error}", file=sys.stderr)
         return 1
     return 0
 
 
+def _run(spark: SparkSession, command: str, data_dir: str, options: dict) -> None:
+    if command == "import_downloads":
+        names = import_downloads(spark, options.pop("downloads"), data_dir, **options)
+        print("Imported:", ", ".join(names) or "nothing")
+        return
+    result_dir = options.pop("result", None)
+    result = jobs()[command](spark, data_dir, **options)
+    (stage(result, result_dir) if result_dir else result).show()
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="tallygrid", description="Daily regional tables from untidy feeds.")
@@ -63,11 +78,6 @@ def build_parser() -> argparse.ArgumentParser:
     for job in jobs().values():
         command = _add_command(commands, job)
         command.add_argument("--result", metavar="DIR", help="a new folder for the job's result, as Parquet")
-        for name in list(inspect.signature(job).parameters)[2:]:
-            if name == "out_dir":
-                command.add_argument("--out", dest=name, required=True, metavar="DIR", help="where the job writes")
-            else:
-                command.add_argument(f"--{name.replace('_', '-')}", **OPTIONS[name])
     return parser
 
 
@@ -80,4 +90,10 @@ def _add_command(commands: argparse.Action, function: Job) -> argparse.ArgumentP
         argument_default=argparse.SUPPRESS,
     )
     command.add_argument("--data", required=True, metavar="DIR", help="the folder of input tables")
+    command.add_argument("--tidy", action="store_true", help="remove this run's intermediate tables at its end")
+    for name in function.__kwdefaults__ or ():
+        if name == "out_dir":
+            command.add_argument("--out", dest=name, required=True, metavar="DIR", help="where the job writes")
+        else:
+            command.add_argument(f"--{name.replace('_', '-')}", **OPTIONS[name])
     return command

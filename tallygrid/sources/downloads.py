@@ -1,14 +1,16 @@
 """Turning downloaded files, as their publishers lay them out, into the input tables."""
 
+import datetime as dt
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.operators.reshape import conform, union_panels
 from tallygrid.operators.wide import day_columns, month_columns
 from tallygrid.session import side_by_side
+from tallygrid.sources.changes import RECEIVED, ChangeLog
 from tallygrid.sources.delimited import read_feed, read_header, read_lines, read_wide_feed
 from tallygrid.sources.files import Folder
 from tallygrid.sources.landed import read_files
@@ -88,21 +90,57 @@ LABOR_REPORT = "employment.txt"
 # Folders whose files are kept whole, in `landed_files`.
 LANDED_FOLDERS = ("cases", "health", "hospital")
 
+# The tables that streaming jobs follow. They grow by each download's changes instead of being replaced.
+CHANGE_LOGS = {
+    "mobility_reports": ChangeLog(
+        ["country_region_code", "sub_region_1", "sub_region_2", "report_date"], "report_no", labels=["country_region"]
+    ),
+    "facility_reports": ChangeLog(["provider_number", "week_ending"], "report_no"),
+    "testing_daily": ChangeLog(["feed", "state", "report_date"], "row_no"),
+}
+
+
+def import_downloads(
+    spark: SparkSession,
+    download_dir: str,
+    data_dir: str,
+    *,
+    received_at: dt.date | None = None,
+    facility_measures: Mapping[str, str] | None = None,
+) -> list[str]:
+    """Update the tables in `data_dir` for which `download_dir` has files, and return their names.
+
+    The mobility, nursing home and testing tables are logs: only new and revised records are appended, under
+    higher numbers, so an import may be repeated and streams see each revision once. Other tables are replaced.
+
+    A row was received at the time in its file's `received_at` column, or else at the date or time given here,
+    or else now. `facility_measures` names further columns of the nursing home file to keep, with their types.
+    """
+    tables = read_downloads(spark, download_dir, received_at, facility_measures)
+
+    def store(name: str) -> None:
+        save = CHANGE_LOGS[name].append if name in CHANGE_LOGS else write_table
+        save(tables[name], table_path(data_dir, name))
 
-def import_downloads(spark: SparkSession, download_dir: str, data_dir: str) -> list[str]:
-    """Replace the tables in `data_dir` for which `download_dir` has files, and return their names."""
-    tables = read_downloads(spark, download_dir)
-    side_by_side(spark, lambda name: write_table(tables[name], table_path(data_dir, name)), tables)
+    side_by_side(spark, store, tables)
     return list(tables)
 
 
-def read_downloads(spark: SparkSession, download_dir: str) -> dict[str, DataFrame]:
+def read_downloads(
+    spark: SparkSession,
+    download_dir: str,
+    received_at: dt.date | None = None,
+    facility_measures: Mapping[str, str] | None = None,
+) -> dict[str, DataFrame]:
     """The input tables that the files in `download_dir` make up. Columns that no file supplies are null."""
     folder = Folder(spark, download_dir)
+    further = {"facility_reports": facility_measures or {}}
+    found = side_by_side(spark, lambda name: _read_download(folder, name, further), folder.names())
     pieces: dict[str, list[DataFrame]] = {}
-    for table, rows in filter(None, side_by_side(spark, lambda name: _read_download(folder, name), folder.names())):
+    for table, rows in filter(None, found):
         pieces.setdefault(table, []).append(rows)
-    return {table: _assemble(table, frames) for table, frames in pieces.items()}
+    received = F.lit((received_at or dt.datetime.now()).isoformat()).cast("timestamp_ntz")
+    return {table: _assemble(table, frames, received) for table, frames in pieces.items()}
 
 
 def read_census_workbook(spark: SparkSession, path: str) -> DataFrame:
@@ -111,11 +149,12 @@ def read_census_workbook(spark: SparkSession, path: str) -> DataFrame:
     return read_workbooks(spark, path, columns).select(*columns)
 
 
-def _read_download(folder: Folder, name: str) -> tuple[str, DataFrame] | None:
+def _read_download(folder: Folder, name: str, further: Mapping[str, Mapping]) -> tuple[str, DataFrame] | None:
     """The table that a file or folder belongs to, and its rows; None if the name is not known."""
     spark, path = folder.spark, f"{folder.path}/{name}"
     if name in CSV_LAYOUTS:
-        return CSV_LAYOUTS[name].table, _read_csv(spark, path, CSV_LAYOUTS[name])
+        layout = CSV_LAYOUTS[name]
+        return layout.table, _read_csv(spark, path, layout, further.get(layout.table, {}))
     if name in LANDED_FOLDERS:
         within_downloads = F.substr("path", F.lit(len(f"{folder.full_path}/") + 1))
         return "landed_files", read_files(spark, path).withColumn("path", within_downloads)
@@ -126,13 +165,13 @@ def _read_download(folder: Folder, name: str) -> tuple[str, DataFrame] | None:
     return None
 
 
-def _read_csv(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
-    declared = TABLES[layout.table]
+def _read_csv(spark: SparkSession, path: str, layout: CsvLayout, further: Mapping[str, str]) -> DataFrame:
+    declared = TABLES[layout.table] | {RECEIVED: "timestamp_ntz"}
     names = dict(layout.headers)
-    if layout.optional_headers:
+    if optional := {**layout.optional_headers, **({RECEIVED: RECEIVED} if layout.table in CHANGE_LOGS else {})}:
         present = read_header(spark, path)
-        names |= {header: name for header, name in layout.optional_headers.items() if header in present}
-    schema = {header: declared[name] for header, name in names.items()}
+        names |= {header: name for header, name in optional.items() if header in present}
+    schema = {**further, **{header: declared[name] for header, name in names.items()}}
     order = next((name for name in ("row_no", "report_no") if name in declared), None)
     if layout.table not in PERIOD_COLUMNS:
         rows = read_feed(spark, path, schema, order, multi_line=layout.has_free_text)
@@ -146,12 +185,13 @@ def _read_csv(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
     return named.withColumn("feed", F.lit(layout.feed)) if layout.feed else named
 
 
-def _assemble(name: str, frames: list[DataFrame]) -> DataFrame:
+def _assemble(name: str, frames: list[DataFrame], received: Column) -> DataFrame:
     """Append a table's files, interleaving their row numbers so that these stay unique and in order."""
     if "row_no" in TABLES[name]:
         frames = [frame.withColumn("row_no", F.col("row_no") * len(frames) + i) for i, frame in enumerate(frames)]
     table = union_panels(frames)
     absent = {column: F.lit(None).cast(kind) for column, kind in TABLES[name].items() if column not in table.columns}
-    if "received_at" in absent:
-        absent["received_at"] = F.localtimestamp()
-    return as_declared(table.withColumns(absent), name)
+    if name not in CHANGE_LOGS:
+        return as_declared(table.withColumns(absent), name)
+    own_time = [RECEIVED] if RECEIVED in table.columns else []
+    return table.withColumns(absent | {RECEIVED: F.coalesce(*own_time, received)})
