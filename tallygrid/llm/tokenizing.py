@@ -4,7 +4,6 @@ import json
 from collections.abc import Callable
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
@@ -15,6 +14,9 @@ from tallygrid.llm.words import WordMemo, cut_before_spaces
 # The bytes that a byte-level vocabulary writes as themselves. The others are written, in order, from U+0100 on.
 _VISIBLE_BYTES = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
 
+# The pattern matcher of tiktoken runs out of stack on about a million blanks in a row.
+_LONGEST_RANKED_WORD = 10_000
+
 _IDS = pa.list_(pa.int32())
 
 
@@ -31,17 +33,23 @@ class TokenizerFile:
 
     def encoder(self) -> Callable[[pa.Array], pa.ListArray]:
         """A function from texts to their ids, to be made once per task."""
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+
+        def by_library(text: str) -> list[int]:
+            return tokenizer.encode(text, add_special_tokens=False).ids
+
         if self._ranks is None:
-            tokenizer = Tokenizer.from_str(self._definition)
-            tokenizer.encode_special_tokens = True
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
-            return lambda texts: pa.array(
-                [np.int32(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts.to_pylist()], _IDS
-            )
-
-        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={})
-        word_ids = WordMemo(lambda words: pa.array(list(map(encoding.encode_ordinary, words)), _IDS))
+            return lambda texts: pa.array(map(by_library, texts.to_pylist()), _IDS)
+
+        ranked = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={})
+
+        def encode_word(word: str) -> list[int]:
+            return ranked.encode_ordinary(word) if len(word) <= _LONGEST_RANKED_WORD else by_library(word)
+
+        word_ids = WordMemo(lambda words: pa.array(map(encode_word, words), _IDS))
 
         def encode(texts: pa.Array) -> pa.ListArray:
             words = cut_before_spaces(texts)

@@ -51,6 +51,12 @@ def test_encoding_by_ranks_gives_the_ids_of_the_library(encoders, text):
     assert own(pa.array([text])).to_pylist() == [library(text)]
 
 
+def test_a_million_blanks_in_a_row_are_encoded(encoders):
+    own, library = encoders
+    text = "a" + " " * 1_100_000 + "b"
+    assert own(pa.array([text])).to_pylist() == [library(text)]
+
+
 def test_a_tokenizer_of_another_kind_is_run_by_its_library():
     texts = ["Mixed CASE  text", ""]
     found = TokenizerFile(tokenizer_file("word_bpe_49k.json")).encoder()(pa.array(texts))
