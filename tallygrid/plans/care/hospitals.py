@@ -10,7 +10,7 @@ from tallygrid.functions.columns import plain_name
 from tallygrid.operators.aggregate import regroup_mean
 from tallygrid.operators.checks import warn_of_lacking_columns
 from tallygrid.operators.resample import densify, interpolate
-from tallygrid.operators.reshape import drop_description_rows, split_total
+from tallygrid.operators.reshape import conform, drop_description_rows, split_total
 from tallygrid.operators.windows import rolling_mean
 from tallygrid.plans.levels import COUNTRY, Levels, deliver
 from tallygrid.sources.landed import csv_records, field
@@ -84,4 +84,4 @@ def hospital_records(fields: DataFrame, schema: Mapping[str, str] = HOSPITAL_MEA
 def build_hospital_panels(records: DataFrame) -> Levels:
     """The country's rows, which are the published ones and never sums, and all others. There are no counties."""
     dated = drop_description_rows(records, "date", DATE_FORMAT)
-    return Levels(*split_total(dated.drop("path", "record_no"), "state", COUNTRY))
+    return Levels(*split_total(conform(dated, keep=records.columns, drop=["path", "record_no"]), "state", COUNTRY))

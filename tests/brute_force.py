@@ -407,14 +407,13 @@ def check_county_care_daily(result, data_dir):
             SELECT state, date, sum(beds_occupied) / sum(beds_total) AS bed_occupancy FROM {hospital_panels}
             WHERE level = 'state' AND beds_occupied + beds_total IS NOT NULL GROUP BY ALL HAVING sum(beds_total) > 0
         )
-        SELECT region AS fips, date, state, new_cases_per_100k, daily_frac_positive, bed_occupancy,
-            resident_cases, resident_deaths
-        FROM days LEFT JOIN {testing_panels} USING (level, region, date)
-        LEFT JOIN beds USING (state, date) LEFT JOIN residents USING (region, date)""",
+        SELECT region AS fips, date, state, new_cases_per_100k, bed_occupancy, resident_cases, resident_deaths
+        FROM days LEFT JOIN beds USING (state, date) LEFT JOIN residents USING (region, date)""",
     )
+    tests = query(data_dir, "SELECT region AS fips, date, daily_frac_positive FROM {testing_panels}")
     in_order = sorted(health_rows(data_dir), key=lambda row: (row[0], row[3]))
     health = pd.DataFrame([(row[4], *row[6:]) for row in in_order], columns=["fips", *result.columns[6:10]])
-    expected = expected.merge(health.drop_duplicates("fips"), how="left")[result.columns]
+    expected = expected.merge(tests, how="left").merge(health.drop_duplicates("fips"), how="left")[result.columns]
     pd.testing.assert_frame_equal(
         *(table.sort_values(["fips", "date"], ignore_index=True) for table in (result, expected)), rtol=1e-9
     )
