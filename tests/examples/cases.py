@@ -49,7 +49,9 @@ EXAMPLES = {
         [(1001, 10, math.log(2), math.log(127 / 128), 1), (1003, 10, 0, math.log(21), None)],
     ),
     "county_peak_timing": Example(
-        counts(series(1001, with_weekly(3, 5, 5)), series(1001, with_weekly(2, 1, 1), "deaths"), series(1003, [4] * 10)),
+        counts(
+            series(1001, with_weekly(3, 5, 5)), series(1001, with_weekly(2, 1, 1), "deaths"), series(1003, [4] * 10)
+        ),
         "county_fips peak_case_date peak_cases peak_death_date peak_deaths lag_days",
         [(1001, march(9), 5, march(8), 2, -1), (1003, None, None, None, None, None)],
     ),
@@ -62,7 +64,12 @@ EXAMPLES = {
     "county_weekly_growth": Example(
         counts(series(1001, [10] * 7 + [20] * 7 + [80] * 7 + [70])),
         "week_ending weekly_cases growth doubling_days",
-        [(march(1), None, None, None), (march(8), 10, None, 7), (march(15), 60, 5, 3.5), (march(22), -10, -7 / 6, None)],
+        [
+            (march(1), None, None, None),
+            (march(8), 10, None, 7),
+            (march(15), 60, 5, 3.5),
+            (march(22), -10, -7 / 6, None),
+        ],
     ),
     "lagged_fatality_ratio": Example(
         counts(

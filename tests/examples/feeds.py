@@ -73,7 +73,7 @@ def mobility(*reports: Mapping) -> dict:
 def labor(*records: tuple[int, str, int, float]) -> dict:
     """Records of county, period, employed and rate, in a labor force of 1,000."""
     lines = (
-        f" CN | {fips // 1000:02} | {fips % 1000:03} | Name | {period} | 1,000 | {employed} | {1000 - employed} | {rate}"
+        f" CN | {fips // 1000:02} | {fips % 1000:03} | Elm | {period} | 1,000 | {employed} | {1000 - employed} | {rate}"
         for fips, period, employed, rate in records
     )
     return {"employment_lines": numbered("line_no", ({"line": line} for line in lines))}

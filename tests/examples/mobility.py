@@ -81,7 +81,7 @@ EXAMPLES = {
         [(march(1), -30, 2, 400, -20, -10), (march(2), -5, 0, 0, None, None)],
     ),
     "unmatched_mobility_places": Example(
-        mobility(*daily("Elm", [0]), *daily("elm", [0, 0]), *daily("Oak", [0]), report("Elm", "never", 0, state="Zland"))
+        mobility(*daily("Elm", [0]), *daily("elm", [0, 0]), *daily("Oak", [0]), report("Elm", "n/a", 0, state="Zland"))
         | lookups((1001, "Elm", "AAA"), (1003, "Oak", "AAA"), (1510, "Oak", "AAA")),
         "sub_region_1 sub_region_2 reason matches reports",
         [

@@ -9,9 +9,13 @@ from tallygrid.plans.health.workbooks import health_table
 from tests.examples.feeds import lookups
 from tests.support import day, rows, workbook, write_part, write_rows
 
-SHEET = [["FIPS", "County", "Drinkers Pct", None, "Note"], [1001, "Elm", 7.5, 1, "12"], ["1003", "Oak", "<10", None, ""]]
+SHEET = [
+    ["FIPS", "County", "Drinkers Pct", None, "Note"],
+    [1001, "Elm", 7.5, 1, "12"],
+    ["1003", "Oak", "<10", None, ""],
+]
 FILES = {
-    "hospital/1.csv": b"state,collection_date,Vents,Date,Vents\nArea,Day,a,b,c\nUS,01APR2020, 07 ,,9\n,02APR2020,NA,x,9",
+    "hospital/1.csv": b"state,collection_date,Vents,Date,Vents\nArea,Day,a,b\nUS,01APR2020, 07 ,,9\n,02APR2020,NA,x,9",
     "hospital/2.csv": b"collection_date,state,share\n03APR2020,AAA,-0.5\n",
     "health/2020 Wellness Survey Aland Data - v1_0.xlsx": workbook(SHEET),
     "surveys/Bland-0.xlsx": workbook(SHEET[:2]),
@@ -64,7 +68,11 @@ def test_a_schema_picks_and_types_measures_and_gaps_are_warned_of(spark, data_di
 
 def test_the_hospital_and_health_tables_take_the_callers_measures(spark, data_dir, caplog):
     panels = hospital_panels(spark, data_dir, schema={"Vents": "bigint", "share": "double"})
-    assert rows(panels, "date", "vents", "share") == [(day(4, 1), 7, None), (day(4, 2), None, None), (day(4, 3), None, -0.5)]
+    assert rows(panels, "date", "vents", "share") == [
+        (day(4, 1), 7, None),
+        (day(4, 2), None, None),
+        (day(4, 3), None, -0.5),
+    ]
     assert "hospital/1.csv, lack the column share" in caplog.text
     table = health_table(spark, data_dir, schema={"Drinkers Pct": "double"}, path_pattern=r"surveys/(.*)-(\d+)\.xlsx")
     assert rows(table, "state", "fips", "drinkers_pct") == [("BBB", "01001", 7.5)]

@@ -22,7 +22,11 @@ def download(spark, tmp_path):
 
     def run(records, received_at):
         header = ["country_region_code", "country_region", "sub_region_1", "sub_region_2", "date", *MOBILITY_MEASURES]
-        lines = [f"US,{received_at},Aland,{name},2020-03-{n:02},,,,,{'' if x is None else x}," for name, n, x in records]
+        # The country's name differs in every download, which is no revision.
+        lines = [
+            f"US,As of {received_at},Aland,{county},{day(3, number)},,,,,{'' if value is None else value},"
+            for county, number, value in records
+        ]
         (tmp_path / "mobility.csv").write_text("\n".join([",".join(header), *lines]))
         import_downloads(spark, tmp_path, tmp_path / "data", received_at=received_at)
         log = read_table(spark, tmp_path / "data", "mobility_reports")

@@ -84,7 +84,8 @@ def test_panels_force_no_broadcast_and_call_no_python(spark, name):
 
 def test_a_refresh_reads_each_large_feed_once(spark):
     plans = all_plans_of(spark, "dashboard_refresh")
-    assert [len(plans.scans_of(table)) for table in ("mobility_reports", "county_counts", "employment_lines")] == [1] * 3
+    for table in ("mobility_reports", "county_counts", "employment_lines"):
+        assert len(plans.scans_of(table)) == 1
 
 
 @pytest.mark.parametrize(
