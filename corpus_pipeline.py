@@ -5,6 +5,8 @@ those rows that they keep, with the columns that they were given. Every stage ac
 operator's description says what becomes of nulls, ties and repeated rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygrid.llm.corpus import read_corpus
@@ -13,7 +15,8 @@ from tallygrid.llm.language import keep_identified
 from tallygrid.llm.quality import keep_good
 from tallygrid.llm.queries import learn_languages, learn_quality, pack_for_training
 from tallygrid.llm.similarity import drop_near_copies
-from tallygrid.workspace import output_folder, stage_bulky
+from tallygrid.session import get_session
+from tallygrid.workspace import output_folder, stage_bulky, tidy
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +60,18 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     for name, apply in STAGES:
         docs = stage_bulky(apply(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and remove its intermediate tables afterwards."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, metavar="DIR", help="the folder with `documents` and `labels`")
+    parser.add_argument("--out", required=True, metavar="DIR", help="a new folder for the table of each stage")
+    options = parser.parse_args()
+    spark = get_session("corpus pipeline")
+    with tidy(spark):
+        run(spark, options.data, options.out)
+
+
+if __name__ == "__main__":
+    main()
