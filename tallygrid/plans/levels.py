@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.operators.reshape import union_panels
 from tallygrid.sources.sinks import write_table
+from tallygrid.workspace import stage
 
 COUNTRY = "US"
 
@@ -32,6 +33,11 @@ class Levels(NamedTuple):
         tables = [(level, table) for level, table in reversed(self._asdict().items()) if table is not None]
         return union_panels(table.select(F.lit(level).alias("level"), "*") for level, table in tables)
 
+    def with_staged_totals(self) -> Self:
+        """The same panels with the states and the country rolled up once, for jobs that read them repeatedly."""
+        country, state, _ = self.split(stage(self._replace(county=None).stacked()))
+        return self._replace(country=country, state=state)
+
 
 def deliver(stacked: DataFrame, out_dir: str | None, name: str) -> DataFrame:
     """Given an `out_dir`, write each level as a table of its own, `<out_dir>/<name>/level=<level>`, in one pass."""
