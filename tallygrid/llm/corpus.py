@@ -42,6 +42,11 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
 
 
+def identified_texts(docs: DataFrame) -> DataFrame:
+    """`id_and_text` of the rows that have an id, for operators whose results refer to other documents."""
+    return id_and_text(docs).filter(F.col("doc_id").isNotNull())
+
+
 def rows_with_ids(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of `docs`, with all its columns, for each chosen `doc_id`. Of repeats, the text that sorts last stays."""
     found = docs.join(stage(chosen.select("doc_id")), "doc_id", "semi")

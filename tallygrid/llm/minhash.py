@@ -1,6 +1,7 @@
 """MinHash bands over word n-grams, and the exact overlap of n-gram sets."""
 
 import math
+from fractions import Fraction
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -74,6 +75,19 @@ def overlaps(texts: pa.Array, n: int, left: np.ndarray, right: np.ndarray) -> tu
     return common, np.add.outer(sizes[left], sizes[right]) - common
 
 
+def near_consensus(texts: pa.Array, n: int, voters: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """Which texts are so close to the consensus C of the `voters` that any two of them reach the threshold t.
+
+    If two texts miss m and m' of C's n-grams and have e and e' others, they share at least |C| - m - m' of at most
+    |C| + e + e'. That ratio is t or more whenever m + t e is at most (1 - t) |C| / 2 for each.
+    """
+    owners, grams = _gram_sets(lower_words(texts), n)
+    agreed = 2 * np.bincount(grams, voters[owners]) > voters.sum()
+    kept, extra = (np.bincount(owners[part], minlength=len(texts)) for part in (agreed[grams], ~agreed[grams]))
+    shared, whole = threshold.as_integer_ratio()
+    return 2 * (whole * (agreed.sum() - kept) + shared * extra) <= (whole - shared) * agreed.sum()
+
+
 def _gram_sets(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of text and numbered n-gram, ordered by n-gram."""
     padded, starts, bounds = words.gram_starts(words.index + 1, n)

@@ -3,9 +3,14 @@
 1. Identical texts collapse into one representative, their lowest `doc_id`.
 2. Representatives are shuffled on their MinHash band hashes. Those that share a bucket are candidates.
 3. Candidates are never listed as pairs. Each gets a home, the lowest id in any of its buckets, and large homes
-   are dealt into cells of bounded size. A text travels to a tile, a pair of cells, for every home that it meets
-   in a bucket. Any two candidates thus meet in exactly one tile, however many bands they share.
+   are dealt into cells of bounded size. A text travels to a tile, a pair of cells, for every cell of the homes
+   that it meets in a bucket. Any two candidates thus meet in exactly one tile, however many bands they share.
 4. A task verifies a whole tile on the full n-gram sets, and returns link counts and a spanning forest.
+
+A large group of near copies would need quadratically many tiles. So the texts of a large home are first compared
+with its consensus. Those close enough to it, the core, are provably all linked, and need not meet each other.
+
+Every join on a text, bucket, home or class reads a staged table, which lets adaptive execution split a hot key.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -18,10 +23,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.llm.corpus import id_and_text, rows_with_ids, small_batches
-from tallygrid.llm.minhash import Banding, lower_words, overlaps
+from tallygrid.llm.corpus import identified_texts, lottery, rows_with_ids, small_batches
+from tallygrid.llm.minhash import Banding, lower_words, near_consensus, overlaps
 from tallygrid.operators.graph import connected_components, lowest_linked
-from tallygrid.workspace import stage
+from tallygrid.operators.ranking import top_k
+from tallygrid.workspace import stage, stage_bulky
 
 GRAM_WORDS = 5
 THRESHOLD = 0.8
@@ -30,24 +36,37 @@ THRESHOLD = 0.8
 RECALL = 0.9999
 MAX_HASHES = 192
 
-# What a cell holds on average, at most.
+# The texts in a cell, on average at most. A text counts once for each started stretch of this many n-grams.
 CELL_TEXTS = 512
 _GRAMS_PER_TEXT = 512
 
+# A home's consensus is the n-grams that most of this many of its texts have.
+_VOTERS = 15
+
+
+class _Tile(NamedTuple):
+    ids: np.ndarray
+    copies: np.ndarray
+    a: np.ndarray  # the two ends of each link, as places in `ids`
+    b: np.ndarray
+    similarity: np.ndarray
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
-    """The candidates of a corpus, laid out for verification.
+    """The candidates of a corpus, ready for verification.
 
-    Words are split at white space and compared in lower case. A text of fewer than n words is a single n-gram.
-    A text that is null or has no word is linked to nothing. A similarity equal to the threshold is a link. Rows
-    that repeat a `doc_id` are one document, with the text of lowest SHA-256; rows without an id take no part.
+    Whole texts of any length are split at white space and compared in lower case. A text of fewer than n words is
+    a single n-gram. A text that is null or has no word is linked to nothing. A similarity equal to the threshold
+    is a link. Rows that repeat a `doc_id` are one document, with the text of lowest SHA-256, and rows without an
+    id take no part. Other columns are ignored, and an empty table gives empty results.
     """
 
     members: DataFrame  # doc_id, its `representative`, and the number of `copies` that one stands for
-    _tiles: DataFrame
-    _n: int
-    _threshold: Fraction
+    candidates: DataFrame
+    n: int
+    threshold: Fraction
+    cell_texts: int
 
     @classmethod
     def of(
@@ -58,48 +77,79 @@ class JaccardJoin:
         recall: float = RECALL,
         cell_texts: int = CELL_TEXTS,
     ) -> Self:
-        """Sign and band the whole texts. Bands and rows are chosen to reach `recall` at `threshold`."""
-        texts = id_and_text(docs).dropna()
+        """Sign and band the texts. Bands and rows are chosen to reach `recall` at `threshold`."""
+        texts = identified_texts(docs)
         signed = stage(_sign(texts, n, Banding.for_recall(threshold, recall, MAX_HASHES)))
-        worded = signed.filter(F.col("grams") > 0)
-        firsts = stage(worded.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
-        members = signed.join(firsts.withColumnRenamed("doc_id", "first"), "digest", "left").select(
+        representatives = stage(_collapse_copies(signed))
+        firsts = representatives.select("digest", F.col("doc_id").alias("first"), "copies")
+        members = signed.join(firsts, "digest", "left").select(
             "doc_id",
             F.coalesce("first", "doc_id").alias("representative"),
             F.coalesce("copies", F.lit(1)).alias("copies"),
         )
-        representatives = stage(signed.join(firsts.drop("digest"), "doc_id"))
-        tiles = _deal_into_tiles(texts, _plan_visits(representatives, cell_texts))
-        return cls(members, tiles, n, Fraction(threshold).limit_denominator())
+        candidates = stage_bulky(_find_candidates(representatives, texts))
+        return cls(members, candidates, n, Fraction(threshold).limit_denominator(), cell_texts)
 
     def pairs(self) -> DataFrame:
         """Every link between representatives once, as `doc_id`, the higher `other_id` and their `similarity`.
 
         A large group of near copies has quadratically many. `classes` counts them without listing them.
         """
-        return self._per_tile(_list_links, "doc_id bigint, other_id bigint, similarity double")
+        coreless = self.candidates.withColumn("core", F.lit(False))
+        return self._per_tile(coreless, _list_links, "doc_id bigint, other_id bigint, similarity double")
 
     def classes(self) -> DataFrame:
         """For each `doc_id`: `class_id`, the lowest id that links lead to, and `n_links`, its similar documents."""
-        found = stage(self._per_tile(_summarize_links, "node bigint, root bigint, links bigint"))
+        cores = self.cores()
+        flags = cores.select("doc_id", F.lit(True).alias("core"))
+        marked = self.candidates.join(flags, "doc_id", "left").fillna({"core": False})
+        verified = self._per_tile(marked, _summarize_links, "node bigint, root bigint, links bigint")
+        found = stage(verified.union(_links_within(cores)))
+
         forest = found.filter(F.col("node") != F.col("root")).select(F.col("root").alias("a"), F.col("node").alias("b"))
-        components = stage(connected_components(forest))
-        lowest = stage(components.groupBy("component").agg(F.min("node").alias("class_id")))
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
-        linked = stage(components.join(lowest, "component").join(links, "node"))
+        nodes = stage(connected_components(forest).join(links, "node"))
+        linked = nodes.join(stage(nodes.groupBy("component").agg(F.min("node").alias("class_id"))), "component")
         return self.members.join(linked, F.col("representative") == F.col("node"), "left").select(
             "doc_id",
             F.coalesce("class_id", "representative").alias("class_id"),
             (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
         )
 
-    def _per_tile(self, report: Callable[["_Tile"], pa.Table], schema: str) -> DataFrame:
-        n, threshold = self._n, self._threshold
+    def cores(self) -> DataFrame:
+        """The `doc_id`, `home` and `copies` of the texts close to the consensus of a home that needs several cells."""
+        n, threshold = self.n, self.threshold
+
+        def find_core(rows: pa.Table) -> pa.Table:
+            votes = rows["votes"].to_numpy()
+            close = near_consensus(rows["text"].combine_chunks(), n, votes, threshold)
+            return rows.select(["doc_id", "home", "copies"]).filter(close & ~votes)
+
+        large = stage(self._cells_per_home(self.candidates).filter(F.col("cells") > 1))
+        crowded = self.candidates.select("doc_id", "home", "copies", "text").join(large, "home")
+        voters = top_k(crowded, ["home"], [lottery(), "doc_id"], _VOTERS).drop("position")
+        dealt = crowded.select("*", _own_block().alias("block"), F.lit(False).alias("votes"))
+        both = dealt.union(voters.select("*", _every_block(), F.lit(True)))
+        return stage(both.groupBy("home", "block").applyInArrow(find_core, "doc_id long, home long, copies long"))
+
+    def _cells_per_home(self, candidates: DataFrame) -> DataFrame:
+        load = F.sum(F.ceil(F.col("grams") / _GRAMS_PER_TEXT))
+        return candidates.groupBy("home").agg(F.ceil(load / self.cell_texts).alias("cells"))
+
+    def _per_tile(self, marked: DataFrame, report: Callable[[_Tile], pa.Table], schema: str) -> DataFrame:
+        """Verify every tile. A `core` is a home of its own that does not meet itself."""
+        n, threshold = self.n, self.threshold
 
         def verify(rows: pa.Table) -> pa.Table:
             return report(_verify(rows, n, threshold))
 
-        return self._tiles.groupBy("low_cell", "high_cell").applyInArrow(verify, schema)
+        rehomed = marked.withColumn("home", F.struct("home", "core"))
+        visits = _plan_visits(rehomed, stage(self._cells_per_home(rehomed)))
+        at_homes = self.candidates.join(visits, "doc_id").select("doc_id", "copies", "text", "cell", F.inline("meets"))
+        other = F.xxhash64("home", "block")
+        tile = [F.least("cell", other).alias("low_cell"), F.greatest("cell", other).alias("high_cell")]
+        tiles = at_homes.withColumn("block", _every_block()).select(*tile, "cell", "doc_id", "copies", "text")
+        return tiles.groupBy("low_cell", "high_cell").applyInArrow(verify, schema)
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
@@ -111,6 +161,14 @@ def _digest() -> Column:
     return F.unhex(F.sha2("text", 256))
 
 
+def _own_block() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.col("cells"))
+
+
+def _every_block() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col("cells") - 1))
+
+
 def _sign(texts: DataFrame, n: int, banding: Banding) -> DataFrame:
     """One row per `doc_id` with its text's `digest`, number of `grams` and `buckets`, one per band."""
 
@@ -126,53 +184,49 @@ def _sign(texts: DataFrame, n: int, banding: Banding) -> DataFrame:
     return once.select("doc_id", "signature.*")
 
 
-def _plan_visits(representatives: DataFrame, cell_texts: int) -> DataFrame:
-    """For each candidate, its `cell` and the homes that it `meets`, each with its number of cells.
-
-    Every join on a bucket or home reads staged tables, which lets adaptive execution split a hot one.
-    """
-    banded = representatives.select("doc_id", F.explode("buckets").alias("bucket"))
-    sizes = banded.groupBy("bucket").agg(F.min("doc_id").alias("lowest"), F.max("doc_id").alias("highest"))
-    shared_buckets = stage(sizes.filter(F.col("lowest") < F.col("highest")).drop("highest"))
-    candidates = stage(banded.join(shared_buckets, "bucket"))
+def _collapse_copies(signed: DataFrame) -> DataFrame:
+    """One row per distinct text that has a word, under its lowest `doc_id`, with its number of `copies`."""
+    same = [F.any_value(name).alias(name) for name in ("grams", "buckets")]
+    by_text = signed.filter(F.col("grams") > 0).groupBy("digest")
+    return by_text.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *same)
 
-    lowest = candidates.groupBy("doc_id").agg(F.min("lowest").alias("home"), F.collect_list("bucket").alias("buckets"))
-    homed = stage(lowest.join(representatives.drop("buckets"), "doc_id"))
-    load = F.sum(F.greatest(F.col("grams") / _GRAMS_PER_TEXT, F.lit(1)))
-    homes = stage(homed.groupBy("home").agg(F.ceil(load / cell_texts).alias("cells")))
-    housed = stage(homed.join(homes, "home"))
 
-    placed = housed.select("doc_id", F.struct("home", "cells").alias("own"), F.explode("buckets").alias("bucket"))
-    hosts = stage(placed.groupBy("bucket", F.col("own").alias("met")).agg((F.count("*") > 1).alias("several")))
-    meetings = placed.join(hosts, "bucket").filter((F.col("own") != F.col("met")) | F.col("several"))
-    visits = meetings.groupBy("doc_id").agg(F.collect_set("met").alias("meets")).join(housed, "doc_id")
-    cell = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), F.col("cells")))
-    return stage(visits.select("doc_id", "digest", "copies", cell.alias("cell"), "meets"))
+def _find_candidates(representatives: DataFrame, texts: DataFrame) -> DataFrame:
+    """The representatives that share a bucket with another, with just those `buckets`, their `home` and `text`."""
+    banded = representatives.select("doc_id", F.explode("buckets").alias("bucket"))
+    ends = banded.groupBy("bucket").agg(F.min("doc_id").alias("lowest"), F.max("doc_id").alias("highest"))
+    shared = stage(ends.filter(F.col("lowest") < F.col("highest")).drop("highest"))
+    by_text = banded.join(shared, "bucket").groupBy("doc_id")
+    homed = by_text.agg(F.min("lowest").alias("home"), F.collect_list("bucket").alias("buckets"))
+    with_texts = homed.join(representatives.drop("buckets"), "doc_id").join(texts, "doc_id")
+    return top_k(with_texts, ["doc_id"], [_digest()], 1).drop("position", "digest")
 
 
-def _deal_into_tiles(texts: DataFrame, visits: DataFrame) -> DataFrame:
-    visiting = texts.join(visits, "doc_id").filter(_digest() == F.col("digest"))
-    at_homes = visiting.select("doc_id", "text", "copies", "cell", F.inline("meets"))
-    at_cells = at_homes.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)))
-    other = F.xxhash64("home", "block")
-    tile = [F.least("cell", other).alias("low_cell"), F.greatest("cell", other).alias("high_cell")]
-    return at_cells.select(*tile, "cell", "doc_id", "copies", "text")
+def _plan_visits(candidates: DataFrame, homes: DataFrame) -> DataFrame:
+    """For each candidate's `doc_id`, its `cell` and the homes that it `meets`, each with its number of cells."""
+    placed = candidates.select("doc_id", "home", F.explode("buckets").alias("bucket"))
+    hosts = stage(placed.groupBy("bucket", "home").agg(F.count("*").alias("present")).join(homes, "home"))
+    is_own = F.col("own_home") == F.col("home")
+    worth_a_visit = ~is_own | ((F.col("present") > 1) & ~F.col("home.core"))
+    meetings = placed.withColumnRenamed("home", "own_home").join(hosts, "bucket")
+    return meetings.groupBy("doc_id").agg(
+        F.collect_set(F.when(worth_a_visit, F.struct("home", "cells"))).alias("meets"),
+        F.max(F.when(is_own, F.xxhash64("home", _own_block()))).alias("cell"),
+    )
 
 
-class _Tile(NamedTuple):
-    ids: np.ndarray
-    copies: np.ndarray
-    a: np.ndarray  # the two ends of each link, as places in `ids`
-    b: np.ndarray
-    similarity: np.ndarray
+def _links_within(cores: DataFrame) -> DataFrame:
+    """What `_summarize_links` would find if the texts of each core met: all are linked."""
+    totals = stage(cores.groupBy("home").agg(F.min("doc_id").alias("root"), F.sum("copies").alias("documents")))
+    return cores.join(totals, "home").select("doc_id", "root", F.col("documents") - F.col("copies"))
 
 
 def _verify(rows: pa.Table, n: int, threshold: Fraction) -> _Tile:
     """The links between the tile's two cells, or within its one."""
-    ids, once = np.unique(rows["doc_id"].to_numpy(), return_index=True)
-    cells, copies = (rows[name].to_numpy()[once] for name in ("cell", "copies"))
+    rows = rows.sort_by("doc_id")
+    ids, cells, copies = (rows[name].to_numpy() for name in ("doc_id", "cell", "copies"))
     low, high = (rows[name][0].as_py() for name in ("low_cell", "high_cell"))
-    common, union = overlaps(rows["text"].take(once).combine_chunks(), n, cells == low, cells == high)
+    common, union = overlaps(rows["text"].combine_chunks(), n, cells == low, cells == high)
     linked = common * threshold.denominator >= union * threshold.numerator
     a, b = np.nonzero(np.triu(linked, 1) if low == high else linked)
     similarity = common[a, b] / union[a, b]

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -10,11 +11,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallygrid.llm.corpus import read_corpus
-from tallygrid.llm.minhash import Banding, lower_words, overlaps
+from tallygrid.llm.minhash import Banding, lower_words, near_consensus, overlaps
 from tallygrid.llm.queries import near_duplicate_classes
 from tallygrid.llm.similarity import JaccardJoin, drop_near_copies
-from tests.llm.support import ODD_TEXTS, documents, prose
-from tests.support import rows, sample_dir
+from tallygrid.sqlspec import load_sql
+from tests.llm.support import ODD_TEXTS, corpus_sql_result, documents, prose
+from tests.support import assert_same_table, rows, sample_dir
 
 
 def gram_set(text, n=5):
@@ -107,6 +109,23 @@ def test_pairs_and_members_hold_every_link_once(spark, mixed_corpus):
     assert rows(join.pairs()) == links_by_brute_force([(doc_id, text) for text, doc_id in lowest.items()])
 
 
+def test_a_large_group_of_close_copies_is_counted_without_meeting_itself(spark):
+    base = numbered(0, 120).split()
+    close = [(n, " ".join([*base[: n % 120], f"slip{n}", *base[n % 120 + 1 :]])) for n in range(6_000)]
+    join = JaccardJoin.of(documents(spark, [*close, (-1, close[7][1]), (-2, "Unrelated.")]), cell_texts=64)
+    assert join.cores().count() > 5_990
+    assert rows(join.classes()) == [(-2, -2, 0), *[(n, -1, 6_000) for n in range(-1, 6_000)]]
+
+
+@settings(deadline=None)
+@given(st.lists(st.sets(st.integers(0, 39), max_size=5), min_size=3, max_size=8))
+def test_texts_near_the_consensus_are_all_linked(changes):
+    sets = [set(range(30)) ^ changed for changed in changes]
+    texts = pa.array([" ".join(map(str, words)) for words in sets])
+    core = itertools.compress(sets, near_consensus(texts, 1, np.arange(len(sets)) < 3, Fraction(4, 5)))
+    assert all(5 * len(a & b) >= 4 * len(a | b) for a, b in itertools.combinations(core, 2))
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text = prose(3, 300)
     docs = documents(spark, [(5, text), (2, with_slips(text, 1, 1)), (2, with_slips(text, 1, 1)), (9, "x"), (7, None)])
@@ -118,3 +137,9 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
 def test_the_sample_matches_brute_force(spark):
     records = rows(read_corpus(spark, sample_dir("sf0.001")), "doc_id", "text")
     assert rows(near_duplicate_classes(spark, sample_dir("sf0.001"))) == classes_by_brute_force(records)
+
+
+def test_the_larger_sample_matches_its_sql(spark):
+    folder = sample_dir("sf0.01")
+    expected = corpus_sql_result(load_sql("near_duplicate_classes"), folder)
+    assert_same_table(near_duplicate_classes(spark, folder).toArrow(), expected)
