@@ -1,5 +1,6 @@
 """Operators that prepare text corpora for training language models.
 
 Each module holds one operator, and `queries` applies them to the corpus tables. Operators on documents read a
-bigint `doc_id` and a `text`, and ignore all other columns, whatever those are called.
+bigint `doc_id` and a `text`, and ignore all other columns, whatever those are called. Texts are always taken
+whole, so a task's memory grows with the longest document, but never with the corpus.
 """

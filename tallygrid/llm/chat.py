@@ -43,7 +43,8 @@ def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> D
 
     The role is the last one given. Null text and a missing role are empty. Events of a message that share a `seq`
     are redeliveries, and the last by kind, role and text counts once. Events without a `seq` or a known kind are
-    ignored. A null id or turn is a value like any other.
+    ignored. A null id or turn is a value like any other. Texts may have any length, other columns are ignored,
+    and an empty log gives no rows.
     """
     part = F.coalesce(F.call_function("div", F.col("turn"), F.lit(turns_per_part)), F.lit(_PART_WITHOUT_TURN))
     known = events.filter(F.col("seq").isNotNull() & F.col("kind").isin("delta", *RESTARTING_KINDS))

@@ -21,10 +21,10 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrid.llm.corpus import SLICE_BYTES, id_and_text, rows_with_ids, small_batches
+from tallygrid.llm.corpus import SLICE_BYTES, identified_texts, rows_with_ids, small_batches
 from tallygrid.llm.words import starts_of
 from tallygrid.sources.files import Folder
-from tallygrid.workspace import new_folder, stage, stage_bulky
+from tallygrid.workspace import scratch_folder, stage, stage_bulky
 
 BUCKET_BYTES = 2 << 20
 KEY_BITS = 63
@@ -71,8 +71,9 @@ class Directory:
 class TextIndex:
     """The index under `path`: a `directory` table, and an `entries` table with each text's bytes and documents.
 
-    Texts are equal if they are identical after lower-casing A to Z. Null is the empty text. Every row counts,
-    repeats too, but rows without a `doc_id` take no part. `key_bits` shortens the hash, which changes no result.
+    Whole texts of any length are equal if they are identical after lower-casing A to Z. Null is the empty text.
+    Every row counts, repeats too, but rows without a `doc_id` take no part. Other columns are ignored, and an
+    empty table gives an empty index. `key_bits` shortens the hash, which changes no result.
     """
 
     spark: SparkSession
@@ -126,7 +127,7 @@ class TextIndex:
     @classmethod
     def _write(cls, entries: DataFrame, start: Directory, path: str | None, bucket_bytes: int, key_bits: int) -> Self:
         spark = entries.sparkSession
-        path = str(path or new_folder(spark, "text-index"))
+        path = str(path or scratch_folder(spark, "text-index"))
         finest = _finest_loads(entries)
         capacity = max(bucket_bytes, int(finest.sum()) >> (MAX_DEPTH - _SPARE_DEPTH))
         even_depth = math.ceil(math.log2(max(finest.sum() / capacity, 1)))
@@ -155,7 +156,7 @@ def drop_copies(docs: DataFrame) -> DataFrame:
 
 def _new_entries(docs: DataFrame, key_bits: int) -> DataFrame:
     schema = "key bigint, text binary, doc_ids array<bigint>, copies bigint"
-    return id_and_text(docs).dropna().mapInArrow(partial(_combine_copies, key_bits=key_bits), schema)
+    return identified_texts(docs).mapInArrow(partial(_combine_copies, key_bits=key_bits), schema)
 
 
 def _combine_copies(batches: Iterable[pa.RecordBatch], key_bits: int) -> Iterator[pa.RecordBatch]:

@@ -21,6 +21,7 @@ from tallygrid.llm.corpus import lottery, map_slices, row_slices, small_batches,
 from tallygrid.llm.words import GOLDEN, range_sums, split_words, starts_of
 from tallygrid.operators.checks import FeedError
 from tallygrid.operators.ranking import top_k
+from tallygrid.operators.reshape import require_values
 
 log = logging.getLogger(__name__)
 
@@ -86,7 +87,8 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_confidence: float
     """The rows whose language has at least this probability, repeats included, with all their columns.
 
     That rejects texts without a letter, in an unknown script, or too short or mixed to tell. A model that
-    learned no language has no ground to reject anything, and keeps every row. Nothing is shuffled.
+    learned no language has no ground to reject anything, and keeps every row. Each whole text is judged on its
+    own, without a shuffle, so null ids, the names of other columns and an empty table do not matter.
     """
     return docs.filter(model.predict()["score"] >= min_confidence) if model.languages else docs
 
@@ -132,7 +134,8 @@ def fit_language_model(labelled: DataFrame, max_examples: int = MAX_EXAMPLES, se
     Each language gets an equal part of that bound, so a rare one is learned too. Only counts per bucket leave
     the executors. Rows without an id, a language or a letter teach nothing. A fifth of the sample calibrates.
     """
-    rows = labelled.select("doc_id", F.col("lang").cast("string"), whole_text().alias("text")).dropna()
+    known = require_values(labelled, ["doc_id", "lang"])
+    rows = known.select("doc_id", F.col("lang").cast("string"), whole_text().alias("text"))
     sample = rows.join(F.broadcast(_draw_per_language(rows, max_examples)), ["doc_id", "lang"], "semi")
     bags = sample.mapInArrow(_bags, "doc_id bigint, lang string, bag struct<buckets: array<int>, counts: array<int>>")
     once = bags.groupBy("lang", "doc_id").agg(F.min("bag").alias("bag")).select("lang", "doc_id", "bag.*")

@@ -11,11 +11,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.llm.corpus import id_and_text, small_batches
+from tallygrid.llm.corpus import identified_texts, small_batches
 from tallygrid.llm.hilbert import hilbert_keys
 from tallygrid.llm.tokenizing import TokenizerFile
 from tallygrid.llm.words import GOLDEN
-from tallygrid.operators.ranking import running_totals
+from tallygrid.operators.ranking import MAX_CUTS, running_totals
 from tallygrid.workspace import stage_bulky
 
 SEQUENCE_LENGTH = 2048
@@ -41,10 +41,12 @@ def pack_documents(
     `sequence_id` and `offset` there, its `ids` in `ID_TYPE`, and the document's `curve_key`. Sequences are
     numbered from 0 without gaps, whatever the partitioning. Equal keys are ordered by `doc_id`, which also
     spreads any number of copies over ranges. A null or empty text is its end token alone. A repeated row is
-    packed once per repeat, and rows without an id take no part.
+    packed once per repeat, rows without an id take no part, and other columns are ignored. A text of any length
+    runs on through as many sequences as it needs, and an empty table gives no pieces.
     """
-    tokenized = stage_bulky(_tokenize(id_and_text(docs).dropna(), tokenizer, end_id))
-    placed = running_totals(tokenized, [], ["curve_key", "doc_id"], ["doc_tokens"], documents_per_range)
+    tokenized = stage_bulky(_tokenize(identified_texts(docs), tokenizer, end_id))
+    range_size = max(documents_per_range, tokenized.count() // MAX_CUTS)
+    placed = running_totals(tokenized, [], ["curve_key", "doc_id"], ["doc_tokens"], range_size)
     doc_end = F.col("doc_tokens_so_far")
     doc_start, sequence_start = doc_end - F.col("doc_tokens"), F.col("sequence_id") * length
     touched = F.sequence(*(F.call_function("div", position, F.lit(length)) for position in (doc_start, doc_end - 1)))

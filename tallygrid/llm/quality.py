@@ -49,7 +49,10 @@ class QualityModel:
 
 
 def keep_good(docs: DataFrame, model: QualityModel, good_from: float = GOOD_FROM) -> DataFrame:
-    """The rows that score at least `good_from`, repeats included, with all their columns. Nothing is shuffled."""
+    """The rows whose whole text scores `good_from` or more, with all their columns. Nothing is shuffled.
+
+    Each row is judged on its own, so repeats, null ids, the names of other columns and an empty table do not matter.
+    """
     return docs.filter(model.score() >= good_from)
 
 

@@ -37,7 +37,7 @@ _SHARD_SCHEMA = "shard bigint, ids array<bigint>, " + ", ".join(f"{name} array<i
 def quantize(embeddings: DataFrame, scale: int = IMPACT_SCALE) -> DataFrame:
     """Each `vec_id` with its `embedding` as the integer `vector` floor(scale * x).
 
-    Rows with a null id, a null vector, or a null or non-finite component are left out.
+    Rows with a null id, a null vector, or a null or non-finite component are left out. Other columns are ignored.
     """
     values = F.col("embedding").cast("array<double>")
     finite = F.forall(values, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
@@ -65,6 +65,7 @@ class ImpactIndex:
         """For each `query_id`, its `k` best other vectors, or all if there are fewer: `rank`, `vec_id` and `score`.
 
         Equal scores rank the smaller id first. The indexed vector with the query's own id is no candidate.
+        An empty index, or an empty table of queries, gives no rows.
         """
         blocks = math.ceil(queries.count() / block_size)
         shards = (self.shards.agg(F.max("shard")).first()[0] or 0) + 1

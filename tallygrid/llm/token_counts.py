@@ -123,7 +123,8 @@ def count_tokens(docs: DataFrame, automaton: PieceAutomaton) -> DataFrame:
     """For each row, its `doc_id`, `n_words`, `n_tokens` and `n_unknown`. Nothing is shuffled.
 
     Words are the matches of `WORD_PATTERN`, of any length and in their own case. A word that the pieces cannot
-    spell is unknown and counts as one token. Null and empty texts count 0. Repeated rows and null ids pass through.
+    spell is unknown and counts as one token. Null and empty texts count 0. Repeated rows and null ids pass through,
+    other columns are ignored, and an empty table gives no rows.
     """
 
     def measure(stretches: list[str]) -> pa.StructArray:

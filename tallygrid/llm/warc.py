@@ -52,8 +52,9 @@ def write_warc(pages: DataFrame, folder: str, captured_at: dt.datetime, file_byt
     """Store each page's `html` as a resource record in `.warc.gz` files under a new `folder`, without a shuffle.
 
     Returns the catalog: each `page_id` with its `file`, `offset`, `length` and `record_id`. Every row becomes a
-    record, repeats too. Null HTML is an empty block, and a null `url` is `about:blank`. A file appears under
-    its name only when it is complete, so a task that is run again replaces its own files.
+    record, repeats too. Null HTML is an empty block, and a null `url` is `about:blank`. Pages may have any
+    length, other columns are ignored, and an empty table leaves an empty folder. A file appears under its name
+    only when it is complete, so a task that is run again replaces its own files.
     """
     target = Folder(pages.sparkSession, folder)
     if target.names():

@@ -45,7 +45,8 @@ def test_the_template_and_the_loss_spans_by_hand(spark):
     log = events(spark, plain_chat(1, [("user", "é🙂"), ("assistant", "a<|b"), ("assistant", None)]))
     [(_, _, formatted, spans)] = rows(format_chats(log))
     assert formatted == (
-        "<|im_start|>user\né🙂<|im_end|>\n<|im_start|>assistant\na<\\|b<|im_end|>\n<|im_start|>assistant\n<|im_end|>\n"
+        "<|im_start|>user\né🙂<|im_end|>\n<|im_start|>assistant\na<\\|b<|im_end|>\n"
+        "<|im_start|>assistant\n<|im_end|>\n"
     )
     assert [formatted[start : start + length] for start, length in spans] == ["a<\\|b", ""]
     assert rows(format_chats(log, learn_end_marker=True).select(loss_text())) == [("a<|b<|im_end|><|im_end|>",)]

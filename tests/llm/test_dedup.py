@@ -60,7 +60,8 @@ def test_a_stored_index_grows_with_new_documents(spark, tmp_path):
 def test_the_largest_id_stays_once_with_all_its_columns(spark):
     docs = documents(spark, [(1, "Same"), (3, "SAME"), (3, "SAME"), (4, None), (2, ""), (None, "other")])
     kept = drop_copies(docs)
-    assert kept.dtypes == docs.dtypes and rows(kept, "doc_id", "text", "row") == [(3, "SAME", "mine"), (4, None, "mine")]
+    assert kept.dtypes == docs.dtypes
+    assert rows(kept, "doc_id", "text", "row") == [(3, "SAME", "mine"), (4, None, "mine")]
     assert drop_copies(documents(spark, [])).count() == 0
 
 
