@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.functions import parse_date
-from tallygrid.functions.columns import or_fail, quoted
+from tallygrid.functions.columns import all_of, or_fail, quoted
 from tallygrid.operators.checks import require_columns
 from tallygrid.operators.ranking import positions, running_totals
 from tallygrid.operators.reshape import compute_once, filter_prefix
@@ -43,8 +43,9 @@ def read_feed(
         return _typed(_csv(spark, path), schema, str(path), row_no)
     records = _quoted_records(spark, path)
     require_columns(records, schema, str(path))
+    below_headers = records.filter(~all_of(F.col(quoted(header)).eqNullSafe(header) for header in schema))
     order = [F.col("_line_no").alias(row_no)] if row_no else []
-    return records.select(*[_cell(header, kind).alias(header) for header, kind in schema.items()], *order)
+    return below_headers.select(*[_cell(header, kind).alias(header) for header, kind in schema.items()], *order)
 
 
 def read_wide_feed(
@@ -84,7 +85,7 @@ def _csv(spark: SparkSession, path: str, **options: object) -> DataFrame:
 
 
 def _quoted_records(spark: SparkSession, path: str) -> DataFrame:
-    """The text fields and first `_line_no` of CSV records that may span lines, read by any number of tasks.
+    """The text fields and first `_line_no` of CSV records that may span lines, headers included.
 
     Spark's own reader gives such a file to one task. But in standard CSV a line with an odd number of quotes
     either opens a longer record or closes one, so pairing those lines in order tells which ones to join.
@@ -102,8 +103,7 @@ def _quoted_records(spark: SparkSession, path: str) -> DataFrame:
     header = _csv(spark, path, multiLine=True).schema
     text = F.regexp_replace("line", r"\r\z", "")
     fields = compute_once(records.filter(text != ""), {"fields": F.from_csv(text, header.toDDL(), {"escape": '"'})})
-    is_header = F.col("fields")[header.names[0]].eqNullSafe(header.names[0])
-    return fields.filter(~is_header).select("fields.*", F.col("line_no").alias("_line_no"))
+    return fields.select("fields.*", F.col("line_no").alias("_line_no"))
 
 
 def _typed(text: DataFrame, schema: Mapping[str, str], name: str, row_no: str | None) -> DataFrame:
