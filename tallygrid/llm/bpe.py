@@ -37,6 +37,8 @@ class ByteVocabulary:
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
         self.ranks, self.pattern = dict(ranks), pattern
         self._whole_tokens = PerfectHash(self.ranks)
+        by_rank = {rank: token for token, rank in ranks.items()}
+        self._tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
 
     @classmethod
     def read(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> Self:
@@ -77,12 +79,24 @@ class ByteVocabulary:
                 heapq.heappush(heap, (rank, start, end, after[end]))
         return [rank_of(data[start:end]) for start, end in enumerate(after) if end != _MERGED_AWAY]
 
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The bytes that each list of ids stands for; null if the list is null or holds a null or unknown id.
 
-def encode_documents(docs: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
+        The result is binary because a stretch of ids may end inside a character.
+        """
+        ranks = lists.flatten().fill_null(MISSING).to_numpy()
+        spelled = self._tokens.take(pa.array(ranks, mask=(ranks < 0) | (ranks >= len(self._tokens))))
+        offsets = starts_of(lists.value_lengths().fill_null(0).to_numpy()).astype(np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, spelled, mask=lists.is_null()), b"")
+
+
+def encode_documents(docs: DataFrame, vocabulary: ByteVocabulary, round_trip: bool = False) -> DataFrame:
     """For each row, its `doc_id` and the `ids` of its whole text. Nothing is shuffled.
 
-    There are no special tokens: their strings are ordinary text. Null and empty texts give no ids. Repeated
-    rows and null document ids pass through.
+    With `round_trip`, the same task also turns the ids back into bytes, `decoded`.
+    There are no special tokens: their strings are ordinary text. Null and empty texts give no ids, and neither
+    texts nor pre-tokens have a longest length. Repeated rows and null document ids pass through, other columns
+    are ignored, and an empty table gives no rows.
     """
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,27 +114,18 @@ def encode_documents(docs: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
                 ids = words.spell(word_ids(words.distinct))
             else:
                 ids = encode_texts(batch["text"].to_pylist())
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+            decoded = {"decoded": vocabulary.decode(ids)} if round_trip else {}
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, **decoded})
 
-    return id_and_text(docs).mapInArrow(encode, "doc_id bigint, ids array<int>")
+    return id_and_text(docs).mapInArrow(encode, "doc_id bigint, ids array<int>" + ", decoded binary" * round_trip)
 
 
 def decode_ids(ids: ColumnOrName, vocabulary: ByteVocabulary) -> Column:
-    """The bytes that an array of ids stands for; null if the array is null or holds a null or unknown id.
-
-    The result is binary because a stretch of ids may end inside a character.
-    """
-    by_rank = {rank: token for token, rank in vocabulary.ranks.items()}
-    tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
-
-    def spell(lists: pa.ListArray) -> pa.Array:
-        ranks = lists.flatten().fill_null(MISSING).to_numpy()
-        spelled = tokens.take(pa.array(ranks, mask=(ranks < 0) | (ranks >= len(tokens))))
-        offsets = starts_of(lists.value_lengths().fill_null(0).to_numpy()).astype(np.int32)
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, spelled, mask=lists.is_null()), b"")
+    """`ByteVocabulary.decode` for a column of id arrays."""
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        return pa.concat_arrays([spell(lists[rows]) for rows in row_slices(lists.value_lengths(), _IDS_PER_SLICE)])
+        slices = row_slices(lists.value_lengths(), _IDS_PER_SLICE)
+        return pa.concat_arrays([vocabulary.decode(lists[rows]) for rows in slices])
 
     return decode(ids)

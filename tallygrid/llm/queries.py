@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrid.llm.bpe import ByteVocabulary, decode_ids, encode_documents
+from tallygrid.llm.bpe import ByteVocabulary, encode_documents
 from tallygrid.llm.corpus import in_fold, read_corpus, tokenizer_file
 from tallygrid.llm.dedup import TextIndex
 from tallygrid.llm.language import MIN_CONFIDENCE, LanguageModel, fit_language_model
@@ -94,9 +94,9 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of byte-level BPE tokens, with digests of its ids and of their decoding."""
     vocabulary = ByteVocabulary.read(tokenizer_file(BYTE_RANKS, tokenizer_dir))
-    return encode_documents(read_corpus(spark, data_dir), vocabulary).select(
+    return encode_documents(read_corpus(spark, data_dir), vocabulary, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode_ids("ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
