@@ -36,6 +36,10 @@ MAX_DEPTH = 20
 _SPARE_DEPTH = 2
 _ID_BYTES = 8
 
+# Ids that differ only in this many low bits form a run, which always lies on one page. A document's page thus
+# never depends on how rows were batched, and a task that is run again sends it to the same owner.
+_RUN_BITS = 12
+
 
 @dataclass(frozen=True)
 class Directory:
@@ -141,7 +145,7 @@ class TextIndex:
         stored = stage(spark.createDataFrame(pa.table(slots)), f"{path}/directory")
 
         slot = F.shiftright("key", KEY_BITS - directory.depth)
-        page = F.pmod(F.xxhash64(F.array_max("doc_ids")), F.col("pages")).alias("page")
+        page = F.pmod(F.xxhash64(F.shiftright(F.array_max("doc_ids"), _RUN_BITS)), F.col("pages")).alias("page")
         routed = entries.withColumn("slot", slot).join(F.broadcast(stored), "slot")
         paged = routed.select("bucket", page, (F.col("pages") > 1).alias("overflows"), *entries.columns)
         stage_bulky(_by_owner(paged), f"{path}/entries")
@@ -160,14 +164,15 @@ def _new_entries(docs: DataFrame, key_bits: int) -> DataFrame:
 
 
 def _combine_copies(batches: Iterable[pa.RecordBatch], key_bits: int) -> Iterator[pa.RecordBatch]:
-    """An entry per distinct text of each batch, so that a much-copied text is shuffled once per batch."""
+    """An entry per batch, distinct text and run of ids, so that a much-copied text is not shuffled once per copy."""
     for batch in small_batches(batches):
-        coded = pc.ascii_lower(batch["text"]).cast(pa.binary()).dictionary_encode()
-        copies = np.bincount(coded.indices)
-        doc_ids = pa.ListArray.from_arrays(starts_of(copies), batch["doc_id"].take(np.argsort(coded.indices)))
-        hashes = (xxhash.xxh3_64_intdigest(text.as_buffer()) for text in coded.dictionary)
+        texts = pc.ascii_lower(batch["text"]).cast(pa.binary())
+        rows = pa.table({"text": texts, "run": pc.shift_right(batch["doc_id"], _RUN_BITS), "id": batch["doc_id"]})
+        entries = rows.group_by(["text", "run"], use_threads=False).aggregate([("id", "list"), ("id", "count")])
+        hashes = (xxhash.xxh3_64_intdigest(text.as_buffer()) for text in entries["text"])
         keys = [value >> (64 - key_bits) << (KEY_BITS - key_bits) for value in hashes]
-        yield pa.record_batch({"key": keys, "text": coded.dictionary, "doc_ids": doc_ids, "copies": copies})
+        columns = {"key": keys, "text": entries["text"], "doc_ids": entries["id_list"], "copies": entries["id_count"]}
+        yield from pa.table(columns).to_batches()
 
 
 def _finest_loads(entries: DataFrame) -> np.ndarray:

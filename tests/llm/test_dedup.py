@@ -15,7 +15,7 @@ from tests.support import assert_same_table, rows, sample_dir, settings
 RECORDS = [
     *enumerate([*ODD_TEXTS, *ODD_TEXTS, "Ärger", "ärger", "ÄRGER", "a ", "A"]),
     *[(100 + n, prose(n % 150, 12)) for n in range(200)],
-    *[(-n, "A much copied text. " * 20) for n in range(1, 200)],
+    *[(-1_000 * n, "A much copied text. " * 20) for n in range(1, 200)],
     (4, "a"),
 ]
 
