@@ -1,6 +1,5 @@
 """Graphs whose nodes are linked by shared groups, such as counties that share a postal code."""
 
-import itertools
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -19,39 +18,45 @@ from tallygrid.workspace import checkpoint, stage
 # Members of groups up to this size are paired directly. Larger groups are handled through their totals.
 MAX_PAIRED_GROUP = 16
 
+EDGES_PER_BATCH = 250_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, batch_size: int = EDGES_PER_BATCH) -> DataFrame:
     """Label each `node` of the bigint edges (`a`, `b`) with a `component`, which is one of its nodes.
 
     In each pass, every batch of edges collapses what it can see into roots, and a node that several
-    batches saw links their roots. Those links are the next, smaller graph. Sorting by code puts most of a
-    component into one batch, and choosing roots by a fresh hash shrinks even scattered chains by a steady
-    share, so the number of passes grows with the logarithm of the longest chain.
+    batches saw links their roots. Those links are the next, smaller graph, until one batch holds it. Sorting
+    by code puts most of a component into one batch, and choosing roots by a fresh hash shrinks even scattered
+    chains by a steady share, so the number of passes grows with the logarithm of the longest chain.
     """
     passes = []
-    for number in itertools.count():
-        nearby = edges.repartitionByRange("a", "b").sortWithinPartitions("a", "b")
-        seen = stage(nearby.mapInArrow(partial(_collapse, seed=number), "node bigint, root bigint"))
-        parents = seen.groupBy("node").agg(F.min("root").alias("component"))
-        passes.append(parents)
-        links = seen.join(parents, "node").filter(F.col("root") != F.col("component"))
+
+    def collapsed(dealt: DataFrame) -> DataFrame:
+        return stage(dealt.mapInArrow(partial(_collapse, size=batch_size, seed=len(passes)), "node long, root long"))
+
+    while (count := edges.count()) > batch_size:
+        seen = collapsed(edges.repartitionByRange(count // batch_size + 1, "a", "b").sortWithinPartitions("a", "b"))
+        passes.append(seen.groupBy("node").agg(F.min("root").alias("component")))
+        links = seen.join(passes[-1], "node").filter(F.col("root") != F.col("component"))
         edges = checkpoint(links.select(F.col("component").alias("a"), F.col("root").alias("b")).distinct())
-        if edges.isEmpty():
-            break
 
-    labels = passes.pop()
+    labels = collapsed(edges.repartition(1)).withColumnRenamed("root", "component")
     for parents in reversed(passes):
         merged = join_skewed(parents, labels.toDF("component", "merged_into"), ["component"], "left")
         labels = stage(merged.select("node", F.coalesce("merged_into", "component").alias("component")))
     return labels
 
 
-def _collapse(batches: Iterable[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
-    """The components within each batch of edges, each named by its node with the lowest hash."""
-    for batch in batches:
-        ends = np.concatenate([batch["a"].to_numpy(), batch["b"].to_numpy()])
-        _, first, index = np.unique(pd.util.hash_array(ends + seed), return_index=True, return_inverse=True)
-        nodes, (a, b) = ends[first], np.split(index, 2)
+def _collapse(batches: Iterable[pa.RecordBatch], size: int, seed: int) -> Iterator[pa.RecordBatch]:
+    """The components within each stretch of about `size` edges, each named by its node with the lowest hash."""
+    batches = iter(batches)
+    for first in batches:
+        stretch = [first]
+        while sum(map(len, stretch)) < size and (following := next(batches, None)) is not None:
+            stretch.append(following)
+        ends = np.concatenate([batch[end].to_numpy() for end in ("a", "b") for batch in stretch])
+        _, once, index = np.unique(pd.util.hash_array(ends + seed), return_index=True, return_inverse=True)
+        nodes, (a, b) = ends[once], np.split(index, 2)
         yield pa.record_batch({"node": nodes, "root": nodes[lowest_linked(a, b, len(nodes))]})
 
 

@@ -20,8 +20,8 @@ def test_long_scattered_chains_and_a_hub_are_each_one_component(spark):
     edges = [pair for chain in chains for pair in zip(chain.tolist(), chain[1:].tolist())] + [
         (node, hub) for node in spokes
     ]
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "400"}):
-        labels = connected_components(frame(spark, "a bigint, b bigint", edges)).toPandas()
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        labels = connected_components(frame(spark, "a bigint, b bigint", edges), batch_size=400).toPandas()
     assert len(labels) == 3_000
     assert {frozenset(members) for _, members in labels.groupby("component").node} == set(
         map(frozenset, np.split(nodes, 3))
