@@ -16,6 +16,7 @@ Every join on a text, bucket, home or class reads a staged table, which lets ada
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -43,6 +44,8 @@ _GRAMS_PER_TEXT = 512
 # A home's consensus is the n-grams that most of this many of its texts have.
 _VOTERS = 15
 
+_CANDIDATES_PER_FILE = 20_000
+
 
 class _Tile(NamedTuple):
     ids: np.ndarray
@@ -104,12 +107,12 @@ class JaccardJoin:
         flags = cores.select("doc_id", F.lit(True).alias("core"))
         marked = self.candidates.join(flags, "doc_id", "left").fillna({"core": False})
         verified = self._per_tile(marked, _summarize_links, "node bigint, root bigint, links bigint")
-        found = stage(verified.union(_links_within(cores)))
+        found = stage(verified.union(self._links_within(cores)))
 
         forest = found.filter(F.col("node") != F.col("root")).select(F.col("root").alias("a"), F.col("node").alias("b"))
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
-        nodes = stage(connected_components(forest).join(links, "node"))
-        linked = nodes.join(stage(nodes.groupBy("component").agg(F.min("node").alias("class_id"))), "component")
+        nodes = self._stage(connected_components(forest).join(links, "node"))
+        linked = nodes.join(self._stage(nodes.groupBy("component").agg(F.min("node").alias("class_id"))), "component")
         return self.members.join(linked, F.col("representative") == F.col("node"), "left").select(
             "doc_id",
             F.coalesce("class_id", "representative").alias("class_id"),
@@ -125,7 +128,7 @@ class JaccardJoin:
             close = near_consensus(rows["text"].combine_chunks(), n, votes, threshold)
             return rows.select(["doc_id", "home", "copies"]).filter(close & ~votes)
 
-        large = stage(self._cells_per_home(self.candidates).filter(F.col("cells") > 1))
+        large = self._stage(self._cells_per_home(self.candidates).filter(F.col("cells") > 1))
         crowded = self.candidates.select("doc_id", "home", "copies", "text").join(large, "home")
         voters = top_k(crowded, ["home"], [lottery(), "doc_id"], _VOTERS).drop("position")
         dealt = crowded.select("*", _own_block().alias("block"), F.lit(False).alias("votes"))
@@ -143,14 +146,39 @@ class JaccardJoin:
         def verify(rows: pa.Table) -> pa.Table:
             return report(_verify(rows, n, threshold))
 
-        rehomed = marked.withColumn("home", F.struct("home", "core"))
-        visits = _plan_visits(rehomed, stage(self._cells_per_home(rehomed)))
+        visits = self._plan_visits(marked.withColumn("home", F.struct("home", "core")))
         at_homes = self.candidates.join(visits, "doc_id").select("doc_id", "copies", "text", "cell", F.inline("meets"))
         other = F.xxhash64("home", "block")
         tile = [F.least("cell", other).alias("low_cell"), F.greatest("cell", other).alias("high_cell")]
         tiles = at_homes.withColumn("block", _every_block()).select(*tile, "cell", "doc_id", "copies", "text")
         return tiles.groupBy("low_cell", "high_cell").applyInArrow(verify, schema)
 
+    def _plan_visits(self, candidates: DataFrame) -> DataFrame:
+        """For each candidate's `doc_id`, its `cell` and the homes that it `meets`, each with its number of cells."""
+        placed = candidates.select("doc_id", "home", F.explode("buckets").alias("bucket"))
+        present = placed.groupBy("bucket", "home").agg(F.count("*").alias("present"))
+        hosts = self._stage(present.join(self._stage(self._cells_per_home(candidates)), "home"))
+        is_own = F.col("own_home") == F.col("home")
+        worth_a_visit = ~is_own | ((F.col("present") > 1) & ~F.col("home.core"))
+        meetings = placed.withColumnRenamed("home", "own_home").join(hosts, "bucket")
+        return meetings.groupBy("doc_id").agg(
+            F.collect_set(F.when(worth_a_visit, F.struct("home", "cells"))).alias("meets"),
+            F.max(F.when(is_own, F.xxhash64("home", _own_block()))).alias("cell"),
+        )
+
+    def _links_within(self, cores: DataFrame) -> DataFrame:
+        """What `_summarize_links` would find if the texts of each core met: all are linked."""
+        totals = cores.groupBy("home").agg(F.min("doc_id").alias("root"), F.sum("copies").alias("documents"))
+        return cores.join(self._stage(totals), "home").select("doc_id", "root", F.col("documents") - F.col("copies"))
+
+    def _stage(self, narrow: DataFrame) -> DataFrame:
+        """Stage a table about the candidates. They may be few, however wide the corpus makes the shuffles."""
+        return stage(narrow.coalesce(self._files))
+
+    @cached_property
+    def _files(self) -> int:
+        return self.candidates.count() // _CANDIDATES_PER_FILE + 1
+
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """Of each class of `JaccardJoin`, one row with the lowest id, with all its columns."""
@@ -202,25 +230,6 @@ def _find_candidates(representatives: DataFrame, texts: DataFrame) -> DataFrame:
     return top_k(with_texts, ["doc_id"], [_digest()], 1).drop("position", "digest")
 
 
-def _plan_visits(candidates: DataFrame, homes: DataFrame) -> DataFrame:
-    """For each candidate's `doc_id`, its `cell` and the homes that it `meets`, each with its number of cells."""
-    placed = candidates.select("doc_id", "home", F.explode("buckets").alias("bucket"))
-    hosts = stage(placed.groupBy("bucket", "home").agg(F.count("*").alias("present")).join(homes, "home"))
-    is_own = F.col("own_home") == F.col("home")
-    worth_a_visit = ~is_own | ((F.col("present") > 1) & ~F.col("home.core"))
-    meetings = placed.withColumnRenamed("home", "own_home").join(hosts, "bucket")
-    return meetings.groupBy("doc_id").agg(
-        F.collect_set(F.when(worth_a_visit, F.struct("home", "cells"))).alias("meets"),
-        F.max(F.when(is_own, F.xxhash64("home", _own_block()))).alias("cell"),
-    )
-
-
-def _links_within(cores: DataFrame) -> DataFrame:
-    """What `_summarize_links` would find if the texts of each core met: all are linked."""
-    totals = stage(cores.groupBy("home").agg(F.min("doc_id").alias("root"), F.sum("copies").alias("documents")))
-    return cores.join(totals, "home").select("doc_id", "root", F.col("documents") - F.col("copies"))
-
-
 def _verify(rows: pa.Table, n: int, threshold: Fraction) -> _Tile:
     """The links between the tile's two cells, or within its one."""
     rows = rows.sort_by("doc_id")
