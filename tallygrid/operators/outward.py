@@ -3,6 +3,7 @@
 import itertools
 import math
 from collections import defaultdict
+from collections.abc import Iterator, Mapping
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -77,23 +78,28 @@ def _spread(members: pd.DataFrame) -> pd.DataFrame:
     hops, reached, found = int(seeds["hops"].max()), set(ring), []
     while ring:
         sources = defaultdict(list)
-        for node in ring:
+        for node, value in ring.items():
             for group in groups_of[node]:
-                sources[group].append(node)
-        arrivals = {node for group in sources for node in nodes_of[group]} - reached
-
-        # As in `Neighborhoods`, nodes with the same largest groups share the sum over them.
-        sums, means = {(): (0.0, 0)}, {}
-        for node in sorted(arrivals):
-            earlier = ()
-            for group in sorted(groups_of[node] & sources.keys(), key=lambda group: (-len(sources[group]), group)):
-                if (*earlier, group) not in sums:
-                    added = [ring[source] for source in sources[group] if groups_of[source].isdisjoint(earlier)]
-                    sums[*earlier, group] = sums[earlier][0] + sum(added), sums[earlier][1] + len(added)
-                earlier = (*earlier, group)
-            means[node] = sums[earlier][0] / sums[earlier][1]
-
-        ring, hops = means, hops + 1
-        reached |= arrivals
+                sources[group].append((value, groups_of[node]))
+        arrivals = sorted({node for group in sources for node in nodes_of[group]} - reached)
+        ring, hops = dict(zip(arrivals, _neighbor_means([groups_of[node] for node in arrivals], sources))), hops + 1
+        reached.update(ring)
         found += [(node, hops, mean) for node, mean in ring.items()]
     return pd.DataFrame(found, columns=["node", "hops", "value"])
+
+
+def _neighbor_means(nodes: list[set], sources: Mapping[int, list[tuple[float, set]]]) -> Iterator[float]:
+    """For each node, given as its groups, the mean of the sources in them, each given as its value and groups.
+
+    As in `Neighborhoods`, groups are taken from the largest down, and nodes that begin alike share those sums.
+    """
+    steps = {}
+    for groups in nodes:
+        step, total, count, earlier = 0, 0.0, 0, set()
+        for _, group in sorted((-len(sources[group]), group) for group in groups if group in sources):
+            if (step, group) not in steps:
+                added = [value for value, its_groups in sources[group] if its_groups.isdisjoint(earlier)]
+                steps[step, group] = len(steps) + 1, total + sum(added), count + len(added)
+            step, total, count = steps[step, group]
+            earlier.add(group)
+        yield total / count

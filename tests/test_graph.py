@@ -76,6 +76,12 @@ def test_a_long_chain_is_filled_in_a_few_passes(spark):
     assert sum(step["nodeName"] == "WriteFiles" for step in plans) < 10
 
 
+def test_a_county_in_very_many_postal_codes_gets_the_mean_of_all_its_neighbors(spark):
+    star = spark.range(1, 60_001).selectExpr("explode(array(0L, id)) AS node", "id AS group")
+    known = spark.range(1, 60_001).selectExpr("id AS node", "CAST(id AS DOUBLE) AS rent")
+    assert rows(fill_outward(star, known, "rent").filter("hops > 0")) == [(0, 1, 30_000.5)]
+
+
 def test_large_areas_are_filled_like_small_ones(spark):
     random = np.random.default_rng(4)
     groups = [range(25), range(20, 45), *[range(n, n + 3) for n in range(44, 60, 2)], *random.choice(45, (9, 3))]
