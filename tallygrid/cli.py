@@ -40,6 +40,7 @@ OPTIONS = {
     "received_at": {"type": dt.datetime.fromisoformat, "metavar": "TIME", "help": "when the files were downloaded"},
     "facility_measures": {"type": json.loads, "metavar": "JSON", "help": "further nursing home columns and types"},
     "files_per_batch": {"type": int, "metavar": "N", "help": "the most input files to take in one batch"},
+    "place_buckets": {"type": int, "metavar": "N", "help": "how many parts a new table has per week"},
 }
 
 

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.functions import week_start
@@ -11,6 +11,7 @@ from tallygrid.operators.reshape import require_values, since, union_panels
 from tallygrid.operators.windows import smooth
 from tallygrid.plans.levels import START_DATE
 from tallygrid.plans.mobility.reports import PLACE, domestic_reports, overall_index, place_reports, undated_reports
+from tallygrid.sources.files import Folder
 from tallygrid.sources.schemas import MOBILITY_MEASURES
 from tallygrid.sources.stored import StoredTable
 from tallygrid.streaming.batches import drain, latest_wins, read_stream
@@ -25,26 +26,48 @@ SMOOTHED_ROWS = 7
 
 
 def stream_mobility_upsert(
-    spark: SparkSession, data_dir: str, *, files_per_batch: int | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files_per_batch: int | None = None,
+    place_buckets: int = 1,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Keep, and return, a table of the latest domestic report per place and date, at all levels.
 
     No report is too late. Reports with an unreadable date are quarantined, once each, in `undated_reports`.
+    A late report rewrites only its own week's part, of `place_buckets`. The table's first run fixes that number.
     """
     out_dir = output_folder(spark, out_dir, "stream_mobility_upsert")
     stream = domestic_reports(read_stream(spark, data_dir, "mobility_reports", files_per_batch))
     columns = ["report_no", *PLACE_DAY, *MOBILITY_MEASURES]
-    current = StoredTable(spark, f"{out_dir}/current_reports", stream.select(*columns).schema, week_start("date"))
+    table = Folder(spark, f"{out_dir}/current_reports")
+    current = StoredTable(spark, table.path, stream.select(*columns).schema, _week_and_bucket(table, place_buckets))
     quarantine = StoredTable(spark, f"{out_dir}/undated_reports", undated_reports(stream).schema)
 
     def apply_batch(batch: DataFrame) -> None:
-        quarantine.merge(undated_reports(batch), _once_each)
-        current.merge(require_values(batch, ["date"]).select(*columns), latest_wins(PLACE_DAY, "report_no"))
+        # Into an empty table a batch is only written. Otherwise it is first searched for the parts that it touches.
+        if current.parts:
+            batch.persist()
+        try:
+            quarantine.merge(undated_reports(batch), _once_each)
+            current.merge(require_values(batch, ["date"]).select(*columns), latest_wins(PLACE_DAY, "report_no"))
+        finally:
+            batch.unpersist()
 
     drain(stream, out_dir, apply_batch)
     return current.read()
 
 
+def _week_and_bucket(table: Folder, wanted_buckets: int) -> Column:
+    """A report's part. The number of buckets is kept with the table, because a change would strand stored rows."""
+    if not table.names():
+        table.create_text("place_buckets", str(wanted_buckets))
+    buckets = int(table.read_text("place_buckets")) if "place_buckets" in table.names() else 1
+    bucket = [F.pmod(F.xxhash64(*PLACE), F.lit(buckets))] if buckets > 1 else []
+    return F.concat_ws("_", week_start("date"), *bucket)
+
+
 def stream_mobility_weekly(
     spark: SparkSession, data_dir: str, *, files_per_batch: int | None = None, out_dir: str | None = None
 ) -> DataFrame:

@@ -12,10 +12,13 @@ from pyspark.errors import StreamingQueryException
 
 from tallygrid.catalog import jobs
 from tallygrid.sources.files import Folder
+from tallygrid.sources.schemas import WORKPLACES
 from tallygrid.sources.stored import read_stored
 from tallygrid.sqlspec import load_sql
+from tallygrid.streaming.mobility import stream_mobility_upsert
 from tests import brute_force
-from tests.support import assert_same_table, rows, run_ahead, sample_dir, sql_result, write_part
+from tests.examples.feeds import march, mobility, report
+from tests.support import assert_same_table, rows, run_ahead, sample_dir, sql_result, write_part, write_rows
 
 # Each job's last table to be written in a batch. Stopping there leaves its other tables ahead of it.
 RESULT_TABLES = {
@@ -118,3 +121,14 @@ def test_side_tables_hold_each_report_once(spark, job, table, reports, runs):
     _, data_dir, out_dir = runs[job].result()
     expected = brute_force.query(data_dir, f"SELECT DISTINCT report_no FROM {reports}")
     assert rows(read_stored(spark, Path(out_dir, table)), "report_no") == sorted(brute_force.tuples(expected)) != []
+
+
+def test_a_late_report_rewrites_one_bucket_of_its_week(spark, tmp_path):
+    reports = mobility(*[report(f"Place {n}", march(2), n) for n in range(40)], report("Place 7", march(2), -1))
+    write_rows(tmp_path, "mobility_reports", reports["mobility_reports"][:-1])
+    before = stream_mobility_upsert(spark, tmp_path, place_buckets=4, out_dir=tmp_path / "out").inputFiles()
+    write_rows(tmp_path, "mobility_reports", reports["mobility_reports"][-1:], "late")
+    current = stream_mobility_upsert(spark, tmp_path, out_dir=tmp_path / "out")
+    old_parts, new_parts = ({Path(file).parent for file in files} for files in (before, current.inputFiles()))
+    assert len(old_parts) == 4 and len(old_parts & new_parts) == 3
+    assert rows(current, WORKPLACES) == [(n,) for n in range(-1, 40) if n != 7]
