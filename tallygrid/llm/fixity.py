@@ -7,6 +7,7 @@ records precede it, so two trees stay aligned where damage has destroyed the rec
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from tallygrid.workspace import new_folder, stage
 BRANCH = ("shelf", "file", "region", "range", "offset")
 SHELVES, REGION_BITS, RANGE_BITS = 1024, 24, 16
 
+_RECORDS_PER_TASK = 50_000
+
 
 @dataclass(frozen=True)
 class MerkleTree:
@@ -39,9 +42,9 @@ class MerkleTree:
                 "range": F.shiftright("offset", RANGE_BITS),
             }
         )
-        for depth in range(len(BRANCH), 0, -1):
-            nodes = _parents(stage(nodes, tree._table(depth)), depth)
-        stage(nodes, tree._table(0))
+        nodes = stage(nodes, tree._table(len(BRANCH)))
+        for depth in reversed(range(len(BRANCH))):
+            nodes = stage(_parents(nodes, depth + 1).coalesce(tree.width), tree._table(depth))
         return tree
 
     @property
@@ -49,6 +52,11 @@ class MerkleTree:
         """The digest of the whole replica, in hex. Replicas without any content share one."""
         return self.nodes(0).first()["digest"].hex()
 
+    @cached_property
+    def width(self) -> int:
+        """How many tasks and files a level of this tree is worth, however wide the session's shuffles are."""
+        return self.nodes(len(BRANCH)).count() // _RECORDS_PER_TASK + 1
+
     def nodes(self, depth: int) -> DataFrame:
         """The nodes at one depth, each with its `digest`."""
         return self.spark.read.parquet(self._table(depth))
@@ -79,7 +87,7 @@ def mismatches(trusted: MerkleTree, audited: MerkleTree) -> Iterator[DataFrame]:
             nodes = tree.nodes(depth)
             below = nodes if differing is None else nodes.join(differing.select(names[:-1]), names[:-1], "semi")
             sides.append(below.select(*names, F.struct(*nodes.drop(*names).columns).alias(side)))
-        both = sides[0].join(sides[1], names, "full")
+        both = sides[0].join(sides[1], names, "full").coalesce(max(trusted.width, audited.width))
         differing = stage(both.filter(~F.col("trusted.digest").eqNullSafe(F.col("audited.digest"))))
         yield differing
 
