@@ -139,9 +139,14 @@ def fit_language_model(labelled: DataFrame, max_examples: int = MAX_EXAMPLES, se
     sample = rows.join(F.broadcast(_draw_per_language(rows, max_examples)), ["doc_id", "lang"], "semi")
     bags = sample.mapInArrow(_bags, "doc_id bigint, lang string, bag struct<buckets: array<int>, counts: array<int>>")
     once = bags.groupBy("lang", "doc_id").agg(F.min("bag").alias("bag")).select("lang", "doc_id", "bag.*")
-    table = once.toArrow().sort_by([("lang", "ascending"), ("doc_id", "ascending")])
-    languages = table["lang"].unique().to_pylist()
+    model = _learn(once.toArrow(), seed)
+    pa.default_memory_pool().release_unused()
+    return model
 
+
+def _learn(bags: pa.Table, seed: int) -> LanguageModel:
+    """Train and calibrate on the bags in the order of their ids, without copying them."""
+    languages = sorted(bags["lang"].unique().to_pylist())
     random = np.random.default_rng(seed)
     output = random.normal(0, DIMENSIONS**-0.5, (DIMENSIONS, len(languages)))
     model = LanguageModel(languages, np.zeros((_NO_SUBWORD + 1, DIMENSIONS), np.float32), output)
@@ -150,10 +155,11 @@ def fit_language_model(labelled: DataFrame, max_examples: int = MAX_EXAMPLES, se
         return model
 
     training, calibration = [], []
+    by_id = np.argsort(bags["doc_id"].to_numpy())
+    labels = bags["lang"].to_numpy()[by_id]
     for number, lang in enumerate(languages):
-        own = table.filter(pc.field("lang") == lang)
-        for place, (buckets, counts) in enumerate(zip(own["buckets"], own["counts"]), start=1):
-            example = _Example(number, buckets.values.to_numpy(), counts.values.to_numpy())
+        for place, row in enumerate(by_id[labels == lang], start=1):
+            example = _Example(number, *(bags[name][row].values.to_numpy() for name in ("buckets", "counts")))
             (training if place % _CALIBRATE_ON_EVERY else calibration).append(example)
     _train(model, training, random)
     return _calibrate(model, calibration) if calibration else model
