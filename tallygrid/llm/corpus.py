@@ -47,11 +47,21 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return id_and_text(docs).filter(F.col("doc_id").isNotNull())
 
 
-def rows_with_ids(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row of `docs`, with all its columns, for each chosen `doc_id`. Of repeats, the text that sorts last stays."""
-    found = docs.join(stage(chosen.select("doc_id")), "doc_id", "semi")
-    whole = found.select("doc_id", F.struct(*map(quoted, docs.columns)).alias("row"))
-    return top_k(whole, ["doc_id"], [F.desc("row.text")], 1).select("row.*")
+def text_digest(text: ColumnOrName = "text") -> Column:
+    """The 32 bytes of a text's SHA-256. Where rows repeat an id, the text with the lowest stands for them."""
+    return F.unhex(F.sha2(text, 256))
+
+
+def rows_with_ids(docs: DataFrame, chosen: DataFrame, **marks: Column) -> DataFrame:
+    """One row of `docs`, with all its columns, for each chosen `doc_id`: of repeats, that of lowest `text_digest`.
+
+    `marks` tell different documents under one id apart. `chosen` has their values under the same names.
+    """
+    key = ["doc_id", *marks]
+    row = F.struct(*map(quoted, docs.columns)).alias("row")
+    whole = docs.select("doc_id", *[mark.alias(name) for name, mark in marks.items()], row)
+    found = whole.join(stage(chosen.select(*key)), key, "semi")
+    return top_k(found, key, [text_digest(whole_text("row.text"))], 1).select("row.*")
 
 
 def in_fold(fold: int, folds: int) -> Column:

@@ -8,6 +8,7 @@ and compares their bytes, so a hash collision never merges different texts.
 
 import itertools
 import math
+import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -21,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrid.llm.corpus import SLICE_BYTES, identified_texts, rows_with_ids, small_batches
+from tallygrid.llm.corpus import SLICE_BYTES, identified_texts, rows_with_ids, small_batches, whole_text
 from tallygrid.llm.words import starts_of
 from tallygrid.sources.files import Folder
 from tallygrid.workspace import scratch_folder, stage, stage_bulky
@@ -154,8 +155,13 @@ class TextIndex:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """Of each group of equal texts, as `TextIndex` defines them, one row with the largest id, with all its columns."""
-    return rows_with_ids(docs, TextIndex.build(docs).groups().filter("kept"))
+    """Of each group of equal texts, as `TextIndex` defines them, one row with the largest id, with all its columns.
+
+    Different texts under one id are judged one by one, so every text stays exactly once.
+    """
+    keepers = TextIndex.build(docs).groups().filter("kept").withColumn("text_hash", F.xxhash64("text"))
+    lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
+    return rows_with_ids(docs, keepers, text_hash=F.xxhash64(lowered))
 
 
 def _new_entries(docs: DataFrame, key_bits: int) -> DataFrame:

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.llm.corpus import identified_texts, lottery, rows_with_ids, small_batches
+from tallygrid.llm.corpus import identified_texts, lottery, rows_with_ids, small_batches, text_digest
 from tallygrid.llm.minhash import Banding, lower_words, near_consensus, overlaps
 from tallygrid.operators.graph import connected_components, lowest_linked
 from tallygrid.operators.ranking import top_k
@@ -181,14 +181,10 @@ class JaccardJoin:
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """Of each class of `JaccardJoin`, one row with the lowest id, with all its columns."""
+    """Of each class of `JaccardJoin`, one row with the lowest id and the text that was compared, with all columns."""
     return rows_with_ids(docs, JaccardJoin.of(docs).classes().filter(F.col("doc_id") == F.col("class_id")))
 
 
-def _digest() -> Column:
-    return F.unhex(F.sha2("text", 256))
-
-
 def _own_block() -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.col("cells"))
 
@@ -207,7 +203,7 @@ def _sign(texts: DataFrame, n: int, banding: Banding) -> DataFrame:
             yield signed.append_column("buckets", pa.array(list(banding.band_hashes(grams, bounds))))
 
     schema = "doc_id bigint, digest binary, grams bigint, buckets array<bigint>"
-    signed = texts.withColumn("digest", _digest()).mapInArrow(sign, schema)
+    signed = texts.withColumn("digest", text_digest()).mapInArrow(sign, schema)
     once = signed.groupBy("doc_id").agg(F.min(F.struct("digest", "grams", "buckets")).alias("signature"))
     return once.select("doc_id", "signature.*")
 
@@ -227,7 +223,7 @@ def _find_candidates(representatives: DataFrame, texts: DataFrame) -> DataFrame:
     by_text = banded.join(shared, "bucket").groupBy("doc_id")
     homed = by_text.agg(F.min("lowest").alias("home"), F.collect_list("bucket").alias("buckets"))
     with_texts = homed.join(representatives.drop("buckets"), "doc_id").join(texts, "doc_id")
-    return top_k(with_texts, ["doc_id"], [_digest()], 1).drop("position", "digest")
+    return top_k(with_texts, ["doc_id"], [text_digest()], 1).drop("position", "digest")
 
 
 def _verify(rows: pa.Table, n: int, threshold: Fraction) -> _Tile:

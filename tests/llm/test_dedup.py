@@ -1,7 +1,7 @@
 """The extendible-hash index against grouping by text."""
 
 import string
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -69,3 +69,9 @@ def test_the_sample_matches_its_sql(spark):
     folder = sample_dir("sf0.01")
     expected = corpus_sql_result(load_sql("exact_duplicate_groups"), folder)
     assert_same_table(exact_duplicate_groups(spark, folder).toArrow(), expected)
+
+
+def test_each_text_stays_once_where_an_id_has_several(spark):
+    records = [(5, "a"), (5, "z"), (9, "Z"), (7, "É"), (7, "é"), (7, "é"), (3, None), (3, "b"), (2, "")]
+    kept = drop_copies(documents(spark, records)).select("doc_id", "text").collect()
+    assert Counter(map(tuple, kept)) == Counter([(5, "a"), (9, "Z"), (7, "É"), (7, "é"), (3, None), (3, "b")])

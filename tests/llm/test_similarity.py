@@ -143,3 +143,9 @@ def test_the_larger_sample_matches_its_sql(spark):
     folder = sample_dir("sf0.01")
     expected = corpus_sql_result(load_sql("near_duplicate_classes"), folder)
     assert_same_table(near_duplicate_classes(spark, folder).toArrow(), expected)
+
+
+def test_the_text_that_was_compared_stays_where_an_id_has_several(spark):
+    # "b" has a lower SHA-256 than "z", so it stands for document 1, which is then no copy of document 2.
+    kept = drop_near_copies(documents(spark, [(1, "b"), (1, "z"), (2, "z")]))
+    assert rows(kept, "doc_id", "text") == [(1, "b"), (2, "z")]
