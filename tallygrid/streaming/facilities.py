@@ -24,7 +24,7 @@ from tallygrid.plans.testing.panels import INCREASES, dated_results, pooled_resu
 from tallygrid.sources.schemas import FACILITY_COUNTERS
 from tallygrid.sources.stored import StoredTable
 from tallygrid.streaming.batches import drain, latest_wins, read_stream
-from tallygrid.workspace import output_folder
+from tallygrid.workspace import output_folder, stage
 
 # Weeks with new cases that are at most this many days apart belong to one outbreak.
 OUTBREAK_GAP_DAYS = 14
@@ -67,25 +67,41 @@ def stream_facility_outbreaks(
     """Keep, and return, each facility's outbreaks: runs of weeks with new cases, open ones included.
 
     A late or corrected report can join, split or remove outbreaks, so those of each facility in a batch are
-    worked out again from its stored weeks. Other facilities keep theirs.
+    worked out again from its stored weeks. Outbreaks are stored by the week in which they began, and only the
+    weeks in which one has changed are rewritten.
     """
     out_dir = output_folder(spark, out_dir, "stream_facility_outbreaks")
     reports = read_stream(spark, data_dir, "facility_reports", files_per_batch)
     stream = require_values(reports, FACILITY_WEEK).select(*FACILITY_WEEK, "report_no", CONFIRMED)
     weeks = StoredTable(spark, f"{out_dir}/facility_weeks", stream.schema, week_start("week_ending"))
     schema = f"{FACILITY} string, first_week date, last_week date, active_weeks int, new_confirmed bigint"
-    outbreaks = StoredTable(spark, f"{out_dir}/outbreaks", schema)
+    outbreaks = StoredTable(spark, f"{out_dir}/outbreaks", schema, week_start("first_week"))
 
     def apply_batch(batch: DataFrame) -> None:
         weeks.merge(batch, latest_wins(FACILITY_WEEK, "report_no"))
         heard_from = batch.select(FACILITY).distinct()
         revised = find_outbreaks(weeks.read().join(heard_from, FACILITY, "left_semi"))
-        outbreaks.replace(outbreaks.read().join(heard_from, FACILITY, "left_anti").unionByName(revised))
+        if outbreaks.parts:
+            known = outbreaks.read().join(heard_from, FACILITY, "left_semi")
+            outbreaks.merge(stage(_outbreak_changes(known, revised)), _apply_outbreak_changes)
+        else:
+            outbreaks.replace(revised)
 
     drain(stream, out_dir, apply_batch)
     return outbreaks.read()
 
 
+def _outbreak_changes(known: DataFrame, revised: DataFrame) -> DataFrame:
+    """The outbreaks that only one side has, with a `change` of 1 if they are new and -1 if they are withdrawn."""
+    both = union_panels([known.withColumn("change", F.lit(-1)), revised.withColumn("change", F.lit(1))])
+    return both.groupBy(*known.columns).agg(F.sum("change").alias("change")).filter(F.col("change") != 0)
+
+
+def _apply_outbreak_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    added = changes.filter(F.col("change") > 0).drop("change")
+    return stored.join(changes, [FACILITY, "first_week"], "left_anti").unionByName(added)
+
+
 def find_outbreaks(weeks: DataFrame) -> DataFrame:
     """The outbreaks in a table with one report per facility and week."""
     active = weekly_rises(weeks).filter(F.col("new_confirmed") > 0)

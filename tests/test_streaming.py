@@ -9,16 +9,18 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
 from tallygrid.catalog import jobs
 from tallygrid.sources.files import Folder
 from tallygrid.sources.schemas import WORKPLACES
 from tallygrid.sources.stored import read_stored
 from tallygrid.sqlspec import load_sql
+from tallygrid.streaming.facilities import stream_facility_outbreaks
 from tallygrid.streaming.mobility import stream_mobility_upsert
 from tests import brute_force
 from tests.examples.feeds import march, mobility, report
-from tests.support import assert_same_table, rows, run_ahead, sample_dir, sql_result, write_part, write_rows
+from tests.support import assert_same_table, day, rows, run_ahead, sample_dir, sql_result, write_part, write_rows
 
 # Each job's last table to be written in a batch. Stopping there leaves its other tables ahead of it.
 RESULT_TABLES = {
@@ -132,3 +134,23 @@ def test_a_late_report_rewrites_one_bucket_of_its_week(spark, tmp_path):
     old_parts, new_parts = ({Path(file).parent for file in files} for files in (before, current.inputFiles()))
     assert len(old_parts) == 4 and len(old_parts & new_parts) == 3
     assert rows(current, WORKPLACES) == [(n,) for n in range(-1, 40) if n != 7]
+
+
+def test_a_correction_rewrites_only_the_weeks_whose_outbreaks_change(spark, tmp_path):
+    def deliver(part: str, first_no: int, *reports: tuple) -> DataFrame:
+        names = ("report_no", "provider_number", "week_ending", "residents_total_confirmed")
+        records = [dict(zip(names, (number, *values))) for number, values in enumerate(reports, first_no)]
+        write_rows(tmp_path, "facility_reports", records, part)
+        return stream_facility_outbreaks(spark, tmp_path, out_dir=tmp_path / "out")
+
+    may, june, july = day(5, 24), day(6, 21), day(7, 19)
+    before = deliver("first", 1, ("A", may, 3), ("A", july, 5), ("B", june, 4), ("C", july, 1))
+    assert rows(before, "first_week", "new_confirmed") == [(may, 3), (june, 4), (july, 1), (july, 2)]
+
+    corrected = deliver("corrections", 5, ("A", july, 9), ("B", june, 0))
+    assert rows(corrected) == [("A", may, may, 1, 3), ("A", july, july, 1, 6), ("C", july, july, 1, 1)]
+    untouched = set(before.inputFiles()) & set(corrected.inputFiles())
+    assert {Path(file).parent.name for file in untouched} == {"_part=2020-05-18"}
+
+    repeated = deliver("again", 5, ("A", july, 9))
+    assert set(repeated.inputFiles()) == set(corrected.inputFiles())
