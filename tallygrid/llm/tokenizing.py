@@ -1,15 +1,18 @@
 """Token ids by a `tokenizers` JSON file, for batches of whole texts."""
 
+import itertools
 import json
 from collections.abc import Callable
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
 from tallygrid.llm.bpe import SPLIT_PATTERN
-from tallygrid.llm.words import WordMemo, cut_before_spaces
+from tallygrid.llm.words import WHITE_SPACE, WordMemo, cut_before_spaces, starts_of
 
 # The bytes that a byte-level vocabulary writes as themselves. The others are written, in order, from U+0100 on.
 _VISIBLE_BYTES = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
@@ -49,7 +52,7 @@ class TokenizerFile:
         def encode_word(word: str) -> list[int]:
             return ranked.encode_ordinary(word) if len(word) <= _LONGEST_RANKED_WORD else by_library(word)
 
-        word_ids = WordMemo(lambda words: pa.array(map(encode_word, words), _IDS))
+        word_ids = WordMemo(_bulk_encoder(ranked, self._ranks, encode_word))
 
         def encode(texts: pa.Array) -> pa.ListArray:
             words = cut_before_spaces(texts)
@@ -58,6 +61,32 @@ class TokenizerFile:
         return encode
 
 
+def _bulk_encoder(
+    ranked: tiktoken.Encoding, ranks: dict[bytes, int], encode_word: Callable[[str], list[int]]
+) -> Callable[[list[str]], pa.ListArray]:
+    """A function from the words of `cut_before_spaces` to their ids, which encodes most of them in one call.
+
+    Words that begin with a blank and do not end in white space can be joined in any order, since a cut falls
+    between each two again. The tokens' sizes then tell where each word ends. The others go to `encode_word`.
+    """
+    token_sizes = np.zeros(ranked.n_vocab, np.int64)
+    token_sizes[list(ranks.values())] = list(map(len, ranks))
+
+    def encode(words: list[str]) -> pa.ListArray:
+        column = pa.array(words, pa.large_string())
+        sizes = pc.binary_length(column).to_numpy()
+        trimmed = pc.binary_length(pc.utf8_rtrim(column, WHITE_SPACE)).to_numpy()
+        joinable = np.asarray(pc.starts_with(column, " ")) & (trimmed == sizes) & (sizes <= _LONGEST_RANKED_WORD)
+
+        ids = np.array(ranked.encode_ordinary("".join(itertools.compress(words, joinable))), np.int32)
+        bounds = np.searchsorted(starts_of(token_sizes[ids]), starts_of(sizes[joinable]))
+        alone = pa.array([encode_word(words[place]) for place in np.flatnonzero(~joinable)], _IDS)
+        places = np.where(joinable, np.cumsum(joinable), joinable.sum() + np.cumsum(~joinable)) - 1
+        return pa.concat_arrays([pa.ListArray.from_arrays(bounds, ids), alone]).take(places)
+
+    return encode
+
+
 def _plain_ranks(definition: str) -> dict[bytes, int] | None:
     """The vocabulary as ranks, if merging by rank after the usual split is the same as applying its merge list."""
     settings = json.loads(definition)

@@ -105,11 +105,15 @@ class WordMemo:
     def __call__(self, distinct: pa.Array) -> pa.Array:
         if self._words.nbytes + self._values.nbytes > self._limit:
             self._words, self._values = self._words[:0], self._values[:0]
-        places = pc.index_in(distinct, self._words).fill_null(-1).to_numpy().copy()
+        # The hash table is built anew for each batch, so it is built over the batch's words, which are fewer.
+        in_batch = pc.index_in(self._words, distinct)
+        places = np.full(len(distinct), -1)
+        places[in_batch.drop_null().to_numpy()] = np.flatnonzero(in_batch.is_valid())
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
         new_words = distinct.take(new)
-        self._values = pa.concat_arrays([self._values, self._compute(new_words.to_pylist())])
+        computed = self._compute(new_words.to_numpy(zero_copy_only=False).tolist())
+        self._values = pa.concat_arrays([self._values, computed])
         self._words = pa.concat_arrays([self._words, new_words])
         return self._values.take(places)
 

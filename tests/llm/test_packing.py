@@ -51,6 +51,13 @@ def test_encoding_by_ranks_gives_the_ids_of_the_library(encoders, text):
     assert own(pa.array([text])).to_pylist() == [library(text)]
 
 
+@settings(max_examples=300, deadline=None)
+@given(texts=st.lists(st.text("aeth 's\n1é.\x1c\x85\xa0\u2003\u3000"), max_size=8))
+def test_words_that_are_encoded_together_keep_their_own_ids(encoders, texts):
+    own, library = encoders
+    assert own(pa.array(texts, pa.string())).to_pylist() == list(map(library, texts))
+
+
 def test_a_million_blanks_in_a_row_are_encoded(encoders):
     own, library = encoders
     text = "a" + " " * 1_100_000 + "b"
