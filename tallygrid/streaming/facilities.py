@@ -21,34 +21,45 @@ from tallygrid.plans.care.facilities import (
     weekly_rises,
 )
 from tallygrid.plans.testing.panels import INCREASES, dated_results, pooled_results
+from tallygrid.sources.files import Folder
 from tallygrid.sources.schemas import FACILITY_COUNTERS
-from tallygrid.sources.stored import StoredTable
+from tallygrid.sources.stored import StoredTable, bucket_count
 from tallygrid.streaming.batches import drain, latest_wins, read_stream
 from tallygrid.workspace import output_folder, stage
 
 # Weeks with new cases that are at most this many days apart belong to one outbreak.
 OUTBREAK_GAP_DAYS = 14
 
+FACILITY_BUCKETS = 16
+
 
 def stream_facility_summary(
-    spark: SparkSession, data_dir: str, *, files_per_batch: int | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files_per_batch: int | None = None,
+    facility_buckets: int = FACILITY_BUCKETS,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Keep, and return, the nursing home totals per state; they are published after each batch.
 
     Only one row of peaks per facility is remembered. A facility counts wholly in the state that it named
-    last, or in `''` if it never named one.
+    last, or in `''` if it never named one. A batch rewrites only those of the `facility_buckets` that its
+    facilities fall into. The table's first run fixes that number.
     """
     out_dir = output_folder(spark, out_dir, "stream_facility_summary")
     reports = read_stream(spark, data_dir, "facility_reports", files_per_batch)
     stream = reports.select(FACILITY, as_reported("provider_state").alias("named_state"), *FACILITY_COUNTERS)
-    peaks = StoredTable(spark, f"{out_dir}/facility_peaks", stream.schema)
+    table = Folder(spark, f"{out_dir}/facility_peaks")
+    bucket = F.pmod(F.hash(FACILITY), F.lit(bucket_count(table, "facility_buckets", facility_buckets)))
+    peaks = StoredTable(spark, table.path, stream.schema, bucket)
     totals = StoredTable(spark, f"{out_dir}/state_totals", state_totals(stream).schema)
 
     def highest(stored: DataFrame, new: DataFrame) -> DataFrame:
         return entity_peaks(stored.unionByName(new), FACILITY, ["named_state", *FACILITY_COUNTERS])
 
     def apply_batch(batch: DataFrame) -> None:
-        peaks.merge(batch, highest)
+        peaks.merge(require_values(batch, [FACILITY]), highest)
         totals.replace(state_totals(peaks.read()))
 
     drain(stream, out_dir, apply_batch)

@@ -13,7 +13,7 @@ from tallygrid.plans.levels import START_DATE
 from tallygrid.plans.mobility.reports import PLACE, domestic_reports, overall_index, place_reports, undated_reports
 from tallygrid.sources.files import Folder
 from tallygrid.sources.schemas import MOBILITY_MEASURES
-from tallygrid.sources.stored import StoredTable
+from tallygrid.sources.stored import StoredTable, bucket_count
 from tallygrid.streaming.batches import drain, latest_wins, read_stream
 from tallygrid.workspace import output_folder, stage
 
@@ -60,10 +60,8 @@ def stream_mobility_upsert(
 
 
 def _week_and_bucket(table: Folder, wanted_buckets: int) -> Column:
-    """A report's part. The number of buckets is kept with the table, because a change would strand stored rows."""
-    if not table.names():
-        table.create_text("place_buckets", str(wanted_buckets))
-    buckets = int(table.read_text("place_buckets")) if "place_buckets" in table.names() else 1
+    """A report's part: its week, and the bucket of its place if the table has several."""
+    buckets = bucket_count(table, "place_buckets", wanted_buckets)
     bucket = [F.pmod(F.xxhash64(*PLACE), F.lit(buckets))] if buckets > 1 else []
     return F.concat_ws("_", week_start("date"), *bucket)
 

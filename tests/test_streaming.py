@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from tallygrid.catalog import jobs
 from tallygrid.sources.files import Folder
 from tallygrid.sources.schemas import WORKPLACES
-from tallygrid.sources.stored import read_stored
+from tallygrid.sources.stored import StoredTable, read_stored
 from tallygrid.sqlspec import load_sql
-from tallygrid.streaming.facilities import stream_facility_outbreaks
+from tallygrid.streaming.facilities import stream_facility_outbreaks, stream_facility_summary
 from tallygrid.streaming.mobility import stream_mobility_upsert
 from tests import brute_force
 from tests.examples.feeds import march, mobility, report
@@ -136,6 +136,34 @@ def test_a_late_report_rewrites_one_bucket_of_its_week(spark, tmp_path):
     assert rows(current, WORKPLACES) == [(n,) for n in range(-1, 40) if n != 7]
 
 
+def facility_deaths(number: int, facility: int, state: str, deaths: int) -> dict:
+    names = ("report_no", "provider_number", "provider_state", "residents_total_deaths")
+    return dict(zip(names, (number, f"F{facility}", state, deaths)))
+
+
+def test_a_late_report_rewrites_one_bucket_of_facilities(spark, tmp_path):
+    def stored_parts() -> set[Path]:
+        return {Path(file).parent for file in read_stored(spark, tmp_path / "out/facility_peaks").inputFiles()}
+
+    write_rows(tmp_path, "facility_reports", [facility_deaths(n, n, "AAA", 1) for n in range(40)])
+    stream_facility_summary(spark, tmp_path, facility_buckets=4, out_dir=tmp_path / "out")
+    before = stored_parts()
+    write_rows(tmp_path, "facility_reports", [facility_deaths(40, 7, "BBB", 5)], "late")
+    totals = stream_facility_summary(spark, tmp_path, out_dir=tmp_path / "out")
+    assert len(before) == 4 and len(before & stored_parts()) == 3
+    assert rows(totals, "state", "facilities", "resident_deaths") == [("AAA", 39, 39), ("BBB", 1, 5)]
+
+
+def test_peaks_that_were_stored_without_buckets_are_carried_on(spark, tmp_path):
+    write_rows(tmp_path, "facility_reports", [facility_deaths(n, n, "AAA", 1) for n in range(5)])
+    stream_facility_summary(spark, tmp_path, out_dir=tmp_path / "first")
+    peaks = read_stored(spark, tmp_path / "first/facility_peaks")
+    StoredTable(spark, tmp_path / "out/facility_peaks", peaks.schema).replace(peaks)
+    write_rows(tmp_path / "later", "facility_reports", [facility_deaths(5, 2, "AAA", 3)])
+    totals = stream_facility_summary(spark, tmp_path / "later", out_dir=tmp_path / "out")
+    assert rows(totals, "facilities", "resident_deaths") == [(5, 7)]
+
+
 def test_a_correction_rewrites_only_the_weeks_whose_outbreaks_change(spark, tmp_path):
     def deliver(part: str, first_no: int, *reports: tuple) -> DataFrame:
         names = ("report_no", "provider_number", "week_ending", "residents_total_confirmed")
