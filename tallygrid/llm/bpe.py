@@ -25,6 +25,20 @@ from tallygrid.llm.words import WordMemo, Words, cut_before_spaces, starts_of
 # The split pattern of the GPT-2 family of vocabularies. Each match is a pre-token.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that Unicode added after version 16, as ranges. To tiktoken they are still unassigned.
+_NEWER_CHARACTERS = (
+    "\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1"
+    "\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    "\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    "\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    "\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4"
+    "\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    "\U0003d000-\U0003fc3f"
+)
+_UNASSIGNED = "\uffff"
+
 _MERGED_AWAY = -1
 _IDS_PER_SLICE = 1 << 20
 
@@ -47,8 +61,12 @@ class ByteVocabulary:
         return cls({base64.b64decode(token): int(rank) for token, _, rank in lines}, pattern)
 
     def pre_tokens(self, texts: list[str]) -> Words:
-        """The matches of the split pattern in each text."""
-        matches = list(map(regex.compile(self.pattern).findall, texts))
+        """The matches of the split pattern in each text, with the letters and digits of Unicode 16."""
+        pattern, newer = regex.compile(self.pattern), f"[{_NEWER_CHARACTERS}]"
+        matches = list(map(pattern.findall, texts))
+        for place in np.flatnonzero(pc.match_substring_regex(pa.array(texts, pa.large_string()), newer)):
+            masked = regex.sub(newer, _UNASSIGNED, texts[place])
+            matches[place] = [texts[place][match.start() : match.end()] for match in pattern.finditer(masked)]
         coded = pa.array([match for found in matches for match in found], pa.large_string()).dictionary_encode()
         return Words(coded.dictionary, coded.indices.to_numpy(), starts_of(list(map(len, matches))))
 

@@ -1,9 +1,11 @@
 """Byte-level BPE against the tiktoken library, and the perfect hash under it."""
 
 import hashlib
+import sys
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -50,6 +52,15 @@ def test_any_text_gets_the_ids_of_the_library(vocabulary, encode, text):
     assert pre_tokens.spell(vocabulary.encode_pre_tokens(pre_tokens.distinct.to_pylist()))[0].as_py() == encode(text)
 
 
+def test_every_letter_digit_and_blank_splits_as_in_the_library(vocabulary, encode):
+    characters = regex.findall(r"[\p{L}\p{N}\s]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # The apostrophe joins a symbol before it, but after a letter or digit it starts a contraction.
+    texts = [f"{character}'s" for character in characters]
+    pre_tokens = vocabulary.pre_tokens(texts)
+    found = pre_tokens.spell(vocabulary.encode_pre_tokens(pre_tokens.distinct.to_pylist())).to_pylist()
+    assert [text for text, ids in zip(texts, found) if ids != encode(text)] == []
+
+
 def test_equal_ranks_merge_from_the_left_and_a_whole_token_needs_no_merges():
     small = ByteVocabulary(SINGLE_BYTES | {b"aa": 256, b"xyz": 257})
     assert small.encode_pre_tokens(["aaa", "xyz", "xyzx"]).to_pylist() == [[256, 97], [257], [120, 121, 122, 120]]
