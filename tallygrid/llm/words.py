@@ -70,9 +70,11 @@ class Words(NamedTuple):
 
 def split_words(texts: pa.Array) -> Words:
     """The runs of characters between white space."""
-    parts = pc.utf8_split_whitespace(texts)
-    filled = pc.binary_length(parts.values).to_numpy() > 0
-    coded = parts.values.filter(filled).dictionary_encode()
+    # Arrow looks one character past white space that ends a text, and does not split there if it finds stray bytes.
+    parts = pc.utf8_split_whitespace(pa.concat_arrays([texts, pa.array(["."], texts.type)]))[: len(texts)]
+    pieces = parts.flatten()
+    filled = pc.binary_length(pieces).to_numpy() > 0
+    coded = pieces.filter(filled).dictionary_encode()
     return Words(coded.dictionary, coded.indices.to_numpy(), starts_of(filled)[parts.offsets.to_numpy()])
 
 

@@ -32,6 +32,13 @@ def test_words_are_split_as_python_splits_them(texts):
     assert words_by_text(split_words(pa.array(texts))) == [text.split() for text in texts]
 
 
+def test_bytes_behind_the_last_text_do_not_change_its_words():
+    # The buffer goes on with a byte that is not UTF-8, put there for the test.
+    offsets = pa.array([0, 4], pa.int32()).buffers()[1]
+    texts = pa.StringArray.from_buffers(1, offsets, pa.py_buffer(b"a b \xff"))
+    assert words_by_text(split_words(texts)) == [["a", "b"]]
+
+
 def test_the_white_space_list_is_the_one_of_the_split_pattern():
     assert "".join(regex.findall(r"\s", "".join(map(chr, range(0x110000))))) == WHITE_SPACE
 
