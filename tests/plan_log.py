@@ -41,7 +41,7 @@ class Plans(list):
 def recorded_plans(spark: SparkSession) -> Iterator[Plans]:
     """Record what this thread, and the threads that it starts, run. The list is filled when the block ends."""
     context, tag, steps = spark.sparkContext, uuid.uuid4().hex, Plans()
-    [path] = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    [path] = Path(context.getConf().get("spark.eventLog.dir")).glob("local-*")
     start = path.stat().st_size
     context.addJobTag(tag)
     try:
