@@ -6,7 +6,9 @@ import inspect
 import json
 import logging
 import sys
-from collections.abc import Sequence
+import types
+import typing
+from collections.abc import Mapping, Sequence
 from contextlib import nullcontext
 
 from pyspark.sql import SparkSession
@@ -17,30 +19,39 @@ from tallygrid.session import get_session
 from tallygrid.sources.downloads import import_downloads
 from tallygrid.workspace import stage, tidy
 
-_DATE = {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"}
+# How a value of each type is written on the command line. Any other is taken as text.
+VALUE_FORMATS = {
+    int: {"type": int, "metavar": "N"},
+    float: {"type": float, "metavar": "NUMBER"},
+    dt.date: {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    dt.datetime: {"type": dt.datetime.fromisoformat, "metavar": "TIME"},
+    Mapping: {"type": json.loads, "metavar": "JSON"},
+    bool: {"action": "store_true"},
+}
 
-# How each keyword parameter of a job is given on the command line.
-OPTIONS = {
-    "start": {**_DATE, "help": "the first date to include"},
-    "year": {"type": int, "help": "the year to report on"},
-    "compat": {"action": "store_true", "help": "use the figures and titles of earlier publications"},
-    "strict": {"action": "store_true", "help": "stop at a postal code that is not in the crosswalk"},
-    "dashboard_dir": {"metavar": "DIR", "help": "a second folder to publish the tables in"},
-    "workbook": {"metavar": "XLSX", "help": "read the census from this workbook"},
-    "versions": {"type": json.loads, "metavar": "JSON", "help": "the version to use per state name, if not 0"},
-    "states": {"nargs": "+", "metavar": "NAME", "help": "read only these states' workbooks"},
-    "loads": {**_DATE, "nargs": "+", "help": "the last day of each load"},
-    "cutoffs": {**_DATE, "nargs": "+", "help": "the past refresh dates to reconstruct"},
-    "origins": {**_DATE, "nargs": "+", "help": "the dates to forecast from"},
-    "train_through": {**_DATE, "help": "the last week to train on"},
-    "report": {"metavar": "TXT", "help": "read the labor report from these text files"},
-    "schema": {"type": json.loads, "metavar": "JSON", "help": "the type of each wanted measure, by header"},
-    "schemas": {"type": json.loads, "metavar": "JSON", "help": "per feed, the type of each wanted measure"},
-    "path_pattern": {"metavar": "REGEX", "help": "a workbook's path, with groups for state name and version"},
-    "received_at": {"type": dt.datetime.fromisoformat, "metavar": "TIME", "help": "when the files were downloaded"},
-    "facility_measures": {"type": json.loads, "metavar": "JSON", "help": "further nursing home columns and types"},
-    "files_per_batch": {"type": int, "metavar": "N", "help": "the most input files to take in one batch"},
-    "place_buckets": {"type": int, "metavar": "N", "help": "how many parts a new table has per week"},
+# What the jobs' keyword parameters mean. One that is not listed is explained by its job's description.
+OPTION_HELP = {
+    "start": "the first date to include",
+    "year": "the year to report on",
+    "compat": "use the figures and titles of earlier publications",
+    "strict": "stop at a postal code that is not in the crosswalk",
+    "dashboard_dir": "a second folder to publish the tables in",
+    "workbook": "read the census from this workbook",
+    "versions": "the version to use per state name, if not 0",
+    "states": "read only the workbooks of the states with these names",
+    "loads": "the last day of each load",
+    "cutoffs": "the past refresh dates to reconstruct",
+    "origins": "the dates to forecast from",
+    "train_through": "the last week to train on",
+    "report": "read the labor report from these text files",
+    "schema": "the type of each wanted measure, by header",
+    "schemas": "per feed, the type of each wanted measure",
+    "path_pattern": "a regular expression for a workbook's path, with groups for state name and version",
+    "received_at": "when the files were downloaded",
+    "facility_measures": "further nursing home columns and types",
+    "files_per_batch": "the most input files to take in one batch",
+    "place_buckets": "how many parts a new table has per week",
+    "facility_buckets": "how many parts a new table of facilities has",
 }
 
 
@@ -92,9 +103,23 @@ def _add_command(commands: argparse.Action, function: Job) -> argparse.ArgumentP
     )
     command.add_argument("--data", required=True, metavar="DIR", help="the folder of input tables")
     command.add_argument("--tidy", action="store_true", help="remove this run's intermediate tables at its end")
+    annotations = typing.get_type_hints(function)
     for name in function.__kwdefaults__ or ():
         if name == "out_dir":
             command.add_argument("--out", dest=name, required=True, metavar="DIR", help="where the job writes")
         else:
-            command.add_argument(f"--{name.replace('_', '-')}", **OPTIONS[name])
+            flag = f"--{name.replace('_', '-')}"
+            command.add_argument(flag, help=OPTION_HELP.get(name), **_format(annotations[name]))
     return command
+
+
+def _format(annotation: type) -> dict:
+    """The `argparse` settings for a parameter of this type."""
+    kind, inner = typing.get_origin(annotation) or annotation, typing.get_args(annotation)
+    if kind in (types.UnionType, typing.Union):
+        return _format(inner[0])
+    if kind is Sequence:
+        return {**_format(inner[0]), "nargs": "+"}
+    if kind is typing.Literal:
+        return {"choices": inner}
+    return VALUE_FORMATS.get(kind, {})

@@ -1,11 +1,17 @@
 """Importing files in their publishers' layouts, through the command line."""
 
 import datetime as dt
+import subprocess
+import sys
+from collections.abc import Sequence
+from pathlib import Path
+from typing import Literal
 
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from tallygrid import cli
 from tallygrid.catalog import jobs
 from tallygrid.cli import build_parser, main
 from tallygrid.operators.wide import day_columns, month_columns
@@ -13,6 +19,8 @@ from tallygrid.sources.downloads import CSV_LAYOUTS
 from tallygrid.sqlspec import load_sql
 from tests.support import assert_same_table, sample_dir, sql_result, workbook, write_part
 
+ROOT = Path(__file__).parents[1]
+
 
 def sample_table(name: str) -> pd.DataFrame:
     table = pd.read_parquet(f"{sample_dir('sf0.001')}/{name}.parquet", dtype_backend="pyarrow")
@@ -81,3 +89,17 @@ def test_keyword_parameters_become_options_and_keep_their_defaults():
         "start": dt.date(2020, 3, 1),
     }
     assert all(name in parser.format_help() for name in jobs())
+
+
+def test_options_follow_from_annotations_alone(monkeypatch):
+    def new_job(spark, data_dir, *, share: float = 0, days: Sequence[dt.date] | None = None, side: Literal["a"] = "a"):
+        """A job whose parameters have no help text."""
+
+    monkeypatch.setattr(cli, "jobs", lambda: {"new_job": new_job})
+    options = build_parser().parse_args("new_job --data in --share 0.5 --side a --days 2020-03-01 2020-03-02".split())
+    assert (options.share, options.side, options.days) == (0.5, "a", [dt.date(2020, 3, 1), dt.date(2020, 3, 2)])
+
+
+def test_the_package_runs_as_a_program():
+    shown = subprocess.run([sys.executable, "-m", "tallygrid", "--help"], capture_output=True, text=True, cwd=ROOT)
+    assert shown.returncode == 0 and "dashboard_refresh" in shown.stdout
