@@ -8,8 +8,8 @@ from pyspark.sql.types import NumericType
 
 from tallygrid.functions import pad_code, parse_rate
 from tallygrid.functions.columns import quoted
-from tallygrid.operators.checks import FeedError, require_columns, warn_of_lacking_columns
-from tallygrid.operators.reshape import drop_description_rows, union_panels
+from tallygrid.operators.checks import require_columns, warn_of_lacking_columns
+from tallygrid.operators.reshape import compute_once, drop_description_rows, union_panels
 from tallygrid.plans.care.hospitals import DATE_FORMAT, HOSPITAL_LABELS, hospital_fields
 from tallygrid.plans.health.workbooks import HEALTH_LABELS, VERSION_OVERRIDES, chosen_sheet_rows
 from tallygrid.session import side_by_side
@@ -23,8 +23,9 @@ from tallygrid.workspace import output_folder, stage
 RECORD = ["source", "record_no", "entity", "date"]
 FACILITY_LABELS = ("report_no", "week_ending", "received_at")
 
-# More different headers than this are not the columns of one feed.
-MAX_MEASURES = 5_000
+# A wide table has a column each for this many measures. Any further ones share a map column.
+MEASURE_COLUMNS = 1_000
+OTHER_MEASURES = "other_measures"
 
 
 def care_feed_measures(
@@ -37,10 +38,12 @@ def care_feed_measures(
 ) -> DataFrame:
     """Every filled measure cell of the hospital, nursing home and health feeds, as one long table.
 
-    Measures are found in each source's own header. A number gives `number_value`, and anything else `text_value`.
-    `schemas` may name, for `hospital`, `facility` or `health`, the only columns wanted and their types; a source
-    that lacks one is warned of. Each feed is also written with a column per measure, as `<feed>_measures`.
-    Missing and unreadable workbooks are listed in `unusable_workbooks`.
+    Measures are found in each source's own header, where repeats of a name become `name.1`, `name.2` and so on.
+    A number gives `number_value`, and anything else `text_value`. `schemas` may name, for `hospital`, `facility` or
+    `health`, the only columns wanted and their types; a source that lacks one is warned of.
+
+    Each feed is also written as `<feed>_measures`, with a column for each of its thousand most widespread measures
+    and a map of all others. Missing and unreadable workbooks are listed in `unusable_workbooks`.
     """
     schemas = schemas or {}
     out_dir = output_folder(spark, out_dir, "care_feed_measures")
@@ -56,10 +59,12 @@ def care_feed_measures(
 
     def load(feed: str) -> DataFrame:
         records, wanted = stage(readers[feed]()), schemas.get(feed)
-        if wanted is not None:
-            warn_of_lacking_columns(records, "source", wanted)
         cells = long_measures(records, wanted)
-        wide = wide_measures(records, _found_schema(records, cells) if wanted is None else wanted)
+        if wanted is None:
+            wide = wide_measures(records, *_found_schema(records, cells))
+        else:
+            warn_of_lacking_columns(records, "source", wanted)
+            wide = wide_measures(records, wanted)
         write_table(wide, f"{out_dir}/{feed}_measures")
         return cells.select(F.lit(feed).alias("feed"), "*")
 
@@ -84,27 +89,41 @@ def long_measures(records: DataFrame, schema: Mapping[str, str] | None = None) -
     )
 
 
-def wide_measures(records: DataFrame, schema: Mapping[str, str]) -> DataFrame:
-    """A row per record with a typed column per measure. A name that is taken, in any case, gets an underscore."""
+def wide_measures(records: DataFrame, schema: Mapping[str, str], keep_others: bool = False) -> DataFrame:
+    """A row per record with a typed column per measure. A name that is taken, in any case, gets an underscore.
+
+    With `keep_others`, the filled cells of all further measures follow as a map of texts.
+    """
+
+    def as_text(found: Column) -> Column:
+        return F.coalesce(F.nullif(found["text"], F.lit("")), number_as_text(found["number"]))
+
     columns = {name: F.col(name) for name in RECORD}
+    taken = {*RECORD, *([OTHER_MEASURES] if keep_others else [])}
     for measure, kind in schema.items():
-        found = F.get("cells", F.array_position("cells.measure", measure).cast("int") - 1)
-        text = F.coalesce(F.nullif(found["text"], F.lit("")), number_as_text(found["number"]))
         name = measure or "_"
-        while name.lower() in map(str.lower, columns):
+        while name.lower() in taken:
             name += "_"
-        columns[name] = text.try_cast(kind)
-    return records.select(*[value.alias(name) for name, value in columns.items()])
+        taken.add(name.lower())
+        columns[name] = F.col("texts")[measure].try_cast(kind)
+    if keep_others:
+        columns[OTHER_MEASURES] = F.map_filter("texts", lambda name, text: text.isNotNull() & ~name.isin(list(schema)))
+    named = compute_once(records, {"texts": F.map_from_arrays("cells.measure", F.transform("cells", as_text))})
+    return named.select(*[value.alias(name) for name, value in columns.items()])
 
 
-def _found_schema(records: DataFrame, cells: DataFrame) -> dict[str, str]:
-    """All measures by name: text if some cell is neither a number nor a mark for a missing one, and else double."""
-    headers = records.select("header").distinct().select(F.explode("header").alias("measure"), F.lit(False))
-    worded = cells.filter(~F.trim("text_value").isin(*MISSING_MARKS)).select("measure", F.lit(True).alias("is_text"))
-    found = worded.union(headers).groupBy("measure").agg(F.max("is_text")).limit(MAX_MEASURES + 1).collect()
-    if len(found) > MAX_MEASURES:
-        raise FeedError(f"A feed has more than {MAX_MEASURES} different measures; name the wanted ones in a schema")
-    return {measure: "string" if is_text else "double" for measure, is_text in sorted(found)}
+def _found_schema(records: DataFrame, cells: DataFrame) -> tuple[dict[str, str], bool]:
+    """The types of the measures that most sources have, and whether there are others.
+
+    A measure is text if some cell is neither a number nor a mark for a missing one, and else double.
+    """
+    headers = records.select("source", "header").distinct()
+    listed = headers.select(F.explode("header").alias("measure"), F.lit(False).alias("is_text"))
+    worded = cells.filter(~F.trim("text_value").isin(*MISSING_MARKS)).select("measure", F.lit(True))
+    uses = listed.union(worded).groupBy("measure").agg(F.max("is_text"), F.count_if(~F.col("is_text")).alias("sources"))
+    found = uses.orderBy(F.desc("sources"), "measure").limit(MEASURE_COLUMNS + 1).collect()
+    schema = {measure: "string" if is_text else "double" for measure, is_text, _ in sorted(found[:MEASURE_COLUMNS])}
+    return schema, len(found) > MEASURE_COLUMNS
 
 
 def _cell(measure: Column, text: Column, number: Column) -> Column:
@@ -112,22 +131,32 @@ def _cell(measure: Column, text: Column, number: Column) -> Column:
 
 
 def _only_measures(records: DataFrame, positioned: Column, labels: tuple[str, ...]) -> DataFrame:
-    """Name the cells, given with their column numbers, and drop the labels. Of equal headers, the first counts."""
+    """Name the cells, given with their column numbers, and drop the labels."""
 
     def title(found: Column) -> Column:
         return F.get("titles", found["column"] - 1)
 
-    def is_measure(found: Column) -> Column:
-        return ~title(found).isin(*labels) & (F.array_position("titles", title(found)) == found["column"])
-
-    measures = F.filter(positioned.cast("array<struct<column: int, text: string, number: double>>"), is_measure)
-    return records.withColumnRenamed("header", "titles").select(
+    cells = positioned.cast("array<struct<column: int, text: string, number: double>>")
+    measures = F.filter(cells, lambda found: ~title(found).isin(*labels))
+    return compute_once(records, {"titles": _numbered_repeats(F.col("header"))}).select(
         *RECORD,
         F.transform(measures, lambda found: _cell(title(found), found["text"], found["number"])).alias("cells"),
         F.filter("titles", lambda name: ~name.isin(*labels)).alias("header"),
     )
 
 
+def _numbered_repeats(header: Column) -> Column:
+    """A header in which each repeat of a name has the lowest suffix that the file does not use yet."""
+
+    def numbered(name: Column, place: Column) -> Column:
+        earlier = F.size(F.filter(F.slice(header, 1, place), lambda other: other == name))
+        suffixed = F.transform(F.sequence(F.lit(1), F.size(header)), lambda n: F.concat(name, F.lit("."), n))
+        return F.when(earlier > 0, F.element_at(F.array_except(suffixed, header), earlier)).otherwise(name)
+
+    named = F.array_compact(header)
+    return F.when(F.size(F.array_distinct(named)) < F.size(named), F.transform(header, numbered)).otherwise(header)
+
+
 def _hospital_cells(files: DataFrame) -> DataFrame:
     about = {"source": F.col("path"), "entity": field("state"), "date": field("collection_date")}
     records = drop_description_rows(hospital_fields(files).withColumns(about), "date", DATE_FORMAT)

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from tallygrid.functions.columns import quoted
 from tallygrid.session import side_by_side
 from tallygrid.workspace import output_folder
 
@@ -18,7 +19,7 @@ CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the Parquet table at `path`, and return the table as stored."""
     _overwrite(df, partition_by).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*map(quoted, df.columns))
 
 
 def write_csv(df: DataFrame, path: str, partition_by: str | None = None) -> None:

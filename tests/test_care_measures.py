@@ -1,6 +1,7 @@
 """Measures that no fixed list names. The files are made up for these tests."""
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tallygrid.plans.care.hospitals import hospital_panels
@@ -43,15 +44,41 @@ def test_every_measure_is_found_in_its_own_source(spark, data_dir, tmp_path):
         ("health", 3, "Drinkers Pct", "01003", None, None, "<10"),
         ("hospital", 1, "share", "AAA", day(4, 3), -0.5, None),
         ("hospital", 2, "Vents", "US", day(4, 1), 7, None),
+        ("hospital", 2, "Vents.1", "US", day(4, 1), 9, None),
         ("hospital", 3, "Date", None, day(4, 2), None, "x"),
         ("hospital", 3, "Vents", None, day(4, 2), None, "NA"),
+        ("hospital", 3, "Vents.1", None, day(4, 2), 9, None),
     ]
     wide = spark.read.parquet(f"{tmp_path}/hospital_measures")
-    assert wide.dtypes[4:] == [("Date_", "string"), ("Vents", "double"), ("share", "double")]
-    assert [row[4:] for row in rows(wide)] == [(None, 7, None), ("x", None, None), (None, None, -0.5)]
+    assert wide.dtypes[4:] == [("Date_", "string"), ("Vents", "double"), ("Vents.1", "double"), ("share", "double")]
+    assert [row[4:] for row in rows(wide)] == [(None, 7, 9, None), ("x", None, 9, None), (None, None, None, -0.5)]
     assert rows(spark.read.parquet(f"{tmp_path}/unusable_workbooks"), "state_name", "error") == [("Bland", "missing")]
 
 
+def hospital_cells(spark, folder, contents: list[str]):
+    files = [{"path": f"hospital/{n}.csv", "content": content.encode()} for n, content in enumerate(contents)]
+    write_rows(folder, "landed_files", files)
+    write_rows(folder, "state_codes", [])
+    write_rows(folder, "facility_reports", [])
+    return care_feed_measures(spark, folder, out_dir=folder / "out")
+
+
+def test_repeated_headers_take_the_lowest_unused_suffix(spark, tmp_path):
+    cells = hospital_cells(spark, tmp_path, ["state,a,collection_date,a,state,a.1,a,a.1\nUS,1,01APR2020,2,3,4,5,6"])
+    assert rows(cells, "number_value", "measure") == list(enumerate(["a", "a.2", "state.1", "a.1", "a.3", "a.1.1"], 1))
+
+
+def test_any_number_of_measures_loads(spark, tmp_path):
+    headers = [[f"m{file}_{n}" for n in range(100)] + ["shared"] for file in range(51)]
+    contents = [f"state,collection_date,{','.join(header)}\nUS,01APR2020{',1' * len(header)}" for header in headers]
+    expected = sorted(name for header in headers for name in header)
+    assert [name for (name,) in rows(hospital_cells(spark, tmp_path, contents), "measure")] == expected
+    wide = pq.read_table(tmp_path / "out/hospital_measures").drop_columns(["source", "record_no", "entity", "date"])
+    in_map = [name for entries in wide["other_measures"].to_pylist() for name, _ in entries]
+    in_columns = [name for name in wide.column_names[:-1] for _ in wide[name].drop_null()]
+    assert "shared" in wide.column_names and sorted(in_columns + in_map) == expected
+
+
 def test_a_schema_picks_and_types_measures_and_gaps_are_warned_of(spark, data_dir, tmp_path, caplog):
     schemas = {"hospital": {"Vents": "string"}, "facility": {"code": "int", "gowns": "int"}, "health": {}}
     cells = care_feed_measures(spark, data_dir, schemas=schemas, out_dir=tmp_path)
