@@ -15,6 +15,8 @@ from pyspark.sql.types import ArrayType
 
 from tallygrid.functions.columns import ColumnOrName, quoted
 from tallygrid.operators.joins import join_null_safe, join_skewed
+from tallygrid.session import shuffle_width
+from tallygrid.workspace import stage
 
 # How many rows make a slice on average: of a table with a row per entity and day, and with one per entity.
 ROWS_PER_SLICE = 250_000
@@ -23,6 +25,8 @@ ENTITIES_PER_SLICE = 1_000
 # Bounds the cut points and the slice totals, both of which are sent to every task.
 MAX_CUTS = 30_000
 
+ROWS_PER_RANGE = 1_000_000
+
 
 def running_totals(
     df: DataFrame,
@@ -100,6 +104,27 @@ def _slice_offsets(sliced: DataFrame, groups: Sequence[str], weights: Sequence[s
     return slices.select(*groups, "_slice", *sums)
 
 
+def running_total_by_range(
+    df: DataFrame, groups: Sequence[str], order: Sequence[str], weight: str, rows_per_range: int = ROWS_PER_RANGE
+) -> DataFrame:
+    """`running_totals` of one weight, for narrow tables with a few groups that hold nearly all rows.
+
+    The order is cut into ranges of even size, as many as the rows need, and each is sorted by a task of its own.
+    Spark samples the bounds anew whenever it runs a plan, so the ranges are staged. Their sums, of which there may
+    be any number, are added up in slices in turn.
+    """
+    ranges = max(shuffle_width(df.sparkSession), df.count() // rows_per_range + 1)
+    ranged = stage(df.repartitionByRange(ranges, *groups, *order).withColumn("_range", F.spark_partition_id()))
+    key = ["_range", *groups]
+    sums = stage(ranged.groupBy(*key).agg(F.sum(weight).alias("_sum")))
+    placed = join_null_safe(ranged, running_totals(sums, groups, ["_range"], ["_sum"]), key)
+    in_range = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = F.col("_sum_so_far") - F.col("_sum") + F.sum(weight).over(in_range)
+    return placed.repartitionById(ranges, "_range").select(
+        *map(quoted, df.columns), so_far.alias(f"{weight}_so_far"), F.col("_sum_total").alias(f"{weight}_total")
+    )
+
+
 def positions(
     df: DataFrame, groups: Sequence[str], order: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.functions import parse_date
 from tallygrid.functions.columns import all_of, quoted
+from tallygrid.session import shuffle_width
 
 
 def conform(
@@ -118,4 +119,4 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes tasks by their input bytes, and would give such a step too few of them.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return df.repartition(shuffle_width(df.sparkSession), *keys)
