@@ -45,7 +45,7 @@ def prose(seed: int, words: int, syllables: str = "ta ne ri so lum ka the and of
 def corpus_sql_result(sql: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the corpus tables of a folder."""
     with duckdb.connect() as connection:
-        for name in ("documents", "embeddings", "conversations"):
+        for name in ("documents", "embeddings", "conversations", "benchmark"):
             connection.read_parquet(str(Path(data_dir, f"{name}.parquet"))).create_view(name)
         return pa.table(connection.sql(sql))
 
