@@ -7,9 +7,11 @@ from tallygrid.llm.bpe import ByteVocabulary, encode_documents
 from tallygrid.llm.corpus import in_fold, read_corpus, tokenizer_file
 from tallygrid.llm.dedup import TextIndex
 from tallygrid.llm.language import MIN_CONFIDENCE, LanguageModel, fit_language_model
+from tallygrid.llm.lexical import rank_documents
 from tallygrid.llm.packing import pack_documents
 from tallygrid.llm.quality import GOOD_FROM, QualityModel, fit_quality_model
 from tallygrid.llm.search import ImpactIndex, quantize
+from tallygrid.llm.sharding import shard_rows
 from tallygrid.llm.similarity import JaccardJoin
 from tallygrid.llm.token_counts import PieceAutomaton, count_tokens, read_word_pieces
 from tallygrid.llm.tokenizing import TokenizerFile
@@ -100,3 +102,25 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place after a uniform shuffle into eight shards, with the size and checksum of its text.
+
+    The `law` says that shards are equal in rows. A shuffle cannot grow by a shard, so there is no `grown_shard`.
+    """
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    return shard_rows(read_corpus(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        (F.length(content).cast("bigint") + 1).alias("size"),
+        F.crc32(content).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the ten documents with the highest BM25 score."""
+    return rank_documents(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
