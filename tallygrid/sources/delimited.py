@@ -1,17 +1,18 @@
 """Headered CSV feeds and delimited text reports, read straight from files."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.functions import parse_date
-from tallygrid.functions.columns import all_of, or_fail, quoted
+from tallygrid.functions.columns import or_fail, quoted
 from tallygrid.operators.checks import require_columns
-from tallygrid.operators.ranking import positions, running_totals
-from tallygrid.operators.reshape import compute_once, filter_prefix
+from tallygrid.operators.ranking import running_totals
+from tallygrid.operators.reshape import filter_prefix
 from tallygrid.operators.wide import is_period_header
+from tallygrid.sources.records import bind_by_header, join_records
 from tallygrid.workspace import checkpoint, stage
 
 # What publishers write in a numeric or date column that has no value.
@@ -20,9 +21,6 @@ MISSING_MARKS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "#N/A")
 # The ways in which publishers write a date, in a cell or as the head of a day column.
 DATE_FORMATS = ("yyyy-MM-dd", "M/d/yyyy", "M/d/yy")
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\n]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
-
 
 def read_feed(
     spark: SparkSession,
@@ -30,22 +28,28 @@ def read_feed(
     schema: Mapping[str, str] | None = None,
     row_no: str | None = None,
     multi_line: bool = False,
+    optional: Collection[str] = (),
+    source: str | None = None,
 ) -> DataFrame:
-    """A headered CSV file, or a folder of files with the same header.
+    """A headered CSV file, or a folder of them.
+
+    The columns of `schema` are taken by name and typed; a cell that does not fit fails the job, and so does a
+    missing column unless it is `optional`. Without a schema, types are inferred. `row_no` and `source` name added
+    columns that give a row's order in the files and its file's path.
 
-    The columns of `schema` are taken by name and typed; a cell that does not fit fails the job. Without
-    a schema, types are inferred. `row_no` names an added column that gives the order in the files.
-    `multi_line` allows line breaks inside quotes. Only with a schema is such a file split among tasks.
+    `multi_line` allows line breaks inside quotes. With a schema, such files are split among tasks, may lie in
+    subfolders, and are each read by their own header. In all other cases the files must have the same header.
     """
-    if schema is None:
-        return _in_file_order(_csv(spark, path, multiLine=multi_line, inferSchema=True), ["*"], row_no)
-    if not multi_line:
-        return _typed(_csv(spark, path), schema, str(path), row_no)
-    records = _quoted_records(spark, path)
-    require_columns(records, schema, str(path))
-    below_headers = records.filter(~all_of(F.col(quoted(header)).eqNullSafe(header) for header in schema))
-    order = [F.col("_line_no").alias(row_no)] if row_no else []
-    return below_headers.select(*[_cell(header, kind).alias(header) for header, kind in schema.items()], *order)
+    if schema is not None and multi_line:
+        scan = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True)
+        lines = _in_file_order(scan, [_file_path("file"), F.col("value").alias("line")], "line_no")
+        records = bind_by_header(join_records(lines), list(schema), optional)
+        cells = [_cell(F.col("fields")[header], header, kind) for header, kind in schema.items()]
+        added = {"file": source, "line_no": row_no}
+        return records.select(*cells, *[F.col(column).alias(name) for column, name in added.items() if name])
+    scan = _csv(spark, path, multiLine=multi_line, inferSchema=schema is None)
+    cells = ["*"] if schema is None else _typed_cells(scan, schema, str(path), optional)
+    return _in_file_order(scan, [*cells, *([_file_path(source)] if source else [])], row_no)
 
 
 def read_wide_feed(
@@ -54,7 +58,7 @@ def read_wide_feed(
     """A CSV feed with typed ids and a column per day or month, known only from its header."""
     text = _csv(spark, path)
     periods = dict.fromkeys(filter(is_period_header, text.columns), value_type)
-    return _typed(text, {**id_cols, **periods}, str(path), row_no)
+    return _in_file_order(text, _typed_cells(text, {**id_cols, **periods}, str(path)), row_no)
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
@@ -84,41 +88,23 @@ def _csv(spark: SparkSession, path: str, **options: object) -> DataFrame:
     return spark.read.options(header=True, escape='"', enforceSchema=False, **options).csv(str(path))
 
 
-def _quoted_records(spark: SparkSession, path: str) -> DataFrame:
-    """The text fields and first `_line_no` of CSV records that may span lines, headers included.
-
-    Spark's own reader gives such a file to one task. But in standard CSV a line with an odd number of quotes
-    either opens a longer record or closes one, so pairing those lines in order tells which ones to join.
-    """
-    lines = read_lines(spark, path, "\n")
-    unbalanced = stage(lines.filter(F.regexp_count("line", F.lit('"')) % 2 == 1).select("line_no"))
-    spans = positions(unbalanced, [], ["line_no"]).groupBy(F.expr("(position - 1) DIV 2"))
-    spanned = spans.agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"))
-    continued = stage(spanned.select("first", F.explode(F.sequence("first", "last")).alias("line_no")))
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
-    checked = or_fail(F.when(joined.rlike(_RECORD), joined), F.left(joined, F.lit(200)), "standard CSV quoting")
-    long_records = lines.join(continued, "line_no").groupBy("first").agg(checked)
-    records = lines.join(continued, "line_no", "anti").select("line_no", "line").union(long_records)
-
-    header = _csv(spark, path, multiLine=True).schema
-    text = F.regexp_replace("line", r"\r\z", "")
-    fields = compute_once(records.filter(text != ""), {"fields": F.from_csv(text, header.toDDL(), {"escape": '"'})})
-    return fields.select("fields.*", F.col("line_no").alias("_line_no"))
+def _file_path(name: str) -> Column:
+    return F.col("_metadata.file_path").alias(name)
 
 
-def _typed(text: DataFrame, schema: Mapping[str, str], name: str, row_no: str | None) -> DataFrame:
-    require_columns(text, schema, name)
-    return _in_file_order(text, [_cell(header, kind).alias(header) for header, kind in schema.items()], row_no)
+def _typed_cells(scan: DataFrame, schema: Mapping[str, str], name: str, optional: Collection[str] = ()) -> list[Column]:
+    require_columns(scan, (header for header in schema if header not in optional), name)
+    texts = {header: F.col(quoted(header)) for header in scan.columns}
+    return [_cell(texts.get(header, F.lit(None).cast("string")), header, kind) for header, kind in schema.items()]
 
 
-def _cell(header: str, kind: str) -> Column:
-    text = F.col(quoted(header))
+def _cell(text: Column, header: str, kind: str) -> Column:
     if kind == "string":
-        return text
+        return text.alias(header)
     value = F.when(~F.trim(text).isin(*MISSING_MARKS), F.trim(text))
-    return parse_date(value, DATE_FORMATS) if kind == "date" else or_fail(
-        value.try_cast(kind), value, f"{kind} in {header}"
-    )
+    if kind == "date":
+        return parse_date(value, DATE_FORMATS).alias(header)
+    return or_fail(value.try_cast(kind), value, f"{kind} in {header}").alias(header)
 
 
 def _in_file_order(scan: DataFrame, columns: Sequence[Column | str], row_no: str | None) -> DataFrame:
