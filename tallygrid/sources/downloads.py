@@ -22,13 +22,17 @@ from tallygrid.sources.workbooks import read_workbooks
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """Where a downloaded CSV file goes: its table, its `feed` there, and the column for each of its headers."""
+    """Where a downloaded CSV file goes: its table, its `feed` there, and the column for each of its headers.
+
+    If it `keeps_added` headers, those become columns of their own: numbers if named like a measure, and else text.
+    """
 
     table: str
     headers: Mapping[str, str]
     feed: str | None = None
     optional_headers: Mapping[str, str] = field(default_factory=dict)
     has_free_text: bool = False
+    keeps_added: bool = False
 
 
 _COUNT_HEADERS = {
@@ -45,6 +49,7 @@ _TEST_HEADERS = {
     "totalTestResultsIncrease": "total_test_results_increase",
 }
 _MOBILITY_HEADERS = ("country_region_code", "country_region", "sub_region_1", "sub_region_2", *MOBILITY_MEASURES)
+_MEASURE_SUFFIX = "_percent_change_from_baseline"
 
 # The name to save each download under, and the headers that its publisher uses.
 CSV_LAYOUTS = {
@@ -56,7 +61,9 @@ CSV_LAYOUTS = {
     ),
     "cases.csv": CsvLayout("county_counts", _COUNT_HEADERS, feed="cases"),
     "deaths.csv": CsvLayout("county_counts", _COUNT_HEADERS, feed="deaths"),
-    "mobility.csv": CsvLayout("mobility_reports", {name: name for name in _MOBILITY_HEADERS} | {"date": "report_date"}),
+    "mobility.csv": CsvLayout(
+        "mobility_reports", {name: name for name in _MOBILITY_HEADERS} | {"date": "report_date"}, keeps_added=True
+    ),
     "rents.csv": CsvLayout("housing_indexes", {"RegionName": "zip"}, feed="rent"),
     "home_values.csv": CsvLayout(
         "housing_indexes",
@@ -115,6 +122,7 @@ def import_downloads(
 
     A row was received at the time in its file's `received_at` column, or else at the date or time given here,
     or else now. `facility_measures` names further columns of the nursing home file to keep, with their types.
+    Further columns of the mobility file are all kept.
     """
     tables = read_downloads(spark, download_dir, received_at, facility_measures)
 
@@ -167,14 +175,15 @@ def _read_download(folder: Folder, name: str, further: Mapping[str, Mapping]) ->
 
 def _read_csv(spark: SparkSession, path: str, layout: CsvLayout, further: Mapping[str, str]) -> DataFrame:
     declared = TABLES[layout.table] | {RECEIVED: "timestamp_ntz"}
-    names = dict(layout.headers)
-    if optional := {**layout.optional_headers, **({RECEIVED: RECEIVED} if layout.table in CHANGE_LOGS else {})}:
-        present = read_header(spark, path)
-        names |= {header: name for header, name in optional.items() if header in present}
+    optional = {**layout.optional_headers, **({RECEIVED: RECEIVED} if layout.table in CHANGE_LOGS else {})}
+    names = {**layout.headers, **optional}
     schema = {**further, **{header: declared[name] for header, name in names.items()}}
+    if layout.keeps_added:
+        added = [header for header in read_header(spark, path) if header.lower() not in {*schema, *declared}]
+        schema |= {header: "double" if header.endswith(_MEASURE_SUFFIX) else "string" for header in added}
     order = next((name for name in ("row_no", "report_no") if name in declared), None)
     if layout.table not in PERIOD_COLUMNS:
-        rows = read_feed(spark, path, schema, order, multi_line=layout.has_free_text)
+        rows = read_feed(spark, path, schema, order, layout.has_free_text, optional)
     elif layout.table == "county_counts":
         rows = read_wide_feed(spark, path, schema, "bigint", order)
         names |= {header: f"d{day.month}_{day.day}_{day:%y}" for day, header in day_columns(rows.columns).items()}
@@ -193,5 +202,4 @@ def _assemble(name: str, frames: list[DataFrame], received: Column) -> DataFrame
     absent = {column: F.lit(None).cast(kind) for column, kind in TABLES[name].items() if column not in table.columns}
     if name not in CHANGE_LOGS:
         return as_declared(table.withColumns(absent), name)
-    own_time = [RECEIVED] if RECEIVED in table.columns else []
-    return table.withColumns(absent | {RECEIVED: F.coalesce(*own_time, received)})
+    return table.withColumns(absent | {RECEIVED: F.coalesce(RECEIVED, received)})

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from tallygrid.functions.columns import quoted
 from tallygrid.operators.checks import FeedError, require_columns
@@ -21,6 +22,9 @@ CONVERTIBLE = {
     "timestamp_ntz": ("timestamp",),
 }
 
+# The struct in which a table's undeclared columns travel, so that their names cannot clash with any job's own.
+ADDED = "added_columns"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table is stored, as one file or as a folder of files."""
@@ -37,8 +41,29 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def as_declared(df: DataFrame, name: str) -> DataFrame:
-    """Check a batch or streaming frame against a table's declaration, and drop undeclared columns."""
+def read_evolving(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """`read_table`, with the further columns of all the table's files as `ADDED`; null where a file lacks one."""
+    return as_declared(spark.read.parquet(table_path(data_dir, name), mergeSchema=True), name, keep_added=True)
+
+
+def added_of(df: DataFrame) -> list[str]:
+    """`ADDED` if the frame has it, for a list of the columns to pass on."""
+    return [ADDED] if ADDED in df.columns else []
+
+
+def unpack_added(df: DataFrame) -> DataFrame:
+    """Turn `ADDED` into columns at the end. A name that is taken gets an underscore, and nested values become JSON."""
+    columns = {name: F.col(quoted(name)) for name in df.drop(ADDED).columns}
+    for field in df.schema[ADDED].dataType if added_of(df) else ():
+        name, value = field.name, F.col(ADDED)[field.name]
+        while name.lower() in map(str.lower, columns):
+            name += "_"
+        columns[name] = value if isinstance(field.dataType, AtomicType) else F.to_json(value)
+    return df.select(*[value.alias(name) for name, value in columns.items()])
+
+
+def as_declared(df: DataFrame, name: str, keep_added: bool = False) -> DataFrame:
+    """Check a batch or streaming frame against a table's declaration, and drop or pack undeclared columns."""
     declared = dict(TABLES[name])
     if name in PERIOD_COLUMNS:
         find_periods, kind = PERIOD_COLUMNS[name]
@@ -54,5 +79,8 @@ def as_declared(df: DataFrame, name: str) -> DataFrame:
             changes[column] = F.col(quoted(column)).cast(kind)
         elif stored[column] != kind:
             raise FeedError(f"{name}.{column} must be {kind}, not {stored[column]}")
-    known = df.drop(*[column for column in stored if column not in declared])
+    added = [column for column in stored if column not in declared]
+    known = df.drop(*added)
+    if keep_added and added:
+        known = df.select(*map(quoted, known.columns), F.struct(*map(quoted, sorted(added))).alias(ADDED))
     return known.withColumns(changes) if changes else known

@@ -5,10 +5,11 @@ import datetime as dt
 import pytest
 
 from tallygrid.cli import main
+from tallygrid.functions.columns import quoted
 from tallygrid.plans.mobility.quality import mobility_point_in_time
 from tallygrid.sources.downloads import import_downloads
 from tallygrid.sources.schemas import MOBILITY_MEASURES, WORKPLACES
-from tallygrid.sources.tables import read_table, table_path
+from tallygrid.sources.tables import read_evolving, read_table, table_path, unpack_added
 from tallygrid.streaming.mobility import stream_mobility_upsert, stream_mobility_weekly
 from tests.support import day, rows, settings
 
@@ -56,6 +57,24 @@ def test_a_download_that_comes_again_adds_nothing_but_a_value_that_returns_is_lo
     assert [row[2:] for row in download(FIRST, day(5, 1))[7:]] == [("Elm", None), ("Oak", -10)]
 
 
+def test_a_record_listed_twice_is_not_revised_by_reordering(download):
+    twice = [("Elm", 2, -5), ("Elm", 2, None)]
+    first = download(twice, day(3, 8))
+    assert download(twice[::-1], day(3, 8)) == download(twice, day(3, 9)) == first
+    assert [row[2:] for row in download([*twice[::-1], ("Oak", 2, 1)], day(4, 1))[2:]] == [("Oak", 1)]
+    assert [row[3] for row in download([*twice, twice[0]], day(5, 1))[3:]] == [-5, None, -5]
+
+
+def test_columns_that_a_download_adds_are_logged(spark, tmp_path, download):
+    download(FIRST[:2], day(3, 8))
+    header, elm, unchanged = (tmp_path / "mobility.csv").read_text().splitlines()
+    added = ["census.code", "schools_percent_change_from_baseline"]
+    (tmp_path / "mobility.csv").write_text(f"{header},{','.join(added)}\n{elm},01001,-3\n{unchanged},,")
+    import_downloads(spark, tmp_path, tmp_path / "data", received_at=day(4, 1))
+    log = unpack_added(read_evolving(spark, tmp_path / "data", "mobility_reports"))
+    assert rows(log, "report_no", *map(quoted, added)) == [(1, None, None), (2, None, None), (3, "01001", -3.0)]
+
+
 def test_an_import_that_stopped_halfway_is_completed(spark, tmp_path, download):
     records = [(f"Place {n}", 2, n) for n in range(200)]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
