@@ -46,11 +46,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return _parse_fields(split_fields(lines, "line", SEPARATOR, FIELDS))
 
 
+def parse_county_lines(lines: DataFrame) -> DataFrame:
+    """`parse_lines` for the county lines only."""
+    return parse_lines(filter_prefix(lines, "line", COUNTY_PREFIX))
+
+
 def read_county_lines(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
-    """`parse_lines` for the county lines only, of the stored report or of the text files at `report`."""
+    """`parse_county_lines` of the stored report or of the text files at `report`."""
     if report:
         return _parse_fields(read_report(spark, report, SEPARATOR, FIELDS, COUNTY_PREFIX))
-    return parse_lines(filter_prefix(read_table(spark, data_dir, "employment_lines"), "line", COUNTY_PREFIX))
+    return parse_county_lines(read_table(spark, data_dir, "employment_lines"))
 
 
 def _parse_fields(fields: DataFrame) -> DataFrame:
@@ -75,7 +80,7 @@ def _parse_fields(fields: DataFrame) -> DataFrame:
     )
     flaw = F.when(~F.col("on_county"), "skipped").when(~readable, "malformed").when(F.col("blank_rate"), "no_rate")
     record = [F.when(F.col("on_county") & readable, F.col(name)).alias(name) for name in RECORD]
-    return values.select("line_no", "line", flaw.alias("flaw"), *record)
+    return values.select(*fields.drop(*FIELDS, "field_count").columns, flaw.alias("flaw"), *record)
 
 
 def malformed_lines(parsed: DataFrame) -> DataFrame:

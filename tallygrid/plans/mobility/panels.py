@@ -14,7 +14,7 @@ from tallygrid.plans.levels import COUNTRY, START_DATE, Levels, deliver
 from tallygrid.plans.mobility.reports import PLACE, domestic_reports, overall_index, undated_reports
 from tallygrid.sources.schemas import MOBILITY_MEASURES
 from tallygrid.sources.sinks import set_aside, write_table
-from tallygrid.sources.tables import read_tables
+from tallygrid.sources.tables import added_of, read_tables
 from tallygrid.workspace import scratch_folder
 
 MOBILITY = [*MOBILITY_MEASURES, "overall_pct_change"]
@@ -44,22 +44,24 @@ def build_mobility_panels(
 def national_mobility(reports: DataFrame, start: dt.date | None = START_DATE) -> DataFrame:
     """The country's panel alone. It needs no lookup, and the scan skips the reports on states and counties."""
     on_country, _, _ = split_by_depth(reports, PLACE)
-    return smoothed_places(on_country, start).select(F.lit(COUNTRY).alias("region"), "date", *MOBILITY)
+    days = smoothed_places(on_country, start)
+    return days.select(F.lit(COUNTRY).alias("region"), "date", *MOBILITY, *added_of(days))
 
 
 def state_mobility(reports: DataFrame, states: DataFrame, start: dt.date | None = START_DATE) -> DataFrame:
     """The states' panel alone. The scan skips the reports on counties."""
     _, on_states, _ = split_by_depth(reports, PLACE)
     named = resolve_names(smoothed_places(on_states, start), states)
-    return named.select(F.col("state").alias("region"), "date", *MOBILITY)
+    return named.select(F.col("state").alias("region"), "date", *MOBILITY, *added_of(named))
 
 
 def latest_by_place(reports: DataFrame, start: dt.date | None = START_DATE) -> DataFrame:
-    """One row per domestic `place`, at any `level`, and date: the measures of its latest report."""
+    """One row per domestic `place`, at any `level`, and date: the measures and added columns of its latest report."""
     level = F.coalesce(*[F.when(at_depth(PLACE, depth), name) for depth, name in enumerate(Levels._fields)])
     dated = since(require_values(domestic_reports(reports), ["date"]), "date", start)
     keyed = dated.withColumns({"place": named_place(*PLACE), "level": level})
-    return keep_last(keyed.select(*SERIES, "date", "report_no", *MOBILITY_MEASURES), [*SERIES, "date"], "report_no")
+    figures = keyed.select(*SERIES, "date", "report_no", *MOBILITY_MEASURES, *added_of(reports))
+    return keep_last(figures, [*SERIES, "date"], "report_no")
 
 
 def smoothed_places(reports: DataFrame, start: dt.date | None = START_DATE) -> DataFrame:
@@ -76,4 +78,4 @@ def smoothed_places(reports: DataFrame, start: dt.date | None = START_DATE) -> D
 def _resolved(places: DataFrame, states: DataFrame, counties: DataFrame) -> DataFrame:
     region = F.when(F.col("level") == "country", COUNTRY).otherwise(F.coalesce(pad_code("fips"), "state"))
     named = resolve_names(places, states, counties, how="left").withColumn("region", region)
-    return require_values(named, ["region"]).select("level", "region", "date", *MOBILITY)
+    return require_values(named, ["region"]).select("level", "region", "date", *MOBILITY, *added_of(places))
