@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -13,6 +13,11 @@ class FeedError(ValueError):
     """A table does not have the shape that a job needs."""
 
 
+def is_close(value: Column, target: Column) -> Column:
+    """Whether two doubles differ by no more than rounding explains. Null is close to nothing."""
+    return F.coalesce(F.abs(value - target) <= 1e-6 + 1e-9 * F.abs(target), F.lit(False))
+
+
 def require_columns(df: DataFrame, names: Iterable[str], table: str) -> None:
     """Stop unless `df` has all the named columns."""
     present = set(df.columns)

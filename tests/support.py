@@ -91,6 +91,12 @@ def write_rows(data_dir: Path, name: str, records: Iterable[Mapping], part: str
     write_part(data_dir, name, pa.Table.from_pylist(records, pa.schema(fields)), part)
 
 
+def write_tables(data_dir: Path, tables: Mapping[str, Iterable[Mapping]]) -> None:
+    """`write_rows` for several tables."""
+    for name, records in tables.items():
+        write_rows(data_dir, name, records)
+
+
 def write_part(data_dir: Path, name: str, table: pa.Table, part: str = "part-0") -> None:
     """Add an Arrow table as one file of an input table."""
     folder = Path(data_dir, f"{name}.parquet")
