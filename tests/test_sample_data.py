@@ -12,7 +12,7 @@ import pytest
 from tallygrid.catalog import jobs
 from tallygrid.sources.schemas import TABLES
 from tallygrid.sqlspec import load_sql, sql_names
-from tests import brute_force
+from tests import brute_force, dense_solutions
 from tests.plan_log import recorded_plans
 from tests.support import assert_same_table, run_ahead, sample_dir, sql_result, write_part
 
@@ -71,4 +71,4 @@ def test_job_is_right_and_all_its_plans_scale(job, runs, data_dir):
     if job in sql_names():
         assert_same_table(result, sql_result(load_sql(job), data_dir))
     else:
-        getattr(brute_force, f"check_{job}")(result.to_pandas(), data_dir)
+        (vars(brute_force) | vars(dense_solutions))[f"check_{job}"](result.to_pandas(), data_dir)
