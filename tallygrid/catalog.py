@@ -14,7 +14,7 @@ Job = Callable[..., DataFrame]
 
 
 @cache
-def jobs() -> dict[str, Job]:
+def commands() -> dict[str, Job]:
     """Every public function of `(spark, data_dir)` in `plans` and `streaming`, other than the `read_*` helpers."""
     found = {}
     for package in (plans, streaming):
@@ -26,6 +26,17 @@ def jobs() -> dict[str, Job]:
     return dict(sorted(found.items()))
 
 
+def jobs() -> dict[str, Job]:
+    """The `commands` that need nothing but the data folder."""
+    return {name: job for name, job in commands().items() if not any(options(job).values())}
+
+
+def options(job: Job) -> dict[str, bool]:
+    """A job's keyword parameters, and whether each must be given."""
+    parameters = inspect.signature(job).parameters.values()
+    return {option.name: option.default is option.empty for option in parameters if option.kind is option.KEYWORD_ONLY}
+
+
 def purpose(job: Job) -> str:
     """The first line of a job's description."""
     return inspect.getdoc(job).splitlines()[0]

@@ -13,7 +13,7 @@ from contextlib import nullcontext
 
 from pyspark.sql import SparkSession
 
-from tallygrid.catalog import Job, jobs, purpose
+from tallygrid import catalog
 from tallygrid.operators.checks import FeedError
 from tallygrid.session import get_session
 from tallygrid.sources.downloads import import_downloads
@@ -32,6 +32,7 @@ VALUE_FORMATS = {
 # What the jobs' keyword parameters mean. One that is not listed is explained by its job's description.
 OPTION_HELP = {
     "start": "the first date to include",
+    "end": "the last date to estimate",
     "year": "the year to report on",
     "compat": "use the figures and titles of earlier publications",
     "strict": "stop at a postal code that is not in the crosswalk",
@@ -52,6 +53,11 @@ OPTION_HELP = {
     "files_per_batch": "the most input files to take in one batch",
     "place_buckets": "how many parts a new table has per week",
     "facility_buckets": "how many parts a new table of facilities has",
+    "county_buckets": "how many buckets a new store of panels has; by default, the number of shuffle partitions",
+    "feeds": "the feeds that were replaced",
+    "zip_totals": "a Parquet table with the residents of each postal code",
+    "tolerance": "the share by which a postal code may miss its total",
+    "rank": "the rank of the completed table",
 }
 
 
@@ -77,7 +83,7 @@ def _run(spark: SparkSession, command: str, data_dir: str, options: dict) -> Non
         print("Imported:", ", ".join(names) or "nothing")
         return
     result_dir = options.pop("result", None)
-    result = jobs()[command](spark, data_dir, **options)
+    result = catalog.commands()[command](spark, data_dir, **options)
     (stage(result, result_dir) if result_dir else result).show()
 
 
@@ -87,16 +93,16 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     importer = _add_command(commands, import_downloads)
     importer.add_argument("--downloads", required=True, metavar="DIR", help="the folder of downloaded files")
-    for job in jobs().values():
+    for job in catalog.commands().values():
         command = _add_command(commands, job)
         command.add_argument("--result", metavar="DIR", help="a new folder for the job's result, as Parquet")
     return parser
 
 
-def _add_command(commands: argparse.Action, function: Job) -> argparse.ArgumentParser:
+def _add_command(commands: argparse.Action, function: catalog.Job) -> argparse.ArgumentParser:
     command = commands.add_parser(
         function.__name__,
-        help=purpose(function),
+        help=catalog.purpose(function),
         description=inspect.getdoc(function),
         formatter_class=argparse.RawDescriptionHelpFormatter,
         argument_default=argparse.SUPPRESS,
@@ -104,12 +110,12 @@ def _add_command(commands: argparse.Action, function: Job) -> argparse.ArgumentP
     command.add_argument("--data", required=True, metavar="DIR", help="the folder of input tables")
     command.add_argument("--tidy", action="store_true", help="remove this run's intermediate tables at its end")
     annotations = typing.get_type_hints(function)
-    for name in function.__kwdefaults__ or ():
+    for name, required in catalog.options(function).items():
         if name == "out_dir":
             command.add_argument("--out", dest=name, required=True, metavar="DIR", help="where the job writes")
         else:
             flag = f"--{name.replace('_', '-')}"
-            command.add_argument(flag, help=OPTION_HELP.get(name), **_format(annotations[name]))
+            command.add_argument(flag, required=required, help=OPTION_HELP.get(name), **_format(annotations[name]))
     return command
 
 

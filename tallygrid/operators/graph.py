@@ -47,6 +47,20 @@ def connected_components(edges: DataFrame, batch_size: int = EDGES_PER_BATCH) ->
     return labels
 
 
+def linked_areas(pairs: DataFrame, group: str, node: str) -> DataFrame:
+    """Add to the distinct pairs of a `group` and a bigint `node` their `area`: the lowest node that they link to.
+
+    Every join reads staged tables, which lets adaptive execution split a hot group, node or area.
+    """
+    pairs = stage(pairs)
+    hubs = stage(pairs.groupBy(group).agg(F.min(node).alias("a")))
+    spokes = pairs.join(hubs, group).select("a", F.col(node).alias("b")).filter(F.col("a") < F.col("b"))
+    components = connected_components(stage(spokes.distinct()))
+    lowest = stage(components.groupBy("component").agg(F.min("node").alias("area")))
+    areas = stage(components.join(lowest, "component").select(F.col("node").alias(node), "area"))
+    return pairs.join(areas, node, "left").withColumn("area", F.coalesce("area", node))
+
+
 def _collapse(batches: Iterable[pa.RecordBatch], size: int, seed: int) -> Iterator[pa.RecordBatch]:
     """The components within each stretch of about `size` edges, each named by its node with the lowest hash."""
     batches = iter(batches)

@@ -11,7 +11,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from tallygrid import cli
+from tallygrid import catalog
 from tallygrid.catalog import jobs
 from tallygrid.cli import build_parser, main
 from tallygrid.operators.wide import day_columns, month_columns
@@ -95,7 +95,7 @@ def test_options_follow_from_annotations_alone(monkeypatch):
     def new_job(spark, data_dir, *, share: float = 0, days: Sequence[dt.date] | None = None, side: Literal["a"] = "a"):
         """A job whose parameters have no help text."""
 
-    monkeypatch.setattr(cli, "jobs", lambda: {"new_job": new_job})
+    monkeypatch.setattr(catalog, "commands", lambda: {"new_job": new_job})
     options = build_parser().parse_args("new_job --data in --share 0.5 --side a --days 2020-03-01 2020-03-02".split())
     assert (options.share, options.side, options.days) == (0.5, "a", [dt.date(2020, 3, 1), dt.date(2020, 3, 2)])
 
