@@ -24,7 +24,7 @@ COUNTY_WORDS = ("county", "parish", "borough")
 def unmatched_mobility_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places that exact name matching drops or assigns to several counties, and how many reports each has."""
     reports, states, counties = read_tables(spark, data_dir, "mobility_reports", "state_codes", "county_codes")
-    places = _county_reports(reports).groupBy(*PLACE).agg(F.count_distinct("report_no").alias("reports"))
+    places = county_reports(reports).groupBy(*PLACE).agg(F.count_distinct("report_no").alias("reports"))
     matches = place_directory(states, counties).groupBy("place").agg(F.count("*").alias("matches"))
     counted = lookup(places.withColumn("place", named_place(*PLACE)), matches, ["place"], "matches", default=0)
     unmatched = checkpoint(counted.filter(F.col("matches") != 1))
@@ -46,7 +46,7 @@ def fuzzy_place_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     state's nearest name within two edits, the lowest code among the `tied`; null if there is none.
     """
     reports, states, counties = read_tables(spark, data_dir, "mobility_reports", "state_codes", "county_codes")
-    places = _county_reports(reports).select(*PLACE).distinct().withColumn("place", named_place(*PLACE))
+    places = county_reports(reports).select(*PLACE).distinct().withColumn("place", named_place(*PLACE))
     unmatched = checkpoint(places.join(place_directory(states, counties), "place", "left_anti"))
     codes = states.select(F.col("state_name").alias("sub_region_1"), F.col("abbreviation").alias("state"))
     proposals = propose_counties(join_skewed(unmatched, codes, ["sub_region_1"]), "sub_region_2", counties)
@@ -84,6 +84,6 @@ def normalized_name(name: str) -> Column:
     return F.regexp_replace(F.regexp_replace(decomposed_lower(name), "|".join(COUNTY_WORDS), ""), "[^a-z0-9]", "")
 
 
-def _county_reports(reports: DataFrame) -> DataFrame:
+def county_reports(reports: DataFrame) -> DataFrame:
     """The domestic reports on counties, whatever their date."""
     return require_values(filter_entities(reports, "country_region_code", include=[COUNTRY]), PLACE)
