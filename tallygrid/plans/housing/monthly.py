@@ -1,6 +1,6 @@
 """Both housing feeds as one row per county and month, dated at the month's end."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.operators.aggregate import keep_last
@@ -35,9 +35,14 @@ def rent_rows(indexes: DataFrame) -> DataFrame:
     return indexes.filter(F.col("feed") == "rent")
 
 
+def home_county() -> Column:
+    """The county code of a row of the home value feed."""
+    return F.col("state_code_fips") * 1000 + F.col("municipal_code_fips")
+
+
 def home_value_rows(indexes: DataFrame) -> DataFrame:
     """The rows of the home value feed that name a county, with its `fips`."""
-    fips = F.col("state_code_fips") * 1000 + F.col("municipal_code_fips")
+    fips = home_county()
     return indexes.filter((F.col("feed") == "home_value") & fips.isNotNull()).withColumn("fips", fips)
 
 
