@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 
 from tallygrid.functions import pad_code
 from tallygrid.operators.aggregate import keep_last
-from tallygrid.operators.reshape import at_depth, require_values, since, split_by_depth
+from tallygrid.operators.reshape import at_depth, require_values, split_by_depth
 from tallygrid.operators.windows import smooth
 from tallygrid.plans.geography.names import named_place, resolve_names
 from tallygrid.plans.levels import COUNTRY, START_DATE, Levels, deliver
-from tallygrid.plans.mobility.reports import PLACE, domestic_reports, overall_index, undated_reports
+from tallygrid.plans.mobility.reports import PLACE, domestic_reports, overall_index
 from tallygrid.sources.schemas import MOBILITY_MEASURES
 from tallygrid.sources.sinks import set_aside, write_table
 from tallygrid.sources.tables import added_of, read_tables
-from tallygrid.workspace import scratch_folder
+from tallygrid.workspace import scratch_folder, stage
 
 MOBILITY = [*MOBILITY_MEASURES, "overall_pct_change"]
 SERIES = ["place", "level"]
+UNDATED = "undated"
 
 
 def mobility_panels(
@@ -26,11 +27,14 @@ def mobility_panels(
 ) -> DataFrame:
     """The worldwide feed resolved to domestic counties, states and the country, with a smoothed overall index.
 
-    Domestic reports with an unreadable date are set aside.
+    Domestic reports with an unreadable date are set aside, once each. They pass through the same scan and write as a
+    level of their own, in which each is a place named by its whole content.
     """
     reports, states, counties = read_tables(spark, data_dir, "mobility_reports", "state_codes", "county_codes")
-    set_aside(undated_reports(domestic_reports(reports)), out_dir, "undated_mobility_reports")
-    return deliver(_resolved(smoothed_places(reports, start), states, counties), out_dir, "mobility_panels")
+    stored = stage(_resolved(smoothed_places(reports, start, keep_undated=True), states, counties))
+    undated = stored.filter(F.col("level") == UNDATED).select(F.inline(F.array(F.from_json("region", reports.schema))))
+    set_aside(undated, out_dir, "undated_mobility_reports")
+    return deliver(stored.filter(F.col("level") != UNDATED), out_dir, "mobility_panels")
 
 
 def build_mobility_panels(
@@ -55,27 +59,32 @@ def state_mobility(reports: DataFrame, states: DataFrame, start: dt.date | None
     return named.select(F.col("state").alias("region"), "date", *MOBILITY, *added_of(named))
 
 
-def latest_by_place(reports: DataFrame, start: dt.date | None = START_DATE) -> DataFrame:
+def latest_by_place(reports: DataFrame, start: dt.date | None = START_DATE, keep_undated: bool = False) -> DataFrame:
     """One row per domestic `place`, at any `level`, and date: the measures and added columns of its latest report."""
     level = F.coalesce(*[F.when(at_depth(PLACE, depth), name) for depth, name in enumerate(Levels._fields)])
-    dated = since(require_values(domestic_reports(reports), ["date"]), "date", start)
-    keyed = dated.withColumns({"place": named_place(*PLACE), "level": level})
+    keys = {"place": named_place(*PLACE), "level": level}
+    if keep_undated:
+        instead = {"place": F.to_json(F.struct(*reports.columns)), "level": UNDATED}
+        keys = {name: F.when(F.col("date").isNull(), instead[name]).otherwise(keys[name]) for name in keys}
+    wanted = F.coalesce(F.col("date") >= (start or dt.date.min), F.lit(keep_undated))
+    keyed = domestic_reports(reports).filter(wanted).withColumns(keys)
     figures = keyed.select(*SERIES, "date", "report_no", *MOBILITY_MEASURES, *added_of(reports))
     return keep_last(figures, [*SERIES, "date"], "report_no")
 
 
-def smoothed_places(reports: DataFrame, start: dt.date | None = START_DATE) -> DataFrame:
+def smoothed_places(reports: DataFrame, start: dt.date | None = START_DATE, keep_undated: bool = False) -> DataFrame:
     """`latest_by_place` with `overall_pct_change`, the mean overall index of the last seven reported days.
 
     Until there are seven, states and counties show the day's own index and the country shows 0. Every code
     has one name, so smoothing by name equals smoothing by code, and the lookup shares the window's shuffle.
     """
-    days = latest_by_place(reports, start).repartition("place").withColumn("index", overall_index())
+    days = latest_by_place(reports, start, keep_undated).repartition("place").withColumn("index", overall_index())
     warmup = F.when(F.col("level") != "country", F.col("index"))
     return smooth(days, SERIES, "date", "index", warmup=warmup, into="overall_pct_change")
 
 
 def _resolved(places: DataFrame, states: DataFrame, counties: DataFrame) -> DataFrame:
-    region = F.when(F.col("level") == "country", COUNTRY).otherwise(F.coalesce(pad_code("fips"), "state"))
+    level, code = F.col("level"), F.coalesce(pad_code("fips"), "state")
+    region = F.when(level == "country", COUNTRY).when(level == UNDATED, F.col("place")).otherwise(code)
     named = resolve_names(places, states, counties, how="left").withColumn("region", region)
     return require_values(named, ["region"]).select("level", "region", "date", *MOBILITY, *added_of(places))

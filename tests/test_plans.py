@@ -56,11 +56,16 @@ def test_county_series_are_not_shuffled_once_they_are_unfolded(spark, name):
 
 
 def test_mobility_is_shuffled_once_to_drop_repeats_and_once_for_window_and_lookup(spark):
-    plan = plan_of(spark, "mobility_panels")
-    down_to_the_feed = plan[: plan.index("mobility_reports.parquet")]
-    assert shuffle_keys(down_to_the_feed) == [["place"], ["place", "level", "date"]]
-    assert "partial_max_by" in down_to_the_feed.rsplit("Exchange", 1)[1]
-    assert "EqualTo(country_region_code,US)" in plan
+    def down_to_the_feed(step: dict) -> list[str]:
+        below = [text for child in step["children"] for text in down_to_the_feed(child)]
+        return [step["simpleString"], *below] if below or Plans([step]).scans_of("mobility_reports") else []
+
+    plans = all_plans_of(spark, "mobility_panels")
+    plan = "\n ".join(max(map(down_to_the_feed, plans), key=len))
+    assert shuffle_keys(plan) == [["place"], ["place", "level", "date"]]
+    assert "partial_max_by" in plan.rsplit("Exchange", 1)[1]
+    [scan] = plans.scans_of("mobility_reports")
+    assert "EqualTo(country_region_code,US)" in scan["PushedFilters"]
 
 
 @pytest.mark.parametrize(
