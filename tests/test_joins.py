@@ -9,6 +9,7 @@ from tallygrid.operators import joins
 from tallygrid.operators.fuzzy import LONG_TEXT, join_within_edits
 from tallygrid.plans.geography.names import resolve_names
 from tests.brute_force import edit_distance
+from tallygrid.operators.bloom import split_by_listing
 from tests.support import day, frame, rows, settings
 
 
@@ -109,3 +110,11 @@ def test_the_edit_distance_join_finds_exactly_the_close_pairs_at_any_length(spar
     assert rows(pairs) == sorted(
         ("A", a, b, edits) for a in wanted for b in known if (edits := edit_distance(a, b)) <= 2
     )
+
+
+@pytest.mark.parametrize(("max_words", "most_passed"), [(10**6, 1_150), (2, 10_000)])
+def test_a_bloom_filter_passes_every_listed_key_however_full_it_is(spark, max_words, most_passed):
+    listed = spark.range(0, 10_000, 10)
+    maybe, others = (rows(part) for part in split_by_listing(spark.range(10_000), listed, "id", max_words))
+    assert set(rows(listed)) <= set(maybe) and len(maybe) <= most_passed
+    assert sorted(maybe + others) == rows(spark.range(10_000))
