@@ -3,43 +3,54 @@
 Unlabelled text is a mixture of good and bad. Given the share of good text, the risk on bad text is what is left
 of the risk on the mixture, and training keeps that remainder from going negative (Kiryo et al.,
 "Positive-Unlabeled Learning with Non-Negative Risk Estimator", 2017).
+
+The features measure a text's form, and its content against a lexicon of the trusted documents. A corpus may happen
+to hold no well-formed gibberish, so a few of its texts join the unlabelled sample again with their letters permuted.
 """
 
 import logging
+import random
+import string
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrid.functions.columns import ColumnOrName
 from tallygrid.llm.corpus import id_and_text, map_slices, sample_ids, small_batches, whole_text
+from tallygrid.llm.lexicon import NOVELTIES, Lexicon
 from tallygrid.llm.text_statistics import STATISTICS, text_statistics
+from tallygrid.llm.words import split_words
+from tallygrid.workspace import stage
 
 log = logging.getLogger(__name__)
 
+FEATURES = (*STATISTICS, *NOVELTIES)
 GOOD_FROM = 0.7
 MAX_EXAMPLES = 20_000
 
+_PERMUTE_EVERY = 16
 _STEPS, _STEP_SIZE, _WEIGHT_DECAY = 600, 0.1, 1e-4
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A logistic model over `STATISTICS`, and the estimated share of good documents in the unlabelled text."""
+    """A logistic model over `FEATURES`, and the estimated share of good documents in the unlabelled sample."""
 
     weights: np.ndarray
     bias: float
     prior: float
+    lexicon: Lexicon = field(default_factory=Lexicon.empty)
 
     def score(self, text: ColumnOrName = "text") -> Column:
         """How likely the whole text is good, from 0 to 1. A text that is null or has no word scores 0."""
 
         def scores(texts: pa.Array) -> pa.Array:
-            statistics, words = text_statistics(texts)
-            return pa.array(_sigmoid((statistics * self.weights).sum(axis=1) + self.bias) * (words > 0))
+            features, words = _features(texts, self.lexicon)
+            return pa.array(_sigmoid((features * self.weights).sum(axis=1) + self.bias) * (words > 0))
 
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:
@@ -59,30 +70,51 @@ def keep_good(docs: DataFrame, model: QualityModel, good_from: float = GOOD_FROM
 def fit_quality_model(docs: DataFrame, trusted: DataFrame, max_examples: int = MAX_EXAMPLES) -> QualityModel:
     """Learn from `docs` as unlabelled text, and from those whose `doc_id` is in `trusted` as good examples.
 
-    At most `max_examples` documents of each kind are drawn, and only their statistics leave the executors. Rows
+    At most `max_examples` documents of each kind are drawn, and only hashes and features leave the executors. Rows
     without an id or a word teach nothing, and an id counts once. Without a good example nothing speaks against
     any text, and the model accepts all that have a word.
     """
-    good, unlabelled = _examples(id_and_text(docs), trusted, max_examples)
+    texts = id_and_text(docs)
+    vouched = sample_ids(texts.join(trusted.select("doc_id"), "doc_id", "semi"), max_examples)
+    drawn = vouched.withColumn("good", F.lit(True)).union(sample_ids(texts, max_examples).select("*", F.lit(False)))
+    marked = stage(drawn.withColumn("in_lexicon", F.bool_or("good").over(Window.partitionBy("doc_id"))))
+    examples = texts.join(F.broadcast(marked), "doc_id")
+    lexicon = Lexicon.of(examples.filter("good"))
+    good, unlabelled = _measure(examples, lexicon)
     if not len(good) or not len(unlabelled):
         log.warning("No trusted document to learn quality from; every text with a word is accepted.")
-        return QualityModel(np.zeros(len(STATISTICS)), np.inf, 1.0)
-    return learn_from_positives(good, unlabelled)
+        return QualityModel(np.zeros(len(FEATURES)), np.inf, 1.0)
+    return replace(learn_from_positives(good, unlabelled), lexicon=lexicon)
+
+
+def permute_letters(text: str, seed: int) -> str:
+    """Gibberish of exactly the text's form: each letter from A to Z stands for another."""
+    lower = "".join(random.Random(seed).sample(string.ascii_lowercase, 26))
+    return text.translate(str.maketrans(string.ascii_letters, lower + lower.upper()))
 
 
-def _examples(docs: DataFrame, trusted: DataFrame, max_examples: int) -> tuple[np.ndarray, np.ndarray]:
-    """The statistics of a sample of trusted documents and of a sample of all, from one pass over the texts."""
-    good = sample_ids(docs.join(trusted.select("doc_id"), "doc_id", "semi"), max_examples)
-    drawn = good.withColumn("good", F.lit(True)).union(sample_ids(docs, max_examples).withColumn("good", F.lit(False)))
+def _features(texts: pa.Array, lexicon: Lexicon, is_member: np.ndarray | bool = False) -> tuple[np.ndarray, np.ndarray]:
+    words = split_words(texts)
+    statistics, counts = text_statistics(texts, words)
+    return np.column_stack([statistics, lexicon.novelty(words, is_member)]), counts
+
+
+def _measure(examples: DataFrame, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
+    """The features of the `good` examples, and of the others with their permuted copies, from one pass."""
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            statistics, words = text_statistics(batch["text"])
-            yield batch.drop_columns("text").append_column("x", pa.array(list(statistics))).filter(words > 0)
-
-    measured = docs.join(F.broadcast(drawn), "doc_id").mapInArrow(measure, "doc_id long, good boolean, x array<double>")
-    table = measured.groupBy("doc_id", "good").agg(F.min("x").alias("x")).toArrow().sort_by("doc_id")
-    matrix = table["x"].combine_chunks().flatten().to_numpy().reshape(-1, len(STATISTICS))
+            rows = zip(*(batch[name].to_pylist() for name in ("text", "doc_id", "permuted")))
+            texts = pa.array([permute_letters(text, seed) if permuted else text for text, seed, permuted in rows])
+            features, words = _features(texts, lexicon, batch["in_lexicon"].to_numpy(zero_copy_only=False))
+            yield batch.select(key).append_column("x", pa.array(list(features))).filter(words > 0)
+
+    key = ["doc_id", "good", "permuted"]
+    twice = ~F.col("good") & (F.pmod(F.hash("doc_id"), F.lit(_PERMUTE_EVERY)) == 0)
+    versions = examples.withColumn("permuted", F.explode(F.when(twice, F.lit([False, True])).otherwise(F.lit([False]))))
+    measured = versions.mapInArrow(measure, "doc_id bigint, good boolean, permuted boolean, x array<double>")
+    table = measured.groupBy(*key).agg(F.min("x").alias("x")).toArrow().sort_by([(name, "ascending") for name in key])
+    matrix = table["x"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     is_good = table["good"].to_numpy()
     return matrix[is_good], matrix[~is_good]
 

@@ -43,9 +43,9 @@ STATISTICS = (
 _SMOOTHING_WORDS, _SMOOTHING_BYTES = 2, 20
 
 
-def text_statistics(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A row of `STATISTICS` for each whole text, and its number of words."""
-    words = split_words(texts)
+def text_statistics(texts: pa.Array, words: Words | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """A row of `STATISTICS` for each whole text, and its number of words. Pass the `words` if they are at hand."""
+    words = words or split_words(texts)
     shapes = [pc.match_substring_regex(words.distinct, shape).cast(pa.int32()) for shape in WORD_SHAPES.values()]
     counted = [*(words.totals(shape.to_numpy()) for shape in shapes), *_repetition(words)]
     word_shares = np.column_stack(counted) / (words.counts + _SMOOTHING_WORDS)[:, None]

@@ -1,5 +1,6 @@
 """The quality classifier: its prior, its held-out accuracy and its edge cases."""
 
+import math
 import zlib
 
 import numpy as np
@@ -8,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallygrid.llm.corpus import in_fold, read_corpus
+from tallygrid.llm.lexicon import Lexicon
 from tallygrid.llm.quality import fit_quality_model, keep_good, learn_from_positives
 from tallygrid.llm.queries import QUALITY_HELD_OUT, learn_quality, quality_scores
 from tallygrid.llm.text_statistics import STATISTICS, text_statistics
+from tallygrid.llm.words import split_words
 from tests.llm.support import ODD_TEXTS, documents, plan_of, prose
 from tests.support import frame, rows, sample_dir
 
@@ -51,6 +54,42 @@ def test_held_out_documents_are_classified_well(spark):
     assert passed[1] > 0.97 and passed[0] < 0.1
 
 
+def test_held_out_prose_with_permuted_letters_is_rejected(spark):
+    docs, labels = (read_corpus(spark, sample_dir("sf0.01"), name) for name in ("documents", "labels"))
+    good = docs.join(labels, "doc_id").filter(in_fold(*QUALITY_HELD_OUT) & F.expr("quality = 1 AND n_chars > 150"))
+    gibberish = F.translate("text", "abcdefghijklmnopqrstuvwxyz", "qwertyuiopasdfghjklzxcvbnm")
+    scores = [score for (score,) in rows(good.select(learn_quality(docs, labels).score(gibberish)))]
+    assert len(scores) > 50 and max(scores) < 0.7
+
+
+def test_novelty_equals_counting_with_sets(spark):
+    def parts(text: str) -> list[list]:
+        words = [bytes(b for b in word.encode() if b > 127 or chr(b).isalpha()) for word in text.lower().split()]
+        return [words, [(b" " + word + b" ")[at : at + 3] for word in words for at in range(len(word))]]
+
+    trusted, texts = [prose(n, 30) for n in range(5)], [prose(0, 30), prose(9, 30), "Qx-42 é, TA 7", ""]
+    lexicon = Lexicon.of(documents(spark, [*enumerate(trusted), (0, trusted[0])]))
+    found = lexicon.novelty(split_words(pa.array(texts)), np.array([text in trusted for text in texts]))
+    for text, shares in zip(texts, found):
+        known = parts(" ".join(other for other in trusted if other != text))
+        for share, own, seen, smoothing in zip(shares, parts(text), known, (5, 20)):
+            assert share == sum(part not in seen for part in own) / (len(own) + smoothing)
+
+
+def test_the_fit_has_a_lower_plain_risk_than_other_models():
+    def risk(weights: np.ndarray, bias: float) -> float:
+        def accepted(sample: np.ndarray) -> float:
+            return sum(1 / (1 + math.exp(-bias - sum(row * weights))) for row in sample) / len(sample)
+
+        return model.prior * (1 - accepted(good)) + max(0, accepted(unlabelled) - model.prior * accepted(good))
+
+    random = np.random.default_rng(3)
+    good, unlabelled = random.normal(size=(500, 2)), random.normal(size=(900, 2)) + [[0, 0], [0, 0], [4, 0]] * 300
+    model = learn_from_positives(good, unlabelled)
+    rivals = [(model.weights, model.bias + shift) for shift in (-8, 8)] + [(model.weights[::-1], model.bias)]
+    assert risk(model.weights, model.bias) < min(0.05, *(risk(*rival) for rival in rivals))
+
+
 def test_held_out_labels_and_bad_labels_teach_nothing(spark):
     docs, labels = (read_corpus(spark, sample_dir("sf0.001"), name) for name in ("documents", "labels"))
     other = labels.withColumn("quality", F.when(in_fold(*QUALITY_HELD_OUT) != (F.col("quality") == 1), 1))
