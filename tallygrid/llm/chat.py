@@ -10,7 +10,8 @@ An event has a `conv_id`, the `turn` and `message_id` of the message that it con
     delete       withdraws the message, until a later event other than a delta restores it
 
 A conversation is handled in parts of `TURNS_PER_PART` turns, so one of any length spreads over tasks. The log is
-shuffled once, by conversation and part, and both the fold and the rendering reuse that partitioning.
+shuffled once, by conversation and part, and both the fold and the rendering reuse that partitioning. Where equal
+or null turns crowd a part, its messages are folded apart, ranked by a range sort, and cut into pieces of that size.
 """
 
 import re
@@ -19,13 +20,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrid.functions.columns import ColumnOrName
+from tallygrid.operators.joins import join_null_safe
+from tallygrid.operators.ranking import running_total_by_range
+from tallygrid.operators.reshape import union_panels
+from tallygrid.workspace import stage
 
 # The markers of the ChatML template.
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 RESTARTING_KINDS = ("message", "edit", "regenerate", "delete")
 TURNS_PER_PART = 256
+MESSAGES_PER_RANGE = 50_000
 _PART_WITHOUT_TURN = 2**63 - 1
+_PART = ["conv_id", "part"]
 
 
 def escape(text: ColumnOrName) -> Column:
@@ -46,14 +53,20 @@ def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> D
     ignored. A null id or turn is a value like any other. Texts may have any length, other columns are ignored,
     and an empty log gives no rows.
     """
+    return _fold(_known_events(events, turns_per_part))
+
+
+def _known_events(events: DataFrame, turns_per_part: int) -> DataFrame:
     part = F.coalesce(F.call_function("div", F.col("turn"), F.lit(turns_per_part)), F.lit(_PART_WITHOUT_TURN))
     known = events.filter(F.col("seq").isNotNull() & F.col("kind").isin("delta", *RESTARTING_KINDS))
-    log = known.select("conv_id", part.alias("part"), "turn", "message_id", "seq", "kind", "role", "text")
+    return known.select("conv_id", part.alias("part"), "turn", "message_id", "seq", "kind", "role", "text")
+
 
-    message = ["conv_id", "part", "turn", "message_id"]
+def _fold(log: DataFrame) -> DataFrame:
+    message = [*_PART, "turn", "message_id"]
     in_order = Window.partitionBy(*message).orderBy("seq", "kind", "role", "text")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    delivered = log.repartition("conv_id", "part").withColumn("next_seq", F.lead("seq").over(in_order))
+    delivered = log.withColumn("next_seq", F.lead("seq").over(in_order))
     once = delivered.filter(~F.col("seq").eqNullSafe(F.col("next_seq")))
     restart = F.max(F.when(F.col("kind") != "delta", F.col("seq"))).over(whole)
     marked = once.withColumns({"restart": restart, "role": F.last("role", ignorenulls=True).over(whole)})
@@ -74,20 +87,34 @@ def format_chats(events: DataFrame, learn_end_marker: bool = False, turns_per_pa
     ordered by role and text. A loss span is the `start`, from 0, and `length` in code points of an assistant's
     text, with its end marker if `learn_end_marker`. Texts are escaped and roles URL-encoded, both reversibly.
     """
-    messages = final_messages(events, turns_per_part)
+    log = _known_events(events, turns_per_part)
+    sizes = log.groupBy(*_PART).agg(F.count_distinct(F.struct("turn", "message_id")).alias("messages"))
+    crowded = stage(sizes.filter(F.col("messages") > 2 * turns_per_part).select(*_PART))
+    rendered = []
+    if not crowded.isEmpty():
+        tied = stage(_fold(join_null_safe(log, crowded, _PART, "semi")).withColumn("one", F.lit(1)))
+        ranked = running_total_by_range(tied, _PART, ["turn", "role", "text", "message_id"], "one", MESSAGES_PER_RANGE)
+        pieces = ranked.withColumn("piece", F.expr(f"(one_so_far - 1) DIV {turns_per_part}"))
+        rendered, log = [_render(pieces, learn_end_marker)], join_null_safe(log, crowded, _PART, "anti")
+    whole_parts = _fold(log.repartition(*_PART)).withColumn("piece", F.lit(0).cast("bigint"))
+    return union_panels([_render(whole_parts, learn_end_marker), *rendered])
+
+
+def _render(messages: DataFrame, learn_end_marker: bool) -> DataFrame:
     head = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"))
     turns = messages.withColumns({"head": head, "body": escape("text")})
     turns = turns.withColumn("rendered", F.concat("head", "body", F.lit(f"{TURN_END}\n")))
 
-    in_order = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text")
+    in_order = Window.partitionBy(*_PART, "piece").orderBy("turn", "role", "text")
     end = F.sum(F.length("rendered")).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     placed = turns.withColumn("start", end - F.length("rendered") + F.length("head"))
     learned = (F.length("body") + len(TURN_END) * learn_end_marker).cast("bigint")
     span = F.when(F.col("role") == "assistant", F.struct("start", learned.alias("length")))
-    return placed.groupBy("conv_id", "part").agg(
+    pieces = placed.groupBy(*_PART, "piece").agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("start", "rendered")))["rendered"], "").alias("formatted"),
         F.sort_array(F.collect_list(span)).alias("loss_spans"),
     )
+    return pieces.withColumn("part", F.struct(F.col("part").alias("turns"), "piece")).drop("piece")
 
 
 def parse_turns(formatted: ColumnOrName = "formatted") -> Column:

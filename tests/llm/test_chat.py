@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
@@ -86,6 +87,39 @@ def test_a_long_conversation_is_split_into_parts_that_add_up(spark):
     assert [("".join(text for _, text in parts),)] == rows(format_chats(log), "formatted")
 
 
+def test_a_hundred_thousand_messages_of_one_turn_are_cut_into_parts(spark):
+    role = F.when(F.col("id") % 2 == 0, "assistant").otherwise("user")
+    columns = [F.lit(1), F.lit(None).cast("bigint"), "id", F.lit(0), F.lit("message"), role, F.col("id").cast("string")]
+    log = spark.range(100_000).select(*columns).toDF(*[column.split()[0] for column in EVENTS.split(", ")])
+    parts = rows(format_chats(log).select("part", F.size(parse_turns()), loss_text(), F.spark_partition_id()))
+    assert [size for _, size, _, _ in parts] == [256] * 390 + [160] and len({task for *_, task in parts}) > 1
+    assert "".join(learned for _, _, learned, _ in parts) == "".join(sorted(map(str, range(0, 100_000, 2))))
+
+
+def plain_fold(log: list[tuple]) -> dict:
+    """Each conversation's roles and texts, by replaying its events one at a time."""
+    histories, chats = defaultdict(dict), defaultdict(list)
+    for *message, seq, kind, role, text in sorted(log, key=lambda event: [(v is not None, v) for v in event]):
+        histories[tuple(message)][seq] = kind, role, text or ""
+    for (conv_id, turn, _), history in histories.items():
+        speaker, said, deleted = "", "", False
+        for kind, role, text in history.values():
+            speaker, said = role or speaker, said + text if kind == "delta" else text
+            deleted = deleted if kind == "delta" else kind == "delete"
+        chats[conv_id] += [] if deleted else [(turn is None, turn, speaker, said)]
+    return {conv_id: [message[2:] for message in sorted(messages)] for conv_id, messages in chats.items()}
+
+
+def test_random_logs_equal_a_plain_fold(spark):
+    draw, kinds = random.Random(1), ["message", "delta", "delta", "edit", "regenerate", "delete"]
+    choices = [None, 1, 2], [None, 0, 1, 2, 7, 30], range(5), range(6), kinds, [None, "user", "assistant"]
+    log = [(*map(draw.choice, choices), draw.choice([None, "", "a", "<|b"])) for _ in range(600)]
+    found, parts = defaultdict(list), format_chats(events(spark, log), turns_per_part=3)
+    for conv_id, _, turns in rows(parts.select("conv_id", "part", parse_turns())):
+        found[conv_id] += turns
+    assert found == plain_fold(log)
+
+
 def test_one_shuffle_no_python_and_no_rows_from_no_events(spark):
     plan = plan_of(format_chats(events(spark, plain_chat(1, [("user", "hi")]))))
     assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
