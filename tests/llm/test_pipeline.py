@@ -1,20 +1,27 @@
 """The stages in a row, on made-up documents with planted faults."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tallygrid.llm.resumable import files_fingerprint, run_stages
 from tests.llm.support import documents, prose
 from tests.support import frame, rows
 
 SYLLABLES = ["ta ne ri so lum ka the of", "sch ü ber keit ung der ein zu"]
 
+# Trusted documents in a language that has no name.
+FOREIGN = range(300, 305)
+
 
 def write_corpus(spark, folder, records):
-    lang = F.when(F.col("doc_id") != 3, F.concat(F.lit("lang"), F.col("doc_id") % 2))
+    lang = F.when(~F.col("doc_id").isin(3, *FOREIGN), F.concat(F.lit("lang"), F.col("doc_id") % 2))
     docs = documents(spark, records).withColumn("lang", lang)
     docs.write.parquet(str(folder / "documents.parquet"))
-    labels = frame(spark, "doc_id bigint, quality int", [(None, 1), (70, None), *[(n, 1) for n in range(70)]])
+    trusted = [(n, 1) for n in [None, *range(70), *FOREIGN]]
+    labels = frame(spark, "doc_id bigint, quality int", [(70, None), *trusted])
     labels.write.parquet(str(folder / "labels.parquet"))
     return docs
 
@@ -22,7 +29,8 @@ def write_corpus(spark, folder, records):
 def test_each_stage_drops_what_it_is_for_and_nothing_else(spark, tmp_path):
     clean = {n: prose(n, 150, SYLLABLES[n % 2]) for n in range(120)}
     junk = {200 + n: clean[n].upper().replace(" ", "!! ") for n in range(30)} | {230: None, 231: ""}
-    foreign = {304: prose(0, 150, "vy xwy jy qvy pyf gyv wyj")}
+    junk[232] = prose(0, 150, "zq kx vv jw qq xj")
+    foreign = {n: prose(n, 150, "vy xwy jy qvy pyf gyv wyj") for n in FOREIGN}
     copies = {-2: clean[2].lower(), -4: clean[4]}
     near_copies = {406: clean[6] + " Taneri.", 407: "Berkeit. " + clean[7]}
     docs = write_corpus(spark, tmp_path, [*(clean | junk | foreign | copies | near_copies).items(), (9, clean[9])])
@@ -40,3 +48,31 @@ def test_each_stage_drops_what_it_is_for_and_nothing_else(spark, tmp_path):
 def test_the_smallest_corpora_pass_through(spark, tmp_path, records):
     write_corpus(spark, tmp_path, records)
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == len(records)
+
+
+def test_a_very_long_text_passes_both_deduplications(spark):
+    text = prose(0, 200_000)
+    docs = documents(spark, [(1, text), (2, text.upper()), (3, f"{text} More."), (4, "Short.")])
+    kept = corpus_pipeline.remove_near_copies(spark, corpus_pipeline.remove_exact_copies(spark, docs, ""), "")
+    assert rows(kept, "doc_id", "text") == [(2, text.upper()), (4, "Short.")]
+
+
+@pytest.mark.parametrize("stop_in", ["a", "b", "c"])
+def test_a_stopped_run_resumes_and_changed_input_starts_it_again(spark, tmp_path, stop_in):
+    def run(failing: str = "") -> tuple[str, list]:
+        def add_one(name: str, table):
+            applied.append(name)
+            return table.withColumn("id", F.raise_error("stopped").cast("long") if name == failing else table.id + 1)
+
+        applied, source = [], str(tmp_path / "in")
+        stages = [(name, partial(add_one, name)) for name in "abc"]
+        result = run_stages(spark.read.parquet(source), files_fingerprint(spark, [source]), stages, tmp_path / "out")
+        return "".join(applied), rows(result)
+
+    spark.range(1).write.parquet(str(tmp_path / "in"))
+    with pytest.raises(Exception, match="stopped"):
+        run(stop_in)
+    assert run() == ("abc"["abc".index(stop_in) :], [(3,)])
+    assert run() == ("", [(3,)])
+    spark.range(1, 2).write.mode("append").parquet(str(tmp_path / "in"))
+    assert run() == ("abc", [(3,), (4,)])
