@@ -6,6 +6,8 @@ operator's description says what becomes of nulls, ties and repeated rows.
 """
 
 import argparse
+import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,9 +16,11 @@ from tallygrid.llm.dedup import drop_copies
 from tallygrid.llm.language import keep_identified
 from tallygrid.llm.quality import keep_good
 from tallygrid.llm.queries import learn_languages, learn_quality, pack_for_training
+from tallygrid.llm.resumable import files_fingerprint, run_stages
 from tallygrid.llm.similarity import drop_near_copies
 from tallygrid.session import get_session
-from tallygrid.workspace import output_folder, stage_bulky, tidy
+from tallygrid.sources.tables import table_path
+from tallygrid.workspace import output_folder, tidy
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,20 +58,23 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to `documents`. Each writes a Parquet table under `out_dir`, which the next one reads."""
-    folder = output_folder(spark, out_dir, "corpus_pipeline")
-    docs = read_corpus(spark, sf_dir)
-    for name, apply in STAGES:
-        docs = stage_bulky(apply(spark, docs, sf_dir), f"{folder}/{name}")
-    return docs
+    """Apply the stages to `documents`. Each writes a Parquet table under `out_dir`, which the next one reads.
+
+    Running again with the same `out_dir` skips the stages that are complete, unless the input files have changed.
+    """
+    inputs = files_fingerprint(spark, [table_path(sf_dir, name) for name in ("documents", "labels")])
+    stages = [(name, partial(apply, spark, sf_dir=sf_dir)) for name, apply in STAGES]
+    return run_stages(read_corpus(spark, sf_dir), inputs, stages, output_folder(spark, out_dir, "corpus_pipeline"))
 
 
 def main() -> None:
     """Run the pipeline from the command line, and remove its intermediate tables afterwards."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data", required=True, metavar="DIR", help="the folder with `documents` and `labels`")
-    parser.add_argument("--out", required=True, metavar="DIR", help="a new folder for the table of each stage")
+    parser.add_argument("--out", required=True, metavar="DIR", help="where the stages write; reuse it to resume")
     options = parser.parse_args()
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("tallygrid").setLevel(logging.INFO)
     spark = get_session("corpus pipeline")
     with tidy(spark):
         run(spark, options.data, options.out)
