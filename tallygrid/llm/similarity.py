@@ -1,7 +1,8 @@
 """A self-join of documents on the Jaccard similarity of their word n-grams.
 
 1. Identical texts collapse into one representative, their lowest `doc_id`.
-2. Representatives are shuffled on their MinHash band hashes. Those that share a bucket are candidates.
+2. Representatives are shuffled on their MinHash band hashes. Those that share a bucket are candidates. Crowded
+   buckets give way to the finer ones of `prefix_filter`, so that a much-shared passage costs linear work.
 3. Candidates are never listed as pairs. Each gets a home, the lowest id in any of its buckets, and large homes
    are dealt into cells of bounded size. A text travels to a tile, a pair of cells, for every cell of the homes
    that it meets in a bucket. Any two candidates thus meet in exactly one tile, however many bands they share.
@@ -26,6 +27,8 @@ from pyspark.sql import functions as F
 
 from tallygrid.llm.corpus import identified_texts, lottery, rows_with_ids, small_batches, text_digest
 from tallygrid.llm.minhash import Banding, lower_words, near_consensus, overlaps
+from tallygrid.llm.prefix_filter import prefix_buckets
+from tallygrid.operators.bloom import split_by_listing
 from tallygrid.operators.graph import connected_components, lowest_linked
 from tallygrid.operators.ranking import top_k
 from tallygrid.workspace import stage, stage_bulky
@@ -41,6 +44,9 @@ MAX_HASHES = 192
 CELL_TEXTS = 512
 _GRAMS_PER_TEXT = 512
 
+# A bucket is crowded if this many like it would overfill a cell.
+_CROWDS_PER_CELL = 4
+
 # A home's consensus is the n-grams that most of this many of its texts have.
 _VOTERS = 15
 
@@ -90,23 +96,21 @@ class JaccardJoin:
             F.coalesce("first", "doc_id").alias("representative"),
             F.coalesce("copies", F.lit(1)).alias("copies"),
         )
-        candidates = stage_bulky(_find_candidates(representatives, texts))
-        return cls(members, candidates, n, Fraction(threshold).limit_denominator(), cell_texts)
+        exact = Fraction(threshold).limit_denominator()
+        candidates = stage_bulky(_find_candidates(representatives, texts, n, exact, cell_texts // _CROWDS_PER_CELL))
+        return cls(members, candidates, n, exact, cell_texts)
 
     def pairs(self) -> DataFrame:
         """Every link between representatives once, as `doc_id`, the higher `other_id` and their `similarity`.
 
         A large group of near copies has quadratically many. `classes` counts them without listing them.
         """
-        coreless = self.candidates.withColumn("core", F.lit(False))
-        return self._per_tile(coreless, _list_links, "doc_id bigint, other_id bigint, similarity double")
+        return self._per_tile(self.tiles(), _list_links, "doc_id bigint, other_id bigint, similarity double")
 
     def classes(self) -> DataFrame:
         """For each `doc_id`: `class_id`, the lowest id that links lead to, and `n_links`, its similar documents."""
         cores = self.cores()
-        flags = cores.select("doc_id", F.lit(True).alias("core"))
-        marked = self.candidates.join(flags, "doc_id", "left").fillna({"core": False})
-        verified = self._per_tile(marked, _summarize_links, "node bigint, root bigint, links bigint")
+        verified = self._per_tile(self.tiles(cores), _summarize_links, "node bigint, root bigint, links bigint")
         found = stage(verified.union(self._links_within(cores)))
 
         forest = found.filter(F.col("node") != F.col("root")).select(F.col("root").alias("a"), F.col("node").alias("b"))
@@ -139,18 +143,24 @@ class JaccardJoin:
         load = F.sum(F.ceil(F.col("grams") / _GRAMS_PER_TEXT))
         return candidates.groupBy("home").agg(F.ceil(load / self.cell_texts).alias("cells"))
 
-    def _per_tile(self, marked: DataFrame, report: Callable[[_Tile], pa.Table], schema: str) -> DataFrame:
-        """Verify every tile. A `core` is a home of its own that does not meet itself."""
+    def tiles(self, cores: DataFrame | None = None) -> DataFrame:
+        """A row for each text in each tile: the work of verifying. A core is a home that does not meet itself."""
+        marked = self.candidates.withColumn("core", F.lit(False))
+        if cores is not None:
+            flags = cores.select("doc_id", F.lit(True).alias("core"))
+            marked = self.candidates.join(flags, "doc_id", "left").fillna({"core": False})
+        visits = self._plan_visits(marked.withColumn("home", F.struct("home", "core")))
+        at_homes = self.candidates.join(visits, "doc_id").select("doc_id", "copies", "text", "cell", F.inline("meets"))
+        other = F.xxhash64("home", "block")
+        tile = [F.least("cell", other).alias("low_cell"), F.greatest("cell", other).alias("high_cell")]
+        return at_homes.withColumn("block", _every_block()).select(*tile, "cell", "doc_id", "copies", "text")
+
+    def _per_tile(self, tiles: DataFrame, report: Callable[[_Tile], pa.Table], schema: str) -> DataFrame:
         n, threshold = self.n, self.threshold
 
         def verify(rows: pa.Table) -> pa.Table:
             return report(_verify(rows, n, threshold))
 
-        visits = self._plan_visits(marked.withColumn("home", F.struct("home", "core")))
-        at_homes = self.candidates.join(visits, "doc_id").select("doc_id", "copies", "text", "cell", F.inline("meets"))
-        other = F.xxhash64("home", "block")
-        tile = [F.least("cell", other).alias("low_cell"), F.greatest("cell", other).alias("high_cell")]
-        tiles = at_homes.withColumn("block", _every_block()).select(*tile, "cell", "doc_id", "copies", "text")
         return tiles.groupBy("low_cell", "high_cell").applyInArrow(verify, schema)
 
     def _plan_visits(self, candidates: DataFrame) -> DataFrame:
@@ -215,15 +225,31 @@ def _collapse_copies(signed: DataFrame) -> DataFrame:
     return by_text.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *same)
 
 
-def _find_candidates(representatives: DataFrame, texts: DataFrame) -> DataFrame:
+def _find_candidates(
+    representatives: DataFrame, texts: DataFrame, n: int, threshold: Fraction, crowd: int
+) -> DataFrame:
     """The representatives that share a bucket with another, with just those `buckets`, their `home` and `text`."""
-    banded = representatives.select("doc_id", F.explode("buckets").alias("bucket"))
-    ends = banded.groupBy("bucket").agg(F.min("doc_id").alias("lowest"), F.max("doc_id").alias("highest"))
-    shared = stage(ends.filter(F.col("lowest") < F.col("highest")).drop("highest"))
-    by_text = banded.join(shared, "bucket").groupBy("doc_id")
-    homed = by_text.agg(F.min("lowest").alias("home"), F.collect_list("bucket").alias("buckets"))
-    with_texts = homed.join(representatives.drop("buckets"), "doc_id").join(texts, "doc_id")
-    return top_k(with_texts, ["doc_id"], [text_digest()], 1).drop("position", "digest")
+    banded = stage(_in_shared_buckets(representatives.select("doc_id", F.explode("buckets").alias("bucket"))))
+    is_crowded = F.col("members") > crowd
+    sharing = banded.groupBy("doc_id").agg(F.bool_or(is_crowded).alias("crowded"))
+    wanted = stage(sharing.join(representatives.drop("buckets", "digest"), "doc_id"))
+    likely, _ = split_by_listing(texts, wanted, "doc_id")
+    fetched = stage_bulky(top_k(likely.join(wanted, "doc_id"), ["doc_id"], [text_digest()], 1).drop("position"))
+
+    memberships = banded.filter(~is_crowded)
+    if not wanted.filter("crowded").isEmpty():
+        memberships = memberships.union(_in_shared_buckets(prefix_buckets(fetched.filter("crowded"), n, threshold)))
+    by_text = memberships.groupBy("doc_id")
+    homed = stage(by_text.agg(F.min("lowest").alias("neighbor"), F.collect_list("bucket").alias("buckets")))
+    # Taking the lowest neighbor's own lowest keeps a group in one home, even if its lowest text lies at its edge.
+    homes = homed.select("doc_id", "neighbor").toDF("neighbor", "home")
+    return fetched.join(homed.join(homes, "neighbor"), "doc_id").drop("crowded", "neighbor")
+
+
+def _in_shared_buckets(memberships: DataFrame) -> DataFrame:
+    """The pairs of `bucket` and `doc_id` whose bucket has several `members`, with the `lowest` of those."""
+    buckets = memberships.groupBy("bucket").agg(F.min("doc_id").alias("lowest"), F.count("*").alias("members"))
+    return memberships.join(stage(buckets.filter(F.col("members") > 1)), "bucket")
 
 
 def _verify(rows: pa.Table, n: int, threshold: Fraction) -> _Tile:

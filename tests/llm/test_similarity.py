@@ -109,6 +109,17 @@ def test_pairs_and_members_hold_every_link_once(spark, mixed_corpus):
     assert rows(join.pairs()) == links_by_brute_force([(doc_id, text) for text, doc_id in lowest.items()])
 
 
+def test_a_shared_passage_costs_linear_work_and_hides_no_near_copy(spark):
+    def texts_to_verify(size: int) -> int:
+        records = [(n, f"{numbered(0, 150)} {numbered(1_000 + 100 * n, 75 if n % 2 else 25)}") for n in range(size)]
+        planted = [(-n - 1, f"{text} and more") for n, text in records[::5]]
+        join = JaccardJoin.of(documents(spark, records + planted))
+        assert rows(join.pairs(), "other_id", "doc_id") == [(n, -n - 1) for n in range(0, size, 5)]
+        return join.tiles().count()
+
+    assert [texts_to_verify(size) for size in (4_000, 8_000)] == pytest.approx([1_600, 3_200], rel=0.01)
+
+
 def test_a_large_group_of_close_copies_is_counted_without_meeting_itself(spark):
     base = numbered(0, 120).split()
     close = [(n, " ".join([*base[: n % 120], f"slip{n}", *base[n % 120 + 1 :]])) for n in range(6_000)]
