@@ -3,14 +3,17 @@
 import os
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.functions.columns import ColumnOrName, quoted
+from tallygrid.operators.bloom import split_by_listing
 from tallygrid.operators.ranking import top_k
 from tallygrid.sources.tables import table_path
 from tallygrid.workspace import stage
@@ -24,6 +27,14 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def file_system(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The Arrow file system for a path as Spark spells it, and the path within that system."""
+    scheme, _, rest = path.partition(":")
+    if scheme == "file":
+        return pyarrow.fs.LocalFileSystem(), rest
+    return pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in `folder`, or else in `$TOKENIZER_DIR`. Executors never open it."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
@@ -55,13 +66,20 @@ def text_digest(text: ColumnOrName = "text") -> Column:
 def rows_with_ids(docs: DataFrame, chosen: DataFrame, **marks: Column) -> DataFrame:
     """One row of `docs`, with all its columns, for each chosen `doc_id`: of repeats, that of lowest `text_digest`.
 
-    `marks` tell different documents under one id apart. `chosen` has their values under the same names.
+    `marks` tell different documents under one id apart. `chosen` has their values under the same names. Most rows
+    are chosen and have an id of their own, and those pass without a shuffle.
     """
     key = ["doc_id", *marks]
+    docs, chosen = docs.filter(F.col("doc_id").isNotNull()), stage(chosen.select(*key))
+    ids = docs.groupBy("doc_id").count().join(chosen.select("doc_id", F.lit(True).alias("chosen")), "doc_id", "left")
+    in_doubt = stage(ids.filter((F.col("count") > 1) | F.col("chosen").isNull()).select("doc_id"))
     row = F.struct(*map(quoted, docs.columns)).alias("row")
-    whole = docs.select("doc_id", *[mark.alias(name) for name, mark in marks.items()], row)
-    found = whole.join(stage(chosen.select(*key)), key, "semi")
-    return top_k(found, key, [text_digest(whole_text("row.text"))], 1).select("row.*")
+    parts = split_by_listing(docs.select("doc_id", row), in_doubt, "doc_id")
+    doubtful, plain = (part.select("row.*") for part in parts)
+
+    marked = doubtful.select("doc_id", *[mark.alias(name) for name, mark in marks.items()], row)
+    found = marked.join(chosen, key, "semi")
+    return plain.union(top_k(found, key, [text_digest(whole_text("row.text"))], 1).select("row.*"))
 
 
 def in_fold(fold: int, folds: int) -> Column:
