@@ -8,30 +8,29 @@ import datetime as dt
 import gzip
 import hashlib
 import itertools
+import re
 import string
 import uuid
-import zlib
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow.fs import FileSelector
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallygrid.llm.corpus import SLICE_BYTES, small_batches, whole_text
+from tallygrid.llm.corpus import SLICE_BYTES, file_system, small_batches, whole_text
+from tallygrid.llm.warc_records import BLANK_LINE, Archive
 from tallygrid.sources.files import Folder
 from tallygrid.workspace import stage
 
 FILE_BYTES = 1 << 30
 
-GZIP_MAGIC, WARC_MAGIC, BLANK_LINE = b"\x1f\x8b\x08", b"WARC/1.", b"\r\n\r\n"
-_READ_BYTES, _WINDOW_BYTES, _MAX_HEADER_BYTES = 1 << 13, 1 << 22, 1 << 20
 _ROWS_PER_BATCH = 10_000
+_WARC_NAME = re.compile(r"[^._].*\.warc(\.gz)?")
 
 _CATALOG = "page_id bigint, file string, offset bigint, length bigint, record_id string"
 _RECORDS = (
@@ -40,14 +39,6 @@ _RECORDS = (
 )
 
 
-def file_system(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """The Arrow file system for a path as Spark spells it, and the path within that system."""
-    scheme, _, rest = path.partition(":")
-    if scheme == "file":
-        return pyarrow.fs.LocalFileSystem(), rest
-    return pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
-
-
 def write_warc(pages: DataFrame, folder: str, captured_at: dt.datetime, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Store each page's `html` as a resource record in `.warc.gz` files under a new `folder`, without a shuffle.
 
@@ -70,7 +61,7 @@ def write_warc(pages: DataFrame, folder: str, captured_at: dt.datetime, file_byt
         for number, first in enumerate(rows):
             name = f"pages-{task.partitionId():06d}-{number:04d}.warc.gz"
             draft, offset = f"{base}/.{name}.{task.taskAttemptId()}", 0
-            with system.open_output_stream(draft, compression=None, buffer_size=_WINDOW_BYTES) as file:
+            with system.open_output_stream(draft, compression=None, buffer_size=SLICE_BYTES) as file:
                 for page in itertools.chain([first], rows):
                     record_id, member = _resource(page["url"], page["text"].encode(), date, f"{name}@{offset}")
                     file.write(member)
@@ -101,8 +92,14 @@ def _resource(url: str, block: bytes, date: str, place: str) -> tuple[str, bytes
 
 def list_warc_files(spark: SparkSession, folder: str) -> DataFrame:
     """The name of each WARC `file` below `folder`, in partitions of about equal bytes. No content is read."""
+    root = Folder(spark, folder).full_path
     listing = spark.read.load(str(folder), "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    return listing.select(F.substr("path", F.lit(len(Folder(spark, folder).full_path) + 2)).alias("file"))
+    names = listing.select(F.substr("path", F.lit(len(root) + 2)).alias("file"))
+    # Spark lists files without any byte, but gives them no row.
+    system, base = file_system(root)
+    found = system.get_file_info(FileSelector(base, recursive=True))
+    empty = [[file.path[len(base) + 1 :]] for file in found if file.size == 0 and _WARC_NAME.fullmatch(file.base_name)]
+    return names.union(spark.createDataFrame(empty, "file string")) if empty else names
 
 
 def read_warc(spark: SparkSession, folder: str, blocks: bool = True) -> DataFrame:
@@ -110,7 +107,8 @@ def read_warc(spark: SparkSession, folder: str, blocks: bool = True) -> DataFram
 
     A row has the `file`, `offset`, `length` and `sha256` of the stored bytes, and the record's `record_id`, `url`
     and, if wanted, `block`. It is `sound` if its framing, gzip checksum and block digest hold. Unreadable bytes up
-    to the next record form one row that is not sound and has no id, so damage never stops the scan.
+    to the next record form one row that is not sound and has no id, so damage never stops the scan. An empty file is
+    one such row, and so is a gzip member that holds several records, since those have no offsets of their own.
     """
     root, schema = Folder(spark, folder).full_path, to_arrow_schema(StructType.fromDDL(_RECORDS))
 
@@ -118,104 +116,19 @@ def read_warc(spark: SparkSession, folder: str, blocks: bool = True) -> DataFram
         system, base = file_system(root)
         for name in (name for batch in batches for name in batch["file"].to_pylist()):
             with system.open_input_file(f"{base}/{name}") as file:
-                archive = _Archive(file, compressed=name.endswith(".gz"))
-                for start, (end, headers, block) in archive.records():
-                    sound = block is not None and _digest_holds(headers.get("warc-block-digest", ""), block)
-                    named = headers.get("warc-record-id"), headers.get("warc-target-uri")
-                    yield name, start, end - start, archive.sha256(start, end), sound, *named, block if blocks else None
+                archive = Archive(file, compressed=name.endswith(".gz"), keep_blocks=blocks)
+                for start, end, record in archive.records():
+                    yield name, start, end - start, archive.sha256(start, end), *record
 
     return list_warc_files(spark, folder).mapInArrow(lambda batches: _in_batches(scan(batches), schema), _RECORDS)
 
 
-class _Record(NamedTuple):
-    end: int
-    headers: dict[str, str]  # by lower-case name
-    block: bytes | None
-
-
-class _Archive:
-    """One open WARC file, read through a window."""
-
-    def __init__(self, file: pa.NativeFile, compressed: bool):
-        self._file, self._size, self._compressed = file, file.size(), compressed
-        self._start, self._window = 0, b""
-
-    def records(self) -> Iterator[tuple[int, _Record]]:
-        """Each record, or stretch of unreadable bytes, with its offset."""
-        start = 0
-        while start < self._size:
-            record = self._record_at(start)
-            if record is None:
-                resumed = next((at for at in self._magic_after(start) if self._record_at(at)), self._size)
-                record = _Record(resumed, {}, None)
-            yield start, record
-            start = record.end
-
-    def sha256(self, start: int, end: int) -> bytes:
-        """The digest of a range of stored bytes."""
-        digest = hashlib.sha256()
-        for at in range(start, end, _WINDOW_BYTES):
-            digest.update(self._read(at, min(_WINDOW_BYTES, end - at)))
-        return digest.digest()
-
-    def _read(self, at: int, length: int) -> bytes:
-        end = min(at + length, self._size)
-        if at >= end:
-            return b""
-        if at < self._start or end > self._start + len(self._window):
-            self._start, self._window = at, self._file.read_at(min(max(length, _WINDOW_BYTES), self._size - at), at)
-        return self._window[at - self._start : end - self._start]
-
-    def _magic_after(self, start: int) -> Iterator[int]:
-        magic = GZIP_MAGIC if self._compressed else WARC_MAGIC
-        for at in range(start + 1, self._size, _READ_BYTES):
-            chunk, found = self._read(at, _READ_BYTES + len(magic) - 1), -1
-            while (found := chunk.find(magic, found + 1)) >= 0:
-                yield at + found
-
-    def _record_at(self, start: int) -> _Record | None:
-        return self._member_at(start) if self._compressed else self._plain_at(start)
-
-    def _member_at(self, start: int) -> _Record | None:
-        inflater, parts, at = zlib.decompressobj(wbits=31), [], start
-        try:
-            while not inflater.eof and (chunk := self._read(at, _READ_BYTES)):
-                parts.append(inflater.decompress(chunk))
-                at += len(chunk)
-        except zlib.error:
-            return None
-        content = b"".join(parts)
-        record = _Archive(pa.BufferReader(content), compressed=False)._plain_at(0) if inflater.eof else None
-        return record._replace(end=at - len(inflater.unused_data)) if record and record.end == len(content) else None
-
-    def _plain_at(self, start: int) -> _Record | None:
-        peeks = (self._read(start, length) for length in (_READ_BYTES, _MAX_HEADER_BYTES))
-        head = next((peek.partition(BLANK_LINE)[0] for peek in peeks if BLANK_LINE in peek), b"")
-        fields = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
-        headers = {name.lower(): value.strip() for name, _, value in fields}
-        if not head.startswith(WARC_MAGIC) or not headers.get("content-length", "").isdecimal():
-            return None
-        first, length = start + len(head) + len(BLANK_LINE), int(headers["content-length"])
-        if self._read(first + length, len(BLANK_LINE)) != BLANK_LINE:
-            return None
-        return _Record(first + length + len(BLANK_LINE), headers, self._read(first, length))
-
-
-def _digest_holds(labelled: str, block: bytes) -> bool:
-    """Whether a digest such as `sha1:...`, in Base32 or hex, fits. An absent or unknown one cannot be refuted."""
-    algorithm, _, value = labelled.lower().partition(":")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
-        return True
-    digest = hashlib.new(algorithm, block).digest()
-    return value.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
-
-
 def _in_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Rows as batches of bounded size. Only a row's last value may be large."""
+    """Rows as batches of bounded size."""
     waiting, size = [], 0
     for row in rows:
         waiting.append(row)
-        size += len(row[-1] or "")
+        size += sum(len(value) for value in row if isinstance(value, str | bytes))
         if size >= SLICE_BYTES or len(waiting) >= _ROWS_PER_BATCH:
             yield pa.record_batch(list(zip(*waiting)), schema=schema)
             waiting, size = [], 0
