@@ -1,7 +1,8 @@
 """Packing documents into training sequences so that similar ones lie side by side.
 
 Each document's hashed token counts are projected to a few dimensions and placed on a Hilbert curve. The corpus
-is range-sorted along the curve and cut into full sequences, so only the very last one needs padding.
+is range-sorted along the curve and cut into full sequences, so only the very last one needs padding. The sort
+moves keys and lengths alone, so its ranges are even however the documents differ in size.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,14 +16,13 @@ from tallygrid.llm.corpus import identified_texts, small_batches
 from tallygrid.llm.hilbert import hilbert_keys
 from tallygrid.llm.tokenizing import TokenizerFile
 from tallygrid.llm.words import GOLDEN
-from tallygrid.operators.ranking import MAX_CUTS, running_totals
-from tallygrid.workspace import stage_bulky
+from tallygrid.operators.ranking import ROWS_PER_RANGE, running_total_by_range
+from tallygrid.workspace import stage, stage_bulky
 
 SEQUENCE_LENGTH = 2048
 END_ID = 1
 
 BUCKET_BITS, CURVE_DIMENSIONS, CURVE_BITS = 10, 4, 15
-DOCUMENTS_PER_RANGE = 500
 
 # Ids are stored as little-endian unsigned 32-bit numbers, which a loader can map without parsing.
 ID_TYPE = np.dtype("<u4")
@@ -33,7 +33,7 @@ def pack_documents(
     tokenizer: TokenizerFile,
     length: int = SEQUENCE_LENGTH,
     end_id: int = END_ID,
-    documents_per_range: int = DOCUMENTS_PER_RANGE,
+    documents_per_range: int = ROWS_PER_RANGE,
 ) -> DataFrame:
     """Cut the documents' ids, each followed by `end_id`, into pieces that fill sequences of `length` tokens.
 
@@ -44,9 +44,11 @@ def pack_documents(
     packed once per repeat, rows without an id take no part, and other columns are ignored. A text of any length
     runs on through as many sequences as it needs, and an empty table gives no pieces.
     """
-    tokenized = stage_bulky(_tokenize(identified_texts(docs), tokenizer, end_id))
-    range_size = max(documents_per_range, tokenized.count() // MAX_CUTS)
-    placed = running_totals(tokenized, [], ["curve_key", "doc_id"], ["doc_tokens"], range_size)
+    encoded = _tokenize(identified_texts(docs), tokenizer, end_id)
+    tokenized = stage_bulky(encoded.withColumn("serial", F.monotonically_increasing_id()))
+    order = ["curve_key", "doc_id", "doc_tokens", "serial"]
+    ends = running_total_by_range(tokenized.select(*order), [], order, "doc_tokens", documents_per_range)
+    placed = tokenized.join(stage(ends.select("serial", "doc_tokens_so_far")), "serial")
     doc_end = F.col("doc_tokens_so_far")
     doc_start, sequence_start = doc_end - F.col("doc_tokens"), F.col("sequence_id") * length
     touched = F.sequence(*(F.call_function("div", position, F.lit(length)) for position in (doc_start, doc_end - 1)))
