@@ -3,32 +3,43 @@
 Each shard of the index lists, for every dimension and quantized value, the vectors that have it: a segment.
 A search reads segments by descending impact and adds them to accumulators. What is still unread bounds how far
 any score can move. A query stops once that proves its top k to lie among a few vectors, and those are rescored
-in integers. Queries meet shards in blocks, so neither side is broadcast or has to fit in memory.
+in integers.
+
+A task reads a stripe of shards once, and streams the queries past it in blocks from the shared folder, so neither
+side is shuffled, broadcast or has to fit in memory. A query takes its k-th best score along from shard to shard,
+which brings the proof sooner in each.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import batched
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallygrid.llm.corpus import file_system
 from tallygrid.llm.words import places_within, starts_of
 from tallygrid.operators.ranking import top_k
-from tallygrid.workspace import stage
+from tallygrid.sources.files import Folder
+from tallygrid.workspace import scratch_folder, stage
 
 IMPACT_SCALE = 64
 VECTORS_PER_SHARD = 4096
-QUERIES_PER_BLOCK = 1024
+SHARDS_PER_STRIPE = 16
+QUERIES_PER_BLOCK = 256
 
 # A query stops reading when no more than this many vectors per wanted result can still be among its top k.
 _RESCORED_PER_RESULT = 8
-_QUERIES_AT_ONCE = 128
 _VALUES_AT_ONCE = 1 << 20
+_NO_FLOOR = np.finfo(np.float32).min
 
 _STORED = ("ids", "vectors", "dimensions", "impacts", "lengths", "postings")
 _SHARD_SCHEMA = "shard bigint, ids array<bigint>, " + ", ".join(f"{name} array<int>" for name in _STORED[1:])
@@ -67,28 +78,23 @@ class ImpactIndex:
         Equal scores rank the smaller id first. The indexed vector with the query's own id is no candidate.
         An empty index, or an empty table of queries, gives no rows.
         """
-        blocks = math.ceil(queries.count() / block_size)
-        shards = (self.shards.agg(F.max("shard")).first()[0] or 0) + 1
-        asked = queries.select(_each_of(shards).alias("shard"), _deal(blocks).alias("block"), "vec_id", "vector")
-        offered = self.shards.withColumn("block", _each_of(blocks))
-
-        def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
-            found = [np.zeros((3, 0), np.int64)]
-            if len(shard) and len(block):
-                index, (ids, vectors) = Shard.from_row(shard), _as_matrix(block)
-                for first in range(0, len(ids), _QUERIES_AT_ONCE):
-                    part = slice(first, first + _QUERIES_AT_ONCE)
-                    found += index.search(ids[part], vectors[part], k)
-            return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "vec_id", "score"])
-
-        tiles = offered.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
-        found = tiles.applyInArrow(search_tile, "query_id bigint, vec_id bigint, score bigint")
+        folder = Folder(queries.sparkSession, scratch_folder(queries.sparkSession, "queries")).full_path
+        stage(queries.select("vec_id", "vector").groupBy("vec_id").agg(F.min("vector").alias("vector")), folder)
+
+        def search_stripes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            shards = (Shard.from_row(batch[row : row + 1]) for batch in batches for row in range(len(batch)))
+            for stripe in batched(shards, SHARDS_PER_STRIPE):
+                for block in _stored_blocks(folder, block_size):
+                    found = search_stripe(stripe, *_as_matrix(block), k)
+                    yield pa.record_batch(list(found), ["query_id", "vec_id", "score"])
+
+        found = self.shards.mapInArrow(search_stripes, "query_id bigint, vec_id bigint, score bigint")
         best = top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k)
         return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
 
 class _Tier(NamedTuple):
-    impacts: np.ndarray  # consecutive segments as a matrix of dimensions by vectors, to serve many queries at once
+    segments: list[tuple[int, int, np.ndarray]]  # each with its dimension, its impact and its postings
     reach: np.ndarray  # per vector, how far a query of length 1 can still move its score after this tier
 
 
@@ -102,6 +108,7 @@ class Shard:
     impacts: np.ndarray  # per segment
     lengths: np.ndarray  # per segment
     postings: np.ndarray  # the segments' rows of `vectors`, end to end
+    work: Counter = field(default_factory=Counter)  # the additions that searches spent on `postings` and `rescoring`
 
     @classmethod
     def of(cls, ids: np.ndarray, vectors: np.ndarray) -> Self:
@@ -114,28 +121,43 @@ class Shard:
         return cls(ids, vectors, dimensions[starts], impacts[starts], np.diff(starts, append=len(rows)), rows)
 
     @classmethod
-    def from_row(cls, table: pa.Table) -> Self:
+    def from_row(cls, table: pa.RecordBatch) -> Self:
         """The shard stored in a table's first row."""
         ids, vectors, *segments = (table[name][0].values.to_numpy() for name in _STORED)
         return cls(ids, vectors.reshape(len(ids), -1), *segments)
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[np.ndarray]:
-        """Rows of query id, vector id and score, yielded for the queries that each tier of impacts settles."""
+    def search(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray | None = None
+    ) -> Iterator[np.ndarray]:
+        """Rows of query id, vector id and score, yielded for the queries that each tier of impacts settles.
+
+        A vector may be left out if it is proven to score below the query's floor. One that all remaining queries
+        have ruled out is dropped, and its postings are skipped.
+        """
         width = self.vectors.shape[1]
         queries = np.pad(queries[:, :width], [(0, 0), (0, max(width - queries.shape[1], 0))])
-        sums = np.where(query_ids[:, None] == self.ids, np.float32(-np.inf), np.float32(0))
-        kth = max(len(self.ids) - k, 0)
+        floors = np.full(len(queries), _NO_FLOOR) if floors is None else floors
+        sums = np.where(self.ids[:, None] == query_ids, np.float32(-np.inf), np.float32(0))
+        alive = np.ones(len(self.ids), bool)
         for tier in self.tiers:
-            sums += queries.astype(np.float32) @ tier.impacts
-            slack = np.outer(np.linalg.norm(queries, axis=1).astype(np.float32), tier.reach)
-            assured = np.partition(sums - slack, kth, axis=1)[:, kth, None]
-            possible = sums + slack >= np.maximum(assured, np.finfo(np.float32).min)
+            weights = np.ascontiguousarray(queries.T, np.float32)
+            for dimension, impact, postings in tier.segments:
+                postings = postings[alive[postings]]
+                sums[postings] += impact * weights[dimension]
+                self.work["postings"] += len(postings) * len(queries)
+
+            so_far, kth = np.ascontiguousarray(sums[alive].T), max(alive.sum() - k, 0)
+            slack = np.outer(np.linalg.norm(queries, axis=1).astype(np.float32), tier.reach[alive])
+            assured = np.maximum(np.partition(so_far - slack, kth, axis=1)[:, kth], floors)
+            possible = np.zeros(sums.shape[::-1], bool)
+            possible[:, alive] = so_far + slack >= assured[:, None]
             proven = (tier is self.tiers[-1]) | (np.count_nonzero(possible, axis=1) <= _RESCORED_PER_RESULT * k)
             if proven.any():
                 yield self._rescore(query_ids[proven], queries[proven], possible[proven], k)
-                query_ids, queries, sums = query_ids[~proven], queries[~proven], sums[~proven]
-            if not len(query_ids):
+            if proven.all():
                 return
+            query_ids, queries, floors = query_ids[~proven], queries[~proven], floors[~proven]
+            sums, alive = sums.compress(~proven, axis=1), possible[~proven].any(axis=0)
 
     @cached_property
     def tiers(self) -> list[_Tier]:
@@ -146,16 +168,15 @@ class Shard:
         """
         size, width = self.vectors.shape
         energy = np.cumsum(self.lengths * self.impacts.astype(float) ** 2)
-        wanted = energy.max(initial=0) * (1 - 0.25 ** np.arange(2, 6))
-        ends = starts_of(self.lengths)[np.unique([*np.searchsorted(energy, wanted), len(energy)])]
-        dimensions, impacts = (np.repeat(values, self.lengths) for values in (self.dimensions, self.impacts))
+        wanted = energy.max(initial=0) * (1 - 0.25 ** np.arange(1, 6))
+        ends, starts = np.unique([*np.searchsorted(energy, wanted), len(energy)]), starts_of(self.lengths)
+        segments = list(zip(self.dimensions.tolist(), self.impacts.tolist(), np.split(self.postings, starts[1:-1])))
+        squares = np.repeat(self.impacts.astype(float) ** 2, self.lengths)
         rounding = np.linalg.norm(self.vectors, axis=1) * (width + 16) * np.finfo(np.float32).eps
         tiers = []
-        for start, end in zip([0, *ends], ends):
-            read = np.zeros((width, size), np.float32)
-            read[dimensions[start:end], self.postings[start:end]] = impacts[start:end]
-            unread = np.sqrt(np.bincount(self.postings[end:], impacts[end:].astype(float) ** 2, size))
-            tiers.append(_Tier(read, (unread + rounding).astype(np.float32)))
+        for first, end in zip([0, *ends], ends):
+            unread = np.sqrt(np.bincount(self.postings[starts[end] :], squares[starts[end] :], size))
+            tiers.append(_Tier(segments[first:end], (unread + rounding).astype(np.float32)))
         return tiers
 
     def _rescore(self, query_ids: np.ndarray, queries: np.ndarray, possible: np.ndarray, k: int) -> np.ndarray:
@@ -170,12 +191,28 @@ class Shard:
         return np.stack([query_ids[askers[best]], self.ids[members[best]], scores[best]])
 
 
+def search_stripe(shards: Sequence[Shard], query_ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
+    """Rows of query id, vector id and score: the top `k` over several shards for queries in the order of their ids."""
+    best, floors = np.zeros((3, 0), np.int64), np.full(len(queries), _NO_FLOOR)
+    for shard in shards:
+        found = np.concatenate([best, *shard.search(query_ids, queries, k, floors)], axis=1)
+        found = found[:, np.lexsort((found[1], -found[2], found[0]))]
+        places = places_within(np.unique(found[0], return_counts=True)[1])
+        best, (askers, _, kth_scores) = found[:, places < k], found[:, places == k - 1]
+        floors[np.searchsorted(query_ids, askers)] = np.nextafter(kth_scores.astype(np.float32), _NO_FLOOR)
+    return best
+
+
 def _deal(parts: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(max(parts, 1)))
 
 
-def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(max(parts, 1) - 1).cast("bigint")))
+def _stored_blocks(folder: str, size: int) -> Iterator[pa.Table]:
+    system, base = file_system(folder)
+    for file in system.get_file_info(FileSelector(base)):
+        if file.base_name.startswith("part-"):
+            with pq.ParquetFile(file.path, filesystem=system) as stored:
+                yield from map(pa.table, stored.iter_batches(size))
 
 
 def _build_shard(rows: pa.Table) -> pa.Table:

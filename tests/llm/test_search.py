@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from tallygrid.llm.queries import nearest_embeddings
-from tallygrid.llm.search import ImpactIndex, Shard, quantize
+from tallygrid.llm.search import ImpactIndex, Shard, quantize, search_stripe
 from tallygrid.sqlspec import load_sql
 from tests.llm.support import corpus_sql_result, plan_of
 from tests.support import assert_same_table, frame, rows, sample_dir
@@ -37,6 +37,20 @@ def test_a_shard_is_exact_for_ties_zeros_and_values_beyond_single_precision(data
     matrix = data.draw(arrays(np.int64, shape, elements=st.integers(-largest, largest)))
     expected = best_by_brute_force(dict(enumerate(matrix.tolist())), range(len(matrix)), k)
     assert search_shard(matrix, k) == sorted((query, n, score) for query, _, n, score in expected)
+    ids = np.arange(len(matrix))
+    stripe = [Shard.of(ids[first::3], matrix[first::3]) for first in reversed(ids[:3])]
+    assert search_stripe(stripe, ids, matrix, k).T.tolist() == [[query, n, score] for query, _, n, score in expected]
+
+
+def test_the_proof_saves_most_of_the_work_on_clustered_vectors():
+    random, ids = np.random.default_rng(0), np.arange(4_000)
+    matrix = np.repeat(random.laplace(0, 8, (100, 64)), 40, axis=0).astype(int) + random.integers(-1, 2, (4_000, 64))
+    stripe = [Shard.of(ids[first::8], matrix[first::8]) for first in range(8)]
+    found = search_stripe(stripe, ids[::400], matrix[::400], 10)
+    expected = best_by_brute_force(dict(enumerate(matrix.tolist())), ids[::400].tolist(), 10)
+    assert found.T.tolist() == [[query, n, score] for query, _, n, score in expected]
+    brute_force = 10 * stripe[0].vectors.size
+    assert stripe[-1].work.total() < brute_force / 3 < stripe[0].work.total() < brute_force
 
 
 def test_clear_neighbors_are_proven_before_the_low_impacts_are_read():
@@ -45,7 +59,7 @@ def test_clear_neighbors_are_proven_before_the_low_impacts_are_read():
     shard = Shard.of(np.arange(600), matrix)
     assert (np.diff(np.abs(shard.impacts)) <= 0).all()
     for tier in shard.tiers[2:]:
-        tier.impacts[:] = np.nan
+        tier.segments[:] = [None]
     found = np.concatenate(list(shard.search(np.arange(20), matrix[:20], 5)), axis=1)
     expected = best_by_brute_force(dict(enumerate(matrix.tolist())), range(20), 5)
     assert sorted(map(tuple, found.T.tolist())) == sorted((query, n, score) for query, _, n, score in expected)
