@@ -3,8 +3,9 @@
 Scaling rows and columns in turn can take thousands of sweeps along a chain, which no cluster should run as jobs. So
 the pairs are cut into blocks of bounded size, and a task sweeps the rows and columns that lie wholly in its block as
 often as they need. A linked area that fits into one block is then done. In a larger one, Spark scales the rows and
-columns that blocks share, however large those are, and the two steps alternate. Each is an ordinary scaling, so the
-cells stay a product of two factors and converge to the ordinary fit.
+columns that blocks share, however large those are, and the two steps alternate. The cuts move each time, so that what
+lay on one is swept inside a block next. Every step is an ordinary scaling, so the cells stay a product of two factors
+and converge to the ordinary fit. That is quick if linked columns have nearby numbers, as county codes do.
 
 An area ends when its totals are met, or when it is proven that they cannot be.
 """
@@ -20,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.operators.graph import linked_areas
-from tallygrid.operators.ranking import assign_blocks, running_totals
+from tallygrid.operators.ranking import positions, running_totals
+from tallygrid.operators.reshape import union_panels
 from tallygrid.operators.sparse_rows import with_columns
 from tallygrid.session import shuffle_width
 from tallygrid.workspace import scratch_folder, stage
@@ -37,6 +39,9 @@ _SETTLED = 1e-7
 # What a total that is missing or not positive counts as, so that every cell stays a product of positive factors.
 _NEXT_TO_NOTHING = 1e-9
 
+# The share of a block by which cuts move. With the golden ratio they never return to the same place.
+_CUT_SHIFT = 0.618034
+
 _SIDES = ("row", "column")
 
 
@@ -60,9 +65,11 @@ def fit_margins(
     rows to within the relative `tolerance` in every `feasible` area. An area is named by its lowest column. Totals
     without any pair are ignored.
     """
-    cells, is_split = _in_blocks(pairs, row_totals, column_totals, pairs_per_block)
+    cells, is_split = _starting_cells(pairs, row_totals, column_totals, pairs_per_block)
     spark, folder = pairs.sparkSession, scratch_folder(pairs.sparkSession, "margins")
     for number in count(1):
+        if is_split:
+            cells = _cut(cells, pairs_per_block, shift=int(number * _CUT_SHIFT * pairs_per_block))
         cells = stage(cells.groupBy("block").applyInArrow(_sweep, cells.schema))
         for side in _SIDES if is_split else ():
             cells = stage(_scale_across_blocks(cells, side))
@@ -78,24 +85,30 @@ def fit_margins(
         cells = cells.join(unsettled, "area", "semi")
 
 
-def _in_blocks(pairs: DataFrame, rows: DataFrame, columns: DataFrame, size: int) -> tuple[DataFrame, bool]:
-    """The starting cells, and whether some area is split. Small areas share blocks; large ones are cut by column."""
+def _starting_cells(pairs: DataFrame, rows: DataFrame, columns: DataFrame, size: int) -> tuple[DataFrame, bool]:
+    """The cells, and whether some area is split. Small areas share a `block`, and large ones have a `position`."""
     linked = linked_areas(pairs.select(*_SIDES).dropna().distinct(), "row", "column")
-    totals = {f"{side}_total": F.greatest(F.col(f"{side}_total"), F.lit(_NEXT_TO_NOTHING)) for side in _SIDES}
-    start = totals | {"value": F.lit(1.0), "log_row_factor": F.lit(0.0)}
+    start = {f"{side}_total": F.greatest(F.col(f"{side}_total"), F.lit(_NEXT_TO_NOTHING)) for side in _SIDES}
+    start |= {f"{side}_shared": F.lit(False) for side in _SIDES} | {"value": F.lit(1.0), "log_row_factor": F.lit(0.0)}
     cells = stage(linked.join(stage(rows), "row", "left").join(stage(columns), "column", "left").withColumns(start))
 
     large = stage(cells.groupBy("area").count().filter(F.col("count") > size))
     common_blocks = max(shuffle_width(pairs.sparkSession), cells.count() // size + 1)
     whole = cells.join(large, "area", "anti").withColumn("block", -1 - F.pmod(F.xxhash64("area"), F.lit(common_blocks)))
-    whole = whole.withColumns({f"{side}_shared": F.lit(False) for side in _SIDES})
     if large.isEmpty():
         return whole, False
-    oversized = cells.join(large, "area", "semi")
-    cut = stage(assign_blocks(oversized, [], ["area", "column", "row"], size).drop("group_size"))
+    in_order = positions(cells.join(large, "area", "semi"), [], ["area", "column", "row"]).drop("group_size")
+    return stage(union_panels([whole, in_order])), True
+
+
+def _cut(cells: DataFrame, size: int, shift: int) -> DataFrame:
+    """Cut the large areas into blocks anew, and mark the rows and columns that several blocks share."""
+    cut = marked = cells.withColumn("block", F.coalesce(F.expr(f"(position + {shift}) DIV {size}"), "block"))
     for side in _SIDES:
-        cut = cut.join(stage(cut.groupBy(side).agg((F.min("block") < F.max("block")).alias(f"{side}_shared"))), side)
-    return whole.unionByName(cut), True
+        spread_out = cut.groupBy(side).agg((F.min("block") < F.max("block")).alias("shared")).filter("shared")
+        flagged = marked.join(stage(spread_out), side, "left")
+        marked = flagged.withColumn(f"{side}_shared", F.col("shared").isNotNull()).drop("shared")
+    return marked
 
 
 def _sweep(cells: pa.Table) -> pa.Table:
