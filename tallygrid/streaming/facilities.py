@@ -30,7 +30,8 @@ from tallygrid.workspace import output_folder, stage
 # Weeks with new cases that are at most this many days apart belong to one outbreak.
 OUTBREAK_GAP_DAYS = 14
 
-FACILITY_BUCKETS = 16
+# A weekly delivery touches every facility, so more buckets pay only where small corrections come in between.
+FACILITY_BUCKETS = 1
 
 
 def stream_facility_summary(

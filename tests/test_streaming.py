@@ -160,7 +160,7 @@ def test_peaks_that_were_stored_without_buckets_are_carried_on(spark, tmp_path):
     peaks = read_stored(spark, tmp_path / "first/facility_peaks")
     StoredTable(spark, tmp_path / "out/facility_peaks", peaks.schema).replace(peaks)
     write_rows(tmp_path / "later", "facility_reports", [facility_deaths(5, 2, "AAA", 3)])
-    totals = stream_facility_summary(spark, tmp_path / "later", out_dir=tmp_path / "out")
+    totals = stream_facility_summary(spark, tmp_path / "later", facility_buckets=16, out_dir=tmp_path / "out")
     assert rows(totals, "facilities", "resident_deaths") == [(5, 7)]
 
 
