@@ -64,7 +64,8 @@ def latest_by_place(reports: DataFrame, start: dt.date | None = START_DATE, keep
     level = F.coalesce(*[F.when(at_depth(PLACE, depth), name) for depth, name in enumerate(Levels._fields)])
     keys = {"place": named_place(*PLACE), "level": level}
     if keep_undated:
-        instead = {"place": F.to_json(F.struct(*reports.columns)), "level": UNDATED}
+        content = F.to_json(F.struct(*reports.columns), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+        instead = {"place": content, "level": UNDATED}
         keys = {name: F.when(F.col("date").isNull(), instead[name]).otherwise(keys[name]) for name in keys}
     wanted = F.coalesce(F.col("date") >= (start or dt.date.min), F.lit(keep_undated))
     keyed = domestic_reports(reports).filter(wanted).withColumns(keys)

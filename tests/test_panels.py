@@ -110,6 +110,8 @@ def test_undated_mobility_reports_are_set_aside(spark, sample, tmp_path):
     statuses = sql_result(load_sql("mobility_feed_validation"), sample).to_pandas()
     undated = set(statuses.report_no[statuses.status == "bad_date"])
     assert set(pd.read_parquet(tmp_path / "undated_mobility_reports").report_no) == undated != set()
+    set_aside = spark.read.parquet(f"{tmp_path}/undated_mobility_reports")
+    assert set_aside.subtract(spark.read.parquet(f"{sample}/mobility_reports.parquet")).isEmpty()
 
 
 def test_validation_writes_each_report_once_and_counts_them(spark, sample, tmp_path):
