@@ -4,9 +4,13 @@ A directory maps the leading bits of a text's hash to a bucket, which is a range
 splits on one more bit, and the directory doubles when that bit is beyond its own. A bucket that splitting cannot
 relieve, because one text fills it, gets overflow pages. The task that owns a page chains the entries of each key
 and compares their bytes, so a hash collision never merges different texts.
+
+An index grows in layers, each a folder that never changes. A new layer holds only the new texts, the chains that
+gain a document and the buckets that split. All other entries stay where they are.
 """
 
 import itertools
+import json
 import math
 import string
 from collections.abc import Iterable, Iterator
@@ -24,6 +28,8 @@ from pyspark.sql import functions as F
 
 from tallygrid.llm.corpus import SLICE_BYTES, identified_texts, rows_with_ids, small_batches, whole_text
 from tallygrid.llm.words import starts_of
+from tallygrid.operators.bloom import split_by_listing
+from tallygrid.operators.reshape import union_panels
 from tallygrid.sources.files import Folder
 from tallygrid.workspace import scratch_folder, stage, stage_bulky
 
@@ -41,6 +47,9 @@ _ID_BYTES = 8
 # never depends on how rows were batched, and a task that is run again sends it to the same owner.
 _RUN_BITS = 12
 
+_SLOT_SCHEMA = "slot bigint, local_depth bigint, bucket bigint, pages bigint"
+_EARLIER_LAYERS = "earlier_layers.json"
+
 
 @dataclass(frozen=True)
 class Directory:
@@ -92,21 +101,48 @@ class TextIndex:
         return cls._write(_new_entries(docs, key_bits), Directory(np.zeros(1, np.int64)), path, bucket_bytes, key_bits)
 
     def extend(self, docs: DataFrame, path: str | None = None, bucket_bytes: int = BUCKET_BYTES) -> Self:
-        """A new index of this one's entries and further documents. This one stays as it is."""
-        key_bits = int(Folder(self.spark, self.path).read_text("key_bits"))
+        """This index with further documents, as a new layer. This one stays as it is, and its folders must be kept.
+
+        Stored texts are scanned, but only those of a chain that grows or a bucket that splits are shuffled and
+        written again. A bucket splits about once for each doubling of the corpus.
+        """
+        key_bits, stored = self._key_bits, self._layered_entries()
+        grown = type(self)(self.spark, str(path or scratch_folder(self.spark, "text-index")))
         added = _new_entries(docs, key_bits)
-        entries = added.union(self.entries.select(*added.columns))
-        return self._write(entries, self.directory, path, bucket_bytes, key_bits)
+        directory = grown._write_directory(added.union(stored.select(*added.columns)), self.directory, bucket_bytes)
+
+        added_keys = stage(added.select("key").distinct())
+        likely, _ = split_by_listing(grown._by_bucket(stored, "semi"), added_keys, "key")
+        growing = likely.join(added_keys, "key", "semi")
+        moving = growing.unionByName(grown._by_bucket(stored, "anti"))
+        grown._write_entries(added.union(moving.select(*added.columns)), directory)
+
+        replaced = growing.select("layer", "key").distinct()
+        stage(replaced.union(self._table("replaced")) if self.earlier_layers else replaced, f"{grown.path}/replaced")
+        grown._folder.create_text(_EARLIER_LAYERS, json.dumps([*self.earlier_layers, self._folder.full_path]))
+        grown._folder.create_text("key_bits", str(key_bits))
+        return grown
+
+    def compact(self, path: str | None = None, bucket_bytes: int = BUCKET_BYTES) -> Self:
+        """The same index in one new folder that needs no other."""
+        entries = self.entries.drop("bucket", "page", "overflows")
+        return self._write(entries, self.directory, path, bucket_bytes, self._key_bits)
 
     @property
     def entries(self) -> DataFrame:
-        """One row per page and distinct text."""
-        return self.spark.read.parquet(f"{self.path}/entries")
+        """One row per page and distinct text. All entries of a key come from the same layer."""
+        return self._layered_entries().drop("layer")
+
+    @property
+    def earlier_layers(self) -> list[str]:
+        """The folders of the indexes that this one extends, the oldest first."""
+        folder = self._folder
+        return json.loads(folder.read_text(_EARLIER_LAYERS)) if _EARLIER_LAYERS in folder.names() else []
 
     @property
     def directory(self) -> Directory:
         """The stored directory."""
-        slots = self.spark.read.parquet(f"{self.path}/directory").select("slot", "local_depth").toArrow()
+        slots = self._slots.select("slot", "local_depth").toArrow()
         return Directory(slots.sort_by("slot")["local_depth"].to_numpy())
 
     def groups(self) -> DataFrame:
@@ -131,8 +167,12 @@ class TextIndex:
 
     @classmethod
     def _write(cls, entries: DataFrame, start: Directory, path: str | None, bucket_bytes: int, key_bits: int) -> Self:
-        spark = entries.sparkSession
-        path = str(path or scratch_folder(spark, "text-index"))
+        index = cls(entries.sparkSession, str(path or scratch_folder(entries.sparkSession, "text-index")))
+        index._write_entries(entries, index._write_directory(entries, start, bucket_bytes))
+        index._folder.create_text("key_bits", str(key_bits))
+        return index
+
+    def _write_directory(self, entries: DataFrame, start: Directory, bucket_bytes: int) -> Directory:
         finest = _finest_loads(entries)
         capacity = max(bucket_bytes, int(finest.sum()) >> (MAX_DEPTH - _SPARE_DEPTH))
         even_depth = math.ceil(math.log2(max(finest.sum() / capacity, 1)))
@@ -143,15 +183,46 @@ class TextIndex:
             "bucket": 1 << directory.local_depths | directory.prefixes,
             "pages": np.maximum(-(-directory.loads(finest) // capacity), 1),
         }
-        stored = stage(spark.createDataFrame(pa.table(slots)), f"{path}/directory")
+        self.spark.createDataFrame(pa.table(slots)).write.parquet(f"{self.path}/directory")
+        return directory
 
+    def _write_entries(self, entries: DataFrame, directory: Directory) -> None:
         slot = F.shiftright("key", KEY_BITS - directory.depth)
         page = F.pmod(F.xxhash64(F.shiftright(F.array_max("doc_ids"), _RUN_BITS)), F.col("pages")).alias("page")
-        routed = entries.withColumn("slot", slot).join(F.broadcast(stored), "slot")
+        routed = entries.withColumn("slot", slot).join(F.broadcast(self._slots), "slot")
         paged = routed.select("bucket", page, (F.col("pages") > 1).alias("overflows"), *entries.columns)
-        stage_bulky(_by_owner(paged), f"{path}/entries")
-        Folder(spark, path).create_text("key_bits", str(key_bits))
-        return cls(spark, path)
+        stage_bulky(_by_owner(paged), f"{self.path}/entries")
+
+    def _layered_entries(self) -> DataFrame:
+        """The current entries with their `layer`. Texts that no later layer has replaced pass without a shuffle."""
+        *earlier, own = (
+            self.spark.read.parquet(f"{folder}/entries").withColumn("layer", F.lit(number))
+            for number, folder in enumerate([*self.earlier_layers, self.path])
+        )
+        if not earlier:
+            return own
+        replaced, unsplit = self._table("replaced"), self._by_bucket(union_panels(earlier), "semi")
+        doubtful, plain = split_by_listing(unsplit, replaced, "key")
+        return own.unionByName(plain).unionByName(doubtful.join(replaced, ["layer", "key"], "anti"))
+
+    def _by_bucket(self, entries: DataFrame, how: str) -> DataFrame:
+        """The entries whose bucket is still in this directory (`semi`), or has split (`anti`)."""
+        return entries.join(F.broadcast(self._slots.select("bucket")), "bucket", how)
+
+    def _table(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/{name}")
+
+    @property
+    def _slots(self) -> DataFrame:
+        return self.spark.read.schema(_SLOT_SCHEMA).parquet(f"{self.path}/directory")
+
+    @property
+    def _key_bits(self) -> int:
+        return int(self._folder.read_text("key_bits"))
+
+    @property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path)
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:

@@ -57,6 +57,25 @@ def test_a_stored_index_grows_with_new_documents(spark, tmp_path):
     assert rows(first.groups()) == groups_by_brute_force(RECORDS[40:60])
 
 
+def test_an_extension_writes_only_new_texts_and_the_chains_that_grow(spark, tmp_path):
+    stored, added = [(n, prose(n, 12)) for n in range(300)], [(300, prose(7, 12).upper()), (301, "New"), (302, None)]
+    TextIndex.build(documents(spark, stored), bucket_bytes=6_000).extend(documents(spark, added), tmp_path / "grown")
+    written = spark.read.parquet(str(tmp_path / "grown/entries"))
+    assert sorted(sorted(entry.doc_ids) for entry in written.collect()) == [[7, 300], [301], [302]]
+    assert rows(TextIndex(spark, str(tmp_path / "grown")).groups()) == groups_by_brute_force(stored + added)
+
+
+@pytest.mark.parametrize("key_bits", [63, 5])
+def test_many_layers_and_their_compaction_equal_one_index(spark, key_bits):
+    first, *later = RECORDS[::3], RECORDS[1::3], [], RECORDS[2::3]
+    index = TextIndex.build(documents(spark, first), bucket_bytes=8_000, key_bits=key_bits)
+    for records in later:
+        index = index.extend(documents(spark, records), bucket_bytes=8_000)
+    compacted = index.compact()
+    assert (len(index.earlier_layers), compacted.earlier_layers) == (3, [])
+    assert rows(index.groups()) == rows(compacted.groups()) == groups_by_brute_force(RECORDS)
+
+
 def test_the_largest_id_stays_once_with_all_its_columns(spark):
     docs = documents(spark, [(1, "Same"), (3, "SAME"), (3, "SAME"), (4, None), (2, ""), (None, "other")])
     kept = drop_copies(docs)
