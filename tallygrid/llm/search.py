@@ -34,15 +34,20 @@ from tallygrid.workspace import scratch_folder, stage
 IMPACT_SCALE = 64
 VECTORS_PER_SHARD = 4096
 SHARDS_PER_STRIPE = 16
-QUERIES_PER_BLOCK = 256
+QUERIES_PER_BLOCK = 512
 
 # A query stops reading when no more than this many vectors per wanted result can still be among its top k.
 _RESCORED_PER_RESULT = 8
 _VALUES_AT_ONCE = 1 << 20
-_NO_FLOOR = np.finfo(np.float32).min
+_SCORES = np.iinfo(np.int64)
 
-_STORED = ("ids", "vectors", "dimensions", "impacts", "lengths", "postings")
-_SHARD_SCHEMA = "shard bigint, ids array<bigint>, " + ", ".join(f"{name} array<int>" for name in _STORED[1:])
+# The k-th best of a shard is bounded from below by the k-th best among the leaders of this many groups per result.
+_GROUPS_PER_RESULT = 12
+
+_WIDE, _NARROW = ("ids", "vectors", "impacts"), ("dimensions", "lengths", "postings")
+_SHARD_SCHEMA = ", ".join(
+    ["shard bigint", *(f"{name} array<bigint>" for name in _WIDE), *(f"{name} array<int>" for name in _NARROW)]
+)
 
 
 def quantize(embeddings: DataFrame, scale: int = IMPACT_SCALE) -> DataFrame:
@@ -123,8 +128,8 @@ class Shard:
     @classmethod
     def from_row(cls, table: pa.RecordBatch) -> Self:
         """The shard stored in a table's first row."""
-        ids, vectors, *segments = (table[name][0].values.to_numpy() for name in _STORED)
-        return cls(ids, vectors.reshape(len(ids), -1), *segments)
+        stored = {name: table[name][0].values.to_numpy() for name in _WIDE + _NARROW}
+        return cls(**stored | {"vectors": stored["vectors"].reshape(len(stored["ids"]), -1)})
 
     def search(
         self, query_ids: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray | None = None
@@ -136,73 +141,123 @@ class Shard:
         """
         width = self.vectors.shape[1]
         queries = np.pad(queries[:, :width], [(0, 0), (0, max(width - queries.shape[1], 0))])
-        floors = np.full(len(queries), _NO_FLOOR) if floors is None else floors
-        sums = np.where(self.ids[:, None] == query_ids, np.float32(-np.inf), np.float32(0))
-        alive = np.ones(len(self.ids), bool)
+        floors = np.full(len(queries), _SCORES.min) if floors is None else floors
+        kind = _accumulator_type(np.linalg.norm(queries, axis=1).max(initial=1) * self.norms.max(initial=1))
+        sums, alive = np.zeros((len(self.ids), len(queries)), kind), np.ones(len(self.ids), bool)
         for tier in self.tiers:
-            weights = np.ascontiguousarray(queries.T, np.float32)
-            for dimension, impact, postings in tier.segments:
-                postings = postings[alive[postings]]
-                sums[postings] += impact * weights[dimension]
-                self.work["postings"] += len(postings) * len(queries)
-
-            so_far, kth = np.ascontiguousarray(sums[alive].T), max(alive.sum() - k, 0)
-            slack = np.outer(np.linalg.norm(queries, axis=1).astype(np.float32), tier.reach[alive])
-            assured = np.maximum(np.partition(so_far - slack, kth, axis=1)[:, kth], floors)
-            possible = np.zeros(sums.shape[::-1], bool)
-            possible[:, alive] = so_far + slack >= assured[:, None]
-            proven = (tier is self.tiers[-1]) | (np.count_nonzero(possible, axis=1) <= _RESCORED_PER_RESULT * k)
+            self._accumulate(sums, tier, np.ascontiguousarray(queries.T, kind), alive)
+            possible = self._possible_members(sums, tier, query_ids, queries, floors, alive, k)
+            proven = (tier is self.tiers[-1]) | (possible.sum(axis=0, dtype=np.int32) <= _RESCORED_PER_RESULT * k)
             if proven.any():
-                yield self._rescore(query_ids[proven], queries[proven], possible[proven], k)
+                yield self._rescore(query_ids[proven], queries[proven], possible.compress(proven, axis=1), k, kind)
+                query_ids, queries, floors = query_ids[~proven], queries[~proven], floors[~proven]
+                sums, possible = sums.compress(~proven, axis=1), possible.compress(~proven, axis=1)
             if proven.all():
                 return
-            query_ids, queries, floors = query_ids[~proven], queries[~proven], floors[~proven]
-            sums, alive = sums.compress(~proven, axis=1), possible[~proven].any(axis=0)
+            alive = possible.any(axis=1)
+
+    @cached_property
+    def norms(self) -> np.ndarray:
+        """The length of each vector."""
+        return np.linalg.norm(self.vectors, axis=1)
 
     @cached_property
     def tiers(self) -> list[_Tier]:
         """The segments in runs, each of which leaves a quarter of the squared impact that was unread before it.
 
         The reach is the length of a vector's unread part, by the Cauchy-Schwarz inequality, plus a margin for
-        the rounding of the accumulators.
+        the rounding of the bounds.
         """
         size, width = self.vectors.shape
         energy = np.cumsum(self.lengths * self.impacts.astype(float) ** 2)
         wanted = energy.max(initial=0) * (1 - 0.25 ** np.arange(1, 6))
         ends, starts = np.unique([*np.searchsorted(energy, wanted), len(energy)]), starts_of(self.lengths)
-        segments = list(zip(self.dimensions.tolist(), self.impacts.tolist(), np.split(self.postings, starts[1:-1])))
+        postings = np.split(self.postings.astype(np.intp), starts[1:-1])
+        segments = list(zip(self.dimensions.tolist(), self.impacts.tolist(), postings))
         squares = np.repeat(self.impacts.astype(float) ** 2, self.lengths)
-        rounding = np.linalg.norm(self.vectors, axis=1) * (width + 16) * np.finfo(np.float32).eps
+        rounding = self.norms * (width + 16) * np.finfo(np.float32).eps
         tiers = []
         for first, end in zip([0, *ends], ends):
             unread = np.sqrt(np.bincount(self.postings[starts[end] :], squares[starts[end] :], size))
             tiers.append(_Tier(segments[first:end], (unread + rounding).astype(np.float32)))
         return tiers
 
-    def _rescore(self, query_ids: np.ndarray, queries: np.ndarray, possible: np.ndarray, k: int) -> np.ndarray:
-        """The exact top `k` of each query among its possible members."""
-        askers, members = np.nonzero(possible)
+    def _accumulate(self, sums: np.ndarray, tier: _Tier, weights: np.ndarray, alive: np.ndarray) -> None:
+        """Add a tier's segments to `sums`, which has a row per vector and a column per query."""
+        all_alive, read = alive.all(), 0
+        for dimension, impact, postings in tier.segments:
+            postings = postings if all_alive else postings[alive[postings]]
+            touched = sums.take(postings, axis=0)
+            touched += impact * weights[dimension]
+            sums[postings] = touched
+            read += len(postings)
+        self.work["postings"] += read * sums.shape[1]
+
+    def _possible_members(
+        self,
+        sums: np.ndarray,
+        tier: _Tier,
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        floors: np.ndarray,
+        alive: np.ndarray,
+        k: int,
+    ) -> np.ndarray:
+        """For each vector and query, whether the vector can still reach a score that `k` others are assured of."""
+        bounds = sums.astype(np.result_type(sums, np.float32))
+        bounds[~alive] = -np.inf
+        bounds[np.intersect1d(self.ids, query_ids, assume_unique=True, return_indices=True)[1:]] = -np.inf
+        slack = np.outer(tier.reach, np.linalg.norm(queries, axis=1).astype(bounds.dtype))
+        assured = np.maximum(_reached_by(bounds - slack, k), floors)
+        # Scores beyond either end of the range are equal, so none of them rules out another.
+        assured = np.where(assured > _SCORES.min, np.minimum(assured, _SCORES.max), np.finfo(bounds.dtype).min)
+        bounds += slack
+        return bounds >= assured.astype(bounds.dtype)
+
+    def _rescore(
+        self, query_ids: np.ndarray, queries: np.ndarray, possible: np.ndarray, k: int, kind: type
+    ) -> np.ndarray:
+        """The exact top `k` of each query among its possible members, in Python's integers where 64 bits may not do."""
+        members, askers = np.divmod(np.flatnonzero(possible), len(queries))
+        exact = kind if np.issubdtype(kind, np.integer) else object
+        queries, vectors = queries.astype(exact), self.vectors.astype(exact)
         scores = np.zeros(len(askers), np.int64)
         step = max(_VALUES_AT_ONCE // queries.shape[1], 1)
         for first in range(0, len(askers), step):
             part = slice(first, first + step)
-            scores[part] = np.einsum("ij,ij->i", queries[askers[part]], self.vectors[members[part]])
-        best = np.lexsort((-scores, askers))[places_within(np.count_nonzero(possible, axis=1)) < k]
+            products = np.einsum("ij,ij->i", queries.take(askers[part], axis=0), vectors.take(members[part], axis=0))
+            scores[part] = products.clip(_SCORES.min, _SCORES.max) if exact is object else products
+        self.work["rescoring"] += len(askers) * queries.shape[1]
+        best = np.lexsort((~scores, askers))[places_within(np.bincount(askers, minlength=len(queries))) < k]
         return np.stack([query_ids[askers[best]], self.ids[members[best]], scores[best]])
 
 
 def search_stripe(shards: Sequence[Shard], query_ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
     """Rows of query id, vector id and score: the top `k` over several shards for queries in the order of their ids."""
-    best, floors = np.zeros((3, 0), np.int64), np.full(len(queries), _NO_FLOOR)
+    best, floors = np.zeros((3, 0), np.int64), np.full(len(queries), _SCORES.min)
     for shard in shards:
         found = np.concatenate([best, *shard.search(query_ids, queries, k, floors)], axis=1)
-        found = found[:, np.lexsort((found[1], -found[2], found[0]))]
+        found = found[:, np.lexsort((found[1], ~found[2], found[0]))]
         places = places_within(np.unique(found[0], return_counts=True)[1])
         best, (askers, _, kth_scores) = found[:, places < k], found[:, places == k - 1]
-        floors[np.searchsorted(query_ids, askers)] = np.nextafter(kth_scores.astype(np.float32), _NO_FLOOR)
+        floors[np.searchsorted(query_ids, askers)] = kth_scores
     return best
 
 
+def _accumulator_type(largest: float) -> type:
+    """The narrowest type for sums up to about `largest`. It is an integer unless they could overflow even 64 bits."""
+    return next((kind for kind in (np.int16, np.int32, np.int64) if 1.01 * largest < np.iinfo(kind).max), np.float64)
+
+
+def _reached_by(bounds: np.ndarray, k: int) -> np.ndarray:
+    """For each column, a value that `k` of its rows reach. Only the leaders of groups of rows are ranked."""
+    if len(bounds) < k:
+        return np.full(bounds.shape[1], -np.inf)
+    size = max(len(bounds) // (_GROUPS_PER_RESULT * k), 1)
+    leaders = bounds[: len(bounds) // size * size].reshape(size, len(bounds) // size, -1).max(axis=0)
+    return np.partition(np.ascontiguousarray(leaders.T), -k, axis=1)[:, -k]
+
+
 def _deal(parts: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(max(parts, 1)))
 
@@ -217,8 +272,9 @@ def _stored_blocks(folder: str, size: int) -> Iterator[pa.Table]:
 
 def _build_shard(rows: pa.Table) -> pa.Table:
     shard = Shard.of(*_as_matrix(rows))
-    narrow = {name: [getattr(shard, name).ravel().astype(np.int32)] for name in _STORED[1:]}
-    return pa.table({"shard": rows["shard"][:1], "ids": [shard.ids], **narrow})
+    wide = {name: [getattr(shard, name).ravel()] for name in _WIDE}
+    narrow = {name: [getattr(shard, name).astype(np.int32)] for name in _NARROW}
+    return pa.table({"shard": rows["shard"][:1], **wide, **narrow})
 
 
 def _as_matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
