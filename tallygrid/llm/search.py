@@ -54,6 +54,7 @@ def quantize(embeddings: DataFrame, scale: int = IMPACT_SCALE) -> DataFrame:
     """Each `vec_id` with its `embedding` as the integer `vector` floor(scale * x).
 
     Rows with a null id, a null vector, or a null or non-finite component are left out. Other columns are ignored.
+    A component beyond the 64-bit range becomes the nearest end of that range.
     """
     values = F.col("embedding").cast("array<double>")
     finite = F.forall(values, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
@@ -66,7 +67,8 @@ class ImpactIndex:
     """A stored table with one row per shard.
 
     Vectors are those of `quantize`. A shorter one counts as filled with zeros. Rows that repeat a `vec_id` are
-    one vector, the lowest. A vector so long that a score could leave the 64-bit range stops the job.
+    one vector, the lowest. A score within the 64-bit range is exact, however large the components. One beyond it
+    counts, and is returned, as the nearest end of that range.
     """
 
     shards: DataFrame
@@ -283,8 +285,6 @@ def _as_matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     lengths = vectors.value_lengths().to_numpy()
     matrix = np.zeros((len(rows), max(lengths.max(), 1)), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten()
-    if np.linalg.norm(matrix, axis=1).max() >= 2**31:
-        raise OverflowError("A quantized vector has a length of 2^31 or more, so scores could leave the 64-bit range")
     lowest_first = np.lexsort(matrix.T[::-1])
     ids, once = np.unique(rows["vec_id"].to_numpy()[lowest_first], return_index=True)
     return ids, matrix[lowest_first[once]]

@@ -17,10 +17,14 @@ from tests.support import assert_same_table, frame, rows, sample_dir
 EMBEDDINGS = "vec_id bigint, embedding array<float>, score string"
 
 
+def score_of(query, vector):
+    return min(max(sum(a * b for a, b in zip(query, vector)), -(2**63)), 2**63 - 1)
+
+
 def best_by_brute_force(vectors, query_ids, k):
     found = []
     for query in query_ids:
-        scores = [(-sum(a * b for a, b in zip(vectors[query], v)), n) for n, v in vectors.items() if n != query]
+        scores = [(-score_of(vectors[query], v), n) for n, v in vectors.items() if n != query]
         found += [(query, rank, n, -score) for rank, (score, n) in enumerate(sorted(scores)[:k], start=1)]
     return sorted(found)
 
@@ -30,8 +34,8 @@ def search_shard(matrix, k):
     return sorted(map(tuple, np.concatenate(list(Shard.of(ids, matrix).search(ids, matrix, k)), axis=1).T.tolist()))
 
 
-@settings(deadline=None, max_examples=200)
-@given(st.data(), st.sampled_from([1, 40, 10**8]), st.integers(1, 4))
+@settings(deadline=None, max_examples=400)
+@given(st.data(), st.sampled_from([1, 40, 10**4, 10**8, 2**32, 2**63 - 1]), st.integers(1, 4))
 def test_a_shard_is_exact_for_ties_zeros_and_values_beyond_single_precision(data, largest, k):
     shape = data.draw(st.tuples(st.integers(1, 50), st.integers(1, 5)))
     matrix = data.draw(arrays(np.int64, shape, elements=st.integers(-largest, largest)))
@@ -84,9 +88,13 @@ def test_fewer_vectors_than_wanted(spark, size, expected):
     assert rows(ImpactIndex.build(vectors).search(vectors, 20)) == expected
 
 
-def test_a_score_never_overflows_silently(spark):
-    with pytest.raises(Exception, match="64-bit range"):
-        ImpactIndex.build(quantize(frame(spark, EMBEDDINGS, [(1, [1e30], None)])))
+def test_huge_vectors_score_exactly_within_the_range_and_never_wrap_around(spark):
+    values = [[2.0**40, 0], [0, 1], [0.5, -1], [2.0**40, 2.0**40], [2.0**40, -(2.0**40)], [1e30, 0], [-1e30, 1], [0, 0]]
+    vectors = quantize(frame(spark, EMBEDDINGS, [(n, [*map(float, v)], None) for n, v in enumerate(values)]))
+    integers = {n: [score_of([1], [math.floor(64 * x)]) for x in vector] for n, vector in enumerate(values)}
+    index = ImpactIndex.build(vectors, shard_size=3)
+    for k in (2, 7):
+        assert rows(index.search(vectors, k)) == best_by_brute_force(integers, integers, k)
 
 
 def test_the_sample_matches_its_sql(spark):
