@@ -1,11 +1,12 @@
 """Exact BM25 ranking of a corpus for a table of items, in integer arithmetic.
 
-Items are taken in blocks of bounded size. For each block:
+Items are cut into blocks of bounded size, and a bounded number of blocks share one pass over the corpus:
 
-1. Documents are reduced to their length and their counts of the block's terms. These narrow vectors are staged,
+1. Documents are reduced to their length and their counts of the items' terms. These narrow vectors are staged,
    and give the document frequencies over the whole corpus.
-2. Each task orders its vectors by those frequencies, builds `DocumentTree`s of bounded size, and searches each
-   for every item. It hands on at most k documents per item, and only those are shuffled.
+2. For each block, a task restricts its vectors to the block's terms, orders them by those frequencies, builds
+   `DocumentTree`s of bounded size, and searches each for every item. It hands on at most k documents per item,
+   and only those are shuffled.
 """
 
 import math
@@ -20,16 +21,19 @@ from pyspark.sql import functions as F
 
 from tallygrid.llm.corpus import identified_texts, small_batches, whole_text
 from tallygrid.llm.document_tree import BestHits, DocumentTree, Query, length_norms
-from tallygrid.llm.words import starts_of, utf8_bytes
+from tallygrid.llm.words import range_sums, starts_of, utf8_bytes
 from tallygrid.operators.ranking import running_totals, top_k
 from tallygrid.workspace import scratch_folder, stage
 
 HITS = 10
 
-# The item text of one block, beyond its last item. It bounds all that is collected or sent to every task.
+# The item text of one block, beyond its last item. It bounds the terms of a tree.
 BLOCK_BYTES = 128 << 10
 _BYTES_PER_ITEM = 16
 
+# The blocks of one pass over the corpus. They bound all that is collected or sent to every task.
+BLOCKS_PER_PASS = 32
+
 # Documents times terms in one tree. It bounds the memory of a task.
 TREE_CELLS = 16 << 20
 
@@ -42,7 +46,12 @@ _TERM_BYTES = np.array(
 class _Statistics(NamedTuple):
     documents: int  # those that have a term
     all_terms: int
-    frequencies: np.ndarray  # for each term of the block, the documents that hold it
+    frequencies: np.ndarray  # for each term of the pass, the documents that hold it
+
+
+class _Block(NamedTuple):
+    terms: np.ndarray  # places in the vocabulary of the pass, the most frequent first
+    queries: dict[int, Query]  # by `item_id`
 
 
 def rank_documents(
@@ -56,13 +65,14 @@ def rank_documents(
     own, while rows that repeat an `item_id` are one item, with their first text in byte order. Rows without an id
     take no part, other columns are ignored, and an empty table on either side gives no rows.
     """
-    if k < 1:
-        raise ValueError(f"k must be at least 1, not {k}")
+    if min(k, tree_cells) < 1:
+        raise ValueError(f"k and tree_cells must be at least 1, not {k} and {tree_cells}")
     texts, blocks = identified_texts(docs), _in_blocks(items, block_bytes)
     folder = scratch_folder(docs.sparkSession, "hits")
-    for number in blocks.agg(F.collect_set("block")).first()[0] or [0]:
-        block = blocks.filter(F.col("block") == number).toArrow()
-        _search_block(texts, block, k, tree_cells).write.mode("append").parquet(folder)
+    own_pass = F.expr(f"block DIV {BLOCKS_PER_PASS}")
+    for number in blocks.agg(F.collect_set(own_pass)).first()[0] or [0]:
+        taken = blocks.filter(own_pass == number).toArrow()
+        _search_blocks(texts, taken, k, tree_cells).write.mode("append").parquet(folder)
     return docs.sparkSession.read.parquet(folder)
 
 
@@ -87,9 +97,8 @@ def _in_blocks(items: DataFrame, block_bytes: int) -> DataFrame:
     return stage(sized.select("item_id", "text", F.expr(f"(size_so_far - size) DIV {block_bytes}").alias("block")))
 
 
-def _search_block(texts: DataFrame, items: pa.Table, k: int, tree_cells: int) -> DataFrame:
-    item_ids, item_texts = items["item_id"].to_pylist(), items["text"].combine_chunks()
-    vocabulary = pc.unique(split_terms(item_texts)[0])
+def _search_blocks(texts: DataFrame, items: pa.Table, k: int, tree_cells: int) -> DataFrame:
+    vocabulary = pc.unique(split_terms(items["text"].combine_chunks())[0])
 
     def restrict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -97,18 +106,19 @@ def _search_block(texts: DataFrame, items: pa.Table, k: int, tree_cells: int) ->
 
     vectors = stage(texts.mapInArrow(restrict, "doc_id bigint, length bigint, terms array<int>, counts array<int>"))
     statistics = _gather_statistics(vectors, len(vocabulary))
-    ranks = np.argsort(np.argsort(-statistics.frequencies, kind="stable"))
-    queries = _weigh_items(_term_vectors(item_texts, vocabulary), statistics, ranks)
-    tree_documents = tree_cells // (len(vocabulary) + 1) + 1
+    by_block = (items.filter(pc.equal(items["block"], number)) for number in pc.unique(items["block"]))
+    blocks = [_weigh_items(members, vocabulary, statistics) for members in by_block]
+    widest = max((len(block.terms) for block in blocks), default=0)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = [BestHits(k) for _ in queries]
-        for rows in _regrouped(batches, tree_documents):
-            tree = _plant(rows, statistics, ranks)
-            for query, hits in zip(queries, best):
-                tree.search(query, hits)
-            del tree
-        found = [(item, *hit) for item, hits in zip(item_ids, best) for hit in hits.found()]
+        best = {item: BestHits(k) for block in blocks for item in block.queries}
+        for rows in _regrouped(batches, widest + 1, tree_cells):
+            for block in blocks:
+                if tree := _plant(rows, statistics, block.terms):
+                    for item, query in block.queries.items():
+                        tree.search(query, best[item])
+                del tree
+        found = [(item, *hit) for item, hits in best.items() for hit in hits.found()]
         yield pa.record_batch(list(np.array(found, np.int64).reshape(-1, 3).T), ["item_id", "doc_id", "score"])
 
     hits = vectors.filter(F.size("terms") > 0).mapInArrow(search, "item_id bigint, doc_id bigint, score bigint")
@@ -135,27 +145,47 @@ def _gather_statistics(vectors: DataFrame, vocabulary_size: int) -> _Statistics:
     return _Statistics(documents, all_terms or 0, frequencies)
 
 
-def _weigh_items(vectors: dict[str, pa.Array], statistics: _Statistics, ranks: np.ndarray) -> list[Query]:
-    odds = [(2 * statistics.documents + 2) / (2 * frequency + 1) for frequency in statistics.frequencies.tolist()]
+def _weigh_items(items: pa.Table, vocabulary: pa.Array, statistics: _Statistics) -> _Block:
+    vectors = _term_vectors(items["text"].combine_chunks(), vocabulary)
+    used = np.unique(vectors["terms"].flatten().to_numpy())
+    terms = used[np.argsort(-statistics.frequencies[used], kind="stable")]
+    odds = [(2 * statistics.documents + 2) / (2 * held + 1) for held in statistics.frequencies[terms].tolist()]
     weights = np.array([math.floor(1000 * math.log(value)) for value in odds], np.int64)
+    ranks = _ranks_of(terms, len(vocabulary))
     pairs = zip(*(vectors[name].to_numpy(zero_copy_only=False) for name in ("terms", "counts")))
-    return [Query(ranks[terms], weights[terms] * repeats) for terms, repeats in pairs]
+    queries = [Query(ranks[own], weights[ranks[own]] * repeats) for own, repeats in pairs]
+    return _Block(terms, dict(zip(items["item_id"].to_pylist(), queries)))
+
+
+def _ranks_of(terms: np.ndarray, vocabulary_size: int) -> np.ndarray:
+    """For each term of the vocabulary, its place among `terms`, or -1."""
+    ranks = np.full(vocabulary_size, -1, np.int32)
+    ranks[terms] = np.arange(len(terms))
+    return ranks
 
 
-def _plant(rows: pa.RecordBatch, statistics: _Statistics, ranks: np.ndarray) -> DocumentTree:
-    norms = length_norms(rows["length"].to_numpy(), statistics.documents, statistics.all_terms)
-    owners = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["terms"]).to_numpy())
-    terms, counts = (rows[name].flatten().to_numpy() for name in ("terms", "counts"))
-    return DocumentTree(rows["doc_id"].to_numpy(), norms, owners, ranks[terms], counts, len(ranks))
+def _plant(rows: pa.RecordBatch, statistics: _Statistics, terms: np.ndarray) -> DocumentTree | None:
+    """The tree of the documents that hold one of the `terms`, if there are any."""
+    ranks = _ranks_of(terms, len(statistics.frequencies))[rows["terms"].flatten().to_numpy()]
+    wanted = ranks >= 0
+    sizes = range_sums(wanted.astype(np.int32), starts_of(pc.list_value_length(rows["terms"]).to_numpy()))
+    if not sizes.any():
+        return None
+    ids, lengths = (rows[name].to_numpy()[sizes > 0] for name in ("doc_id", "length"))
+    norms = length_norms(lengths, statistics.documents, statistics.all_terms)
+    owners, counts = np.repeat(np.arange(len(ids)), sizes[sizes > 0]), rows["counts"].flatten().to_numpy()
+    return DocumentTree(ids, norms, owners, ranks[wanted], counts[wanted], len(terms))
 
 
-def _regrouped(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of `size`, but for the last."""
-    waiting, room = [], size
+def _regrouped(batches: Iterable[pa.RecordBatch], width: int, cells: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that fill `cells`, but for the last. A row takes `width`, or one for each term."""
+    waiting, room = [], cells
     for batch in batches:
-        while len(batch) >= room:
-            yield pa.concat_batches([*waiting, batch[:room]])
-            waiting, batch, room = [], batch[room:], size
-        waiting, room = [*waiting, batch], room - len(batch)
-    if room < size:
+        taken = starts_of(np.maximum(pc.list_value_length(batch["terms"]).to_numpy(), width))
+        while taken[-1] >= room:
+            end = int(np.searchsorted(taken, room))
+            yield pa.concat_batches([*waiting, batch[:end]])
+            waiting, batch, taken, room = [], batch[end:], taken[end:] - taken[end], cells
+        waiting, room = [*waiting, batch], room - taken[-1]
+    if room < cells:
         yield pa.concat_batches(waiting)

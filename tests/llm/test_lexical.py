@@ -13,10 +13,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallygrid.llm.document_tree import BestHits, DocumentTree, Query, length_norms
-from tallygrid.llm.lexical import rank_documents, split_terms
+from tallygrid.llm.lexical import BLOCKS_PER_PASS, rank_documents, split_terms
 from tallygrid.llm.queries import benchmark_matches
 from tallygrid.sqlspec import load_sql
 from tests.llm.support import ODD_TEXTS, corpus_sql_result, documents, prose
+from tests.plan_log import recorded_plans
 from tests.support import assert_same_table, frame, rows, sample_dir
 
 
@@ -63,6 +64,18 @@ def test_rankings_equal_scoring_every_document(spark, limits):
     assert rows(rank_documents(documents(spark, docs), given_items, 5, **limits)) == score_all(docs, items, 5)
 
 
+def test_blocks_of_items_share_a_pass_over_the_corpus(spark, tmp_path):
+    docs = [(n, prose(n, 5 + n % 40)) for n in range(120)]
+    items = [(n, prose(n, 4)) for n in range(BLOCKS_PER_PASS)] + [(-1, None), (100, "unheard"), (101, prose(9, 9))]
+    documents(spark, docs).write.parquet(str(tmp_path / "documents.parquet"))
+    stored = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    with recorded_plans(spark) as plans:
+        found = rows(rank_documents(stored, items_table(spark, items), 3, block_bytes=16, tree_cells=200))
+    assert found == score_all(docs, items, 3)
+    item_bytes = sum(len(text or "") + 16 for _, text in items)
+    assert 1 < len(plans.scans_of("documents")) <= math.ceil(item_bytes / (16 * BLOCKS_PER_PASS)) < 5
+
+
 def test_a_term_of_every_document_scores_nothing_in_a_large_corpus(spark):
     docs, items = [(n, "common rare" if n == 9 else "common") for n in range(600)], [(1, "common"), (2, "common rare")]
     found = rows(rank_documents(documents(spark, docs), items_table(spark, items)))
