@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.functions import total
 from tallygrid.functions.columns import quoted
-from tallygrid.operators.checks import FeedError
+from tallygrid.operators.checks import FeedError, observed
 from tallygrid.sources.sinks import write_table
 
 KEPT, REPLACED, COPY = "kept", "replaced", "copy"
@@ -88,13 +88,13 @@ class Accounted:
         settled = Observation()
         watched = self.rows.observe(settled, *[total(tally).alias("/".join(key)) for key, tally in tallies.items()])
         stored = write_table(watched.filter(reason.isNull()).select(*map(quoted, self.source.columns)), path)
-        counts = {key: count for key, count in zip(tallies, _observed(settled).values()) if count}
+        counts = {key: count for key, count in zip(tallies, observed(settled).values()) if count}
 
         explained = stored.agg(*_rows_per_feed(self.feeds)).first().asDict()
         for (feed, outcome), count in counts.items():
             explained[feed] += count * (outcome != KEPT)
         # A recomputed scan is observed twice, so only the table itself can confirm a difference.
-        if _observed(self.scanned) != explained:
+        if observed(self.scanned) != explained:
             if (rows_in := self.source.agg(*_rows_per_feed(self.feeds)).first().asDict()) != explained:
                 raise FeedError(f"{path}: the feeds have {rows_in} rows, but {explained} were written or dropped")
         return counts
@@ -102,8 +102,3 @@ class Accounted:
 
 def _rows_per_feed(feeds: Mapping[str, Column]) -> list[Column]:
     return [F.count_if(belongs).alias(name) for name, belongs in feeds.items()]
-
-
-def _observed(observation: Observation) -> dict[str, int]:
-    """The metrics; none if the input was empty, in which case Spark leaves the observed step out of its plan."""
-    return observation.get if observation._jo.getRow().size() else {}

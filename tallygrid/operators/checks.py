@@ -3,9 +3,11 @@
 import logging
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from tallygrid.workspace import stage
+
 log = logging.getLogger(__name__)
 
 
@@ -51,3 +53,22 @@ def require_unique_days(df: DataFrame, keys: Sequence[str], date: str, table: st
     months = df.groupBy(*keys, F.trunc(date, "month")).agg((F.bit_count(days) < F.count("*")).alias("_repeats"))
     if not months.filter("_repeats").isEmpty():
         require_unique(df, [*keys, date], table)
+
+
+def stage_unique(df: DataFrame, keys: Sequence[str], table: str) -> DataFrame:
+    """`stage` a table, and `require_unique` keys while it is written.
+
+    That takes no further scan, and no shuffle if `df` is already partitioned by some of the keys. The highest
+    number of rows with one key is observed, which a task that runs twice cannot change.
+    """
+    seen = Observation()
+    numbered = df.withColumn("_nth", F.row_number().over(Window.partitionBy(*keys).orderBy(F.lit(0))))
+    stored = stage(numbered.observe(seen, F.max("_nth").alias("most")).drop("_nth"))
+    if observed(seen).get("most") != 1:
+        require_unique(stored, keys, table)
+    return stored
+
+
+def observed(observation: Observation) -> dict[str, int]:
+    """The metrics; none if the input was empty, in which case Spark leaves the observed step out of its plan."""
+    return observation.get if observation._jo.getRow().size() else {}

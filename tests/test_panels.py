@@ -21,6 +21,7 @@ from tallygrid.plans.mobility.quality import mobility_feed_validation
 from tallygrid.plans.testing.panels import testing_panels as positivity_panels
 from tallygrid.sources.files import Folder
 from tallygrid.sqlspec import load_sql
+from tests.plan_log import recorded_plans
 from tests.support import (
     assert_same_table,
     csv_table,
@@ -194,6 +195,16 @@ def test_a_table_with_a_repeated_key_is_not_published(spark):
         checked("county", frame(spark, "region string, date date", [("01001", day(3, 1))] * 2))
 
 
+@pytest.mark.parametrize("size", [0, 40])
+def test_keys_are_checked_in_the_pass_that_stages_a_table(spark, size):
+    records = [(None if n < 4 else f"0100{n // 4}", day(3, 1 + n % 4)) for n in range(size)]
+    panel = frame(spark, "region string, date date", records).repartition("region")
+    with recorded_plans(spark) as plans:
+        table = checked("county", panel)
+    assert table.columns == ["fips", "date"] and set(map(tuple, table.collect())) == set(records)
+    assert not size or [step["nodeName"] for step in plans].count("Exchange") == 1
+
+
 def test_tables_can_be_published_under_their_earlier_titles(spark, tmp_path):
     states = frame(spark, "state string, date date, unemp_rate double", [("AAA", day(3, 1), 0.04)])
     publish({"state": states}, [tmp_path], EARLIER_TITLES)

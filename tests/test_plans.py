@@ -87,10 +87,14 @@ def test_panels_force_no_broadcast_and_call_no_python(spark, name):
     assert not re.search("Broadcast|Python|InPandas|InArrow", plan_of(spark, name))
 
 
-def test_a_refresh_reads_each_large_feed_once(spark):
+def test_a_refresh_reads_each_large_feed_once_and_checks_county_keys_without_a_shuffle(spark):
     plans = all_plans_of(spark, "dashboard_refresh")
     for table in ("mobility_reports", "county_counts", "employment_lines"):
         assert len(plans.scans_of(table)) == 1
+    [step] = [step for step in plans if re.match(r"Window .*\(fips#.* AS _nth", step["simpleString"])]
+    while "Join" not in step["nodeName"]:
+        assert step["nodeName"] != "Exchange"
+        [step] = step["children"]
 
 
 @pytest.mark.parametrize(
