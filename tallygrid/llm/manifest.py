@@ -91,12 +91,13 @@ class Manifest:
         """The `proofs`, with the `folded_root` that each document's row in `docs` leads to, and if it is `verified`.
 
         A document that `docs` lacks has no folded root. Where `docs` repeats an id, an unchanged row counts if there
-        is one, and else that of lowest digest. Rows under ids that the manifest lacks are found by `strangers`.
+        is one, and else that of lowest digest. A row vouches only for its own id, even if the `fields` leave that out.
+        Rows under ids that the manifest lacks are found by `strangers`.
         """
         offered = stage(docs.select("doc_id", leaf_digest(self.fields).alias("digest")).distinct())
         others = stage(offered.groupBy("doc_id").agg(F.min("digest").alias("other")))
         leaves = self._forest("languages").leaves
-        matched = leaves.join(offered.select("digest", F.col("digest").alias("same")), "digest", "left")
+        matched = join_null_safe(leaves, offered.withColumn("same", F.col("digest")), ["doc_id", "digest"], "left")
         claimed = join_null_safe(matched, others, ["doc_id"], "left")
         proven = self._with_proofs(claimed.select(*leaves.columns, F.coalesce("same", "other").alias("claim")), "claim")
         folded = proven.withColumn("folded_root", fold_proof("claim")).drop("claim")

@@ -95,3 +95,13 @@ def test_a_reopened_manifest_finds_changed_missing_and_added_documents(spark, tm
 def test_an_empty_table_has_no_root(spark):
     manifest = Manifest.build(table(spark, []))
     assert manifest.root is None and rows(manifest.audit(table(spark, corpus({"en": 2})))) == []
+
+
+def test_a_manifest_of_texts_alone_audits_each_document_once_under_its_own_id(spark):
+    def with_texts(*texts: str):
+        return table(spark, [(n, "web", "en", 1, text) for n, text in enumerate(texts)])
+
+    manifest = Manifest.build(with_texts("a", "a", "b", "c", "a"), fields=["text"])
+    audit = manifest.audit(with_texts("a", "a", "c", "b"))
+    assert rows(audit, "doc_id", "verified") == [(0, True), (1, True), (2, False), (3, False), (4, False)]
+    assert rows(audit.filter("folded_root IS NULL"), "doc_id") == [(4,)]
