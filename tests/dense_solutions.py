@@ -43,7 +43,7 @@ def assert_likeliest_variances(series: list[np.ndarray], step: float, noise: flo
 def check_mobility_tail_nowcast(result, data_dir):
     panel = query(data_dir, "SELECT * FROM {mobility_panels} WHERE level = 'county'").set_index(["region", "date"])
     days = pd.date_range("2020-02-15", "2020-07-31").date
-    observed = panel[list(MOBILITY_MEASURES)].mean(axis=1).dropna().unstack().reindex(columns=days)
+    observed = panel[list(MOBILITY_MEASURES)].mean(axis=1).dropna().unstack().sort_index().reindex(columns=days)
     found = result.pivot(index="fips", columns="date")
     assert list(found.index) == list(observed.index) and list(found.observed.columns) == list(days)
     assert_allclose(found.observed, observed, atol=1e-9)
