@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.default.parallelism": "2",
+            "spark.stage.maxConsecutiveAttempts": "1000",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.getbasetemp() / "shared"),
             "spark.sql.warehouse.dir": str(tmp_path_factory.getbasetemp() / "warehouse"),

@@ -63,12 +63,16 @@ def runs(request, spark, data_dir):
         yield started
 
 
-@pytest.mark.parametrize("job", jobs())
-def test_job_is_right_and_all_its_plans_scale(job, runs, data_dir):
-    result, steps = runs[job].result()
+def assert_job_is_right(job: str, result: pa.Table, data_dir: str) -> None:
     assert result.num_rows > 0
-    assert steps and steps.isdisjoint(UNSCALABLE_STEPS)
     if job in sql_names():
         assert_same_table(result, sql_result(load_sql(job), data_dir))
     else:
         (vars(brute_force) | vars(dense_solutions))[f"check_{job}"](result.to_pandas(), data_dir)
+
+
+@pytest.mark.parametrize("job", jobs())
+def test_job_is_right_and_all_its_plans_scale(job, runs, data_dir):
+    result, steps = runs[job].result()
+    assert steps and steps.isdisjoint(UNSCALABLE_STEPS)
+    assert_job_is_right(job, result, data_dir)
