@@ -37,6 +37,7 @@ OPTION_HELP = {
     "compat": "use the figures and titles of earlier publications",
     "strict": "stop at a postal code that is not in the crosswalk",
     "dashboard_dir": "a second folder to publish the tables in",
+    "compression": "gzip or none for the published CSV files; by default, only large tables are gzipped",
     "workbook": "read the census from this workbook",
     "versions": "the version to use per state name, if not 0",
     "states": "read only the workbooks of the states with these names",

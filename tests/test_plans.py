@@ -62,8 +62,9 @@ def test_mobility_is_shuffled_once_to_drop_repeats_and_once_for_window_and_looku
 
     plans = all_plans_of(spark, "mobility_panels")
     plan = "\n ".join(max(map(down_to_the_feed, plans), key=len))
-    assert shuffle_keys(plan) == [["place"], ["place", "level", "date"]]
-    assert "partial_max_by" in plan.rsplit("Exchange", 1)[1]
+    assert shuffle_keys(plan) == [["place"]]
+    after_shuffle, in_scan = plan.rsplit("Exchange", 1)
+    assert "partial_max_by" in after_shuffle and not re.search("Aggregate|Sort", in_scan)
     [scan] = plans.scans_of("mobility_reports")
     assert "EqualTo(country_region_code,US)" in scan["PushedFilters"]
 
