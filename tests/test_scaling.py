@@ -8,10 +8,14 @@ import pytest
 
 from tallygrid import session
 from tallygrid.plans.dashboard.publish import combined_county_daily
+from tallygrid.plans.mobility.panels import latest_by_place
 from tallygrid.sources import sinks
+from tallygrid.sources.schemas import WORKPLACES
+from tallygrid.sources.tables import ADDED, read_evolving
 from tallygrid.sqlspec import load_sql
+from tests.examples.feeds import march, mobility, report
 from tests.plan_log import Plans, recorded_plans
-from tests.support import assert_same_table, sample_dir, settings, sql_result
+from tests.support import assert_same_table, rows, sample_dir, settings, sql_result, write_tables
 from tests.test_plans import AS_IF_LARGE
 
 
@@ -70,3 +74,12 @@ def test_a_large_county_table_is_unfolded_in_place_and_gzipped(spark, tmp_path,
     files = [pd.read_csv(path, dtype={"fips": str}, parse_dates=["date"]) for path in tmp_path.rglob("*.csv.gz")]
     expected = sql_result(load_sql("combined_county_daily"), sample_dir("sf0.001"))
     assert_same_table(pa.Table.from_pandas(pd.concat(files, ignore_index=True)).cast(expected.schema), expected)
+
+
+def test_added_columns_are_not_held_in_the_scan(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "BYTES_PER_TASK", 400, raising=False)
+    write_tables(tmp_path, mobility(*[report("Elm", march(2), n) | {"schools": 10.0 * n} for n in (1, 2)]))
+    with settings(spark, AS_IF_LARGE), recorded_plans(spark) as plans:
+        latest = latest_by_place(read_evolving(spark, tmp_path, "mobility_reports"))
+        assert rows(latest, WORKPLACES, f"{ADDED}.schools") == [(2, 20)]
+    assert_reports_are_dealt(plans)
