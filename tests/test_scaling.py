@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tallygrid import session
-from tallygrid.plans.dashboard.publish import combined_county_daily
+from tallygrid.plans.dashboard.publish import combined_county_daily, dashboard_refresh
 from tallygrid.plans.mobility.panels import latest_by_place
 from tallygrid.sources import sinks
 from tallygrid.sources.schemas import WORKPLACES
@@ -83,3 +83,10 @@ def test_added_columns_are_not_held_in_the_scan(spark, tmp_path, monkeypatch):
         latest = latest_by_place(read_evolving(spark, tmp_path, "mobility_reports"))
         assert rows(latest, WORKPLACES, f"{ADDED}.schools") == [(2, 20)]
     assert_reports_are_dealt(plans)
+
+
+def test_a_gzipped_publication_reaches_both_destinations_and_is_read_back(spark, tmp_path):
+    sample, folders = sample_dir("sf0.001"), {"out_dir": tmp_path / "main", "dashboard_dir": tmp_path / "copy"}
+    summary = dashboard_refresh(spark, sample, compression="gzip", **folders)
+    assert len({path.parent for path in tmp_path.rglob("*.csv.gz")}) == 6 and not list(tmp_path.rglob("*.csv"))
+    assert_same_table(summary.toArrow(), sql_result(load_sql("dashboard_refresh"), sample))
