@@ -10,8 +10,9 @@ from tallygrid import session
 from tallygrid.plans.dashboard.publish import combined_county_daily, dashboard_refresh
 from tallygrid.plans.mobility.panels import latest_by_place
 from tallygrid.sources import sinks
-from tallygrid.sources.schemas import WORKPLACES
-from tallygrid.sources.tables import ADDED, read_evolving
+from tallygrid.sources.downloads import import_downloads
+from tallygrid.sources.schemas import MOBILITY_MEASURES, WORKPLACES
+from tallygrid.sources.tables import ADDED, read_evolving, read_table
 from tallygrid.sqlspec import load_sql
 from tests.examples.feeds import march, mobility, report
 from tests.plan_log import Plans, recorded_plans
@@ -90,3 +91,16 @@ def test_a_gzipped_publication_reaches_both_destinations_and_is_read_back(spark,
     summary = dashboard_refresh(spark, sample, compression="gzip", **folders)
     assert len({path.parent for path in tmp_path.rglob("*.csv.gz")}) == 6 and not list(tmp_path.rglob("*.csv"))
     assert_same_table(summary.toArrow(), sql_result(load_sql("dashboard_refresh"), sample))
+
+
+def test_a_download_is_staged_as_columns_and_shuffled_once(spark, tmp_path):
+    header = ["country_region_code", "country_region", "sub_region_1", "sub_region_2", "date", *MOBILITY_MEASURES]
+    for number, values in ((8, {"Elm": 1, "Oak": 2}), (9, {"Elm": 1, "Oak": 3, "Ash": 4})):
+        lines = [f"US,Union,Aland,{county},{march(2)},,,,,{value}," for county, value in values.items()]
+        (tmp_path / "mobility.csv").write_text("\n".join([",".join(header), *lines]))
+        with settings(spark, AS_IF_LARGE), recorded_plans(spark) as plans:
+            import_downloads(spark, tmp_path, tmp_path / "data", received_at=march(number))
+    assert sum(step["nodeName"] == "Exchange" and "sub_region_2" in step["simpleString"] for step in plans) == 1
+    assert not any("ExistingRDD" in step["nodeName"] for step in plans)
+    log = rows(read_table(spark, tmp_path / "data", "mobility_reports"), "report_no", "country_region", WORKPLACES)
+    assert log == [(1, "Union", 1), (2, "Union", 2), (4, "Union", 3), (5, "Union", 4)]
