@@ -10,6 +10,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tallygrid.functions.columns import all_of, quoted
 from tallygrid.operators.reshape import union_panels
@@ -28,10 +29,22 @@ def attach_measures(base: DataFrame, others: Iterable[DataFrame], on: Sequence[s
 
 
 def require_dimension(df: DataFrame, dim: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Add a dimension's columns and drop the entities that it does not know."""
+    """Add a dimension's columns and drop the entities that it does not know.
+
+    Spark counts an array as a single value, and would broadcast a table of whole series as a small one. So if one
+    side holds arrays, the join is partitioned and the other side is hashed.
+    """
+    if _holds_arrays(df):
+        dim = dim.hint("shuffle_hash")
+    elif _holds_arrays(dim):
+        df = df.hint("shuffle_hash")
     return df.join(dim, list(on))
 
 
+def _holds_arrays(df: DataFrame) -> bool:
+    return any(isinstance(field.dataType, ArrayType) for field in df.schema)
+
+
 def attach_dimension(df: DataFrame, dim: DataFrame, on: Sequence[str]) -> DataFrame:
     """Add a dimension's columns; entities that it does not know stay, with nulls."""
     return df.join(dim, list(on), "left")

@@ -8,6 +8,7 @@ import pytest
 
 from tallygrid import session
 from tallygrid.plans.dashboard.publish import combined_county_daily, dashboard_refresh
+from tallygrid.plans.demographics.burden import poverty_quintile_burden
 from tallygrid.plans.mobility.panels import latest_by_place
 from tallygrid.sources import sinks
 from tallygrid.sources.downloads import import_downloads
@@ -104,3 +105,11 @@ def test_a_download_is_staged_as_columns_and_shuffled_once(spark, tmp_path):
     assert not any("ExistingRDD" in step["nodeName"] for step in plans)
     log = rows(read_table(spark, tmp_path / "data", "mobility_reports"), "report_no", "country_region", WORKPLACES)
     assert log == [(1, "Union", 1), (2, "Union", 2), (4, "Union", 3), (5, "Union", 4)]
+
+
+def test_county_series_are_not_broadcast_however_small_they_seem(spark):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}), recorded_plans(spark) as plans:
+        burden = poverty_quintile_burden(spark, sample_dir("sf0.1")).toArrow()
+    sent = [step for top in plans if top["nodeName"] == "BroadcastExchange" for step in same_task(top)]
+    assert not any("totals" in step["simpleString"] for step in sent)
+    assert_same_table(burden, sql_result(load_sql("poverty_quintile_burden"), sample_dir("sf0.1")))
