@@ -54,7 +54,7 @@ OPTION_HELP = {
     "files_per_batch": "the most input files to take in one batch",
     "place_buckets": "how many parts a new table has per week",
     "facility_buckets": "how many parts a new table of facilities has",
-    "county_buckets": "how many buckets a new store of panels has; by default, the number of shuffle partitions",
+    "county_buckets": "how many buckets a new store of panels has; by default, it follows the size of the feeds",
     "feeds": "the feeds that were replaced",
     "zip_totals": "a Parquet table with the residents of each postal code",
     "tolerance": "the share by which a postal code may miss its total",

@@ -18,7 +18,7 @@ from tallygrid.sqlspec import load_sql
 from tests.examples.feeds import march, mobility, report
 from tests.plan_log import Plans, recorded_plans
 from tests.support import assert_same_table, rows, sample_dir, settings, sql_result, write_tables
-from tests.test_plans import AS_IF_LARGE
+from tests.test_plans import AS_IF_LARGE, all_plans_of
 
 
 @pytest.fixture
@@ -113,3 +113,12 @@ def test_county_series_are_not_broadcast_however_small_they_seem(spark):
     sent = [step for top in plans if top["nodeName"] == "BroadcastExchange" for step in same_task(top)]
     assert not any("totals" in step["simpleString"] for step in sent)
     assert_same_table(burden, sql_result(load_sql("poverty_quintile_burden"), sample_dir("sf0.1")))
+
+
+def test_stored_panels_are_unfolded_in_buckets_that_grow_with_the_feeds(spark, monkeypatch):
+    monkeypatch.setattr(session, "BYTES_PER_TASK", 15_000, raising=False)
+    plans = all_plans_of(spark, "county_feed_refresh")
+    into_buckets = r"Exchange hashpartitioning\(region#\d+, \d+\), REPARTITION"
+    by_region = [step for step in plans if re.match(into_buckets, step["simpleString"])]
+    assert by_region and all(partitions(step) > 8 for step in by_region)
+    assert not any(step["nodeName"] == "Generate" for shuffle in by_region for step in same_task(shuffle))
