@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallygrid.functions import total
 from tallygrid.functions.columns import quoted
 from tallygrid.operators.checks import FeedError, observed
+from tallygrid.operators.reshape import deal
 from tallygrid.sources.sinks import write_table
 
 KEPT, REPLACED, COPY = "kept", "replaced", "copy"
@@ -51,17 +52,25 @@ class Accounted:
             marks["_copies"] = F.when(hit, F.col("_rows")).otherwise(F.col("_copies"))
         return replace(self, rows=self.rows.withColumns(marks), reasons=(*self.reasons, reason))
 
-    def keep_last(self, keys: Sequence[Column], order: str, has_copies: bool = False) -> Self:
+    def keep_last(
+        self, keys: Sequence[Column], order: str, has_copies: bool = False, entity: Sequence[str] = ()
+    ) -> Self:
         """Of the remaining rows with equal keys in a feed, keep the one with the highest `order`.
 
         With `has_copies`, rows may share their `order`, and are then the same. Rows are combined before they are
         shuffled, and all that were dropped for one reason become one. An account has one such step at most.
+
+        `entity` names further key columns, for a table in which few rows share their keys. Its rows are dealt by those
+        and combined afterwards, per entity, in one shuffle that a later lookup on the same columns shares.
         """
         remains = F.col("_reason").isNull()
-        values = F.struct(*map(quoted, self.rows.drop("_feed", "_reason", "_rows", "_copies").columns))
+        values = F.struct(*map(quoted, self.rows.drop("_feed", "_reason", "_rows", "_copies", *entity).columns))
         parts = {"_key": F.struct(*keys), "_order": F.col(order), "_values": values}
-        rows = self.rows.withColumns({name: F.when(remains, part) for name, part in parts.items()})
-        group = ["_feed", "_reason", "_key"]
+        rows = deal(self.rows, *entity) if entity else self.rows
+        rows = rows.withColumns({name: F.when(remains, part) for name, part in parts.items()})
+        # Grouping by a constant, the name of the only feed, would make Spark sort anew for each aggregation step.
+        several = len(self.feeds) > 1
+        group = [*entity, *(["_feed"] if several else []), "_reason", "_key"]
         if has_copies:
             copies = rows.groupBy(*group, "_order")
             rows = copies.agg(F.first("_values").alias("_values"), F.sum("_rows").alias("_rows"))
@@ -70,7 +79,9 @@ class Accounted:
             F.sum("_rows").alias("_all"),
             F.coalesce(F.max_by("_rows", "_order"), F.sum("_rows")).alias("_copies"),
         )
-        return self.with_rows(combined.select("_values.*", "_feed", "_reason", F.col("_all").alias("_rows"), "_copies"))
+        feed = "_feed" if several else F.lit(*self.feeds).alias("_feed")
+        counts = F.col("_all").alias("_rows"), "_copies"
+        return self.with_rows(combined.select(*entity, "_values.*", feed, "_reason", *counts))
 
     def write(self, path: str) -> dict[tuple[str, str], int]:
         """Replace the table at `path` by the kept rows, with the source's columns. Returns rows by feed and outcome.

@@ -68,14 +68,13 @@ def account_for_mobility(reports: DataFrame, states: DataFrame, counties: DataFr
     """The last domestic report counts for each place that the lookups know and each day from `start`."""
     account = Accounted.of(reports, {"mobility": F.lit(True)})
     latest = (
-        account.with_rows(with_date(account.rows))
+        account.with_rows(with_date(account.rows).withColumn("place", named_place(*PLACE)))
         .drop_where(~F.col("country_region_code").eqNullSafe(COUNTRY), "foreign")
         .drop_where(F.col("date").isNull(), "bad_date")
         .drop_where(F.col("date") < start, "early")
-        .keep_last([named_place(*PLACE), F.col("date")], "report_no", has_copies=True)
+        .keep_last([F.col("date")], "report_no", has_copies=True, entity=["place"])
     )
-    placed = latest.rows.withColumn("place", named_place(*PLACE))
-    rows = _flag_listed(placed, place_directory(states, counties), "place")
+    rows = _flag_listed(latest.rows, place_directory(states, counties), "place")
     unknown = F.col("listed").isNull() & ~at_depth(PLACE, 0)
     return latest.with_rows(rows).drop_where(unknown, "unmatched", with_replaced=True)
 

@@ -122,3 +122,8 @@ def test_stored_panels_are_unfolded_in_buckets_that_grow_with_the_feeds(spark, m
     by_region = [step for step in plans if re.match(into_buckets, step["simpleString"])]
     assert by_region and all(partitions(step) > 8 for step in by_region)
     assert not any(step["nodeName"] == "Generate" for shuffle in by_region for step in same_task(shuffle))
+
+
+def test_accounting_shuffles_the_reports_once(spark, small_tasks):
+    [shuffle] = shuffles_of(all_plans_of(spark, "refresh_row_accounting"), "sf0.001/mobility_reports")
+    assert_is_dealt(shuffle)
