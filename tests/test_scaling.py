@@ -127,3 +127,7 @@ def test_stored_panels_are_unfolded_in_buckets_that_grow_with_the_feeds(spark, m
 def test_accounting_shuffles_the_reports_once(spark, small_tasks):
     [shuffle] = shuffles_of(all_plans_of(spark, "refresh_row_accounting"), "sf0.001/mobility_reports")
     assert_is_dealt(shuffle)
+
+
+def test_legacy_values_are_unfolded_in_place(spark):
+    assert_county_days_stay_where_they_are_unfolded(all_plans_of(spark, "combined_legacy_values"))
