@@ -131,3 +131,13 @@ def test_accounting_shuffles_the_reports_once(spark, small_tasks):
 
 def test_legacy_values_are_unfolded_in_place(spark):
     assert_county_days_stay_where_they_are_unfolded(all_plans_of(spark, "combined_legacy_values"))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "mobility_tail_nowcast",
+    ],
+)
+def test_reports_are_grouped_in_tasks_of_bounded_size(spark, small_tasks, name):
+    assert_reports_are_dealt(all_plans_of(spark, name))
