@@ -138,6 +138,7 @@ def test_legacy_values_are_unfolded_in_place(spark):
     [
         "mobility_tail_nowcast",
         "mobility_level_reconciliation",
+        "mobility_panels",
     ],
 )
 def test_reports_are_grouped_in_tasks_of_bounded_size(spark, small_tasks, name):
