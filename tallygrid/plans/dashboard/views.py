@@ -31,9 +31,10 @@ def combined_legacy_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def imputation_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day and filled measure, how many rows of the county table are own data, filled in, or missing."""
-    cases, mobility, employment, housing = Panels(spark, data_dir).build(*DAILY_FAMILIES)
-    index = mobility.county.select(*KEY, "overall_pct_change")
-    observed = county_observations(cases.county.select(*KEY, "cases"), index, employment.county, housing.county)
+    panels = Panels(spark, data_dir)
+    cases, mobility, employment, housing = panels.build(*DAILY_FAMILIES)
+    totals, index = cases.county.select(*KEY, "cases"), mobility.county.select(*KEY, "overall_pct_change")
+    observed = county_observations(totals, index, employment.county, housing.county, panels.county_tasks)
 
     # A missing index is always filled. The other gaps are filled on the dates that have a national value.
     gets_filled = {"overall_pct_change": F.lit(True)} | {name: F.col(name).isNotNull() for name in ECONOMY}

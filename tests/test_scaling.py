@@ -143,3 +143,7 @@ def test_legacy_values_are_unfolded_in_place(spark):
 )
 def test_reports_are_grouped_in_tasks_of_bounded_size(spark, small_tasks, name):
     assert_reports_are_dealt(all_plans_of(spark, name))
+
+
+def test_provenance_is_counted_where_the_days_are_unfolded(spark):
+    assert_county_days_stay_where_they_are_unfolded(all_plans_of(spark, "imputation_provenance"))
