@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.functions import parse_date, row_mean
 from tallygrid.operators.aggregate import keep_last
-from tallygrid.operators.reshape import compute_once, filter_entities, require_values, since, split_by_depth
+from tallygrid.operators.reshape import compute_once, deal, filter_entities, require_values, since, split_by_depth
 from tallygrid.plans.levels import COUNTRY
 from tallygrid.sources.schemas import MOBILITY_MEASURES
 from tallygrid.sources.tables import read_table
@@ -45,9 +45,10 @@ def place_reports(reports: DataFrame, start: dt.date | None = None) -> DataFrame
 def read_place_days(spark: SparkSession, data_dir: str, **figures: Column) -> DataFrame:
     """One row per county place and date, from its latest report: the six measures, or the given figures.
 
-    Figures are computed before corrections are resolved, so that only they are shuffled.
+    Figures are computed before corrections are resolved, so that only they are shuffled. The rows are partitioned
+    by place, so windows along a place's days need no further shuffle.
     """
     values = [figure.alias(name) for name, figure in figures.items()] or MOBILITY_MEASURES
     reports = place_reports(read_table(spark, data_dir, "mobility_reports"))
     key = [*PLACE, "date"]
-    return keep_last(reports.select(*key, "report_no", *values), key, "report_no").drop("report_no")
+    return keep_last(deal(reports.select(*key, "report_no", *values), *PLACE), key, "report_no").drop("report_no")
