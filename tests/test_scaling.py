@@ -141,6 +141,7 @@ def test_legacy_values_are_unfolded_in_place(spark):
         "mobility_panels",
         "mobility_calendar_mean",
         "mobility_change_point",
+        "mobility_gap_runs",
     ],
 )
 def test_reports_are_grouped_in_tasks_of_bounded_size(spark, small_tasks, name):
