@@ -6,16 +6,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallygrid.functions import place_key
 from tallygrid.functions.columns import any_present
 from tallygrid.operators.joins import attach_constants, attach_measures, join_skewed
-from tallygrid.operators.reshape import require_values
+from tallygrid.operators.reshape import deal, require_values
 from tallygrid.operators.windows import along, so_far
 from tallygrid.plans.levels import COUNTRY
 from tallygrid.plans.mobility.reports import PLACE, overall_index, place_reports, read_place_days, with_date
 from tallygrid.sources.schemas import MOBILITY_MEASURES
 from tallygrid.sources.sinks import write_table
 from tallygrid.sources.tables import read_table, read_tables
-from tallygrid.workspace import checkpoint, output_folder
+from tallygrid.workspace import output_folder, stage
 
 # The past refresh dates to reconstruct, unless the caller names others.
 CUTOFFS = tuple(dt.date(2020, month, 1) for month in range(4, 9))
@@ -45,37 +46,37 @@ def mobility_feed_validation(spark: SparkSession, data_dir: str, *, out_dir: str
 
 
 def classify_reports(reports: DataFrame, states: DataFrame) -> DataFrame:
-    """Each distinct report with its `copies`, its `date` and the first `status` that applies to it."""
+    """Each distinct report with its `copies`, its `date` and the first `status` that applies to it.
+
+    A report's copies and corrections share its place and date, so one shuffle by place serves all tests.
+    """
     domestic = F.col("country_region_code").eqNullSafe(COUNTRY)
-    content = F.any_value(F.struct(*reports.drop("report_no").columns))
-    once = reports.groupBy("report_no").agg(content.alias("content"), F.count("*").alias("copies"))
-
-    # Both tests run on a few columns and come back by report number, which is unique and so never hot.
-    keys = checkpoint(reports.filter(domestic).select("report_no", *PLACE, "report_date").distinct())
-    latest = keys.groupBy(*PLACE, "report_date").agg(F.max("report_no").alias("report_no"))
-    flags = [
-        latest.select("report_no", F.lit(True).alias("is_latest")),
-        _without_known_state(keys, states).withColumn("is_stateless", F.lit(True)),
-    ]
-    flagged = with_date(attach_measures(once.select("report_no", "content.*", "copies"), flags, ["report_no"]))
+    placed, key = reports.withColumn("place", place_key(*PLACE)), ["place", "report_date", "report_no"]
+    content = F.any_value(F.struct(*placed.drop(*key).columns))
+    once = deal(placed, "place").groupBy(*key).agg(content.alias("content"), F.count("*").alias("copies"))
+
+    latest = F.max(F.when(domestic, F.col("report_no"))).over(Window.partitionBy("place", "report_date"))
+    compared = once.select(*key, "content.*", "copies").withColumn("latest_no", latest)
+    stateless = _without_known_state(placed.filter(domestic), states).withColumn("is_stateless", F.lit(True))
+    flagged = with_date(attach_measures(compared, [stateless], ["place"]))
 
     status = (
         F.when(~domestic, "foreign")
         .when(F.col("date").isNull(), "bad_date")
         .when(F.col("is_stateless"), "unknown_state")
-        .when(F.col("is_latest").isNull(), "replaced")
+        .when(F.col("report_no") < F.col("latest_no"), "replaced")
         .when(~any_present(MOBILITY_MEASURES), "empty")
         .otherwise("accepted")
     )
     return flagged.select(*reports.columns, "date", "copies", status.alias("status"))
 
 
-def _without_known_state(keys: DataFrame, states: DataFrame) -> DataFrame:
-    """The `report_no` of the state and county reports whose state is missing or not in the lookup."""
-    local = keys.filter(any_present(PLACE)).select("report_no", "sub_region_1")
+def _without_known_state(reports: DataFrame, states: DataFrame) -> DataFrame:
+    """Each `place` below the country whose state is missing or not in the lookup."""
+    local = stage(reports.filter(any_present(PLACE)).select("place", "sub_region_1").distinct())
     unknown = local.select("sub_region_1").distinct().join(states, F.col("sub_region_1") == F.col("state_name"), "anti")
     unnamed = local.filter(F.col("sub_region_1").isNull())
-    return join_skewed(local, unknown, ["sub_region_1"]).unionByName(unnamed).select("report_no")
+    return join_skewed(local, unknown, ["sub_region_1"]).unionByName(unnamed).select("place")
 
 
 def mobility_point_in_time(spark: SparkSession, data_dir: str, *, cutoffs: Sequence[dt.date] = CUTOFFS) -> DataFrame:

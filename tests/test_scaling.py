@@ -151,3 +151,10 @@ def test_reports_are_grouped_in_tasks_of_bounded_size(spark, small_tasks, name):
 
 def test_provenance_is_counted_where_the_days_are_unfolded(spark):
     assert_county_days_stay_where_they_are_unfolded(all_plans_of(spark, "imputation_provenance"))
+
+
+def test_validation_shuffles_the_reports_once(spark, small_tasks):
+    shuffles = [step for step in all_plans_of(spark, "mobility_feed_validation") if step["nodeName"] == "Exchange"]
+    assert not any(re.search("report_no|report_date", step["simpleString"]) for step in shuffles)
+    [by_place] = [step for step in shuffles if "REPARTITION" in step["simpleString"]]
+    assert_is_dealt(by_place)
