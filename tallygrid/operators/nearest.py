@@ -1,6 +1,6 @@
 """Approximate nearest neighbors in a few dimensions, at a fixed cost per point."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallygrid.functions.columns import quoted
 from tallygrid.operators.joins import join_skewed
 from tallygrid.operators.ranking import running_totals
 from tallygrid.workspace import checkpoint
@@ -45,17 +46,11 @@ def nearest_neighbors(
         matrix = np.stack(coordinates)
         return pd.Series(map(list, zip(*[_z_order(matrix, view) for view in range(views)])))
 
-    @F.arrow_udf("array<struct<id: bigint, neighbor: bigint, distance: double>>")
-    def search(parties: pa.Array, blocks: pa.Array) -> pa.Array:
-        found = [_search_block(party.values, block.values, k) for party, block in zip(parties, blocks)]
-        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)]), pa.concat_arrays(found))
-
     roles = {"seeks": F.lit(True) if seeks is None else seeks, "serves": F.lit(True) if serves is None else serves}
     counted = [role.cast("int").alias(name) for name, role in roles.items()]
     keyed = points.select(*groups, "id", "point", *counted, curve_keys("point").alias("keys"))
     viewed = checkpoint(keyed.select("*", F.posexplode_outer("keys").alias("view", "key")).drop("keys"))
-    met = _parties_with_blocks(viewed, [*groups, "view"], block_size)
-    found = met.select(*groups, F.inline_outer(search("party", "servers"))).filter(F.col("id").isNotNull())
+    found = _search_meetings(_parties_with_blocks(viewed, [*groups, "view"], block_size), groups, k)
 
     closest = F.slice(F.sort_array(F.collect_set(F.struct("distance", "neighbor"))), 1, k)
     ranked = found.groupBy(*groups, "id").agg(closest.alias("closest"))
@@ -77,6 +72,36 @@ def _parties_with_blocks(viewed: DataFrame, curve: Sequence[str], size: int) ->
     return join_skewed(parties, servers, [*curve, "block"], rows_per_shard=PARTIES_PER_TASK)
 
 
+def _search_meetings(met: DataFrame, groups: Sequence[str], k: int) -> DataFrame:
+    """Each seeker's `k` nearest servers in the block that its party meets.
+
+    Spark fills a batch for Python by counting rows, so the points travel one to a row. A worker then holds one such
+    batch and one meeting at a time, instead of thousands of whole blocks.
+    """
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for meeting in _whole_meetings(batches):
+            members, seekers = meeting["member"], meeting["seekers"][0].as_py()
+            found = _search_block(members[:seekers], members[seekers:], k)
+            labels = {name: pa.repeat(meeting[name][0], len(found)) for name in groups}
+            yield pa.record_batch(labels | {name: found.field(name) for name in ("id", "neighbor", "distance")})
+
+    sized = met.withColumns({"seekers": F.size("party"), "members": F.size("party") + F.size("servers")})
+    points = sized.select(*groups, "seekers", "members", F.explode_outer(F.concat("party", "servers")).alias("member"))
+    columns = [f"{quoted(name)} {kind}" for name, kind in met.select(*groups).dtypes]
+    return points.mapInArrow(search, ", ".join([*columns, "id bigint", "neighbor bigint", "distance double"]))
+
+
+def _whole_meetings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut consecutive rows into meetings by their number of `members`, wherever the batches end."""
+    rows = None
+    for batch in batches:
+        rows = batch if rows is None else pa.concat_batches([rows, batch])
+        while len(rows) and len(rows) >= (size := rows["members"][0].as_py()):
+            yield rows[:size]
+            rows = rows[size:]
+
+
 def _z_order(points: np.ndarray, view: int) -> list[bytes]:
     """Sort keys that interleave the bits of the rotated and shifted coordinates."""
     random = np.random.default_rng(view)

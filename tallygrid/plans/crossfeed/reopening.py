@@ -1,7 +1,7 @@
 """How many extra cases followed a county's return to work, against a blend of counties that waited."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -73,9 +73,10 @@ def rebound_effects(timing: DataFrame, counties: DayArrays) -> DataFrame:
     A county's expected rate is that of its blend, shifted by the gap that the two showed before the rebound.
     """
 
-    @F.pandas_udf("before double, after double")
-    def blend(points: pd.Series, donor_lists: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(_blend, points, donor_lists), columns=["before", "after"])
+    @F.arrow_udf("struct<before: double, after: double>")
+    def blend(points: pa.Array, donor_lists: pa.Array) -> pa.Array:
+        rates = [_blend(point.values, donors.values) for point, donors in zip(points, donor_lists)]
+        return pa.array(rates, pa.struct({"before": pa.float64(), "after": pa.float64()}))
 
     candidates = checkpoint(_candidates(counties.transform(require_dimension, timing, ["county_fips"])))
     rebounded = require_values(timing, ["rebound_week"]).select(F.col("county_fips").alias("id"), "rebound_week")
@@ -155,8 +156,8 @@ def _blend_weights(gaps: np.ndarray) -> np.ndarray:
         kept = np.delete(kept, trial.argmin())
 
 
-def _blend(point: np.ndarray, donors: np.ndarray | None) -> tuple:
+def _blend(point: pa.Array | None, donors: pa.StructArray | None) -> tuple:
     if donors is None:
         return None, None
-    weights = _blend_weights(np.stack([donor["point"] for donor in donors]) - point)
-    return tuple(weights @ [(donor["before"], donor["after"]) for donor in donors])
+    weights = _blend_weights(donors.field("point").flatten().to_numpy().reshape(len(donors), -1) - point.to_numpy())
+    return tuple(weights @ np.column_stack([donors.field(name).to_numpy() for name in ("before", "after")]))

@@ -2,11 +2,13 @@
 
 import re
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
 
 from tallygrid import session
+from tallygrid.operators.nearest import nearest_neighbors
 from tallygrid.plans.dashboard.publish import combined_county_daily, dashboard_refresh
 from tallygrid.plans.demographics.burden import poverty_quintile_burden
 from tallygrid.plans.mobility.panels import latest_by_place
@@ -17,7 +19,7 @@ from tallygrid.sources.tables import ADDED, read_evolving, read_table
 from tallygrid.sqlspec import load_sql
 from tests.examples.feeds import march, mobility, report
 from tests.plan_log import Plans, recorded_plans
-from tests.support import assert_same_table, rows, sample_dir, settings, sql_result, write_tables
+from tests.support import assert_same_table, frame, rows, sample_dir, settings, sql_result, write_tables
 from tests.test_plans import AS_IF_LARGE, all_plans_of
 
 
@@ -158,3 +160,18 @@ def test_validation_shuffles_the_reports_once(spark, small_tasks):
     assert not any(re.search("report_no|report_date", step["simpleString"]) for step in shuffles)
     [by_place] = [step for step in shuffles if "REPARTITION" in step["simpleString"]]
     assert_is_dealt(by_place)
+
+
+def test_neighbors_are_searched_in_batches_of_points_that_may_end_inside_a_block(spark):
+    points = np.random.default_rng(0).normal(size=(40, 3))
+    records = [(n % 2, n, list(point)) for n, point in enumerate(points)]
+    table = frame(spark, "half int, id bigint, point array<double>", records)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}), recorded_plans(spark) as plans:
+        found = rows(nearest_neighbors(table, 1, ["half"], views=2), "id", "half", "neighbor")
+    in_python = [step["simpleString"] for step in plans if re.search("Python|Arrow", step["nodeName"])]
+    assert in_python and not any("servers#" in text for text in in_python)
+
+    def nearest(n: int) -> int:
+        return min(set(range(n % 2, 40, 2)) - {n}, key=lambda other: np.linalg.norm(points[other] - points[n]))
+
+    assert found == [(n, n % 2, nearest(n)) for n in range(40)]
