@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.functions import parse_date, whole_number
 from tallygrid.operators.aggregate import keep_last
-from tallygrid.operators.reshape import compute_once, require_values, union_panels
+from tallygrid.operators.reshape import compute_once, deal, require_values, union_panels
 from tallygrid.operators.windows import along
 from tallygrid.plans.geography.counties import real_counties
 from tallygrid.sources.delimited import DATE_FORMATS
@@ -13,10 +13,13 @@ from tallygrid.sources.landed import csv_records, field
 from tallygrid.sources.sinks import set_aside, write_table
 from tallygrid.sources.stored import StoredTable
 from tallygrid.sources.tables import read_table
-from tallygrid.workspace import checkpoint, output_folder, stage
+from tallygrid.workspace import output_folder, stage
 
 RELEASE_FOLDER = "cases/"
 
+# A stored byte of a release unfolds to about this many times the rows of a byte of a daily feed.
+CELL_GROWTH = 4
+
 CELL = ["county_fips", "date"]
 ARCHIVE_SCHEMA = "release_date date, county_fips bigint, date date, state string, cases bigint"
 CURRENT_SCHEMA = "county_fips bigint, date date, state string, cases bigint, first_release date, last_release date"
@@ -28,7 +31,7 @@ def case_release_ingest(spark: SparkSession, data_dir: str, *, out_dir: str | No
     County codes and cells that are not whole numbers are set aside with their file's path.
     """
     out_dir = output_folder(spark, out_dir, "case_release_ingest")
-    records = checkpoint(release_records(read_table(spark, data_dir, "landed_files")))
+    records = stage(release_records(read_table(spark, data_dir, "landed_files")))
     set_aside(unreadable_values(records), out_dir, "unreadable_case_values")
     return write_table(release_cells(latest_records(records)), f"{out_dir}/case_releases", partition_by="release_date")
 
@@ -73,8 +76,7 @@ def case_revision_history(spark: SparkSession, data_dir: str, *, out_dir: str |
     A release that repeats a value, or lacks it, starts no version. The current one has no `valid_to`.
     """
     records = latest_records(release_records(read_table(spark, data_dir, "landed_files")))
-    # Bringing a county's few records together now spares the windows a shuffle of all its cells.
-    cells = require_values(release_cells(records.repartition("county_fips")), ["cases"])
+    cells = require_values(release_cells(records), ["cases"])
     releases = along(CELL, "release_date")
     revised = cells.withColumn("revision", F.col("cases") - F.lag("cases").over(releases))
     versions = revised.filter(~F.col("revision").eqNullSafe(0)).select(
@@ -110,9 +112,13 @@ def release_records(files: DataFrame) -> DataFrame:
 
 
 def latest_records(records: DataFrame) -> DataFrame:
-    """One record per release and real county: the last one, with files taken in order of their path."""
+    """One record per release and real county: the last one, with files taken in order of their path.
+
+    The records are partitioned by county, into tasks that can sort all their cells in memory.
+    """
     coded = records.withColumns({"county_fips": whole_number("code"), "order": F.struct("path", "record_no")})
-    latest = keep_last(real_counties(coded), ["county_fips", "release_date"], "order")
+    by_county = deal(real_counties(coded), "county_fips", growth=CELL_GROWTH)
+    latest = keep_last(by_county, ["county_fips", "release_date"], "order")
     return latest.select("release_date", "county_fips", "state", "dates", "fields")
 
 

@@ -175,3 +175,8 @@ def test_neighbors_are_searched_in_batches_of_points_that_may_end_inside_a_block
         return min(set(range(n % 2, 40, 2)) - {n}, key=lambda other: np.linalg.norm(points[other] - points[n]))
 
     assert found == [(n, n % 2, nearest(n)) for n in range(40)]
+
+
+def test_release_records_are_unfolded_in_tasks_of_bounded_size(spark, small_tasks):
+    [shuffle] = [step for step in all_plans_of(spark, "case_release_ingest") if step["nodeName"] == "Exchange"]
+    assert_is_dealt(shuffle)
