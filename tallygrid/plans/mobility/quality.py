@@ -99,7 +99,8 @@ def mobility_point_in_time(spark: SparkSession, data_dir: str, *, cutoffs: Seque
                 F.count_if(F.col(f"report_{i}") < F.col("final_report")).alias("days_revised_later"),
             )
         )
-    places = reports.groupBy(*PLACE, "date").agg(*per_day).groupBy(*PLACE).agg(F.array(*per_place).alias("views"))
+    days = deal(reports, *PLACE).groupBy(*PLACE, "date").agg(*per_day)
+    places = days.groupBy(*PLACE).agg(F.array(*per_place).alias("views"))
     views = places.select(*PLACE, F.inline("views")).filter(F.col("known_days") > 0)
     return views.select("cutoff", *PLACE, "known_days", "latest_date", "overall_index", "days_revised_later")
 
@@ -111,7 +112,7 @@ def mobility_reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     reports = place_reports(read_table(spark, data_dir, "mobility_reports"))
     delay = F.datediff(F.min("received_at").cast("date"), "date").alias("delay_days")
-    first_heard = reports.groupBy(*PLACE, "date").agg(delay)
+    first_heard = deal(reports, *PLACE).groupBy(*PLACE, "date").agg(delay)
     arrivals = first_heard.groupBy("date", "delay_days").agg(F.count("*").alias("places"))
     share = F.sum("places").over(so_far(["date"], "delay_days")) / F.sum("places").over(Window.partitionBy("date"))
     return arrivals.withColumn("share_known", share)

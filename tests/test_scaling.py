@@ -145,6 +145,8 @@ def test_legacy_values_are_unfolded_in_place(spark):
         "mobility_change_point",
         "mobility_gap_runs",
         "mobility_two_way_effects",
+        "mobility_reporting_delay",
+        "mobility_point_in_time",
     ],
 )
 def test_reports_are_grouped_in_tasks_of_bounded_size(spark, small_tasks, name):
