@@ -148,6 +148,7 @@ def test_legacy_values_are_unfolded_in_place(spark):
         "mobility_reporting_delay",
         "mobility_point_in_time",
         "mobility_gap_interpolation",
+        "mobility_case_lag_correlation",
     ],
 )
 def test_reports_are_grouped_in_tasks_of_bounded_size(spark, small_tasks, name):
