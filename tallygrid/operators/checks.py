@@ -6,7 +6,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from tallygrid.workspace import COMPACT, stage
+from tallygrid.session import for_one_write
+from tallygrid.workspace import COMPACT, scratch_folder, stage
 
 log = logging.getLogger(__name__)
 
@@ -59,11 +60,12 @@ def stage_unique(df: DataFrame, keys: Sequence[str], table: str) -> DataFrame:
     """`stage` a table, and `require_unique` keys while it is written.
 
     That takes no further scan, and no shuffle if `df` is already partitioned by some of the keys. The highest
-    number of rows with one key is observed, which a task that runs twice cannot change.
+    number of rows with one key is observed, which a task that runs twice cannot change. No shuffle files stay behind.
     """
-    seen = Observation()
+    seen, path = Observation(), scratch_folder(df.sparkSession, "staged")
     numbered = df.withColumn("_nth", F.row_number().over(Window.partitionBy(*keys).orderBy(F.lit(0))))
-    stored = stage(numbered.observe(seen, F.max("_nth").alias("most")).drop("_nth"), options=COMPACT)
+    stage(for_one_write(numbered).observe(seen, F.max("_nth").alias("most")).drop("_nth"), path, COMPACT)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
     if observed(seen).get("most") != 1:
         require_unique(stored, keys, table)
     return stored

@@ -12,10 +12,11 @@ from tallygrid.operators.windows import smooth
 from tallygrid.plans.geography.names import named_place, resolve_names
 from tallygrid.plans.levels import COUNTRY, START_DATE, Levels, deliver
 from tallygrid.plans.mobility.reports import PLACE, domestic_reports, overall_index
+from tallygrid.session import for_one_write
 from tallygrid.sources.schemas import MOBILITY_MEASURES
-from tallygrid.sources.sinks import set_aside, write_table
+from tallygrid.sources.sinks import set_aside
 from tallygrid.sources.tables import added_of, read_tables
-from tallygrid.workspace import scratch_folder, stage
+from tallygrid.workspace import COMPACT, scratch_folder, stage
 
 MOBILITY = [*MOBILITY_MEASURES, "overall_pct_change"]
 SERIES = ["place", "level"]
@@ -42,7 +43,9 @@ def build_mobility_panels(
 ) -> Levels:
     """The three mobility panels, from one pass over the feed. Places whose names match no lookup are left out."""
     resolved = _resolved(smoothed_places(reports, start), states, counties)
-    return Levels.split(write_table(resolved, scratch_folder(reports.sparkSession, "mobility"), partition_by="level"))
+    spark, folder = reports.sparkSession, scratch_folder(reports.sparkSession, "mobility")
+    for_one_write(resolved).write.options(**COMPACT).partitionBy("level").parquet(folder)
+    return Levels.split(spark.read.schema(resolved.schema).parquet(folder))
 
 
 def national_mobility(reports: DataFrame, start: dt.date | None = START_DATE) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -44,6 +44,17 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return session
 
 
+def in_session(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """The same rows as a frame of another session, since a union belongs to the session of its first part."""
+    return spark.range(0).select().limit(0).unionByName(df, allowMissingColumns=True)
+
+
+def for_one_write(df: DataFrame) -> DataFrame:
+    """The same rows, whose shuffle files Spark drops after the write instead of at some later garbage collection."""
+    settings = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    return in_session(session_with(df.sparkSession, settings), df)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

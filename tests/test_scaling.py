@@ -1,6 +1,8 @@
 """What keeps a task's memory and a job's disk in bounds as the feeds grow. All rows are made up for these tests."""
 
 import re
+import time
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -8,14 +10,15 @@ import pyarrow as pa
 import pytest
 
 from tallygrid import session
+from tallygrid.operators.checks import stage_unique
 from tallygrid.operators.nearest import nearest_neighbors
 from tallygrid.plans.dashboard.publish import combined_county_daily, dashboard_refresh
 from tallygrid.plans.demographics.burden import poverty_quintile_burden
-from tallygrid.plans.mobility.panels import latest_by_place
+from tallygrid.plans.mobility.panels import build_mobility_panels, latest_by_place
 from tallygrid.sources import sinks
 from tallygrid.sources.downloads import import_downloads
 from tallygrid.sources.schemas import MOBILITY_MEASURES, WORKPLACES
-from tallygrid.sources.tables import ADDED, read_evolving, read_table
+from tallygrid.sources.tables import ADDED, read_evolving, read_table, read_tables
 from tallygrid.sqlspec import load_sql
 from tests.examples.feeds import march, mobility, report
 from tests.plan_log import Plans, recorded_plans
@@ -184,3 +187,30 @@ def test_neighbors_are_searched_in_batches_of_points_that_may_end_inside_a_block
 def test_release_records_are_unfolded_in_tasks_of_bounded_size(spark, small_tasks):
     [shuffle] = [step for step in all_plans_of(spark, "case_release_ingest") if step["nodeName"] == "Exchange"]
     assert_is_dealt(shuffle)
+
+
+def shuffle_files(spark) -> set[Path]:
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    return {path for folder in folders for path in Path(folder.getPath()).glob("*/shuffle_*.data")}
+
+
+def assert_no_shuffle_files_beyond(spark, earlier: set[Path]) -> None:
+    deadline = time.monotonic() + 5
+    while shuffle_files(spark) - earlier and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not shuffle_files(spark) - earlier
+
+
+def test_staged_mobility_is_compact_and_leaves_no_shuffle_files(spark):
+    tables = read_tables(spark, sample_dir("sf0.001"), "mobility_reports", "state_codes", "county_codes")
+    earlier = shuffle_files(spark)
+    county = build_mobility_panels(*tables).county
+    assert_no_shuffle_files_beyond(spark, earlier)
+    assert county.sparkSession is spark and {name.split(".")[-2] for name in county.inputFiles()} == {"zstd"}
+
+
+def test_a_checked_table_leaves_no_shuffle_files(spark):
+    earlier = shuffle_files(spark)
+    table = stage_unique(spark.range(50).repartition(3, "id"), ["id"], "numbers")
+    assert_no_shuffle_files_beyond(spark, earlier)
+    assert table.sparkSession is spark and rows(table) == [(n,) for n in range(50)]
