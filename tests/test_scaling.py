@@ -10,13 +10,15 @@ import pyarrow as pa
 import pytest
 
 from tallygrid import session
+from tallygrid.catalog import jobs
 from tallygrid.operators.checks import stage_unique
 from tallygrid.operators.nearest import nearest_neighbors
 from tallygrid.plans.dashboard.publish import combined_county_daily, dashboard_refresh
 from tallygrid.plans.demographics.burden import poverty_quintile_burden
 from tallygrid.plans.mobility.panels import build_mobility_panels, latest_by_place
-from tallygrid.sources import sinks
+from tallygrid.sources import sinks, tables
 from tallygrid.sources.downloads import import_downloads
+from tallygrid.sources.files import stored_bytes
 from tallygrid.sources.schemas import MOBILITY_MEASURES, WORKPLACES
 from tallygrid.sources.tables import ADDED, read_evolving, read_table, read_tables
 from tallygrid.sqlspec import load_sql
@@ -25,6 +27,9 @@ from tests.plan_log import Plans, recorded_plans
 from tests.support import assert_same_table, frame, rows, sample_dir, settings, sql_result, write_tables
 from tests.test_plans import AS_IF_LARGE, all_plans_of
 
+# Spark makes no split smaller than the cost of opening a file.
+FREE_TO_SPLIT = {"spark.sql.files.openCostInBytes": "1"}
+
 
 @pytest.fixture
 def small_tasks(monkeypatch):
@@ -202,9 +207,9 @@ def assert_no_shuffle_files_beyond(spark, earlier: set[Path]) -> None:
 
 
 def test_staged_mobility_is_compact_and_leaves_no_shuffle_files(spark):
-    tables = read_tables(spark, sample_dir("sf0.001"), "mobility_reports", "state_codes", "county_codes")
+    inputs = read_tables(spark, sample_dir("sf0.001"), "mobility_reports", "state_codes", "county_codes")
     earlier = shuffle_files(spark)
-    county = build_mobility_panels(*tables).county
+    county = build_mobility_panels(*inputs).county
     assert_no_shuffle_files_beyond(spark, earlier)
     assert county.sparkSession is spark and {name.split(".")[-2] for name in county.inputFiles()} == {"zstd"}
 
@@ -214,3 +219,42 @@ def test_a_checked_table_leaves_no_shuffle_files(spark):
     table = stage_unique(spark.range(50).repartition(3, "id"), ["id"], "numbers")
     assert_no_shuffle_files_beyond(spark, earlier)
     assert table.sparkSession is spark and rows(table) == [(n,) for n in range(50)]
+
+
+@pytest.fixture
+def opened_tables(monkeypatch) -> dict:
+    """The input tables as a job opens them, with so few bytes per task that the sample's daily feeds count as large."""
+    opened, as_declared = {}, tables.as_declared
+
+    def record(df, name, **options):
+        opened[name] = df
+        return as_declared(df, name, **options)
+
+    monkeypatch.setattr(session, "BYTES_PER_TASK", 4_000)
+    monkeypatch.setattr(tables, "as_declared", record)
+    return opened
+
+
+def result_on_large_feeds(spark, name: str) -> pa.Table:
+    with settings(spark, FREE_TO_SPLIT):
+        result = jobs()[name](spark, sample_dir("sf0.001"))
+        assert result.sparkSession is spark
+        return result.toArrow()
+
+
+def assert_splits_are_bounded(table) -> None:
+    with settings(table.sparkSession, FREE_TO_SPLIT):
+        assert stored_bytes(table) / table.rdd.getNumPartitions() <= 5 * session.BYTES_PER_TASK
+
+
+def test_legacy_values_come_from_splits_that_fit_the_shuffle_buffer(spark, opened_tables):
+    values = result_on_large_feeds(spark, "combined_legacy_values")
+    assert_splits_are_bounded(opened_tables["mobility_reports"])
+    assert_splits_are_bounded(opened_tables["county_counts"])
+    assert_same_table(values, sql_result(load_sql("combined_legacy_values"), sample_dir("sf0.001")))
+
+
+def test_staged_mobility_is_read_in_more_splits_as_it_grows(spark, small_tasks):
+    with settings(spark, FREE_TO_SPLIT):
+        inputs = read_tables(spark, sample_dir("sf0.001"), "mobility_reports", "state_codes", "county_codes")
+        assert build_mobility_panels(*inputs).county.rdd.getNumPartitions() > 2 * spark.sparkContext.defaultParallelism
