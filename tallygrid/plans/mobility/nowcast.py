@@ -55,7 +55,7 @@ def mobility_tail_nowcast(
 def county_index_series(reports: DataFrame, states: DataFrame, counties: DataFrame, start: dt.date | None) -> DataFrame:
     """Each county's unsmoothed overall index in one row. Names are resolved last, once per place."""
     _, _, on_counties = split_by_depth(reports, PLACE)
-    places = gather_series(latest_by_place(on_counties, start), ["place"], "date", overall_index())
+    places = gather_series(latest_by_place(on_counties, start, index=overall_index()), ["place"], "date", "index")
     return resolve_names(places, states, counties).select(pad_code("fips").alias("fips"), "cells")
 
 

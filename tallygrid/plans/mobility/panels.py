@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.functions import pad_code
@@ -63,9 +63,12 @@ def state_mobility(reports: DataFrame, states: DataFrame, start: dt.date | None
     return named.select(F.col("state").alias("region"), "date", *MOBILITY, *added_of(named))
 
 
-def latest_by_place(reports: DataFrame, start: dt.date | None = START_DATE, keep_undated: bool = False) -> DataFrame:
+def latest_by_place(
+    reports: DataFrame, start: dt.date | None = START_DATE, keep_undated: bool = False, **figures: Column
+) -> DataFrame:
     """One row per domestic `place`, at any `level`, and date: the measures and added columns of its latest report.
 
+    Given `figures` take the place of those columns. They are computed first, so that only they are shuffled and held.
     The rows are partitioned by `place`.
     """
     level = F.coalesce(*[F.when(at_depth(PLACE, depth), name) for depth, name in enumerate(Levels._fields)])
@@ -76,8 +79,9 @@ def latest_by_place(reports: DataFrame, start: dt.date | None = START_DATE, keep
         keys = {name: F.when(F.col("date").isNull(), instead[name]).otherwise(keys[name]) for name in keys}
     wanted = F.coalesce(F.col("date") >= (start or dt.date.min), F.lit(keep_undated))
     keyed = domestic_reports(reports).filter(wanted).withColumns(keys)
-    figures = keyed.select(*SERIES, "date", "report_no", *MOBILITY_MEASURES, *added_of(reports))
-    return keep_last(deal(figures, "place"), [*SERIES, "date"], "report_no")
+    values = [figure.alias(name) for name, figure in figures.items()] or [*MOBILITY_MEASURES, *added_of(reports)]
+    key = [*SERIES, "date"]
+    return keep_last(deal(keyed.select(*key, "report_no", *values), "place"), key, "report_no")
 
 
 def smoothed_places(reports: DataFrame, start: dt.date | None = START_DATE, keep_undated: bool = False) -> DataFrame:

@@ -258,3 +258,14 @@ def test_staged_mobility_is_read_in_more_splits_as_it_grows(spark, small_tasks):
     with settings(spark, FREE_TO_SPLIT):
         inputs = read_tables(spark, sample_dir("sf0.001"), "mobility_reports", "state_codes", "county_codes")
         assert build_mobility_panels(*inputs).county.rdd.getNumPartitions() > 2 * spark.sparkContext.defaultParallelism
+
+
+def picked_columns(plans: Plans) -> set[str]:
+    """The columns that tasks hold per place and day while they look for its latest report."""
+    return {name for step in plans for name in re.findall(r"max_by\((\w+)#\w+, report_no#", step["simpleString"])}
+
+
+def test_the_nowcast_holds_one_figure_per_report(spark, opened_tables):
+    with settings(spark, FREE_TO_SPLIT):
+        assert picked_columns(all_plans_of(spark, "mobility_tail_nowcast")) == {"index"}
+    assert_splits_are_bounded(opened_tables["mobility_reports"])
