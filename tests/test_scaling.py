@@ -269,3 +269,9 @@ def test_the_nowcast_holds_one_figure_per_report(spark, opened_tables):
     with settings(spark, FREE_TO_SPLIT):
         assert picked_columns(all_plans_of(spark, "mobility_tail_nowcast")) == {"index"}
     assert_splits_are_bounded(opened_tables["mobility_reports"])
+
+
+def test_gaps_are_found_from_splits_of_bounded_size(spark, opened_tables):
+    result = result_on_large_feeds(spark, "mobility_gap_runs")
+    assert_splits_are_bounded(opened_tables["mobility_reports"])
+    assert_same_table(result, sql_result(load_sql("mobility_gap_runs"), sample_dir("sf0.001")))
