@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.functions import History, correlation, ratio, total
 from tallygrid.operators.joins import align_any, require_dimension
-from tallygrid.operators.reshape import require_values
+from tallygrid.operators.reshape import deal, require_values
 from tallygrid.plans.cases.panels import build_case_panels, reporting_counties
 from tallygrid.plans.geography.counties import with_residents
 from tallygrid.plans.geography.names import resolve_names
@@ -55,7 +55,9 @@ def mobility_level_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     rows = resolve_names(latest_by_place(reports), states, with_residents(counties, population, "fips"))
     is_state, value = F.col("level") == "state", F.col(WORKPLACES)
     weight = F.when(value.isNotNull(), F.col("population"))
-    compared = rows.groupBy("state", "date").agg(
+    # A state's counties lie in different tasks, so grouping them there would hold every row and combine few.
+    state_days = deal(rows, "state", "date")
+    compared = state_days.groupBy("state", "date").agg(
         F.bool_or(is_state).alias("is_published"),
         F.max(F.when(is_state, value)).alias("published"),
         F.count(weight).alias("counties"),
