@@ -282,3 +282,9 @@ def test_state_days_are_reconciled_in_tasks_of_bounded_size(spark, small_tasks):
     [by_state_day] = [step for step in shuffles if re.search(r"\(state#\d+, date#", step["simpleString"])]
     assert partitions(by_state_day) > 8
     assert not any("keys=[state#" in step["simpleString"] for step in same_task(by_state_day))
+
+
+def test_mobility_is_smoothed_from_splits_of_bounded_size(spark, opened_tables):
+    result = result_on_large_feeds(spark, "mobility_panels")
+    assert_splits_are_bounded(opened_tables["mobility_reports"])
+    assert_same_table(result, sql_result(load_sql("mobility_panels"), sample_dir("sf0.001")))
