@@ -288,3 +288,9 @@ def test_mobility_is_smoothed_from_splits_of_bounded_size(spark, opened_tables):
     result = result_on_large_feeds(spark, "mobility_panels")
     assert_splits_are_bounded(opened_tables["mobility_reports"])
     assert_same_table(result, sql_result(load_sql("mobility_panels"), sample_dir("sf0.001")))
+
+
+def test_change_points_are_found_from_splits_of_bounded_size(spark, opened_tables):
+    result = result_on_large_feeds(spark, "mobility_change_point")
+    assert_splits_are_bounded(opened_tables["mobility_reports"])
+    assert_same_table(result, sql_result(load_sql("mobility_change_point"), sample_dir("sf0.001")))
