@@ -294,3 +294,10 @@ def test_change_points_are_found_from_splits_of_bounded_size(spark, opened_table
     result = result_on_large_feeds(spark, "mobility_change_point")
     assert_splits_are_bounded(opened_tables["mobility_reports"])
     assert_same_table(result, sql_result(load_sql("mobility_change_point"), sample_dir("sf0.001")))
+
+
+def test_two_way_effects_are_fitted_from_splits_of_bounded_size(spark, opened_tables, monkeypatch):
+    result = result_on_large_feeds(spark, "mobility_two_way_effects")
+    assert_splits_are_bounded(opened_tables["mobility_reports"])
+    monkeypatch.undo()
+    assert_same_table(result, jobs()["mobility_two_way_effects"](spark, sample_dir("sf0.001")).toArrow())
