@@ -301,3 +301,9 @@ def test_two_way_effects_are_fitted_from_splits_of_bounded_size(spark, opened_ta
     assert_splits_are_bounded(opened_tables["mobility_reports"])
     monkeypatch.undo()
     assert_same_table(result, jobs()["mobility_two_way_effects"](spark, sample_dir("sf0.001")).toArrow())
+
+
+def test_gaps_are_filled_from_splits_of_bounded_size(spark, opened_tables):
+    result = result_on_large_feeds(spark, "mobility_gap_interpolation")
+    assert_splits_are_bounded(opened_tables["mobility_reports"])
+    assert_same_table(result, sql_result(load_sql("mobility_gap_interpolation"), sample_dir("sf0.001")))
