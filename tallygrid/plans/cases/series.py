@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.operators.aggregate import keep_last
-from tallygrid.operators.reshape import require_values
+from tallygrid.operators.reshape import deal, require_values
 from tallygrid.operators.wide import DayArrays
 from tallygrid.plans.geography.counties import real_counties, with_residents
 from tallygrid.sources.schemas import TABLES
@@ -32,7 +32,8 @@ def paired_series(counts: DataFrame, start: dt.date | None = None) -> DayArrays:
         case_row, death_row = (F.when(F.col("feed") == feed, F.col("row_no")) for feed in ("cases", "deaths"))
         cases = F.struct("county_name", "state", "state_fips", "totals")
         deaths = F.struct(F.col("state_fips").alias("death_state_fips"), F.col("totals").alias("death_totals"))
-        latest = rows.groupBy("county_fips").agg(
+        by_county = deal(rows, "county_fips")
+        latest = by_county.groupBy("county_fips").agg(
             F.max_by(cases, case_row).alias("cases"), F.max_by(deaths, death_row).alias("deaths")
         )
         return require_values(latest, ["cases"]).select("county_fips", "cases.*", "deaths.*")

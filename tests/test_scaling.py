@@ -307,3 +307,9 @@ def test_gaps_are_filled_from_splits_of_bounded_size(spark, opened_tables):
     result = result_on_large_feeds(spark, "mobility_gap_interpolation")
     assert_splits_are_bounded(opened_tables["mobility_reports"])
     assert_same_table(result, sql_result(load_sql("mobility_gap_interpolation"), sample_dir("sf0.001")))
+
+
+def test_case_series_are_paired_in_tasks_of_bounded_size(spark, small_tasks):
+    shuffles = shuffles_of(all_plans_of(spark, "mobility_case_lag_correlation"), "county_counts")
+    [first] = [step for step in shuffles if Plans(same_task(step)).scans_of("county_counts")]
+    assert_is_dealt(first)
