@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tallygrid.functions import parse_date
 from tallygrid.functions.columns import all_of, quoted
-from tallygrid.session import shuffle_width, tasks_for
-from tallygrid.sources.files import stored_bytes
+from tallygrid.session import shuffle_width, tasks_for, unbuffered_width
+from tallygrid.sources.files import has_large_row_groups, stored_bytes
 
 
 def conform(
@@ -123,11 +123,18 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(shuffle_width(df.sparkSession), *keys)
 
 
-def deal(df: DataFrame, *keys: str, growth: int = 1) -> DataFrame:
+def deal(df: DataFrame, *keys: str, growth: int = 1, from_scan: bool = True) -> DataFrame:
     """Partition a stored table by entity into tasks of bounded size, for steps that keep nearly all its rows.
 
     Grouping such rows straight from a scan would hold a whole file split in memory and combine next to nothing.
     Groups and windows that include `keys`, and joins on them, need no further shuffle. `growth` asks for that many
     times more tasks, for rows that are unfolded afterwards.
+
+    A scan cannot split a row group, and would hold all of it for a wide shuffle. Large ones are therefore streamed
+    through a narrow shuffle first, which adaptive execution reads in pieces of bounded size. Rows that were dealt
+    before do not come `from_scan`, and skip this.
     """
-    return df.repartition(tasks_for(df.sparkSession, growth * stored_bytes(df)), *keys)
+    tasks, narrow = tasks_for(df.sparkSession, growth * stored_bytes(df)), unbuffered_width(df.sparkSession)
+    if from_scan and tasks > narrow > 1 and has_large_row_groups(df):
+        df = df.hint("rebalance", narrow, *map(F.col, keys))
+    return df.repartition(tasks, *keys)

@@ -56,7 +56,7 @@ def mobility_level_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     is_state, value = F.col("level") == "state", F.col(WORKPLACES)
     weight = F.when(value.isNotNull(), F.col("population"))
     # A state's counties lie in different tasks, so grouping them there would hold every row and combine few.
-    state_days = deal(rows, "state", "date")
+    state_days = deal(rows, "state", "date", from_scan=False)
     compared = state_days.groupBy("state", "date").agg(
         F.bool_or(is_state).alias("is_published"),
         F.max(F.when(is_state, value)).alias("published"),

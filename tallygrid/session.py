@@ -63,6 +63,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def unbuffered_width(spark: SparkSession) -> int:
+    """The most partitions to which a task writes its rows as they come. For a wider shuffle it holds them all first."""
+    return int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+
+
 def tasks_for(spark: SparkSession, size: int) -> int:
     """How many tasks share `size` stored bytes, so that a larger table gets more tasks instead of larger ones.
 

@@ -1,8 +1,10 @@
 """Listing and small text files on whatever file system Spark is configured for."""
 
 import uuid
+from contextlib import closing
 from typing import Self
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -11,6 +13,9 @@ from tallygrid.session import in_session, session_with, splits_for
 # Asking an object store for a file's size is a request of its own.
 MAX_SIZED_FILES = 256
 
+# A task can hold a row group of up to this many splits, which is cheaper than a further shuffle.
+SPLITS_PER_ROW_GROUP = 2
+
 
 class Folder:
     """A folder on a local, distributed or object file system. Data itself is always moved by Spark."""
@@ -67,12 +72,33 @@ class Folder:
 
 def stored_bytes(df: DataFrame) -> int:
     """The size of the files that `df` reads. Where there are very many, it is estimated from some of them."""
-    spark, files = df.sparkSession, sorted(df.inputFiles())
+    names = df.inputFiles()
+    sizes = [file.getLength() for file in _some_files(df.sparkSession, names)]
+    return sum(sizes) * len(names) // len(sizes) if sizes else 0
+
+
+def has_large_row_groups(df: DataFrame) -> bool:
+    """Whether `df` reads Parquet row groups far larger than a split. Of very many files, only some are looked at."""
+    spark, names = df.sparkSession, df.inputFiles()
+    large = [file for file in _some_files(spark, names) if splits_for(file.getLength()) > SPLITS_PER_ROW_GROUP]
+    return any(splits_for(_row_group_bytes(spark, file)) > SPLITS_PER_ROW_GROUP for file in large)
+
+
+def _some_files(spark: SparkSession, names: list[str]) -> list[JavaObject]:
+    """At most `MAX_SIZED_FILES` of the named files, evenly spaced."""
     location, uri = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI
-    paths = [location(uri(name)) for name in files[:: len(files) // MAX_SIZED_FILES + 1]]
+    as_file = spark._jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath
     settings = spark._jsc.hadoopConfiguration()
-    sizes = [path.getFileSystem(settings).getFileStatus(path).getLen() for path in paths]
-    return sum(sizes) * len(files) // len(sizes) if sizes else 0
+    return [as_file(location(uri(name)), settings) for name in sorted(names)[:: len(names) // MAX_SIZED_FILES + 1]]
+
+
+def _row_group_bytes(spark: SparkSession, file: JavaObject) -> int:
+    """The mean size of a file's row groups; 0 if it is not Parquet."""
+    with closing(file.newStream()) as stream:
+        if stream.readNBytes(4) != b"PAR1":
+            return 0
+    with closing(spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.open(file)) as reader:
+        return file.getLength() // max(len(reader.getRowGroups()), 1)
 
 
 def read_in_splits(spark: SparkSession, path: str, schema: StructType | None = None, **options: object) -> DataFrame:
