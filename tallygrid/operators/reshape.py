@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallygrid.functions import parse_date
 from tallygrid.functions.columns import all_of, quoted
 from tallygrid.session import shuffle_width, tasks_for, unbuffered_width
-from tallygrid.sources.files import has_large_row_groups, stored_bytes
+from tallygrid.sources.files import has_large_row_groups, weighed_bytes
 
 
 def conform(
@@ -134,7 +134,7 @@ def deal(df: DataFrame, *keys: str, growth: int = 1, from_scan: bool = True) ->
     through a narrow shuffle first, which adaptive execution reads in pieces of bounded size. Rows that were dealt
     before do not come `from_scan`, and skip this.
     """
-    tasks, narrow = tasks_for(df.sparkSession, growth * stored_bytes(df)), unbuffered_width(df.sparkSession)
+    tasks, narrow = tasks_for(df.sparkSession, growth * weighed_bytes(df)), unbuffered_width(df.sparkSession)
     if from_scan and tasks > narrow > 1 and has_large_row_groups(df):
         df = df.hint("rebalance", narrow, *map(F.col, keys))
     return df.repartition(tasks, *keys)

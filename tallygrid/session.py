@@ -29,6 +29,9 @@ SETTINGS = {
 BYTES_PER_TASK = 4 << 20
 MAX_TASKS = 20_000
 
+# A row takes the same memory however well it compresses, so this many rows fill a task too.
+ROWS_PER_TASK = 1 << 19
+
 # A task that only hands its rows to a shuffle holds them once, so it can take this many times as much.
 SPLIT_FACTOR = 4
 
@@ -68,6 +71,11 @@ def unbuffered_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
 
 
+def weight_of(size: int, rows: int) -> int:
+    """The stored bytes that `rows` count as when work is shared out: their `size`, or more if they compress well."""
+    return max(size, rows * BYTES_PER_TASK // ROWS_PER_TASK)
+
+
 def tasks_for(spark: SparkSession, size: int) -> int:
     """How many tasks share `size` stored bytes, so that a larger table gets more tasks instead of larger ones.
 
