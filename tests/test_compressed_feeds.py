@@ -84,3 +84,9 @@ def test_change_points_are_found_in_tasks_of_bounded_rows(spark, feed):
     result = result_of_bounded_tasks(spark, "mobility_change_point", feed)
     assert result["change_date"].to_pylist() == [march(15)] * 40
     assert_same_table(result, sql_result(load_sql("mobility_change_point"), feed))
+
+
+def test_gaps_are_found_in_tasks_of_bounded_rows(spark, feed):
+    result = result_of_bounded_tasks(spark, "mobility_gap_runs", feed)
+    assert set(result["ongoing"].to_pylist()) == {False, True}
+    assert_same_table(result, sql_result(load_sql("mobility_gap_runs"), feed))
