@@ -14,6 +14,7 @@ from tallygrid.catalog import jobs
 from tallygrid.operators.reshape import deal
 from tallygrid.sources.files import read_in_splits
 from tallygrid.sqlspec import load_sql
+from tests.brute_force import check_mobility_two_way_effects
 from tests.examples.feeds import march, mobility, report
 from tests.plan_log import recorded_plans
 from tests.support import assert_same_table, rows, sql_result, write_tables
@@ -90,3 +91,8 @@ def test_gaps_are_found_in_tasks_of_bounded_rows(spark, feed):
     result = result_of_bounded_tasks(spark, "mobility_gap_runs", feed)
     assert set(result["ongoing"].to_pylist()) == {False, True}
     assert_same_table(result, sql_result(load_sql("mobility_gap_runs"), feed))
+
+
+def test_two_way_effects_are_fitted_in_tasks_of_bounded_rows(spark, feed):
+    result = result_of_bounded_tasks(spark, "mobility_two_way_effects", feed)
+    check_mobility_two_way_effects(result.to_pandas(), feed)
