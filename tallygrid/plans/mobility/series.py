@@ -17,7 +17,9 @@ def mobility_gap_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A measure stays null before its first value and repeats its last one to the end of the place's series.
     """
-    days = resample_daily(read_place_days(spark, data_dir), PLACE, "date", MOBILITY_MEASURES, observed="reported")
+    # Left to the windows, the sort would also hold a dated copy of every measure.
+    reports = read_place_days(spark, data_dir).sortWithinPartitions(*PLACE, "date")
+    days = resample_daily(reports, PLACE, "date", MOBILITY_MEASURES, observed="reported")
     return days.select(*PLACE, "date", "reported", *MOBILITY_MEASURES)
 
 

@@ -18,7 +18,7 @@ from tests.brute_force import check_mobility_two_way_effects
 from tests.examples.feeds import march, mobility, report
 from tests.plan_log import recorded_plans
 from tests.support import assert_same_table, rows, sql_result, write_tables
-from tests.test_scaling import partitions, shuffles_of
+from tests.test_scaling import partitions, same_task, shuffles_of
 
 ROWS_PER_TASK = 50
 
@@ -96,3 +96,17 @@ def test_gaps_are_found_in_tasks_of_bounded_rows(spark, feed):
 def test_two_way_effects_are_fitted_in_tasks_of_bounded_rows(spark, feed):
     result = result_of_bounded_tasks(spark, "mobility_two_way_effects", feed)
     check_mobility_two_way_effects(result.to_pandas(), feed)
+
+
+def test_gaps_are_filled_in_tasks_of_bounded_rows(spark, feed):
+    result = result_of_bounded_tasks(spark, "mobility_gap_interpolation", feed)
+    assert set(result["reported"].to_pylist()) == {False, True}
+    assert_same_table(result, sql_result(load_sql("mobility_gap_interpolation"), feed))
+
+
+def test_reports_are_sorted_once_and_before_their_measures_are_copied(spark, feed):
+    with recorded_plans(spark) as plans:
+        jobs()["mobility_gap_interpolation"](spark, str(feed)).toArrow()
+    [sort] = [step for step in plans if step["nodeName"] == "Sort"]
+    assert any("_point_" in step["simpleString"] for step in plans)
+    assert not any("_point_" in step["simpleString"] for step in same_task(sort))
