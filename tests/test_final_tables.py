@@ -2,12 +2,15 @@
 
 import pytest
 
-from tallygrid.plans.dashboard.publish import combined_county_daily
+from tallygrid.operators.checks import FeedError
+from tallygrid.plans.dashboard.combined import Panels
+from tallygrid.plans.dashboard.publish import checked, combined_county_daily, publish_all
+from tallygrid.plans.levels import Levels
 from tallygrid.sqlspec import load_sql
 from tests.examples import feeds
 from tests.examples.dashboard import COUNTRY
 from tests.examples.feeds import march, report
-from tests.support import assert_same_table, sql_result, write_tables
+from tests.support import assert_same_table, frame, sample_dir, sql_result, write_tables
 from tests.test_plans import all_plans_of
 from tests.test_scaling import same_task, shuffles_of
 
@@ -55,3 +58,30 @@ def test_the_county_table_takes_mobility_straight_from_the_feed(spark):
 def test_the_county_table_of_odd_feeds_matches_its_sql(spark, odd_dir):
     table = combined_county_daily(spark, odd_dir).toArrow()
     assert_same_table(table, sql_result(load_sql("combined_county_daily"), odd_dir))
+
+
+def test_the_states_and_the_country_are_rolled_up_in_one_pass(spark):
+    def rolls_up(step: dict) -> bool:
+        return "hashpartitioning(state_code#" in step["simpleString"] or any(map(rolls_up, step["children"]))
+
+    plans = all_plans_of(spark, "dashboard_refresh")
+    assert sum(step["nodeName"] == "WriteFiles" and rolls_up(step) for step in plans) == 1
+
+
+def test_state_and_national_unemployment_share_their_sums(spark):
+    employment = Panels(spark, sample_dir("sf0.001")).employment
+    rates = Levels(employment.country, employment.state).stacked().select("region", "date", "unemp_rate")
+    rates.collect()
+    plan, _ = rates._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")
+    assert plan.count("Generate explode") == 1
+
+
+def test_the_published_tables_of_odd_feeds_match_their_sql(spark, odd_dir):
+    for level, table in publish_all(Panels(spark, odd_dir), [odd_dir / "published"]).items():
+        assert_same_table(table.toArrow(), sql_result(load_sql(f"combined_{level}_daily"), odd_dir))
+
+
+@pytest.mark.parametrize("state", ["AAA", None])
+def test_a_state_table_with_a_repeated_key_is_not_published(spark, state):
+    with pytest.raises(FeedError, match=f"StateData has 2 rows with state={state}, date=2020-03-01"):
+        checked("state", frame(spark, "region string, date date", [(state, march(1))] * 2))
