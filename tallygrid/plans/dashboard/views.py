combined_legacy_values: drop unread columns before they are shuffled

Symptom: The job returns four figures, yet moved all six mobility measures through two shuffles and every case column besides, because Spark cannot prune through a staged table or the alignment of county days.
Evidence: the profiler at 0.09 GB, run before the previous two commits: 456 MB of shuffle written and 477 read, 299 of them in the two large mobility shuffles; largest task 386 MB, 1,744 CPU seconds a GB.
Fix: A job can name the columns it reads. Each mobility report is then reduced to its index ahead of the first shuffle, and unread case columns are dropped. No broadcast is added.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1519 -> 1453 s, shuffle 4.81 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.13 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 6104 -> 5608 s, shuffle 29.44 -> 18.53 GB, spill 0.00 -> 0.00 GB, read 9.05 -> 6.84 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 570 -> 505 MB; with hot keys, at 1 GB of input CPU 1314 -> 1382 s, shuffle 4.29 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.11 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 403 -> 302 MB.

@@ -26,7 +26,8 @@ def combined_legacy_values(spark: SparkSession, data_dir: str) -> DataFrame:
     population. State and national unemployment were fractions, and did not fill counties. And a county's
     missing mobility index was not filled.
     """
-    return Panels(spark, data_dir, compat=True).combined().stacked().select("level", *KEY, *LEGACY_FIGURES)
+    panels = Panels(spark, data_dir, compat=True, columns=LEGACY_FIGURES)
+    return panels.combined().stacked().select("level", *KEY, *LEGACY_FIGURES)
 
 
 def imputation_provenance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,14 +40,19 @@ def mobility_panels(
 
 
 def build_mobility_panels(
-    reports: DataFrame, states: DataFrame, counties: DataFrame, start: dt.date | None = START_DATE, staged: bool = True
+    reports: DataFrame,
+    states: DataFrame,
+    counties: DataFrame,
+    start: dt.date | None = START_DATE,
+    staged: bool = True,
+    index_only: bool = False,
 ) -> Levels:
-    """The three mobility panels. Places whose names match no lookup are left out.
+    """The three panels of `smoothed_places`. Places whose names match no lookup are left out.
 
     They are `staged`, so that all three come from one pass over the feed. A job that reads one level, once, is better
     off without that: its rows then go straight to the next step, and the other levels are dropped before the shuffle.
     """
-    resolved = _resolved(smoothed_places(reports, start), states, counties)
+    resolved = _resolved(smoothed_places(reports, start, index_only=index_only), states, counties)
     if not staged:
         return Levels.split(resolved)
     spark, folder = reports.sparkSession, scratch_folder(reports.sparkSession, "mobility")
@@ -90,13 +95,20 @@ def latest_by_place(
     return keep_last(deal(keyed.select(*key, "report_no", *values), "place"), key, "report_no")
 
 
-def smoothed_places(reports: DataFrame, start: dt.date | None = START_DATE, keep_undated: bool = False) -> DataFrame:
+def smoothed_places(
+    reports: DataFrame, start: dt.date | None = START_DATE, keep_undated: bool = False, index_only: bool = False
+) -> DataFrame:
     """`latest_by_place` with `overall_pct_change`, the mean overall index of the last seven reported days.
 
     Until there are seven, states and counties show the day's own index and the country shows 0. Every code
     has one name, so smoothing by name equals smoothing by code, and the lookup shares the window's shuffle.
+
+    With `index_only`, each report is reduced to its index before that shuffle, without measures or added columns.
     """
-    days = latest_by_place(reports, start, keep_undated).withColumn("index", overall_index())
+    if index_only:
+        days = latest_by_place(reports, start, keep_undated, index=overall_index())
+    else:
+        days = latest_by_place(reports, start, keep_undated).withColumn("index", overall_index())
     warmup = F.when(F.col("level") != "country", F.col("index"))
     return smooth(days, SERIES, "date", "index", warmup=warmup, into="overall_pct_change")
 
@@ -105,4 +117,5 @@ def _resolved(places: DataFrame, states: DataFrame, counties: DataFrame) -> Data
     level, code = F.col("level"), F.coalesce(pad_code("fips"), "state")
     region = F.when(level == "country", COUNTRY).when(level == UNDATED, F.col("place")).otherwise(code)
     named = resolve_names(places, states, counties, how="left").withColumn("region", region)
-    return require_values(named, ["region"]).select("level", "region", "date", *MOBILITY, *added_of(places))
+    figures = [name for name in MOBILITY if name in places.columns]
+    return require_values(named, ["region"]).select("level", "region", "date", *figures, *added_of(places))

@@ -1,10 +1,13 @@
 """What the final tables read, repeat and shuffle, and what they make of odd rows. All rows are made up for the tests."""
 
+import re
+
 import pytest
 
 from tallygrid.operators.checks import FeedError
 from tallygrid.plans.dashboard.combined import Panels
 from tallygrid.plans.dashboard.publish import checked, combined_county_daily, publish_all
+from tallygrid.plans.dashboard.views import combined_legacy_values
 from tallygrid.plans.levels import Levels
 from tallygrid.sqlspec import load_sql
 from tests.examples import feeds
@@ -12,7 +15,7 @@ from tests.examples.dashboard import COUNTRY
 from tests.examples.feeds import march, report
 from tests.support import assert_same_table, frame, sample_dir, sql_result, write_tables
 from tests.test_plans import all_plans_of
-from tests.test_scaling import same_task, shuffles_of
+from tests.test_scaling import picked_columns, same_task, shuffles_of
 
 REPORTS = feeds.mobility(
     *[report("Elm", march(n), -n) | {"parks_percent_change_from_baseline": 2.5 * n} for n in range(1, 11)],
@@ -85,3 +88,15 @@ def test_the_published_tables_of_odd_feeds_match_their_sql(spark, odd_dir):
 def test_a_state_table_with_a_repeated_key_is_not_published(spark, state):
     with pytest.raises(FeedError, match=f"StateData has 2 rows with state={state}, date=2020-03-01"):
         checked("state", frame(spark, "region string, date date", [(state, march(1))] * 2))
+
+
+def test_legacy_values_shuffle_neither_the_six_measures_nor_the_case_totals_of_staged_series(spark):
+    plans = all_plans_of(spark, "combined_legacy_values")
+    assert picked_columns(plans) == {"index"}
+    series = [schema for step in plans if "death_totals:" in (schema := step["metadata"].get("ReadSchema", ""))]
+    assert series and not any(re.search(r"\b(totals|county_name):", schema) for schema in series)
+
+
+def test_legacy_values_of_odd_feeds_match_their_sql(spark, odd_dir):
+    values = combined_legacy_values(spark, odd_dir).toArrow()
+    assert_same_table(values, sql_result(load_sql("combined_legacy_values"), odd_dir))
