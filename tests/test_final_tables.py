@@ -58,6 +58,19 @@ def test_the_county_table_takes_mobility_straight_from_the_feed(spark):
     assert any(step["nodeName"] == "Filter" and "= county" in step["simpleString"] for step in same_task(by_place))
 
 
+def test_the_county_table_is_not_sorted_again_to_check_its_key(spark):
+    steps = [step["simpleString"] for step in all_plans_of(spark, "combined_county_daily")]
+    assert any(re.match(r"Window .*\(fips#.* AS _nth", step) for step in steps)
+    assert not any(re.match(r"Sort \[fips#\d+ ASC NULLS FIRST, date#", step) for step in steps)
+
+
+@pytest.mark.parametrize(("fips", "date"), [(None, march(1)), ("01001", None)])
+def test_a_repeated_key_is_found_among_other_rows_and_with_nulls(spark, fips, date):
+    panel = frame(spark, "region string, date date", [(fips, date), ("01001", march(1)), (fips, date)])
+    with pytest.raises(FeedError, match=f"CountyData has 2 rows with fips={fips}, date={date}"):
+        checked("county", panel)
+
+
 def test_the_county_table_of_odd_feeds_matches_its_sql(spark, odd_dir):
     table = combined_county_daily(spark, odd_dir).toArrow()
     assert_same_table(table, sql_result(load_sql("combined_county_daily"), odd_dir))
