@@ -1,4 +1,4 @@
-"""What the final tables read, repeat and shuffle, and what they make of odd rows. All rows are made up for the tests."""
+"""What the final tables read and shuffle, and what they make of odd rows. All rows are made up for these tests."""
 
 import re
 
